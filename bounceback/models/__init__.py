@@ -1,5 +1,5 @@
 """Fitting, storing, applying and explaining the readmission models.
 
-MLlib does the fitting. A fitted model is then stored as plain tables, ``feature_slots`` and
-``tree_nodes``, so models trained elsewhere are scored and explained by the same code.
+A fitted model is stored as plain tables, ``feature_slots`` and ``tree_nodes``, so models trained
+here and elsewhere are scored and explained by the same code.
 """

@@ -4,6 +4,8 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,6 +56,11 @@ def _category(feature: str, value: Column) -> Column:
     return value if filler is None else F.coalesce(value, F.lit(filler))
 
 
+def as_matrix(vectors: pa.ListArray) -> np.ndarray:
+    """An Arrow batch of encoded vectors as rows by slots, with NaN for nulls."""
+    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
+
+
 def read_slots(spark: SparkSession, folder: str) -> list[dict]:
     """The rows of a model folder's ``feature_slots`` table, in slot order."""
     slots = collect_bounded(read_table(spark, folder, "feature_slots"), MAX_SLOTS, "feature slots")

@@ -1,21 +1,23 @@
 """The interpretable baseline: class-balanced logistic regression."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import Column, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bounceback.definitions import LABEL
 from bounceback.functions.numbers import sigmoid
-from bounceback.models.encoder import Encoder, read_slots
+from bounceback.models.encoder import Encoder, as_matrix, read_slots
 from bounceback.models.training_set import TrainingSet
 from bounceback.sources.tables import replace_table, table_path
 
 MAX_ITERATIONS = 1000
 
-# MLlib's default stops while the coefficients of rare categories are still moving.
-_TOLERANCE = 1e-12
+# Convergence is quadratic, so after a step this small the error is about its square.
+_LAST_STEP = 1e-5
 
 
 @dataclass(frozen=True)
@@ -30,18 +32,26 @@ class LogisticModel:
     def fit(cls, training: TrainingSet, inverse_penalty: float = 1.0) -> "LogisticModel":
         """Minimise balanced, summed log-loss plus ``|coefficients|² / (2 * inverse_penalty)``.
 
-        MLlib averages the loss over the weights, which add up to the number of rows, so its
-        penalty is scaled down by that number. The intercept is free.
+        The intercept is free. Each Newton step is one aggregation over the rows, and about ten
+        reach the optimum. MLlib's L-BFGS needs hundreds of passes once there are rare categories,
+        because a full set of indicators leaves only the penalty to settle their coefficients.
         """
-        fitted = LogisticRegression(
-            labelCol=LABEL,
-            weightCol="balanced_weight",
-            regParam=1 / (inverse_penalty * training.size),
-            standardization=False,
-            maxIter=MAX_ITERATIONS,
-            tol=_TOLERANCE,
-        ).fit(training.rows)
-        return cls(training.encoder, tuple(fitted.coefficients.toArray().tolist()), fitted.intercept)
+        rows = training.rows.select("features", LABEL, "balanced_weight")
+        penalty = np.append(np.full(len(training.encoder.slots), 1 / inverse_penalty), 0.0)
+        best, step, lowest_loss = np.zeros_like(penalty), np.zeros_like(penalty), np.inf
+        for _ in range(MAX_ITERATIONS):
+            trial = best + step
+            loss, gradient, hessian = _log_loss(rows, trial)
+            loss += penalty @ trial**2 / 2
+            if loss > lowest_loss * (1 + 1e-12):
+                step /= 2
+                continue
+            best, lowest_loss = trial, loss
+            step = -np.linalg.solve(hessian + np.diag(penalty), gradient + penalty * best)
+            if np.abs(step).max() < _LAST_STEP:
+                break
+        *coefficients, intercept = (best + step).tolist()
+        return cls(training.encoder, tuple(coefficients), intercept)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "LogisticModel":
@@ -69,3 +79,25 @@ class LogisticModel:
             for slot, coefficient in zip(self.encoder.slots, self.coefficients, strict=True)
         )
         return sigmoid(sum(terms, F.lit(self.intercept)))
+
+
+def _log_loss(rows: DataFrame, parameters: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """The weighted log-loss of all rows, with its gradient and Hessian; the intercept is last."""
+    width = len(parameters)
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(1 + width + width**2)
+        for batch in batches:
+            inputs = np.column_stack([as_matrix(batch["features"]), np.ones(batch.num_rows)])
+            label, weight = batch[LABEL].to_numpy(), batch["balanced_weight"].to_numpy()
+            log_odds = inputs @ parameters
+            softplus = np.logaddexp(0, log_odds)
+            risk = np.exp(log_odds - softplus)
+            sums[0] += weight @ (softplus - label * log_odds)
+            sums[1 : 1 + width] += (weight * (risk - label)) @ inputs
+            sums[1 + width :] += (inputs.T * (weight * risk * (1 - risk)) @ inputs).ravel()
+        yield pa.record_batch({"cell": np.arange(len(sums)), "value": sums})
+
+    cells = rows.mapInArrow(partial_sums, "cell bigint, value double").groupBy("cell")
+    totals = cells.agg(F.sum("value").alias("value")).toArrow().sort_by("cell")["value"].to_numpy()
+    return totals[0], totals[1 : 1 + width], totals[1 + width :].reshape(width, width)

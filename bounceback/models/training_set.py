@@ -1,8 +1,7 @@
-"""Training rows in the form that MLlib's iterative fits want."""
+"""Training rows in the form that iterative fits want."""
 
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
 from bounceback.concurrency import run_concurrently
@@ -45,7 +44,7 @@ class TrainingSet:
         busy_cores = min(spark.sparkContext.defaultParallelism, size // _MIN_TASK_ROWS)
         tasks = max(busy_cores, size // _MAX_TASK_ROWS + 1)
         dealt = usable.select(KEY, *FEATURES, LABEL).repartition(tasks, KEY).sortWithinPartitions(KEY)
-        encoded = dealt.select(array_to_vector(encoder.vector()).alias("features"), LABEL)
+        encoded = dealt.select(encoder.vector().alias("features"), LABEL)
         shared_folder(spark)
         rows = encoded.withColumns(class_weights(negatives, positives)).checkpoint()
         return cls(rows, encoder, size)

@@ -108,22 +108,27 @@ def with_previous_stay(admissions: DataFrame, details: Sequence[str] = ()) -> Da
     ``details``. Only a stay that ends before it starts can come across its own discharge. It then
     takes what that discharge itself sees next when looking back.
     """
-    stay = F.struct(KEY, "discharge_time", *details)
-    looking_back = F.array(
-        F.struct((-F.unix_micros("admit_time")).alias("_at"), F.lit(False).alias("_is_discharge")),
-        F.struct((-F.unix_micros("discharge_time")).alias("_at"), F.lit(True).alias("_is_discharge")),
+
+    def moment(time: str) -> Column:
+        is_arrival = F.lit(time == "admit_time")
+        return F.struct((-F.unix_micros(time)).alias("ago"), is_arrival.alias("is_arrival"))
+
+    moments = admissions.select(
+        "patient_id",
+        KEY,
+        F.struct(KEY, "discharge_time", *details).alias("stay"),
+        F.inline(F.array(moment("admit_time"), moment("discharge_time"))),
     )
-    moments = admissions.select("patient_id", KEY, stay.alias("stay"), F.inline(looking_back))
-    is_discharge = F.col("_is_discharge")
+    is_arrival = F.col("is_arrival")
     seen = running(
-        moments.dropna(subset="_at"),
+        moments.where(F.col("ago").isNotNull()),
         by=["patient_id"],
-        order=["_at", "_is_discharge", KEY],
-        _seen=after(F.min, F.when(is_discharge, F.struct("_at", "stay"))),
+        order=["ago", "is_arrival", KEY],
+        seen=after(F.min, F.when(~is_arrival, F.struct("ago", "stay"))),
     )
     views = seen.groupBy(KEY).agg(
-        F.min(F.when(~is_discharge, F.col("_seen.stay"))).alias("nearest"),
-        F.min(F.when(is_discharge, F.col("_seen.stay"))).alias("beyond_own"),
+        F.min(F.when(is_arrival, F.col("seen.stay"))).alias("nearest"),
+        F.min(F.when(~is_arrival, F.col("seen.stay"))).alias("beyond_own"),
     )
     is_own = F.col(f"nearest.{KEY}") == F.col(KEY)
     previous = F.when(is_own, F.col("beyond_own")).otherwise(F.col("nearest"))

@@ -144,9 +144,15 @@ def infer_schema(lines: DataFrame) -> DataFrame:
 
 
 def typed_table(lines: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """The well-formed lines as one table of these types; null where a file lacks a column."""
+    """The well-formed lines as one table of these types; null where a file lacks a column.
+
+    Spark ignores case in column names, so a name that would clash gets underscores appended.
+    """
     headings = {f"cell_{index}": name for index, name in enumerate(types)}
-    cells = _bind(lines, headings).where("fits")
-    return cells.select(
-        *[PARSERS.get(types[name], F.col)(cell).alias(name) for cell, name in headings.items()]
-    )
+    columns = {}
+    for cell, name in headings.items():
+        value = PARSERS.get(types[name], F.col)(cell)
+        while name.lower() in columns:
+            name += "_"
+        columns[name.lower()] = value.alias(name)
+    return _bind(lines, headings).where("fits").select(*columns.values())

@@ -14,13 +14,13 @@ from bounceback.operators.corrections import (
 from bounceback.operators.dataset import readmission_dataset
 from bounceback.sources.keyed_table import KeyedTable
 from bounceback.sources.records import Records
-from bounceback.sources.schemas import DATASET
+from bounceback.sources.schemas import DATASET, ENCOUNTER_UPDATES
 from bounceback.sources.scratch import materialize
 
 
 def store_encounters(encounters: DataFrame, path: str) -> KeyedTable:
     """Open the table of correctable encounters at ``path``, filling it first if it is new."""
-    table = KeyedTable(encounters.sparkSession, path, ["id"])
+    table = KeyedTable(encounters.sparkSession, path, ENCOUNTER_UPDATES, ["id"])
     table.create(as_uncorrected(encounters))
     return table
 
@@ -41,7 +41,7 @@ def live_encounters(table: KeyedTable) -> DataFrame:
 
 def store_dataset(records: Records, path: str) -> KeyedTable:
     """Open the refreshable dataset at ``path``, building it first if it is new."""
-    table = KeyedTable(records.encounters.sparkSession, path, [KEY])
+    table = KeyedTable(records.encounters.sparkSession, path, DATASET, [KEY])
     if table.version() is None:
         table.create(readmission_dataset(records))
     return table

@@ -18,7 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bounceback.sources import folders
+from bounceback.sources import folders, schemas
+from bounceback.sources.tables import small_table
 
 # Change sets that may pile up before they are folded into a new snapshot.
 MAX_PENDING_CHANGES = 32
@@ -28,10 +29,11 @@ _DELETED = "row_deleted"
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A stored table with one row per value of its non-null ``key`` columns."""
+    """A stored table with declared ``columns`` and one row per value of its non-null ``key``."""
 
     spark: SparkSession
     path: str
+    columns: schemas.Columns
     key: Sequence[str]
 
     def version(self) -> int | None:
@@ -42,7 +44,7 @@ class KeyedTable:
     def create(self, rows: DataFrame) -> None:
         """Store the first rows, unless an earlier run has done so."""
         if self.version() is None:
-            self._write(rows, "snapshots", 0)
+            self._write(rows.select(*self.columns), "snapshots", 0)
 
     def merge(
         self, changes: DataFrame, deleted: Column | None = None, version: int | None = None
@@ -57,24 +59,24 @@ class KeyedTable:
         version = latest + 1 if version is None else version
         if version <= latest:
             return
-        marked = changes.withColumn(_DELETED, F.lit(False) if deleted is None else deleted)
-        self._write(marked, "changes", version)
+        mark = F.lit(False) if deleted is None else deleted
+        self._write(changes.select(*self.columns, mark.alias(_DELETED)), "changes", version)
         if len(pending) + 1 >= MAX_PENDING_CHANGES:
             self.compact()
 
     def read(self) -> DataFrame:
-        """The current rows."""
+        """The current rows; none if nothing is stored yet."""
         snapshot, pending = self._current()
-        if snapshot is None and not pending:
-            raise FileNotFoundError(f"No table is stored at {self.path}")
         if snapshot is None:
-            return self._latest_changes(pending).where(~F.col(_DELETED)).drop(_DELETED)
-        stored = self.spark.read.parquet(self._folder("snapshots", snapshot))
+            stored = small_table(self.spark, [], self.columns)
+        else:
+            reader = self.spark.read.schema(schemas.ddl(self.columns))
+            stored = reader.parquet(self._folder("snapshots", snapshot))
         if not pending:
             return stored
         changes = self._latest_changes(pending)
-        untouched = stored.join(changes, list(self.key), "left_anti").select(*stored.columns)
-        return untouched.unionByName(changes.where(~F.col(_DELETED)).select(*stored.columns))
+        untouched = stored.join(changes, list(self.key), "left_anti").select(*self.columns)
+        return untouched.union(changes.where(~F.col(_DELETED)).select(*self.columns))
 
     def compact(self) -> None:
         """Fold pending changes into a new snapshot, so that reading is a plain scan again."""
@@ -83,7 +85,8 @@ class KeyedTable:
             self._write(self.read(), "snapshots", max(pending))
 
     def _latest_changes(self, versions: Sequence[int]) -> DataFrame:
-        reader = self.spark.read.option("basePath", f"{self.path}/changes")
+        schema = schemas.ddl({**self.columns, _DELETED: "boolean", "version": "bigint"})
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/changes")
         changes = reader.parquet(*[self._folder("changes", version) for version in versions])
         if len(versions) > 1:
             newest_first = Window.partitionBy(*self.key).orderBy(F.desc("version"))

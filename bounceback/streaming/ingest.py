@@ -4,12 +4,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bounceback.concurrency import run_concurrently
-from bounceback.operators.ingest import bad_lines, check_encounter_lines, file_ledger, good_lines
+from bounceback.operators.ingest import (
+    PROBLEMS,
+    bad_lines,
+    check_encounter_lines,
+    file_ledger,
+    good_lines,
+)
 from bounceback.plans.corrections import merge_updates, store_encounters
 from bounceback.sources.keyed_table import KeyedTable
 from bounceback.sources.lines import number_lines
 from bounceback.sources.scratch import materialize
-from bounceback.streaming.sinks import append_batch, run_batches
+from bounceback.streaming.sinks import append_batch, read_batches, run_batches
+
+_LEDGER = {
+    "file_name": "string",
+    "n_lines": "bigint",
+    "n_loaded": "bigint",
+    **{f"n_bad_{problem}": "bigint" for problem in PROBLEMS},
+    "latest_start": "timestamp",
+}
 
 
 def load_arriving_files(files: DataFrame, output_dir: str, every: str | None = None) -> DataFrame:
@@ -18,7 +32,7 @@ def load_arriving_files(files: DataFrame, output_dir: str, every: str | None = N
     Each file is loaded once, and its lines are judged against its own header.
     """
     spark = files.sparkSession
-    ledger = KeyedTable(spark, f"{output_dir}/ledger", ["file_name"])
+    ledger = KeyedTable(spark, f"{output_dir}/ledger", _LEDGER, ["file_name"])
 
     def handle(batch: DataFrame, number: int) -> None:
         checked = materialize(check_encounter_lines(number_lines(batch)))
@@ -45,7 +59,7 @@ def apply_arriving_updates(
     table = store_encounters(encounters, f"{output_dir}/encounters")
 
     def deliveries() -> DataFrame:
-        return spark.read.schema(updates.schema).parquet(log_path)
+        return read_batches(spark, log_path, dict(updates.dtypes))
 
     def handle(batch: DataFrame, number: int) -> None:
         append_batch(batch, log_path, number)

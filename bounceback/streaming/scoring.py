@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bounceback.definitions import KEY
 from bounceback.models.trees import TreeModel
-from bounceback.streaming.sinks import append_batch, run_batches
+from bounceback.streaming.sinks import append_batch, read_batches, run_batches
 
 
 def score_arrivals(
@@ -21,5 +21,5 @@ def score_arrivals(
         append_batch(stored.where("flagged"), f"{output_dir}/follow_up", number)
 
     run_batches(scored, handle, output_dir, every)
-    reader = admissions.sparkSession.read.schema(scored.schema)
-    return reader.parquet(f"{output_dir}/scores").drop("batch")
+    scores = read_batches(admissions.sparkSession, f"{output_dir}/scores", dict(scored.dtypes))
+    return scores.drop("batch")

@@ -2,10 +2,11 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from bounceback.sources import folders, schemas
 from bounceback.sources.keyed_table import KeyedTable
-from bounceback.sources.tables import replace_table
+from bounceback.sources.tables import replace_table, small_table
 
 
 def run_batches(
@@ -38,11 +39,19 @@ def append_batch(rows: DataFrame, path: str, number: int) -> DataFrame:
     return replace_table(rows, f"{path}/batch={number}")
 
 
+def read_batches(spark: SparkSession, path: str, columns: schemas.Columns) -> DataFrame:
+    """All rows that ``append_batch`` has added at ``path``, each with its ``batch`` number."""
+    columns = {**columns, "batch": "bigint"}
+    if not folders.exists(spark, path):
+        return small_table(spark, [], columns)
+    return spark.read.schema(schemas.ddl(columns)).parquet(path)
+
+
 def upsert_stream(
     aggregate: DataFrame, output_dir: str, name: str, key: Sequence[str], every: str | None = None
 ) -> DataFrame:
     """Keep the table ``name`` equal to a streaming aggregate, writing only the changed groups."""
-    table = KeyedTable(aggregate.sparkSession, f"{output_dir}/{name}", key)
+    table = KeyedTable(aggregate.sparkSession, f"{output_dir}/{name}", dict(aggregate.dtypes), key)
 
     def upsert(changed: DataFrame, number: int) -> None:
         if number > (table.version() or 0):

@@ -18,10 +18,22 @@ from bounceback.operators.admissions import index_admissions, label_readmissions
 from bounceback.operators.utilization import look_back
 from bounceback.sources.keyed_table import KeyedTable
 from bounceback.sources.scratch import materialize
-from bounceback.streaming.sinks import append_batch, run_batches
+from bounceback.streaming.sinks import append_batch, read_batches, run_batches
 
 _STAY = ("id", "patient", "encounterclass", "start_time", "stop_time")
 
+_IDS = {KEY: "string", "patient_id": "string"}
+_TABLES = {
+    "labels": {**_IDS, "discharge_time": "timestamp", LABEL: "int"},
+    "alerts": {
+        **_IDS,
+        "previous_encounter_id": "string",
+        "hours_since_discharge": "double",
+        "same_organization": "boolean",
+    },
+    "counts": {**_IDS, "encounters_prior_year": "bigint"},
+}
+
 
 def track_labels(encounters: DataFrame, output_dir: str, every: str | None = None) -> DataFrame:
     """Keep every admission's readmission label current; a return may arrive before its stay."""
@@ -29,8 +41,7 @@ def track_labels(encounters: DataFrame, output_dir: str, every: str | None = Non
     def revise(visits: DataFrame) -> DataFrame:
         labelled = label_readmissions(index_admissions(visits), details=["is_new", KEY])
         is_revised = (F.col(LABEL) == 1) & F.col("next.is_new")
-        changed = labelled.where(F.col("is_new") | is_revised)
-        return changed.select(KEY, "patient_id", "discharge_time", LABEL)
+        return labelled.where(F.col("is_new") | is_revised)
 
     stays = _stays(encounters).select(*_STAY)
     return _track(stays, revise, READMISSION_DAYS, output_dir, "labels", every)
@@ -41,9 +52,7 @@ def track_alerts(encounters: DataFrame, output_dir: str, every: str | None = Non
 
     def revise(visits: DataFrame) -> DataFrame:
         alerts = readmission_alerts(index_admissions(visits), details=["is_new"])
-        return alerts.where(F.col("is_new") | F.col("previous.is_new")).select(
-            KEY, "patient_id", "previous_encounter_id", "hours_since_discharge", "same_organization"
-        )
+        return alerts.where(F.col("is_new") | F.col("previous.is_new"))
 
     stays = _stays(encounters).select(*_STAY, "organization")
     return _track(stays, revise, READMISSION_DAYS, output_dir, "alerts", every)
@@ -52,15 +61,13 @@ def track_alerts(encounters: DataFrame, output_dir: str, every: str | None = Non
 def track_prior_utilization(
     encounters: DataFrame, output_dir: str, every: str | None = None
 ) -> DataFrame:
-    """Keep each admission's ``encounters_prior_year`` current, also when a visit arrives after it."""
+    """Keep each admission's ``encounters_prior_year`` current, also when a visit arrives later."""
 
     def revise(visits: DataFrame) -> DataFrame:
-        admissions = index_admissions(visits)
         amounts = {"visits": F.lit(1), "new_visits": as_flag(F.col("is_new"))}
-        counted = look_back(admissions, visits, amounts, [LOOK_BACK_DAYS], keep=["is_new"])
+        counted = look_back(index_admissions(visits), visits, amounts, [LOOK_BACK_DAYS], ["is_new"])
         changed = counted.where(F.col("is_new") | (F.col(f"new_visits_{LOOK_BACK_DAYS}d") > 0))
-        prior = F.col(f"visits_{LOOK_BACK_DAYS}d").alias("encounters_prior_year")
-        return changed.select(KEY, "patient_id", prior)
+        return changed.withColumnRenamed(f"visits_{LOOK_BACK_DAYS}d", "encounters_prior_year")
 
     return _track(encounters.select(*_STAY), revise, LOOK_BACK_DAYS, output_dir, "counts", every)
 
@@ -78,13 +85,13 @@ def _track(
     every: str | None,
 ) -> DataFrame:
     spark, history_path = visits.sparkSession, f"{output_dir}/history"
-    table = KeyedTable(spark, f"{output_dir}/{name}", [KEY])
+    table = KeyedTable(spark, f"{output_dir}/{name}", _TABLES[name], [KEY])
     times = F.unix_micros("start_time"), F.unix_micros("stop_time")
     spanned = visits.withColumns({"earliest": F.least(*times), "latest": F.greatest(*times)})
 
     def handle(batch: DataFrame, number: int) -> None:
         append_batch(batch, history_path, number)
-        history = spark.read.schema(spanned.schema).parquet(history_path)
+        history = read_batches(spark, history_path, dict(spanned.dtypes))
         table.merge(revise(_neighbourhood(history, number, reach_days * DAY)), version=number)
 
     run_batches(spanned, handle, output_dir, every)
