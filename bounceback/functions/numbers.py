@@ -1,9 +1,9 @@
-"""Flags, ratios, money and numbers hidden in text."""
+"""Flags, ratios, money, repeatable draws and numbers hidden in text."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from bounceback.definitions import THRESHOLD
+from bounceback.definitions import SEED, THRESHOLD
 from bounceback.functions.columns import ColumnOrName, column
 
 _NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
@@ -74,6 +74,15 @@ def predict_above(score: ColumnOrName, threshold: float = THRESHOLD) -> Column:
     return as_flag(column(score) > threshold)
 
 
+def uniform_draw(*keys: ColumnOrName, seed: int = SEED) -> Column:
+    """A number in [0, 1) that looks random but depends only on the keys' values and the seed.
+
+    It repeats for the same rows in any order or layout, and when a lost task is run again, which
+    ``rand`` and ``randomSplit`` do not.
+    """
+    return F.shiftrightunsigned(F.xxhash64(*keys, F.lit(seed)), 11) / 2.0**53
+
+
 def sigmoid(log_odds: ColumnOrName) -> Column:
     """The probability that log-odds stand for."""
     return 1 / (1 + F.exp(-column(log_odds)))

@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 
 from bounceback.definitions import FEATURES, KEY, SEED
 from bounceback.functions.columns import ColumnOrName
-from bounceback.functions.numbers import ratio_or_zero
+from bounceback.functions.numbers import ratio_or_zero, uniform_draw
 from bounceback.models.lookups import MAX_DEPTH, ShapleyTables
 from bounceback.models.trees import TreeModel, over_batches
 from bounceback.operators.reshape import SUBGROUP, by_subgroup
-from bounceback.operators.splits import uniform_draw
 from bounceback.sources.tables import small_table
 
 _ROWS_AT_ONCE = 10_000
@@ -175,7 +174,7 @@ def sampled_shap_importance(
         return doubt <= max(relative_error * (mean - doubt), absolute_error)
 
     while True:
-        sample = admissions.where(uniform_draw(KEY, seed) * n_rows < sample_rows)
+        sample = admissions.where(uniform_draw(KEY, seed=seed) * n_rows < sample_rows)
         slots = _per_position(sample, values).groupBy("position")
         found = slots.agg(F.count("*"), F.avg(size).alias("mean"), F.stddev_pop(size)).collect()
         if sample_rows >= n_rows or (found and all(is_settled(*slot) for slot in found)):

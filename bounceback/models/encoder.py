@@ -1,6 +1,6 @@
 """Turning the 13 features into a vector of named slots."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -9,7 +9,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bounceback.definitions import FEATURES, MISSING_CATEGORIES, NUMERIC_FEATURES
+from bounceback.definitions import (
+    CATEGORICAL_FEATURES,
+    FEATURES,
+    MISSING_CATEGORIES,
+    NUMERIC_FEATURES,
+)
 from bounceback.functions.numbers import as_flag
 from bounceback.sources import schemas
 from bounceback.sources.tables import (
@@ -43,12 +48,18 @@ class Slot(NamedTuple):
             return f"num__{self.source_column}"
         return f"cat__{self.source_column}_{self.category}"
 
+    def unscaled(self, value: Column | None = None) -> Column:
+        """A number as it is, or whether a category matches; by default for the row's own value."""
+        value = F.col(self.source_column) if value is None else value
+        if self.is_numeric:
+            return value
+        return _category(self.source_column, value).eqNullSafe(self.category)
+
     def encode(self, value: Column) -> Column:
         """The slot's value for a value of its feature. A null number stays null."""
         if self.is_numeric:
             return (value - self.center) / self.spread
-        is_match = _category(self.source_column, value).eqNullSafe(self.category)
-        return is_match.cast("double")
+        return self.unscaled(value).cast("double")
 
 
 def _category(feature: str, value: Column) -> Column:
@@ -56,9 +67,24 @@ def _category(feature: str, value: Column) -> Column:
     return value if filler is None else F.coalesce(value, F.lit(filler))
 
 
-def as_matrix(vectors: pa.ListArray) -> np.ndarray:
-    """An Arrow batch of encoded vectors as rows by slots, with NaN for nulls."""
-    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
+def _slot_statistics(rows: DataFrame, by: str) -> DataFrame:
+    """Per group, feature ``position`` and ``category``: ``center``, ``spread`` and ``n_rows``."""
+    moments = [
+        f"""struct({position} AS position, '' AS category, avg({name}) AS center,
+            if(min({name}) = max({name}), 1, stddev_pop({name})) AS spread, count({name}) AS n_rows)"""
+        for position, name in enumerate(NUMERIC_FEATURES)
+    ]
+    numbers = rows.groupBy(by).agg(F.inline(F.array(*map(F.expr, moments))))
+    categories = F.array(*[_category(name, F.col(name)) for name in CATEGORICAL_FEATURES])
+    counts = (
+        rows.groupBy(by, *CATEGORICAL_FEATURES)
+        .count()
+        .select(by, "count", F.posexplode(categories).alias("index", "category"))
+        .dropna(subset="category")
+        .groupBy(by, (F.col("index") + len(NUMERIC_FEATURES)).alias("position"), "category")
+        .agg(F.sum("count").alias("n_rows"))
+    )
+    return numbers.unionByName(counts, allowMissingColumns=True)
 
 
 def read_slots(spark: SparkSession, folder: str) -> list[dict]:
@@ -75,39 +101,30 @@ class Encoder:
 
     @classmethod
     def fit(cls, rows: DataFrame) -> "Encoder":
-        """Learn the slots in one pass: numbers first, then every category in code point order.
+        """Learn the slots: numbers first, then every category in code point order.
 
         Numbers are scaled by the population standard deviation, or by 1 if they are all equal.
         MLlib's ``StandardScaler`` would use the sample deviation.
         """
-        no_number, number = F.lit(None).cast("double"), F.col("number")
-
-        def cell(position: int, feature: str) -> Column:
-            value = F.col(feature)
-            is_numeric = feature in NUMERIC_FEATURES
-            return F.struct(
-                F.lit(position).alias("position"),
-                (F.lit("") if is_numeric else _category(feature, value)).alias("category"),
-                (value.cast("double") if is_numeric else no_number).alias("number"),
-            )
+        return cls.fit_each(rows.withColumn("_group", F.lit(0)), "_group", [0])[0]
 
-        cells = rows.select(F.inline(F.array(*[cell(*entry) for entry in enumerate(FEATURES)])))
-        is_categorical = F.col("position") >= len(NUMERIC_FEATURES)
-        spread = F.when(F.min(number) == F.max(number), 1.0).otherwise(F.stddev_pop(number))
-        statistics = (
-            cells.where(number.isNotNull() | (is_categorical & F.col("category").isNotNull()))
-            .groupBy("position", "category")
-            .agg(F.avg(number).alias("center"), spread.alias("spread"), F.count("*").alias("n"))
-        )
-        learned = {(position, ""): (None, None, 0) for position in range(len(NUMERIC_FEATURES))}
-        for row in collect_bounded(statistics, MAX_SLOTS, "feature slots").to_pylist():
-            learned[row["position"], row["category"]] = row["center"], row["spread"], row["n"]
-        return cls(
-            tuple(
+    @classmethod
+    def fit_each(cls, rows: DataFrame, by: str, groups: Sequence[int]) -> dict[int, "Encoder"]:
+        """``fit`` one encoder for each of the ``groups`` into which a column divides the rows."""
+        unseen = {(position, ""): (None, None, 0) for position in range(len(NUMERIC_FEATURES))}
+        learned = {group: dict(unseen) for group in groups}
+        limit = MAX_SLOTS * len(groups)
+        for row in collect_bounded(_slot_statistics(rows, by), limit, "feature slots").to_pylist():
+            scale = row["center"], row["spread"], row["n_rows"]
+            learned[row[by]][row["position"], row["category"]] = scale
+
+        def slots(found: dict) -> tuple[Slot, ...]:
+            return tuple(
                 Slot(index, FEATURES[position], position < len(NUMERIC_FEATURES), category, *scale)
-                for index, ((position, category), scale) in enumerate(sorted(learned.items()))
+                for index, ((position, category), scale) in enumerate(sorted(found.items()))
             )
-        )
+
+        return {group: cls(slots(found)) for group, found in learned.items()}
 
     @classmethod
     def from_slots(cls, rows: list[dict]) -> "Encoder":
@@ -139,14 +156,14 @@ class Encoder:
 
     def vector(self, features: Mapping[str, Column] | None = None) -> Column:
         """All slot values as an array, from these expressions or the columns of the same names."""
-        features = features or {slot.source_column: F.col(slot.source_column) for slot in self.slots}
+        features = features or {name: F.col(name) for name in FEATURES}
         values = [slot.encode(features[slot.source_column]) for slot in self.slots]
         return F.array(*values).cast("array<double>")
 
     def unmatched(self) -> Column:
         """How many of a row's categorical features set no slot."""
         missed = F.lit(0)
-        for feature in FEATURES[len(NUMERIC_FEATURES) :]:
+        for feature in CATEGORICAL_FEATURES:
             known = [self.slots[position].category for position in self.positions(feature)]
             missed += 1 - as_flag(_category(feature, F.col(feature)).isin(known))
         return missed

@@ -1,6 +1,6 @@
 """The interpretable baseline: class-balanced logistic regression."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 
 from bounceback.definitions import LABEL
 from bounceback.functions.numbers import sigmoid
-from bounceback.models.encoder import Encoder, as_matrix, read_slots
+from bounceback.models.encoder import Encoder, read_slots
 from bounceback.models.training_set import TrainingSet
+from bounceback.sources.scratch import cached
 from bounceback.sources.tables import replace_table, table_path
 
 MAX_ITERATIONS = 1000
 
 # Convergence is quadratic, so after a step this small the error is about its square.
-_LAST_STEP = 1e-5
+_LAST_STEP = 1e-4
 
 
 @dataclass(frozen=True)
@@ -32,26 +33,43 @@ class LogisticModel:
     def fit(cls, training: TrainingSet, inverse_penalty: float = 1.0) -> "LogisticModel":
         """Minimise balanced, summed log-loss plus ``|coefficients|² / (2 * inverse_penalty)``.
 
-        The intercept is free. Each Newton step is one aggregation over the rows, and about ten
-        reach the optimum. MLlib's L-BFGS needs hundreds of passes once there are rare categories,
-        because a full set of indicators leaves only the penalty to settle their coefficients.
+        The intercept is free. Each Newton step is one aggregation over the rows, and fewer than
+        ten usually reach the optimum. MLlib's L-BFGS needs many more once there are rare
+        categories, whose coefficients are settled by little but the penalty.
         """
-        rows = training.rows.select("features", LABEL, "balanced_weight")
-        penalty = np.append(np.full(len(training.encoder.slots), 1 / inverse_penalty), 0.0)
-        best, step, lowest_loss = np.zeros_like(penalty), np.zeros_like(penalty), np.inf
-        for _ in range(MAX_ITERATIONS):
-            trial = best + step
-            loss, gradient, hessian = _log_loss(rows, trial)
-            loss += penalty @ trial**2 / 2
-            if loss > lowest_loss * (1 + 1e-12):
-                step /= 2
-                continue
-            best, lowest_loss = trial, loss
-            step = -np.linalg.solve(hessian + np.diag(penalty), gradient + penalty * best)
-            if np.abs(step).max() < _LAST_STEP:
-                break
-        *coefficients, intercept = (best + step).tolist()
-        return cls(training.encoder, tuple(coefficients), intercept)
+        return cls.fit_each({0: training}, inverse_penalty)[0]
+
+    @classmethod
+    def fit_each(
+        cls, trainings: Mapping[int, TrainingSet], inverse_penalty: float = 1.0
+    ) -> dict[int, "LogisticModel"]:
+        """``fit`` one model to each of the ``training_sets`` of a table, all in the same passes."""
+        if not trainings:
+            return {}
+        sets = list(trainings.values())
+        slots = {slot.name: slot for training in sets for slot in training.encoder.slots}
+        columns = {name: f"slot_{index}" for index, name in enumerate(slots)}
+        searches = [
+            _NewtonSearch(training, f"in_set_{index}", columns, inverse_penalty)
+            for index, training in enumerate(sets)
+        ]
+        inputs = sets[0].usable.select(
+            LABEL,
+            *[slot.unscaled().alias(columns[name]) for name, slot in slots.items()],
+            *[training.condition.alias(f"in_set_{index}") for index, training in enumerate(sets)],
+        )
+        with cached(inputs) as rows:
+            for _ in range(MAX_ITERATIONS):
+                pending = [search for search in searches if not search.has_converged]
+                if not pending:
+                    break
+                for search, sums in zip(pending, _measure(rows, pending), strict=True):
+                    search.advance(sums)
+        fitted = zip(trainings.items(), [search.parameters.tolist() for search in searches])
+        return {
+            number: cls(training.encoder, tuple(coefficients), intercept)
+            for (number, training), (*coefficients, intercept) in fitted
+        }
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "LogisticModel":
@@ -65,12 +83,15 @@ class LogisticModel:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the encoder with each slot's name and coefficient."""
+        replace_table(self.table(spark), table_path(folder, "feature_slots"))
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        """The encoder's table, with each slot's ``coefficient`` and the ``intercept``."""
         parameters = {
             "coefficient": F.get(F.lit(list(self.coefficients)), "position"),
             "intercept": F.lit(self.intercept),
         }
-        slots = self.encoder.table(spark).withColumns(parameters)
-        replace_table(slots, table_path(folder, "feature_slots"))
+        return self.encoder.table(spark).withColumns(parameters)
 
     def probability(self) -> Column:
         """The probability of readmission, as a built-in expression; null if a number is missing."""
@@ -81,23 +102,69 @@ class LogisticModel:
         return sigmoid(sum(terms, F.lit(self.intercept)))
 
 
-def _log_loss(rows: DataFrame, parameters: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-    """The weighted log-loss of all rows, with its gradient and Hessian; the intercept is last."""
-    width = len(parameters)
+class _NewtonSearch:
+    """One model's way to its optimum. ``parameters`` are the coefficients, then the intercept."""
+
+    def __init__(
+        self, training: TrainingSet, member: str, columns: Mapping[str, str], inverse_penalty: float
+    ):
+        slots = training.encoder.slots
+        self._member, self._columns = member, [columns[slot.name] for slot in slots]
+        self._centers = np.array([[slot.center if slot.is_numeric else 0.0] for slot in slots])
+        self._spreads = np.array([[slot.spread if slot.is_numeric else 1.0] for slot in slots])
+        self._weights = training.size / 2 / np.array([training.negatives, training.positives])
+        self._penalty = np.append(np.full(len(slots), 1 / inverse_penalty), 0.0)
+        self.parameters = self._best = np.zeros(len(slots) + 1)
+        self._lowest_loss = np.inf
+        self.has_converged = False
+
+    @property
+    def n_sums(self) -> int:
+        """The length of the result of ``measure``."""
+        return 1 + len(self.parameters) + len(self.parameters) ** 2
+
+    def measure(self, batch: pa.RecordBatch) -> np.ndarray:
+        """The weighted log-loss of the model's rows in a batch, then its gradient and Hessian."""
+        rows = batch.filter(batch[self._member])
+        inputs = np.ones((len(self.parameters), rows.num_rows))
+        for index, name in enumerate(self._columns):
+            inputs[index] = rows[name].to_numpy(zero_copy_only=False)
+        inputs[:-1] = (inputs[:-1] - self._centers) / self._spreads
+        label = rows[LABEL].to_numpy()
+        weight = self._weights[label]
+        log_odds = self.parameters @ inputs
+        softplus = np.logaddexp(0, log_odds)
+        risk = np.exp(log_odds - softplus)
+        loss = weight @ (softplus - label * log_odds)
+        gradient = inputs @ (weight * (risk - label))
+        hessian = (inputs * (weight * risk * (1 - risk))) @ inputs.T
+        return np.concatenate([[loss], gradient, hessian.ravel()])
+
+    def advance(self, sums: np.ndarray) -> None:
+        """Take a Newton step from the ``measure`` of all rows, or halve one that overshot."""
+        width = len(self.parameters)
+        loss = sums[0] + self._penalty @ self.parameters**2 / 2
+        if loss > self._lowest_loss * (1 + 1e-12):
+            self.parameters = (self.parameters + self._best) / 2
+            return
+        gradient = sums[1 : 1 + width] + self._penalty * self.parameters
+        hessian = sums[1 + width :].reshape(width, width) + np.diag(self._penalty)
+        step = np.linalg.solve(hessian, gradient)
+        self._best, self._lowest_loss = self.parameters, loss
+        self.parameters = self._best - step
+        self.has_converged = np.abs(step).max() < _LAST_STEP
+
+
+def _measure(rows: DataFrame, searches: Sequence[_NewtonSearch]) -> list[np.ndarray]:
+    """Each search's ``measure``, summed within the tasks and then across them by Spark."""
+    ends = np.cumsum([search.n_sums for search in searches])
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(1 + width + width**2)
+        sums = np.zeros(ends[-1])
         for batch in batches:
-            inputs = np.column_stack([as_matrix(batch["features"]), np.ones(batch.num_rows)])
-            label, weight = batch[LABEL].to_numpy(), batch["balanced_weight"].to_numpy()
-            log_odds = inputs @ parameters
-            softplus = np.logaddexp(0, log_odds)
-            risk = np.exp(log_odds - softplus)
-            sums[0] += weight @ (softplus - label * log_odds)
-            sums[1 : 1 + width] += (weight * (risk - label)) @ inputs
-            sums[1 + width :] += (inputs.T * (weight * risk * (1 - risk)) @ inputs).ravel()
+            sums += np.concatenate([search.measure(batch) for search in searches])
         yield pa.record_batch({"cell": np.arange(len(sums)), "value": sums})
 
     cells = rows.mapInArrow(partial_sums, "cell bigint, value double").groupBy("cell")
     totals = cells.agg(F.sum("value").alias("value")).toArrow().sort_by("cell")["value"].to_numpy()
-    return totals[0], totals[1 : 1 + width], totals[1 + width :].reshape(width, width)
+    return np.split(totals, ends[:-1])

@@ -1,18 +1,14 @@
-"""Training rows in the form that iterative fits want."""
+"""The rows that a model trains on, with what is learned from those rows alone."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from bounceback.concurrency import run_concurrently
-from bounceback.definitions import FEATURES, KEY, LABEL
 from bounceback.models.encoder import Encoder
-from bounceback.operators.splits import class_sizes, class_weights
-from bounceback.sources.scratch import shared_folder
-
-# A fit runs hundreds of small jobs, so a task should have enough rows to be worth starting.
-_MIN_TASK_ROWS = 10_000
-_MAX_TASK_ROWS = 2_000_000
+from bounceback.operators.ranking import class_counts
 
 
 class OneClassError(ValueError):
@@ -21,30 +17,44 @@ class OneClassError(ValueError):
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Rows of ``features``, label and class weights, with the encoder learned from them alone."""
+    """Those of the ``usable_rows`` that meet a condition, with their encoder and class sizes."""
 
-    rows: DataFrame
+    usable: DataFrame
+    condition: Column
     encoder: Encoder
-    size: int
+    negatives: int
+    positives: int
 
     @classmethod
     def of(cls, usable: DataFrame) -> "TrainingSet":
-        """Encode and weight ``usable_rows``.
-
-        The rows are dealt out and sorted by key, so a fit does not depend on how they were laid
-        out. They are checkpointed, so a lost executor re-reads its part rather than the source.
-        """
-        spark = usable.sparkSession
-        (negatives, positives), encoder = run_concurrently(
-            spark, lambda: class_sizes(usable), lambda: Encoder.fit(usable)
-        )
-        if not negatives or not positives:
-            raise OneClassError(f"Cannot train on {positives} positives and {negatives} negatives")
-        size = negatives + positives
-        busy_cores = min(spark.sparkContext.defaultParallelism, size // _MIN_TASK_ROWS)
-        tasks = max(busy_cores, size // _MAX_TASK_ROWS + 1)
-        dealt = usable.select(KEY, *FEATURES, LABEL).repartition(tasks, KEY).sortWithinPartitions(KEY)
-        encoded = dealt.select(encoder.vector().alias("features"), LABEL)
-        shared_folder(spark)
-        rows = encoded.withColumns(class_weights(negatives, positives)).checkpoint()
-        return cls(rows, encoder, size)
+        """All the rows, which must hold both classes."""
+        found = training_sets(usable, {0: F.lit(True)})
+        if not found:
+            raise OneClassError("Training needs both readmitted and other admissions")
+        return found[0]
+
+    @property
+    def rows(self) -> DataFrame:
+        """The rows that train."""
+        return self.usable.where(self.condition)
+
+    @property
+    def size(self) -> int:
+        """The number of rows that train."""
+        return self.negatives + self.positives
+
+
+def training_sets(usable: DataFrame, conditions: Mapping[int, Column]) -> dict[int, TrainingSet]:
+    """Prepare numbered sets, which may overlap, in the same scans. Sets of one class are left out."""
+    numbers = F.array(*[F.when(condition, number) for number, condition in conditions.items()])
+    members = usable.withColumn("_set", F.explode(numbers.cast("array<int>"))).dropna(subset="_set")
+    sizes, encoders = run_concurrently(
+        usable.sparkSession,
+        members.groupBy("_set").agg(*class_counts()).collect,
+        lambda: Encoder.fit_each(members, "_set", list(conditions)),
+    )
+    return {
+        number: TrainingSet(usable, conditions[number], encoders[number], negatives, positives)
+        for number, positives, negatives in sorted(sizes)
+        if positives and negatives
+    }

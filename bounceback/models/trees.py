@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from bounceback.concurrency import run_concurrently
 from bounceback.functions.numbers import predict_above, sigmoid
-from bounceback.models.encoder import Encoder, as_matrix
+from bounceback.models.encoder import Encoder
 from bounceback.models.lookups import Leaf, LeafMasks, Split, Turn
 from bounceback.sources.tables import collect_bounded, read_table, replace_table, table_path
 
@@ -46,8 +46,11 @@ class TreeModel:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the ``feature_slots`` and ``tree_nodes`` tables."""
-        self.encoder.save(spark, folder)
-        replace_table(self.node_table(spark), table_path(folder, "tree_nodes"))
+        run_concurrently(
+            spark,
+            lambda: self.encoder.save(spark, folder),
+            lambda: replace_table(self.node_table(spark), table_path(folder, "tree_nodes")),
+        )
 
     def node_table(self, spark: SparkSession) -> DataFrame:
         """One row per node."""
@@ -118,7 +121,7 @@ def over_batches(
     """Wrap a function of a matrix, giving a number or a row per row, as a function of arrays."""
 
     def apply_trees(vectors: pa.Array) -> pa.Array:
-        matrix = as_matrix(vectors)
+        matrix = vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
         starts = range(0, len(matrix), rows_at_once)
         result = np.concatenate([compute(matrix[at : at + rows_at_once]) for at in starts])
         if result.ndim == 1:

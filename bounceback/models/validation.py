@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from bounceback.definitions import KEY, LABEL
 from bounceback.functions.times import utc_year
 from bounceback.models.boosting import DEFAULT_BOOSTING, Boosting
 from bounceback.models.logistic import LogisticModel
-from bounceback.models.training_set import OneClassError, TrainingSet
+from bounceback.models.training_set import TrainingSet, training_sets
 from bounceback.models.trees import TreeModel
 from bounceback.operators.ranking import ranking_metrics
 from bounceback.operators.reshape import stack
@@ -65,46 +66,54 @@ def out_of_fold_scores(
 
     Folds are fitted side by side. One whose training rows lack a class gets null scores.
     """
+    spark, fold = admissions.sparkSession, F.col("fold")
     rows = patient_folds(usable_rows(admissions), folds)
+    trainings = training_sets(rows, {number: fold != number for number in range(folds)})
+    logistic, *ensembles = run_concurrently(
+        spark,
+        lambda: LogisticModel.fit_each(trainings),
+        *[partial(boosting.fit, training) for training in trainings.values()],
+    )
+    boosted = dict(zip(trainings, ensembles, strict=True))
     scores = [f"{name}_proba" for name in MODELS]
 
-    def score(fold: int) -> DataFrame:
-        held_out = rows.where(F.col("fold") == fold)
-        try:
-            return with_probabilities(held_out, fit_both(rows.where(F.col("fold") != fold), boosting))
-        except OneClassError:
+    def score(number: int) -> DataFrame:
+        held_out = rows.where(fold == number)
+        if number not in trainings:
             return held_out.withColumns(dict.fromkeys(scores, F.lit(None).cast("double")))
+        models = {"logistic": logistic[number], "boosted": boosted[number]}
+        return with_probabilities(held_out, models)
 
-    scored = stack(map_concurrently(admissions.sparkSession, score, range(folds)))
+    scored = stack(map(score, range(folds)))
     return materialize(scored.select(KEY, "patient_id", LABEL, "fold", *scores))
 
 
 def backtest_scores(admissions: DataFrame) -> DataFrame:
     """Score each UTC year's usable admissions with a logistic model fitted on all earlier years.
 
-    Years whose past lacks a class have no model, and their admissions no row.
+    All models are fitted in the same passes. Years whose past lacks a class have no model, and
+    their admissions no row.
     """
     year = F.col("admit_year")
-    rows = usable_rows(admissions).withColumn("admit_year", utc_year("admit_time"))
-    calendar = rows.where(year.isNotNull()).groupBy(year).agg(F.collect_set(LABEL)).collect()
-    years = [
-        scored_year
-        for scored_year, _ in calendar
-        if len({label for past, labels in calendar if past < scored_year for label in labels}) == 2
-    ]
-    columns = {KEY: "string", LABEL: "int", "admit_year": "int", "n_train": "bigint"}
-
-    def score(scored_year: int) -> DataFrame:
-        training = TrainingSet.of(rows.where(year < scored_year))
-        return (
-            rows.where(year == scored_year)
-            .withColumn("n_train", F.lit(training.size).cast("bigint"))
-            .select(*columns, LogisticModel.fit(training).probability().alias("proba"))
+    dated = usable_rows(admissions).where(F.col("admit_time").isNotNull())
+    rows = dated.withColumn("admit_year", utc_year("admit_time"))
+    calendar = [row.admit_year for row in rows.select(year).distinct().collect()]
+    trainings = training_sets(rows, {scored: year < scored for scored in calendar})
+
+    def of_own_year(values: Mapping[int, Column | int]) -> Column:
+        return F.coalesce(*[F.when(year == scored, values[scored]) for scored in values], F.lit(None))
+
+    sizes = {scored: training.size for scored, training in trainings.items()}
+    risks = {scored: fit.probability() for scored, fit in LogisticModel.fit_each(trainings).items()}
+    return materialize(
+        rows.where(year.isin(list(trainings))).select(
+            KEY,
+            LABEL,
+            "admit_year",
+            of_own_year(sizes).cast("bigint").alias("n_train"),
+            of_own_year(risks).cast("double").alias("proba"),
         )
-
-    if not years:
-        return small_table(admissions.sparkSession, [], {**columns, "proba": "double"})
-    return materialize(stack(map_concurrently(admissions.sparkSession, score, years)))
+    )
 
 
 class Tuning(NamedTuple):

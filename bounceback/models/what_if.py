@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from bounceback.concurrency import run_concurrently
 from bounceback.definitions import FEATURES, KEY, LABEL, NUMERIC_FEATURES, SEED
-from bounceback.functions.numbers import predict_above, sigmoid
+from bounceback.functions.numbers import predict_above, sigmoid, uniform_draw
 from bounceback.models.trees import TreeModel
 from bounceback.operators.quantiles import deciles
 from bounceback.operators.ranking import ranking_metrics
 from bounceback.operators.sketches import binned_ranking_metrics
-from bounceback.operators.splits import class_sizes, labelled_rows, uniform_draw
+from bounceback.operators.splits import class_sizes, labelled_rows
+from bounceback.sources.sizing import parallelism
 from bounceback.sources.tables import small_table
 
 # Rows among which feature values are exchanged by one window.
@@ -89,17 +90,14 @@ def with_donors(rows: DataFrame, column: str, n_rows: int, shuffles: int, seed:
     the last that of the first. Any row can thus get any other's value, for one exchange in all.
     """
     blocks = math.ceil(n_rows / _SHUFFLE_BLOCK_ROWS)
-    spark = rows.sparkSession
-    tasks = max(
-        spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
-    )
     donors = {}
     for number in range(shuffles):
-        ring = Window.partitionBy("_block").orderBy(uniform_draw(KEY, seed + 1 + number), KEY)
+        ring = Window.partitionBy("_block").orderBy(uniform_draw(KEY, seed=seed + 1 + number), KEY)
         ring_start = F.first(column).over(ring.rowsBetween(Window.unboundedPreceding, 0))
         donors[f"donor_{number}"] = F.coalesce(F.lead(column).over(ring), ring_start)
-    dealt = rows.withColumn("_block", F.floor(uniform_draw(KEY, seed) * blocks))
-    return dealt.repartition(min(tasks, blocks), "_block").withColumns(donors).drop("_block")
+    dealt = rows.withColumn("_block", F.floor(uniform_draw(KEY, seed=seed) * blocks))
+    tasks = min(parallelism(rows.sparkSession), blocks)
+    return dealt.repartition(tasks, "_block").withColumns(donors).drop("_block")
 
 
 def permutation_importance(

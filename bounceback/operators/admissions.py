@@ -10,7 +10,7 @@ from bounceback.functions.columns import ColumnOrName
 from bounceback.functions.numbers import as_flag
 from bounceback.functions.times import DAY, HOUR, age_at, micros_between, shift_days, utc_date
 from bounceback.operators.asof import asof_join
-from bounceback.operators.ordered import after, running
+from bounceback.operators.ordered import OrderedGroups, after
 
 _ADMISSION_NAMES = {
     "id": KEY,
@@ -22,12 +22,16 @@ _ADMISSION_NAMES = {
 }
 
 
+def is_admission(classes: Sequence[str] = ADMISSION_CLASSES) -> Column:
+    """Whether an encounter is of one of the classes, spelled exactly."""
+    return F.col("encounterclass").isin(*classes)
+
+
 def index_admissions(
     encounters: DataFrame, classes: Sequence[str] = ADMISSION_CLASSES
 ) -> DataFrame:
     """The encounters that are admissions, under the column names that the study uses."""
-    admitted = encounters.where(F.col("encounterclass").isin(*classes))
-    return admitted.withColumnsRenamed(_ADMISSION_NAMES)
+    return encounters.where(is_admission(classes)).withColumnsRenamed(_ADMISSION_NAMES)
 
 
 def attach_demographics(admissions: DataFrame, patients: DataFrame) -> DataFrame:
@@ -47,19 +51,18 @@ def within_days(start: ColumnOrName, stop: ColumnOrName, days: int) -> Column:
 
 
 def with_next_admission(admissions: DataFrame, details: Sequence[str] = ()) -> DataFrame:
-    """Add the struct ``next``: the patient's first admission strictly after discharge.
+    """Add ``next_admit_time``: when the patient is first admitted strictly after discharge.
 
-    It holds that admission's ``admit_time`` and ``details``, which break ties. Nested stays and
-    transfers at the moment of discharge are passed over, which ``lead`` would not do. A stay that
-    ends before it starts may find itself.
+    Each of that admission's ``details`` comes as ``next_<name>``, and the smallest break ties.
+    Nested stays and transfers at the moment of discharge are passed over, which ``lead`` would not
+    do. A stay that ends before it starts may find itself.
     """
     return asof_join(
         admissions,
-        admissions.select("patient_id", "admit_time", *details),
         by=["patient_id"],
         row_at=F.unix_micros("discharge_time"),
         event_at=F.unix_micros("admit_time"),
-        name="next",
+        take={f"next_{name}": name for name in ("admit_time", *details)},
         forward=True,
         strict=True,
         spread=[KEY],
@@ -67,19 +70,19 @@ def with_next_admission(admissions: DataFrame, details: Sequence[str] = ()) -> D
 
 
 def label_readmissions(
-    admissions: DataFrame, days: int = READMISSION_DAYS, details: Sequence[str] = (KEY,)
+    admissions: DataFrame, days: int = READMISSION_DAYS, details: Sequence[str] = ()
 ) -> DataFrame:
-    """Add ``next`` and the label: 1 if the patient is admitted in (discharge, discharge + days]."""
-    returned = within_days("discharge_time", "next.admit_time", days)
+    """``with_next_admission``, and the label: 1 if it lies in (discharge, discharge + days]."""
+    returned = within_days("discharge_time", "next_admit_time", days)
     return with_next_admission(admissions, details).withColumn(LABEL, as_flag(returned))
 
 
 def readmission_horizons(admissions: DataFrame, days: Sequence[int] = (7, 30, 90)) -> DataFrame:
     """Each admission's next admission, the gap to it in days, and one label per horizon."""
-    gap = micros_between("discharge_time", "next.admit_time")
+    gap = micros_between("discharge_time", "next_admit_time")
     return with_next_admission(admissions, [KEY]).select(
         KEY,
-        F.col(f"next.{KEY}").alias("next_encounter_id"),
+        "next_encounter_id",
         (gap / DAY).alias("days_to_next"),
         *[as_flag(gap <= horizon * DAY).alias(f"readmitted_{horizon}d") for horizon in days],
     )
@@ -89,50 +92,43 @@ def mark_returns(admissions: DataFrame, days: int = READMISSION_DAYS) -> DataFra
     """Add ``is_return``: the admission starts within ``days`` after a discharge of its patient."""
     preceded = asof_join(
         admissions,
-        admissions.select("patient_id", "discharge_time", KEY),
         by=["patient_id"],
         row_at=F.unix_micros("admit_time"),
         event_at=F.unix_micros("discharge_time"),
-        name="previous",
+        take={"_last_discharge": "discharge_time"},
         strict=True,
         spread=[KEY],
     )
-    is_return = within_days("previous.discharge_time", "admit_time", days)
-    return preceded.withColumn("is_return", F.coalesce(is_return, F.lit(False))).drop("previous")
+    is_return = F.coalesce(within_days("_last_discharge", "admit_time", days), F.lit(False))
+    return preceded.withColumn("is_return", is_return).drop("_last_discharge")
 
 
 def with_previous_stay(admissions: DataFrame, details: Sequence[str] = ()) -> DataFrame:
     """Add the struct ``previous``: the *other* stay that ended last, strictly before admission.
 
     It holds that stay's ``encounter_id`` (the smallest on ties), ``discharge_time`` and
-    ``details``. Only a stay that ends before it starts can come across its own discharge. It then
-    takes what that discharge itself sees next when looking back.
+    ``details``. A stay that ends before it starts can come across its own discharge, so every
+    discharge also carries the one that lies behind it.
     """
-
-    def moment(time: str) -> Column:
-        is_arrival = F.lit(time == "admit_time")
-        return F.struct((-F.unix_micros(time)).alias("ago"), is_arrival.alias("is_arrival"))
-
-    moments = admissions.select(
-        "patient_id",
-        KEY,
-        F.struct(KEY, "discharge_time", *details).alias("stay"),
-        F.inline(F.array(moment("admit_time"), moment("discharge_time"))),
+    is_arrival, ago = F.col("_is_arrival"), F.col("_ago")
+    moment = F.when(is_arrival, F.col("admit_time")).otherwise(F.col("discharge_time"))
+    moments = (
+        admissions.withColumn("_is_arrival", F.explode(F.lit([False, True])))
+        .withColumn("_ago", -F.unix_micros(moment))
+        .where(is_arrival | ago.isNotNull())
     )
-    is_arrival = F.col("is_arrival")
-    seen = running(
-        moments.where(F.col("ago").isNotNull()),
-        by=["patient_id"],
-        order=["ago", "is_arrival", KEY],
-        seen=after(F.min, F.when(~is_arrival, F.struct("ago", "stay"))),
+    stay = F.struct(KEY, "discharge_time", *details).alias("stay")
+    seen = (
+        OrderedGroups.of(moments, ["patient_id"], ["_ago", "_is_arrival", KEY])
+        .with_columns(_behind=after(F.min, F.when(~is_arrival, F.struct(ago, stay))))
+        .with_columns(_nearest=after(F.min, F.when(~is_arrival, F.struct(ago, stay, "_behind"))))
+        .rows()
     )
-    views = seen.groupBy(KEY).agg(
-        F.min(F.when(is_arrival, F.col("seen.stay"))).alias("nearest"),
-        F.min(F.when(~is_arrival, F.col("seen.stay"))).alias("beyond_own"),
+    is_own = F.col(f"_nearest.stay.{KEY}") == F.col(KEY)
+    previous = F.when(is_own, F.col("_nearest._behind.stay")).otherwise(F.col("_nearest.stay"))
+    return seen.where(is_arrival).select(
+        *admissions.columns, F.when(ago.isNotNull(), previous).alias("previous")
     )
-    is_own = F.col(f"nearest.{KEY}") == F.col(KEY)
-    previous = F.when(is_own, F.col("beyond_own")).otherwise(F.col("nearest"))
-    return admissions.join(views.select(KEY, previous.alias("previous")), KEY, "left")
 
 
 def readmission_alerts(

@@ -1,50 +1,71 @@
 """As-of joins: the nearest earlier or later event for each row, without forming pairs."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bounceback.functions.columns import backticked
 from bounceback.operators.ordered import running, through
 
 
 def asof_join(
     rows: DataFrame,
-    events: DataFrame,
+    events: DataFrame | None = None,
     *,
     by: Sequence[str],
     row_at: Column,
     event_at: Column,
-    name: str,
+    take: Mapping[str, str],
     forward: bool = False,
     strict: bool = False,
     spread: Sequence[str] = (),
 ) -> DataFrame:
-    """Give each row the nearest event of its group as the struct column ``name``.
+    """Give each row some columns of the nearest event in its group, or nulls if there is none.
 
-    ``row_at`` and ``event_at`` are numbers on one axis. The event is the last one at or before
-    the row, or with ``forward`` the first one at or after it; ``strict`` rules out equality. The
-    struct holds the event's columns other than ``by``, and of equally near events the smallest
-    such struct wins. It is null if there is no event, and null positions never match. ``spread``
-    names columns that tell apart rows at one position.
+    Without ``events``, the rows are their own events and are scanned once for both parts.
+    ``row_at`` and ``event_at`` are numbers on one axis, and nulls never match. The event is the
+    last one at or before the row, or with ``forward`` the first one at or after it; ``strict``
+    rules out equality. ``spread`` names columns that tell apart rows or events at one position.
+
+    ``take`` gives each new column's name and the event's column to fill it. The first of these
+    must rise with ``event_at``. The others settle ties, towards the greatest values when looking
+    back and the smallest when looking forward.
 
     Rows and events are laid on one line per group, along which the nearest event is a running
-    minimum. The cost is one sort, however dense a group is.
+    maximum or minimum. The cost is one sort, however dense a group is.
     """
-    sign = -1 if forward else 1
-    details = F.struct(*[column for column in events.columns if column not in by])
-    offers = events.where(event_at.isNotNull()).select(
-        *by,
-        (sign * event_at).alias("_at"),
-        F.lit(1 if strict else -1).alias("_turn"),
-        F.struct((-sign * event_at).alias("remoteness"), details.alias("event")).alias("_offer"),
+    if events is None:
+        both = rows.withColumn("_is_event", F.explode(F.lit([False, True])))
+    else:
+        both = rows.withColumn("_is_event", F.lit(False)).unionByName(
+            events.withColumn("_is_event", F.lit(True)), allowMissingColumns=True
+        )
+    is_event, nearest = F.col("_is_event"), F.col("_nearest")
+    if len(take) == 1:
+        offer, taken = F.col(*take.values()), dict.fromkeys(take, nearest)
+    else:
+        offer, taken = F.struct(*take.values()), {name: nearest[take[name]] for name in take}
+    at = F.when(is_event, event_at).otherwise(row_at)
+    line = both.where(~is_event | event_at.isNotNull()).withColumns(
+        {
+            "_at": -at if forward else at,
+            "_goes_second": is_event if strict else ~is_event,
+            "_identity": F.xxhash64(is_event, *spread),
+            "_offer": F.when(is_event, offer),
+            # An event takes nothing but its offer into the shuffle.
+            **{
+                name: F.expr(f"if(_is_event, null, {backticked(name)})")
+                for name in rows.columns
+                if name not in by
+            },
+        }
     )
-    probes = rows.withColumns({"_at": sign * row_at, "_turn": F.lit(0)})
-    line = running(
-        probes.unionByName(offers, allowMissingColumns=True),
+    matched = running(
+        line,
         by,
-        order=["_at", "_turn"],
-        spread=[*spread, "_offer"],
-        _nearest=through(F.min, "_offer"),
+        order=["_at", "_goes_second"],
+        spread=["_identity"],
+        _nearest=through(F.min if forward else F.max, "_offer"),
     )
-    return line.where("_turn = 0").select(*rows.columns, F.col("_nearest.event").alias(name))
+    return matched.where(~is_event).withColumns(taken).select(*map(backticked, rows.columns), *take)

@@ -52,16 +52,15 @@ def apply_calibration(scores: DataFrame, steps: DataFrame) -> DataFrame:
     floors = steps.groupBy("model").agg(
         F.lit(float("-inf")).alias("from_proba"), F.min("calibrated").alias("calibrated")
     )
-    matched = asof_join(
+    return asof_join(
         scores,
         steps.unionByName(floors),
         by=["model"],
         row_at=F.col("proba"),
         event_at=F.col("from_proba"),
-        name="_step",
+        take={"calibrated": "calibrated"},
         spread=scores.columns,
     )
-    return matched.select(*scores.columns, "_step.calibrated")
 
 
 def _pool_violators(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

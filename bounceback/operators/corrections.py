@@ -7,7 +7,7 @@ from bounceback.definitions import KEY, LABEL
 from bounceback.operators.dataset import readmission_dataset
 from bounceback.sources.records import Records
 from bounceback.sources.schemas import DATASET, ENCOUNTER_RECORD
-from bounceback.sources.scratch import materialize
+from bounceback.sources.scratch import materialize, reusable
 
 # Of two updates to an encounter, the one that is greater in these columns wins.
 PRECEDENCE = ("changed_at", "update_id")
@@ -51,10 +51,10 @@ def dataset_changes(stored: DataFrame, records: Records, updates: DataFrame) ->
     patient's history, so only patients who gain, lose or change an encounter are rebuilt. That
     also catches the labels and look-backs of their other admissions.
     """
-    winners = materialize(winning_updates(updates))
+    winners = reusable(winning_updates(updates))
     former_patients = records.encounters.join(winners, "id", "left_semi").select("patient")
     # Outranked updates count too: an earlier refresh may have applied them.
-    touched = materialize(former_patients.union(updates.select("patient")).distinct())
+    touched = reusable(former_patients.union(updates.select("patient")).distinct())
     histories = apply_updates(records.encounters.join(touched, "patient", "left_semi"), winners)
     rebuilt = readmission_dataset(records._replace(encounters=materialize(histories)))
     previous = stored.join(touched.toDF("patient_id"), "patient_id", "left_semi")

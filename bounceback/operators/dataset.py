@@ -5,16 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bounceback.definitions import KEY, LABEL
-from bounceback.functions.numbers import ratio_or_null
+from bounceback.definitions import ADMISSION_CLASSES, KEY, LABEL, LOOK_BACK_DAYS, READMISSION_DAYS
+from bounceback.functions.numbers import as_flag, ratio_or_null
 from bounceback.functions.times import length_of_stay_days
-from bounceback.operators.admissions import (
-    attach_demographics,
-    index_admissions,
-    label_readmissions,
-)
+from bounceback.operators.admissions import attach_demographics, index_admissions, is_admission
 from bounceback.operators.reshape import stack
-from bounceback.operators.utilization import prior_utilization
+from bounceback.operators.utilization import (
+    days_after_discharge,
+    days_before_admission,
+    probe_history,
+    total_between,
+)
 from bounceback.sources.records import Records
 from bounceback.sources.schemas import DATASET
 
@@ -42,23 +43,46 @@ def clinical_counts(
     return named.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(*counts)
 
 
-def readmission_dataset(records: Records, extra: Sequence[str] = ()) -> DataFrame:
+def readmission_dataset(
+    records: Records,
+    extra: Sequence[str] = (),
+    classes: Sequence[str] = ADMISSION_CLASSES,
+    days: int = READMISSION_DAYS,
+    look_back_days: int = LOOK_BACK_DAYS,
+) -> DataFrame:
     """One row per admission of a known patient, with the columns of ``schemas.DATASET``.
 
-    ``extra`` names further encounter columns to keep. The label and the look-back are worked out
-    on narrow rows shuffled by patient; free text travels only through the joins. Patient and
-    encounter ids must be unique.
+    ``extra`` names further encounter columns to keep. Patient and encounter ids must be unique.
+
+    The look-back and the label share one shuffle of narrow rows by patient: a stay was followed by
+    a readmission if the last admission up to its horizon began after its discharge. Free text
+    travels only through the joins.
     """
-    admissions = index_admissions(records.encounters)
-    labels = label_readmissions(admissions).select(KEY, LABEL)
+    history = probe_history(
+        records.encounters,
+        moments={
+            "look_back": days_before_admission(look_back_days),
+            "arrival": days_before_admission(0),
+            "horizon": days_after_discharge(days),
+        },
+        measures={
+            "visits": (F.sum, F.lit(1)),
+            "last_admission": (F.max, F.when(is_admission(classes), F.col("start_time"))),
+        },
+        classes=classes,
+    )
     counts = clinical_counts(records.conditions, records.medications, records.clinical_procedures)
+    derived = {
+        "length_of_stay_days": length_of_stay_days("admit_time", "discharge_time"),
+        "encounters_prior_year": total_between("visits", "look_back", "arrival"),
+        LABEL: as_flag(F.col("last_admission_before_horizon") > F.col("discharge_time")),
+    }
     return (
-        attach_demographics(admissions, records.patients)
-        .join(labels, KEY)
-        .join(prior_utilization(admissions, records.encounters), KEY)
+        attach_demographics(index_admissions(records.encounters, classes), records.patients)
+        .join(history, KEY)
         .join(counts, KEY, "left")
         .fillna(0, list(CLINICAL_COUNTS))
-        .withColumn("length_of_stay_days", length_of_stay_days("admit_time", "discharge_time"))
+        .withColumns(derived)
         .select(*DATASET, *extra)
     )
 

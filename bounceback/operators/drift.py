@@ -1,13 +1,15 @@
 """How far the features have moved since the period that a model learned from."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bounceback.concurrency import run_concurrently
 from bounceback.definitions import CATEGORICAL_FEATURES, NUMERIC_FEATURES
-from bounceback.functions.numbers import as_flag
+from bounceback.functions.numbers import ratio_or_null
 from bounceback.functions.times import utc_year
 from bounceback.operators.quantiles import deciles
-from bounceback.sources.scratch import materialize
 
 # Shares are raised to this, so that an empty bin has a logarithm.
 MIN_SHARE = 0.0001
@@ -19,42 +21,45 @@ def population_stability(admissions: DataFrame, first_year: int) -> DataFrame:
     The baseline is all earlier admissions. Numbers are binned at its exact deciles, categories
     are bins as they are, and null is always a bin of its own. Without a baseline there are no rows.
     """
-    year = F.col("admit_year")
-    dated = admissions.withColumn("admit_year", utc_year("admit_time")).where(year.isNotNull())
-    cuts = deciles(dated.where(year < first_year), NUMERIC_FEATURES)
-
-    def decile_bin(feature: str) -> Column:
-        value = F.col(feature)
-        passed = sum((as_flag(value > cut) for cut in cuts[feature]), F.lit(0))
-        return F.when(value.isNotNull(), passed).cast("string").alias(feature)
-
-    # The baseline is counted as the null year.
-    binned = dated.select(
-        F.when(year >= first_year, year).alias("admit_year"),
-        *map(decile_bin, NUMERIC_FEATURES),
-        *CATEGORICAL_FEATURES,
-    )
-    cells = binned.unpivot("admit_year", None, "feature", "bin")
-    counts = materialize(cells.groupBy(*cells.columns).count())
-    later_years = counts.select(F.collect_set(year)).scalar()
-    expected = (
-        counts.where(year.isNull())
-        .select("feature", "bin", F.col("count").alias("then"), later_years.alias("years"))
-        .withColumn("admit_year", F.explode("years"))
+    # The whole baseline is counted under its last year.
+    baseline, year = first_year - 1, F.col("admit_year")
+    dated = admissions.where(F.col("admit_time").isNotNull()).withColumn(
+        "admit_year", F.greatest(utc_year("admit_time"), F.lit(baseline))
     )
-    seen = counts.where(year.isNotNull()).withColumnRenamed("count", "now")
-    bins = (
-        seen.unionByName(expected, allowMissingColumns=True)
-        .groupBy("feature", "admit_year", "bin")
-        .agg(F.sum("now").alias("now"), F.sum("then").alias("then"))
+    sizes, cuts = run_concurrently(
+        admissions.sparkSession,
+        lambda: dict(dated.groupBy(year).count().collect()),
+        lambda: deciles(dated.where(year == baseline), NUMERIC_FEATURES),
     )
-    sizes = bins.groupBy("feature", "admit_year").agg(
-        F.sum("now").alias("n"), F.sum("then").alias("n_baseline")
+    n_baseline = sizes.pop(baseline, 0)
+    later_years = F.arrays_zip(
+        F.lit(list(sizes)).cast("array<int>").alias("admit_year"),
+        F.lit(list(sizes.values())).cast("array<bigint>").alias("n"),
     )
-    now = F.greatest(F.col("now") / F.col("n"), F.lit(MIN_SHARE))
-    then = F.greatest(F.col("then") / F.col("n_baseline"), F.lit(MIN_SHARE))
+
+    def share(of_year: Column | int, n: Column | int) -> Column:
+        return F.greatest(ratio_or_null(F.col("by_year")[of_year], F.lit(n)), F.lit(MIN_SHARE))
+
+    now, then = share(year, F.col("n")), share(baseline, n_baseline)
+    bins = [_bin(feature, cuts[feature]).alias(feature) for feature in NUMERIC_FEATURES]
     return (
-        bins.join(sizes.where("n_baseline > 0"), ["feature", "admit_year"])
-        .groupBy("feature", "admit_year", "n")
+        dated.where(F.lit(n_baseline > 0))
+        .select(year, *bins, *CATEGORICAL_FEATURES)
+        .unpivot("admit_year", None, "feature", "bin")
+        .groupBy("feature", "bin", year)
+        .count()
+        .groupBy("feature", "bin")
+        .agg(F.map_from_entries(F.collect_list(F.struct(year, "count"))).alias("by_year"))
+        .select("feature", "by_year", F.inline(later_years))
+        .groupBy("feature", year, "n")
         .agg(F.sum((now - then) * F.log(now / then)).alias("psi"))
     )
+
+
+def _bin(feature: str, cuts: Sequence[float]) -> Column:
+    """The number of cuts strictly below a value, as text; null for null."""
+    value = F.col(feature)
+    number = F.when(value.isNull(), None)
+    for passed, cut in enumerate(cuts):
+        number = number.when(value <= cut, str(passed))
+    return number.otherwise(str(len(cuts)))

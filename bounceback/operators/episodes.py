@@ -59,10 +59,10 @@ def readmission_chains(admissions: DataFrame, days: int = READMISSION_DAYS) -> D
     links still point to are resolved by self-joins that double the distance covered each time.
     """
     readmitted = F.col(LABEL) == 1
-    first_links = label_readmissions(_proper_stays(admissions), days).select(
+    first_links = label_readmissions(_proper_stays(admissions), days, [KEY]).select(
         KEY,
         "admit_time",
-        F.when(readmitted, F.col(f"next.{KEY}")).otherwise(F.col(KEY)).alias("reached"),
+        F.when(readmitted, F.col("next_encounter_id")).otherwise(F.col(KEY)).alias("reached"),
         F.col(LABEL).cast("bigint").alias("moves"),
         F.when(~readmitted, F.col("discharge_time")).alias("end_time"),
     )

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bounceback.functions.columns import any_of, quoted
-from bounceback.functions.numbers import finite, safe_numeric, zero_if_null
+from bounceback.functions.columns import any_of, backticked, quoted
+from bounceback.functions.numbers import finite, safe_numeric
 from bounceback.functions.text import as_text
 from bounceback.operators.reshape import stack
+from bounceback.sources.tables import small_table
 
 
 def table_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -24,21 +25,22 @@ def table_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _comparable(field: T.StructField) -> list[Column]:
-    """A cell as ``text``, ``whole`` or ``real``, which spares formatting numbers and times."""
-    value, kind = quoted(field.name), field.dataType
+def _cell(number: int, field: T.StructField) -> str:
+    """SQL for a cell as ``text``, ``whole`` or ``real``, which spares formatting numbers and times."""
+    value, kind = backticked(field.name), field.dataType
+    text = whole = real = "null"
     if isinstance(kind, T.TimestampType):
-        forms = {"whole": F.unix_micros(value)}
+        whole = f"unix_micros({value})"
     elif isinstance(kind, T.DateType):
-        forms = {"whole": F.unix_date(value)}
+        whole = f"unix_date({value})"
     elif isinstance(kind, T.IntegralType):
-        forms = {"whole": value}
+        whole = value
     elif isinstance(kind, T.DoubleType | T.FloatType):
-        forms = {"real": value}
+        real = value
     else:
-        forms = {"text": value}
-    types = {"text": "string", "whole": "bigint", "real": "double"}
-    return [forms.get(form, F.lit(None)).cast(to).alias(form) for form, to in types.items()]
+        text = value
+    forms = f"string({text}) AS text, bigint({whole}) AS whole, double({real}) AS real"
+    return f"struct({number} AS number, {forms})"
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -50,11 +52,8 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     numbers = {pair: number for number, pair in enumerate(names)}
 
     def cells(name: str, rows: DataFrame) -> DataFrame:
-        row = [
-            F.struct(F.lit(numbers[name, field.name]).alias("number"), *_comparable(field))
-            for field in rows.schema
-        ]
-        return rows.select(F.inline(F.array(*row)))
+        row = ", ".join(_cell(numbers[name, field.name], field) for field in rows.schema)
+        return rows.selectExpr(f"inline(array({row}))")
 
     all_cells = stack(cells(name, rows) for name, rows in tables.items())
     is_null = F.col("text").isNull() & F.col("whole").isNull() & F.col("real").isNull()
@@ -66,14 +65,12 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     }
     values = all_cells.groupBy(*all_cells.columns).count()
     profiles = values.groupBy("number").agg(*[how.alias(name) for name, how in measures.items()])
-    columns = all_cells.sparkSession.range(1).select(
-        F.posexplode(F.lit([list(pair) for pair in names])).alias("number", "names")
-    )
-    return columns.join(profiles, "number", "left").select(
-        F.col("names")[0].alias("table_name"),
-        F.col("names")[1].alias("column_name"),
-        *[zero_if_null(name).alias(name) for name in measures],
+    columns = small_table(
+        profiles.sparkSession,
+        [(number, *pair) for pair, number in numbers.items()],
+        {"number": "int", "table_name": "string", "column_name": "string"},
     )
+    return columns.join(profiles, "number", "left").drop("number").fillna(0)
 
 
 def search_rows(rows: DataFrame, pattern: str) -> DataFrame:

@@ -4,35 +4,39 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bounceback.definitions import KEY, LOOK_BACK_DAYS
-from bounceback.functions.numbers import as_flag, floor_div, safe_numeric, zero_if_null
+from bounceback.functions.numbers import floor_div, safe_numeric, zero_if_null
 from bounceback.functions.times import DAY, midnight_micros
 from bounceback.operators.asof import asof_join
-from bounceback.operators.ordered import running, through
-from bounceback.sources.scratch import materialize
+from bounceback.operators.ordered import before, running, through
+from bounceback.sources.scratch import reusable
 
 _ACTIVE_COUNTS = ("active_conditions", "active_medications")
 
+# When a span without a stop closes, in microseconds.
+_NEVER = 2**63 - 1
 
-def _span_edges(rows: DataFrame, kind: int, opens: Column, closes: Column) -> DataFrame:
-    """Half-open spans as a step up where each opens and a step down where it closes, if ever."""
-    spans = rows.where(F.col("code").isNotNull() & F.coalesce(opens < closes, opens.isNotNull()))
-    steps = F.array(
-        F.struct(opens.alias("at"), F.lit(1).alias("step")),
-        F.struct(closes.alias("at"), F.lit(-1).alias("step")),
+
+def _spans(rows: DataFrame, kind: int, opens: Column, closes: Column) -> DataFrame:
+    """The half-open spans, in microseconds, during which coded rows are active."""
+    spans = rows.select(
+        F.col("patient").alias("patient_id"),
+        F.lit(kind).alias("kind"),
+        "code",
+        opens.alias("opens"),
+        F.coalesce(closes, F.lit(_NEVER)).alias("closes"),
     )
-    patient = F.col("patient").alias("patient_id")
-    edges = spans.select(patient, F.lit(kind).alias("kind"), "code", F.inline(steps))
-    return edges.dropna(subset="at")
+    return spans.where("code IS NOT NULL AND opens < closes")
 
 
-def _code_switches(edges: DataFrame) -> DataFrame:
-    """The moments at which a patient's code turns active (``switch`` 1) or inactive (-1)."""
+def _without_overlaps(spans: DataFrame) -> DataFrame:
+    """Shorten each span to the part that no earlier span of its patient and code covers."""
     code = ["patient_id", "kind", "code"]
-    net_steps = materialize(edges.groupBy(*code, "at").agg(F.sum("step").alias("step")))
-    stacked = running(net_steps, code, ["at"], open_spans=through(F.sum, "step"))
-    open_spans = F.col("open_spans")
-    switch = as_flag(open_spans > 0) - as_flag(open_spans - F.col("step") > 0)
-    return stacked.select(*code, "at", switch.alias("switch")).where("switch != 0")
+    longest = reusable(spans.groupBy(*code, "opens").agg(F.max("closes").alias("closes")))
+    return (
+        running(longest, code, ["opens"], covered_until=before(F.max, "closes"))
+        .select("patient_id", "kind", F.greatest("opens", "covered_until").alias("opens"), "closes")
+        .where("opens < closes")
+    )
 
 
 def active_history(
@@ -41,22 +45,25 @@ def active_history(
     """Count the distinct conditions and medications that a patient had on each admission.
 
     A condition is active from the day after its start through the day of its stop, and a
-    medication strictly between its start and stop. Overlapping rows of one code are fused, after
-    which the number of active codes is a running sum; no admission is paired with a history row.
+    medication strictly between its start and stop. Once the spans of one code no longer overlap,
+    the number of active codes is a running sum; no admission is paired with a history row.
     """
-    edges = _span_edges(
+    spans = _spans(
         conditions, 0, midnight_micros("start_date") + DAY, midnight_micros("stop_date") + DAY
     ).unionByName(
-        _span_edges(medications, 1, F.unix_micros("start_time") + 1, F.unix_micros("stop_time"))
+        _spans(medications, 1, F.unix_micros("start_time") + 1, F.unix_micros("stop_time"))
+    )
+    switches = (
+        reusable(_without_overlaps(spans))
+        .selectExpr("patient_id", "kind", "stack(2, opens, 1, closes, -1) AS (at, switch)")
+        .where(F.col("at") < _NEVER)
     )
-    switches = materialize(_code_switches(edges))
     probes = admissions.select(KEY, "patient_id", F.unix_micros("admit_time").alias("at"))
     # Switches have no encounter id, so they sort before an admission at the same moment.
     counted = running(
         switches.unionByName(probes, allowMissingColumns=True),
         by=["patient_id"],
         order=["at", KEY],
-        spread=["code"],
         **{
             name: through(F.sum, F.when(F.col("kind") == kind, F.col("switch")))
             for kind, name in enumerate(_ACTIVE_COUNTS)
@@ -98,7 +105,7 @@ def latest_observations(
 
     Of readings taken at the same moment the greatest counts. Nothing after discharge is seen.
     """
-    readings = materialize(
+    readings = reusable(
         observations.withColumn("reading", safe_numeric("obs_value"))
         .dropna(subset=["code", "obs_time"])
         .groupBy(F.col("patient").alias("patient_id"), "code", "obs_time")
@@ -106,12 +113,12 @@ def latest_observations(
         .dropna(subset="reading")
     )
     latest = asof_join(
-        materialize(_visible_codes(admissions, readings, days * DAY)),
+        reusable(_visible_codes(admissions, readings, days * DAY)),
         readings,
         by=["patient_id", "code"],
         row_at=F.unix_micros("discharge_time"),
         event_at=F.unix_micros("obs_time"),
-        name="latest",
+        take={"obs_time": "obs_time", "reading": "reading"},
         spread=[KEY],
     )
-    return latest.select(KEY, "code", "latest.obs_time", "latest.reading")
+    return latest.select(KEY, "code", "obs_time", "reading")

@@ -1,7 +1,7 @@
 """Checking and typing raw CSV exports, given as one row per line.
 
-Every file has its own header, so columns are bound per file by a join. The lines of one file are
-never gathered, and a file may be of any length.
+Every file has its own header, so columns are bound per file by a join, in which the lines stay
+where they are as long as the headers fit a broadcast. A file may be of any length.
 """
 
 from collections.abc import Mapping
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from bounceback.functions.columns import any_of
 from bounceback.functions.text import PARSERS, csv_fields, unquote
 from bounceback.sources.schemas import ENCOUNTER_HEADERS, ENCOUNTER_RECORD
+from bounceback.sources.sizing import fits_broadcast
 
 # Why a line is set aside, in the order in which lines are checked.
 PROBLEMS = ("header", "shape", "key", "value")
@@ -27,8 +28,9 @@ def files_under(lines: DataFrame, folder: str) -> DataFrame:
 def _headers(lines: DataFrame) -> DataFrame:
     """Each file's column ``names``, for files whose first line is present and well quoted."""
     names = F.transform(csv_fields("line_text"), lambda name: unquote(name))
-    headers = lines.where("line_no = 1").select("file_name", names.alias("names"))
-    return headers.where(F.col("names").isNotNull())
+    first_lines = lines.where("line_no = 1").select("file_name", names.alias("names"))
+    headers = first_lines.where(F.col("names").isNotNull())
+    return F.broadcast(headers) if fits_broadcast(headers) else headers
 
 
 def _bind(lines: DataFrame, headings: Mapping[str, str]) -> DataFrame:

@@ -6,56 +6,71 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bounceback.definitions import ADMISSION_CLASSES
-from bounceback.functions.columns import quoted
+from bounceback.functions.columns import backticked
 from bounceback.functions.numbers import zero_if_null
 from bounceback.functions.times import utc_date
+from bounceback.operators.admissions import is_admission
 from bounceback.operators.reshape import stack
 from bounceback.sources.records import Records
+from bounceback.sources.tables import small_table
 
 _CLINICAL_TABLES = ("conditions", "medications", "clinical_procedures")
 
 
 def integrity_report(records: Records) -> DataFrame:
     """One row per table and check, with the table's rows and those that fail, even if none do."""
-    owners = records.encounters.select(
-        F.col("id").alias("encounter"), F.col("patient").alias("_owner")
-    )
-    clinical = [_check_clinical(name, getattr(records, name), owners) for name in _CLINICAL_TABLES]
-    return stack([_check_encounters(records.encounters, records.patients), *clinical])
+    return _check_encounters(records).unionByName(_check_clinical_rows(records))
 
 
-def _report(name: str, rows: DataFrame, n_rows: Column, checks: Mapping[str, Column]) -> DataFrame:
-    totals = rows.agg(
-        F.lit(name).alias("table_name"),
-        zero_if_null(n_rows).alias("n_rows"),
-        *[zero_if_null(failures).alias(check) for check, failures in checks.items()],
-    )
-    return totals.unpivot(["table_name", "n_rows"], list(checks), "check_name", "n_failed")
-
-
-def _check_encounters(encounters: DataFrame, patients: DataFrame) -> DataFrame:
-    people = patients.select(F.col("id").alias("patient"), "birthdate", F.lit(True).alias("_known"))
-    start, stop, kind = F.col("start_time"), F.col("stop_time"), F.col("encounterclass")
-    meant_as_admission = F.lower(F.trim(kind)).isin(*ADMISSION_CLASSES)
-    faults = {
-        "unknown_patient": F.col("_known").isNull(),
-        "missing_time": start.isNull() | stop.isNull(),
-        "reversed_time": stop < start,
-        "before_birth": utc_date(start) < F.col("birthdate"),
-        "misspelled_class": meant_as_admission & ~kind.isin(*ADMISSION_CLASSES),
+def _named(totals: Mapping[str, Column]) -> list[Column]:
+    return [total.alias(name) for name, total in totals.items()]
+
+
+def _one_row_per_check(totals: DataFrame) -> DataFrame:
+    checks = totals.unpivot(["table_name", "n_rows"], None, "check_name", "n_failed")
+    counts = [zero_if_null(name).alias(name) for name in ("n_rows", "n_failed")]
+    return checks.select("table_name", "check_name", *counts)
+
+
+def _check_encounters(records: Records) -> DataFrame:
+    people = records.patients.selectExpr("id AS patient", "birthdate", "true AS _known")
+    start, stop = F.col("start_time"), F.col("stop_time")
+    meant_as_admission = F.lower(F.trim("encounterclass")).isin(*ADMISSION_CLASSES)
+    totals = {
+        "table_name": F.lit("encounters"),
+        "n_rows": F.count("*"),
+        "unknown_patient": F.count_if(F.col("_known").isNull()),
+        "missing_time": F.count_if(start.isNull() | stop.isNull()),
+        "reversed_time": F.count_if(stop < start),
+        "before_birth": F.count_if(utc_date(start) < F.col("birthdate")),
+        "misspelled_class": F.count_if(meant_as_admission & ~is_admission()),
     }
-    checks = {check: F.count_if(fault) for check, fault in faults.items()}
-    return _report("encounters", encounters.join(people, "patient", "left"), F.count("*"), checks)
+    visits = records.encounters.join(people, "patient", "left")
+    return _one_row_per_check(visits.agg(*_named(totals)))
+
 
+def _check_clinical_rows(records: Records) -> DataFrame:
+    """Copies are counted first, so one narrow row for each goes into one join for all tables."""
 
-def _check_clinical(name: str, rows: DataFrame, owners: DataFrame) -> DataFrame:
-    """Copies are counted first, so only one narrow row for each goes into the join."""
-    distinct = rows.groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias("_copies"))
+    def distinct_rows(name: str) -> DataFrame:
+        rows = getattr(records, name)
+        counted = rows.groupBy(*map(backticked, rows.columns)).agg(F.count("*").alias("_copies"))
+        return counted.select(F.lit(name).alias("table_name"), "encounter", "patient", "_copies")
+
+    owners = records.encounters.selectExpr("id AS encounter", "patient AS _owner")
     encounter, owner, copies = F.col("encounter"), F.col("_owner"), F.col("_copies")
-    checks = {
+    totals = {
+        "n_rows": F.sum(copies),
         "missing_encounter": F.sum(F.when(encounter.isNull(), copies)),
         "unknown_encounter": F.sum(F.when(encounter.isNotNull() & owner.isNull(), copies)),
         "other_patient": F.sum(F.when(F.col("patient") != owner, copies)),
         "repeated_row": F.sum(copies - 1),
     }
-    return _report(name, distinct.join(owners, "encounter", "left"), F.sum(copies), checks)
+    found = (
+        stack(map(distinct_rows, _CLINICAL_TABLES))
+        .join(owners, "encounter", "left")
+        .groupBy("table_name")
+        .agg(*_named(totals))
+    )
+    tables = small_table(found.sparkSession, zip(_CLINICAL_TABLES), {"table_name": "string"})
+    return _one_row_per_check(tables.join(found, "table_name", "left"))

@@ -1,16 +1,16 @@
 """Running sums, minima and maxima within ordered groups of any size.
 
 A plain window sends each group through one task. That fails for the placeholder patient who
-stands for all unidentified people, and for a model whose every score must be ranked. Here a group
-too large for one task is cut into consecutive *slices*. The window runs per slice, and each row is
-topped up with the totals of the other slices in its frame. Ordinary groups stay whole, so all rows
-are still shuffled only once.
+stands for all unidentified people, and for a model whose every score must be ranked. Here such a
+*hot* group is cut into consecutive *slices*. The window runs per slice, and each row is topped up
+with the totals of the other slices in its frame. Ordinary groups stay whole, so all rows are still
+shuffled only once.
 
-Cut points come from a sample, which affects only how even the slices are, never the result. At
-most ``MAX_SLICES`` of them exist however large the input is, which bounds both broadcasts.
+Cut points come from a sample, which affects only how even the slices are, never the result. The
+sample is sized for ``MAX_SLICES`` cuts however large the input is, which bounds both broadcasts.
 
-The input is read up to four times (counted, sampled, totalled and windowed). It must be
-deterministic, and should be a scan or a materialized table rather than the result of a shuffle.
+An input that is not small is read up to four times: counted, sampled, totalled and windowed. It
+must be deterministic, and should be a scan or ``reusable`` rather than the result of a shuffle.
 """
 
 from collections.abc import Callable, Sequence
@@ -19,18 +19,20 @@ from enum import Enum, auto
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from bounceback.functions.columns import ColumnOrName, all_of
-
-# Session setting: groups with fewer rows than this are never cut.
-MIN_SLICE_ROWS_SETTING = "spark.bounceback.minSliceRows"
-MIN_SLICE_ROWS = 100_000
+from bounceback.functions.numbers import uniform_draw
+from bounceback.sources.sizing import HOT_GROUP_ROWS, is_small, parallelism
+from bounceback.sources.tables import collect_bounded
 
 MAX_SLICES = 65_536
-_SLICES_PER_PARTITION = 4
-_SAMPLES_PER_SLICE = 32
+_SLICES_PER_TASK = 16
+_SAMPLES_PER_SLICE = 16
+
+# A group that would fill fewer slices than this is no burden to its task.
+_MIN_SLICES = 4
 
 Aggregate = Callable[[ColumnOrName], Column]
 
@@ -51,7 +53,9 @@ class _Frame(Enum):
     def window(self, by: Sequence[str], order: Sequence[str]) -> WindowSpec:
         groups = Window.partitionBy(*by)
         if self is _Frame.WHOLE:
-            return groups
+            every_row = Window.unboundedPreceding, Window.unboundedFollowing
+            # Naming the order lets Spark compute this in the same pass as the other frames.
+            return groups.orderBy(*order).rowsBetween(*every_row)
         # Spark recomputes a frame that shrinks for every row, so later rows are seen in reverse.
         keys = [F.desc(name) for name in order] if self is _Frame.AFTER else order
         last = Window.currentRow if self is _Frame.THROUGH else -1
@@ -111,17 +115,18 @@ class OrderedGroups:
         """
         if not by:
             rows, by = rows.withColumn("_everything", F.lit(0)), ["_everything"]
-        position = F.struct(*order, *([F.xxhash64(*spread).alias("_spread")] if spread else []))
-        hot_groups = _find_hot_groups(rows, by, position)
+        hot_groups = None if is_small(rows) else _find_hot_groups(rows, by, order)
         if hot_groups is None:
             return cls(rows, by, order, False)
-        return cls(_assign_slices(rows, by, position, hot_groups), by, order, True)
+        return cls(_assign_slices(rows, by, order, spread, hot_groups), by, order, True)
 
     def with_columns(self, **columns: Running) -> "OrderedGroups":
         """Add running aggregates. They may refer to earlier ones without a further shuffle."""
         keys = [*self._by, "_hot", "_slice"] if self._is_sliced else self._by
+        frames = {wanted.frame for wanted in columns.values()}
+        windows = {frame: frame.window(keys, self._order) for frame in frames}
         local = {
-            name: wanted.aggregate(wanted.value).over(wanted.frame.window(keys, self._order))
+            name: wanted.aggregate(wanted.value).over(windows[wanted.frame])
             for name, wanted in columns.items()
         }
         rows = self._rows.withColumns(local)
@@ -168,50 +173,59 @@ def running(
     return OrderedGroups.of(rows, by, order, spread).with_columns(**columns).rows()
 
 
-def _slice_rows(spark: SparkSession, n_rows: int) -> int:
-    """The size of a slice: a fraction of a shuffle partition, so that slices spread evenly."""
-    partitions = max(
-        spark.sparkContext.defaultParallelism,
-        int(spark.conf.get("spark.sql.shuffle.partitions")),
-        int(spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "1")),
-    )
-    slices = min(partitions * _SLICES_PER_PARTITION, MAX_SLICES // 4)
-    floor = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
-    return max(floor, -(-n_rows // slices))
+def _find_hot_groups(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> pa.Table | None:
+    """The groups that need several slices, each with its ascending ``_cuts``.
 
-
-def _find_hot_groups(rows: DataFrame, by: Sequence[str], position: Column) -> pa.Table | None:
-    """The groups that need several slices, each with the positions at which to cut it."""
-    n_rows = rows.count()
-    slice_rows = _slice_rows(rows.sparkSession, n_rows)
-    if n_rows <= slice_rows:
+    Where several cuts fall on one value, the ``_share`` of each says how many of the tied rows
+    lie before it.
+    """
+    spark = rows.sparkSession
+    n_rows, hot_rows = rows.count(), HOT_GROUP_ROWS.of(spark)
+    if n_rows <= hot_rows:
         return None
-    stride = min(_SAMPLES_PER_SLICE, slice_rows)
-    sample = rows.select(*by, position.alias("_position")).sample(stride / slice_rows, seed=0)
-    rank = F.row_number().over(Window.partitionBy(*by).orderBy("_position"))
-    hot_groups = (
-        sample.withColumn("_rank", rank)
-        .where(F.col("_rank") % stride == 0)
+    stride = min(_SAMPLES_PER_SLICE, hot_rows)
+    slices = min(parallelism(spark) * _SLICES_PER_TASK, MAX_SLICES)
+    rate = min(slices * stride / n_rows, 1.0)
+    groups = Window.partitionBy(*by)
+    is_hot = F.col("_sampled") > max(hot_rows * rate, _MIN_SLICES * stride)
+    cuts = (
+        rows.sample(rate, seed=0)
+        .withColumn("_rank", F.row_number().over(groups.orderBy(*order)))
+        .withColumn("_sampled", F.count("*").over(groups))
+        .where(is_hot & (F.col("_rank") % stride == 0))
+        .withColumn("_share", F.percent_rank().over(Window.partitionBy(*by, *order).orderBy("_rank")))
         .groupBy(*[F.col(name).alias(f"_key_{name}") for name in by])
-        .agg(F.sort_array(F.collect_set("_position")).alias("_cuts"))
-        .toArrow()
+        .agg(
+            F.sort_array(F.collect_list(F.struct(*order, "_share"))).alias("_cuts"),
+            (F.max("_share") > 0).alias("_has_ties"),
+        )
     )
+    hot_groups = collect_bounded(cuts, MAX_SLICES, "hot groups")
     if hot_groups.num_rows == 0:
         return None
     return hot_groups.append_column("_hot", pa.array(range(hot_groups.num_rows), pa.int32()))
 
 
 def _assign_slices(
-    rows: DataFrame, by: Sequence[str], position: Column, hot_groups: pa.Table
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    spread: Sequence[str],
+    hot_groups: pa.Table,
 ) -> DataFrame:
     """Add ``_hot``, null for ordinary groups, and ``_slice``, the cuts at or before the row."""
+    must_spread = spread and pc.any(hot_groups["_has_ties"]).as_py()
+    share = uniform_draw(*spread) if must_spread else F.lit(0.0)
+    position = F.when(F.col("_hot").isNotNull(), F.struct(*order, share.alias("_share")))
     lookup = F.broadcast(rows.sparkSession.createDataFrame(hot_groups))
     same_group = all_of(F.col(name).eqNullSafe(F.col(f"_key_{name}")) for name in by)
-    sliced = rows.join(lookup, same_group, "left").withColumn("_slice", F.lit(0))
+    sliced = rows.join(lookup, same_group, "left").withColumns(
+        {"_position": position, "_slice": F.lit(0)}
+    )
     most_cuts = pc.max(pc.list_value_length(hot_groups["_cuts"])).as_py()
     # A binary search, one projection per step, which stays in generated code beside the join.
     for bit in reversed(range(most_cuts.bit_length())):
         step = 1 << bit
-        is_passed = F.get("_cuts", F.col("_slice") + (step - 1)) <= position
-        sliced = sliced.withColumn("_slice", F.col("_slice") + F.when(is_passed, step).otherwise(0))
-    return sliced.select(*rows.columns, "_hot", "_slice")
+        advanced = F.expr(f"_slice + if(get(_cuts, _slice + {step - 1}) <= _position, {step}, 0)")
+        sliced = sliced.withColumn("_slice", advanced)
+    return sliced.drop(*lookup.drop("_hot").columns, "_position")

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from bounceback.functions.numbers import floor_div
 from bounceback.operators.ordered import running, through, whole
 from bounceback.operators.reshape import numbers_by_feature
-from bounceback.sources.scratch import materialize
+from bounceback.sources.scratch import reusable
 
 
 def _ranked_values(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """Each group's distinct values, with their ``copies``, ``last_rank`` and the group's ``n``."""
     counted = rows.dropna(subset=value).groupBy(*by, value).agg(F.count("*").alias("copies"))
     return running(
-        materialize(counted),
+        reusable(counted),
         by,
         order=[value],
         last_rank=through(F.sum, "copies"),

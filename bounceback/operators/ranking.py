@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from bounceback.definitions import KEY, LABEL, THRESHOLD
 from bounceback.functions.numbers import floor_div, ratio_or_null
 from bounceback.operators.ordered import running, through, whole
-from bounceback.sources.scratch import materialize
+from bounceback.sources.scratch import reusable
 
 
 def class_counts() -> list[Column]:
@@ -22,8 +22,8 @@ def class_counts() -> list[Column]:
 
 
 def score_levels(cases: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Each group's distinct scores, with the ``pos`` and ``neg`` cases at each; computed once."""
-    return materialize(cases.groupBy(*by, "proba").agg(*class_counts()))
+    """Each group's distinct scores, with the ``pos`` and ``neg`` cases at each."""
+    return reusable(cases.groupBy(*by, "proba").agg(*class_counts()))
 
 
 def cumulative_levels(cases: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -101,7 +101,7 @@ def ranking_curves(cases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def decile_lift(cases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """What following up each tenth of the cases yields, riskiest first, ties by key."""
     ranked = running(
-        materialize(cases.select(*by, KEY, LABEL, "proba")).withColumn("_falling", -F.col("proba")),
+        reusable(cases.select(*by, KEY, LABEL, "proba")).withColumn("_falling", -F.col("proba")),
         by,
         order=["_falling", KEY],
         rank=through(F.sum, F.lit(1)),
@@ -123,13 +123,19 @@ def decile_lift(cases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def compare_with_baseline(cases: DataFrame, baseline: str = "logistic") -> DataFrame:
-    """Each model's metrics and signed gains over a baseline, on the admissions that both scored."""
-    is_baseline = F.col("model") == baseline
-    yardstick = cases.where(is_baseline).select(KEY, F.col("proba").alias("baseline_proba"))
-    both_scores = F.when(is_baseline, F.array("proba")).otherwise(F.array("proba", "baseline_proba"))
-    sides = cases.join(yardstick, KEY).select(
-        "model", LABEL, F.posexplode(both_scores).alias("side", "proba")
+def compare_with_baseline(scored: DataFrame, baseline: str = "logistic") -> DataFrame:
+    """Each model's metrics and signed gains over a baseline, on the admissions that both scored.
+
+    ``scored`` holds ``scored_admissions``.
+    """
+    place = F.array_position("scores.model", baseline).cast("int")
+    both_scores = F.when(F.col("model") == baseline, F.array("proba")).otherwise(
+        F.array("proba", "baseline_proba")
+    )
+    sides = (
+        scored.where(place > 0)
+        .select(LABEL, F.get("scores.proba", place - 1).alias("baseline_proba"), F.inline("scores"))
+        .select("model", LABEL, F.posexplode(both_scores).alias("side", "proba"))
     )
 
     def on_side(side: int, metric: str) -> Column:

@@ -10,7 +10,7 @@ from bounceback.functions.times import DAY, micros_between, utc_date, utc_month,
 from bounceback.operators.admissions import attach_demographics, label_readmissions, mark_returns
 from bounceback.operators.quantiles import medians
 from bounceback.operators.reshape import join_null_safe
-from bounceback.sources.scratch import materialize
+from bounceback.sources.scratch import reusable
 
 
 def _tallies() -> list[Column]:
@@ -27,8 +27,8 @@ def _rate() -> Column:
 
 def rates_by_reason(admissions: DataFrame) -> DataFrame:
     """Per exact admission reason, null included: how often patients return, and the median gap."""
-    gap = F.when(F.col(LABEL) == 1, micros_between("discharge_time", "next.admit_time") / DAY)
-    outcomes = materialize(
+    gap = F.when(F.col(LABEL) == 1, micros_between("discharge_time", "next_admit_time") / DAY)
+    outcomes = reusable(
         label_readmissions(admissions).select("admit_reason", "patient_id", LABEL, gap.alias("gap"))
     )
     totals = outcomes.groupBy("admit_reason").agg(
@@ -80,7 +80,7 @@ def rates_by_demographics(admissions: DataFrame, patients: DataFrame) -> DataFra
 
 def monthly_trend(admissions: DataFrame, trailing_months: int = 12) -> DataFrame:
     """The rate by UTC month of discharge, empty months included, with a trailing rate."""
-    months = materialize(
+    months = reusable(
         label_readmissions(admissions)
         .groupBy(utc_month("discharge_time").alias("month"))
         .agg(*_tallies())

@@ -44,9 +44,13 @@ def find_column(rows: DataFrame, candidates: Sequence[str]) -> str | None:
     return next((name for name in candidates if name in rows.columns), None)
 
 
+def _is_numeric(rows: DataFrame, name: str) -> bool:
+    return isinstance(rows.schema[name].dataType, NumericType)
+
+
 def _number(rows: DataFrame, name: str | None) -> Column:
     """A column as finite numbers, whatever its type; null if there is no such column."""
-    if name and not isinstance(rows.schema[name].dataType, NumericType):
+    if name and not _is_numeric(rows, name):
         return safe_numeric(quoted(name))
     return finite((quoted(name) if name else F.lit(None)).cast("double"))
 
@@ -71,7 +75,7 @@ def demographic_dimensions(holdout: DataFrame) -> dict[str, Column]:
         raise ValueError(f"No gender, race or age column among {', '.join(holdout.columns)}")
     if "Age Group" in dimensions:
         age = _number(holdout, found["Age Group"])
-        if not holdout.where(age.isNotNull()).isEmpty():
+        if _is_numeric(holdout, found["Age Group"]) or not holdout.where(age.isNotNull()).isEmpty():
             dimensions["Age Group"] = age_group(age)
     return dimensions
 

@@ -1,40 +1,69 @@
 """Matching logged scores with the admissions that they were given for.
 
 Most evaluation works on *cases*: rows with a label of 0 or 1 and a non-null ``proba``, usually
-one per admission and ``model``.
+one per admission and ``model``. In a score log, rows of one admission and model are copies.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bounceback.definitions import KEY, LABEL
 
 
-def distinct_scores(score_log: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """The non-null scores of a log whose repeated rows are copies, once each. Works on streams."""
+def distinct_scores(score_log: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The non-null scores of a log, once each. Works on streams too."""
     scores = score_log.select(KEY, F.col("model_name").alias("model"), "proba", *keep)
     return scores.where(F.col("proba").isNotNull()).distinct()
 
 
 def attach_scores(admissions: DataFrame, scores: DataFrame) -> DataFrame:
-    """Cases: the labelled admissions, each with its non-null scores, matched by key."""
-    labelled = admissions.where(F.col(LABEL).isNotNull())
-    return scores.where(F.col("proba").isNotNull()).join(labelled, KEY)
+    """The labelled admissions with their scores, matched by key and never by position."""
+    return scores.join(admissions.where(F.col(LABEL).isNotNull()), KEY)
+
+
+def scored_admissions(admissions: DataFrame, score_log: DataFrame) -> DataFrame:
+    """The labelled admissions that have any, with ``scores``: one (model, proba) per model."""
+    return attach_scores(admissions, _by_admission(score_log.where(F.col("proba").isNotNull())))
+
+
+def logged_cases(admissions: DataFrame, score_log: DataFrame) -> DataFrame:
+    """The cases of every model in a log."""
+    return scored_admissions(admissions, score_log).select("*", F.inline("scores")).drop("scores")
 
 
 def score_coverage(admissions: DataFrame, score_log: DataFrame) -> DataFrame:
     """Per model: logged rows that repeat, are unknown, null or usable, and admissions with none."""
-    logged = score_log.groupBy(KEY, F.col("model_name").alias("model")).agg(
-        F.count("*").alias("copies"), (F.count("proba") > 0).alias("has_score")
+    known, has_score = F.col("known"), F.col("proba").isNotNull()
+    tallies = (
+        _by_admission(score_log)
+        .join(admissions.select(KEY, F.lit(True).alias("known")), KEY, "left")
+        .select("known", F.inline("scores"))
+        .groupBy("model")
+        .agg(
+            F.count_if(known.isNull()).alias("n_unknown"),
+            F.count_if(known & ~has_score).alias("n_null"),
+            F.count_if(known & has_score).alias("n_scored"),
+        )
     )
-    matched = logged.join(admissions.select(KEY, F.lit(True).alias("known")), KEY, "left")
-    known, has_score = F.col("known"), F.col("has_score")
-    tallies = matched.groupBy("model").agg(
-        F.sum("copies").alias("n_rows"),
-        F.sum(F.col("copies") - 1).alias("n_repeats"),
-        F.count_if(known.isNull()).alias("n_unknown"),
-        F.count_if(known & ~has_score).alias("n_null"),
-        F.count_if(known & has_score).alias("n_scored"),
+    logged = score_log.groupBy(F.col("model_name").alias("model")).agg(F.count("*").alias("n_rows"))
+    n_known = F.col("n_null") + F.col("n_scored")
+    return logged.join(tallies, "model").select(
+        "model",
+        "n_rows",
+        (F.col("n_rows") - F.col("n_unknown") - n_known).alias("n_repeats"),
+        "n_unknown",
+        "n_null",
+        "n_scored",
+        (admissions.select(F.count("*")).scalar() - n_known).alias("n_missing"),
     )
-    n_admissions = admissions.select(F.count("*")).scalar()
-    return tallies.withColumn("n_missing", n_admissions - F.col("n_null") - F.col("n_scored"))
+
+
+def _by_admission(score_log: DataFrame) -> DataFrame:
+    """Each admission's distinct ``scores``, of which there is at most one per model.
+
+    Copies fall away before the shuffle, and a join on the key needs no second one.
+    """
+    score = F.struct(F.col("model_name").alias("model"), "proba")
+    return score_log.groupBy(KEY).agg(F.collect_set(score).alias("scores"))

@@ -1,20 +1,20 @@
 """Dividing and weighting labelled admissions for training.
 
-Every random choice is a hash of a key and a seed. It therefore repeats for the same rows in any
-order or layout, and when a lost task is run again, which ``rand`` and ``randomSplit`` do not.
+Every random choice is a ``uniform_draw``, so the same rows are always divided in the same way.
 """
 
 import math
 from collections.abc import Mapping
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from bounceback.definitions import KEY, LABEL, MISSING_CATEGORIES, NUMERIC_FEATURES, SEED
 from bounceback.functions.columns import all_of, any_of
-from bounceback.functions.numbers import ratio_or_null
+from bounceback.functions.numbers import ratio_or_null, uniform_draw
 from bounceback.operators.ordered import running, through
+from bounceback.sources.scratch import reusable
 
 TEST_SHARE = Fraction(1, 4)
 
@@ -32,11 +32,6 @@ def usable_rows(admissions: DataFrame) -> DataFrame:
     return labelled_rows(admissions).where(is_complete).fillna(MISSING_CATEGORIES)
 
 
-def uniform_draw(key: str, seed: int = SEED) -> Column:
-    """A number in [0, 1) that looks random but depends only on the key's value and the seed."""
-    return F.shiftrightunsigned(F.xxhash64(key, F.lit(seed)), 11) / 2.0**53
-
-
 def holdout_quotas(sizes: Mapping[int, int], share: Fraction = TEST_SHARE) -> dict[int, int]:
     """Divide ``ceil(share * n)`` test places between classes by largest remainder.
 
@@ -56,48 +51,48 @@ def stratified_split(
 ) -> DataFrame:
     """Add ``split`` to the labelled rows, with exactly ``holdout_quotas`` of them in ``test``.
 
-    The test rows of a class are those with its lowest draws. A histogram of the draws shows which
-    bin holds the last of them, and only that bin is ranked. The rows themselves are then compared
-    with that last draw where they lie, without a shuffle.
+    The test rows of a class are those with its lowest draws. Once the last of them is known, the
+    rows are compared with it where they lie, without a shuffle.
     """
-    rows = labelled_rows(admissions)
-    label, draw = F.col(LABEL), uniform_draw(KEY, seed)
-    draws = rows.select(LABEL, KEY, draw.alias("draw"), F.floor(draw * _HISTOGRAM_BINS).alias("bin"))
-    histogram = draws.groupBy(LABEL, "bin").count().toArrow().to_pandas().sort_values("bin")
-    classes = histogram.groupby(LABEL)["count"]
+    rows, draw = labelled_rows(admissions), uniform_draw(KEY, seed=seed)
+    is_test = any_of(
+        (F.col(LABEL) == last[LABEL])
+        & ((draw < last.draw) | ((draw == last.draw) & (F.col(KEY) <= last[KEY])))
+        for last in _last_test_rows(rows.select(LABEL, KEY, draw.alias("draw")), share)
+    )
+    return rows.withColumn("split", _split_name(is_test))
+
+
+def _last_test_rows(draws: DataFrame, share: Fraction) -> list[Row]:
+    """The row that fills each class's quota. A histogram finds its bin, and only that is ranked."""
+    binned = draws.withColumn("bin", F.floor(F.col("draw") * _HISTOGRAM_BINS))
+    bins = binned.groupBy(LABEL, "bin").count().toArrow().to_pandas().sort_values("bin")
+    classes = bins.groupby(LABEL)["count"]
     quotas = holdout_quotas(classes.sum().to_dict(), share)
-    histogram["wanted"] = histogram[LABEL].map(quotas) - classes.cumsum() + histogram["count"]
-    last_bins = histogram.query("0 < wanted <= count").to_dict("records")
+    bins["places_left"] = bins[LABEL].map(quotas) - classes.cumsum() + bins["count"]
+    last_bins = bins.query("0 < places_left <= count").to_dict("records")
 
-    def matches(**fields: str) -> Column:
+    def equals_per_class(column: str, field: str) -> Column:
         return any_of(
-            all_of(F.col(column) == last_bin[field] for column, field in fields.items())
-            & (label == last_bin[LABEL])
-            for last_bin in last_bins
+            (F.col(LABEL) == last[LABEL]) & (F.col(column) == last[field]) for last in last_bins
         )
 
-    ranked = running(
-        draws.where(matches(bin="bin")), [LABEL], ["draw", KEY], rank=through(F.sum, F.lit(1))
-    )
-    is_test = any_of(
-        (label == last[LABEL])
-        & ((draw < last.draw) | ((draw == last.draw) & (F.col(KEY) <= last[KEY])))
-        for last in ranked.where(matches(rank="wanted")).collect()
-    )
-    return rows.withColumn("split", _split_name(is_test))
+    candidates = reusable(binned.where(equals_per_class("bin", "bin")))
+    ranked = running(candidates, [LABEL], ["draw", KEY], rank=through(F.sum, F.lit(1)))
+    return ranked.where(equals_per_class("rank", "places_left")).collect()
 
 
 def patient_split(
     admissions: DataFrame, share: Fraction = TEST_SHARE, seed: int = SEED
 ) -> DataFrame:
-    """Add ``split`` to the labelled rows by drawing whole patients, so that none is on both sides."""
-    is_test = uniform_draw("patient_id", seed) < float(share)
+    """Add ``split`` to the labelled rows by drawing whole patients, so none is on both sides."""
+    is_test = uniform_draw("patient_id", seed=seed) < float(share)
     return labelled_rows(admissions).withColumn("split", _split_name(is_test))
 
 
 def patient_folds(admissions: DataFrame, folds: int, seed: int = SEED) -> DataFrame:
     """Add ``fold``, counting from 0, which is the same for all rows of a patient."""
-    fold = F.floor(uniform_draw("patient_id", seed) * folds)
+    fold = F.floor(uniform_draw("patient_id", seed=seed) * folds)
     return admissions.withColumn("fold", fold.cast("int"))
 
 

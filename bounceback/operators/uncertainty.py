@@ -11,14 +11,14 @@ from bounceback.definitions import KEY, LABEL, MIN_GROUP_SIZE, SEED
 from bounceback.functions.numbers import floor_div, ratio_or_null, zero_if_null
 from bounceback.operators.ordered import before, running
 from bounceback.operators.ranking import cumulative_levels
-from bounceback.sources.scratch import materialize
+from bounceback.sources.scratch import reusable
 
 # Most score levels that one call of the resampler holds.
 _STRETCH = 50_000
 
 
-def auc_differences(cases: DataFrame) -> DataFrame:
-    """DeLong's paired test for each two models, on the admissions that both scored.
+def auc_differences(scored: DataFrame) -> DataFrame:
+    """DeLong's paired test for each two models, on the ``scored_admissions`` that they share.
 
     A case's *placement* is the share of the other class that it is rightly ranked against, ties
     counting half. It follows from running counts, so cases are never paired with each other.
@@ -26,13 +26,11 @@ def auc_differences(cases: DataFrame) -> DataFrame:
     fewer than two cases of either class give no row.
     """
     pair = ["model_a", "model_b"]
-
-    def scored_by(side: str) -> DataFrame:
-        names = {"model": f"model_{side}", "proba": side}
-        return cases.select(KEY, LABEL, *names).withColumnsRenamed(names)
-
-    shared = scored_by("a").join(scored_by("b").drop(LABEL), KEY).where("model_a < model_b")
-    placed = materialize(shared.drop(KEY))
+    placed = reusable(
+        scored.select(LABEL, "scores", F.inline("scores").alias("model_a", "a"))
+        .select(LABEL, "model_a", "a", F.inline("scores").alias("model_b", "b"))
+        .where("model_a < model_b")
+    )
     sides = placed.unpivot([*pair, LABEL], ["a", "b"], "side", "proba")
     levels = cumulative_levels(sides, [*pair, "side"])
     by_label = F.array(
@@ -98,7 +96,7 @@ def bootstrap_auc(
         keys = part.select([*by, "stretch"]).take(np.zeros(len(draws), np.int64))
         return pa.table([*keys.columns, *draws.T], names=layout.names)
 
-    parts = materialize(levels.groupBy(*by, "stretch").applyInArrow(resample, layout))
+    parts = reusable(levels.groupBy(*by, "stretch").applyInArrow(resample, layout))
     joined = running(parts, [*by, "resample"], ["stretch"], above=before(F.sum, "pos"))
     wins = F.sum(F.col("wins") + zero_if_null("above") * F.col("neg"))
     areas = joined.groupBy(*by, "resample").agg(

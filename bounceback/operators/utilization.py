@@ -1,84 +1,105 @@
-"""How much care a patient used before each admission."""
+"""How much care a patient used before, or up to some time after, each admission."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bounceback.definitions import KEY, LOOK_BACK_DAYS
+from bounceback.definitions import ADMISSION_CLASSES, KEY, LOOK_BACK_DAYS
 from bounceback.functions.numbers import as_flag, to_cents, zero_if_null
-from bounceback.functions.times import DAY
-from bounceback.operators.ordered import running, through
+from bounceback.functions.times import DAY, micros_between
+from bounceback.operators.admissions import is_admission
+from bounceback.operators.ordered import Aggregate, running, through
 
 
-def look_back(
-    admissions: DataFrame,
+def probe_history(
     encounters: DataFrame,
-    amounts: Mapping[str, Column],
-    days: Sequence[int],
+    moments: Mapping[str, Column],
+    measures: Mapping[str, tuple[Aggregate, Column]],
     keep: Sequence[str] = (),
+    classes: Sequence[str] = ADMISSION_CLASSES,
 ) -> DataFrame:
-    """Sum integer amounts over the patient's visits that start in [admission - days, admission).
+    """Aggregate the patient's visits that start strictly before some moments of each admission.
 
-    One row per admission, with its ids, the columns to ``keep``, a column ``<amount>_<days>d`` for
-    every amount and length, and the ``days_since_last`` visit. Null times lie in no window and see
-    none.
+    ``moments`` are microseconds worked out from the admission's encounter, and ``measures`` are
+    sums, minima or maxima of a visit's value. The result has one row per admission, with its
+    ``encounter_id``, the columns to ``keep`` and a column ``<measure>_before_<moment>`` for each
+    combination, null over no visits. A null start is before nothing, and nothing is before a null
+    moment.
 
-    A range join or a sliding frame would be quadratic in a patient's visits. Instead the amounts
-    are summed along the patient's history, which is probed at both ends of each window.
+    A range join or a sliding frame would be quadratic in a patient's visits. Here one scan puts
+    every visit and every moment on the patient's timeline, along which the measures run.
     """
-    visits = encounters.dropna(subset="start_time").select(
-        F.col("patient").alias("patient_id"),
-        F.col("id").alias("_visit"),
-        F.unix_micros("start_time").alias("_at"),
-        F.lit(True).alias("_is_visit"),
-        *[amount.alias(name) for name, amount in amounts.items()],
-    )
-    edges = admissions.withColumn("_days", F.explode(F.lit([0, *days])))
-    probes = edges.select(
-        KEY,
-        "patient_id",
-        *keep,
-        "_days",
-        (F.unix_micros("admit_time") - F.col("_days") * DAY).alias("_at"),
-        F.lit(False).alias("_is_visit"),
-    )
-    history = running(
-        visits.unionByName(probes, allowMissingColumns=True),
-        by=["patient_id"],
-        order=["_at", "_is_visit"],
-        spread=[KEY, "_visit"],
-        _last_visit=through(F.max, F.when(F.col("_is_visit"), F.col("_at"))),
-        **{f"_{name}_so_far": through(F.sum, name) for name in amounts},
+    # Marks number the moments. A visit's mark is the highest, so it follows them in a tie.
+    mark, visit_mark = F.col("_mark"), len(moments)
+    is_visit = mark == visit_mark
+    all_marks = F.lit(list(range(visit_mark + 1)))
+    marks = F.when(is_admission(classes), all_marks).otherwise(F.lit([visit_mark]))
+    times = [*moments.values(), F.unix_micros("start_time")]
+    timeline = (
+        encounters.withColumn("_mark", F.explode(marks))
+        .where(~is_visit | F.col("start_time").isNotNull())
+        .withColumns(
+            {
+                KEY: F.when(~is_visit, F.col("id")),
+                "_at": F.coalesce(*[F.when(mark == number, at) for number, at in enumerate(times)]),
+                **{f"_{name}": F.when(is_visit, value) for name, (_, value) in measures.items()},
+            }
+        )
     )
+    so_far = {f"_{name}": through(how, f"_{name}") for name, (how, _) in measures.items()}
+    answers = [
+        F.expr(f"max(if(_mark = {number}, _{measure}, null)) AS {measure}_before_{moment}")
+        for measure in measures
+        for number, moment in enumerate(moments)
+    ]
+    probed = running(timeline, ["patient"], ["_at", "_mark"], spread=["id"], **so_far)
+    return probed.where(~is_visit).groupBy(KEY, *keep).agg(*answers)
 
-    def probed(value: Column, days_back: int) -> Column:
-        return F.max(F.when(F.col("_days") == days_back, value))
 
-    def total(name: str, length: int) -> Column:
-        so_far = zero_if_null(f"_{name}_so_far")
-        return (probed(so_far, 0) - probed(so_far, length)).alias(f"{name}_{length}d")
+def days_before_admission(days: int) -> Column:
+    """A moment for ``probe_history``."""
+    return F.unix_micros("start_time") - days * DAY
+
+
+def days_after_discharge(days: int) -> Column:
+    """A moment for ``probe_history`` that takes in a visit exactly so many days after discharge."""
+    return F.unix_micros("stop_time") + (days * DAY + 1)
 
-    return (
-        history.where(~F.col("_is_visit"))
-        .groupBy(KEY, "patient_id", *keep)
-        .agg(
-            *[total(name, length) for name in amounts for length in days],
-            (probed(F.col("_at") - F.col("_last_visit"), 0) / DAY).alias("days_since_last"),
-        )
-    )
 
+def total_between(measure: str, since: str, until: str) -> Column:
+    """A summed measure of ``probe_history`` from one moment up to a later one."""
+    return zero_if_null(f"{measure}_before_{until}") - zero_if_null(f"{measure}_before_{since}")
 
-def prior_utilization(
-    admissions: DataFrame, encounters: DataFrame, days: int = LOOK_BACK_DAYS
+
+def look_back(
+    encounters: DataFrame,
+    amounts: Mapping[str, Column],
+    days: Sequence[int],
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Each admission's ``encounters_prior_year``: visits of any class in the days before it."""
-    counted = look_back(admissions, encounters, {"visits": F.lit(1)}, [days])
-    return counted.select(KEY, F.col(f"visits_{days}d").alias("encounters_prior_year"))
+    """Sum integer amounts over the patient's visits that start in [admission - days, admission).
+
+    One row per admission, with the columns to ``keep``, a column ``<amount>_<days>d`` for every
+    amount and length, and the start of the ``last_visit``, however old.
+    """
+    moments = {f"{length}d": days_before_admission(length) for length in (0, *days)}
+    measures = {name: (F.sum, amount) for name, amount in amounts.items()}
+    measures["start"] = F.max, F.col("start_time")
+    return probe_history(encounters, moments, measures, keep).select(
+        KEY,
+        *keep,
+        *[
+            total_between(name, f"{length}d", "0d").alias(f"{name}_{length}d")
+            for name in amounts
+            for length in days
+        ],
+        F.col("start_before_0d").alias("last_visit"),
+    )
 
 
 def utilization_windows(
-    admissions: DataFrame, encounters: DataFrame, days: Sequence[int] = (30, 90, LOOK_BACK_DAYS)
+    encounters: DataFrame, days: Sequence[int] = (30, 90, LOOK_BACK_DAYS)
 ) -> DataFrame:
     """Visits in each look-back; acute visits and cost in the longest; days since the last visit."""
     amounts = {
@@ -88,11 +109,11 @@ def utilization_windows(
         "cents": to_cents("total_claim_cost"),
     }
     longest = max(days)
-    return look_back(admissions, encounters, amounts, days).select(
+    return look_back(encounters, amounts, days, keep=["start_time"]).select(
         KEY,
         *[f"encounters_{length}d" for length in days],
         f"emergency_{longest}d",
         f"inpatient_{longest}d",
         (F.col(f"cents_{longest}d") / 100).alias(f"cost_{longest}d"),
-        "days_since_last",
+        (micros_between("last_visit", "start_time") / DAY).alias("days_since_last"),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from bounceback.definitions import KEY
 from bounceback.functions.times import utc_month
 from bounceback.operators.ordered import running, through, whole
-from bounceback.sources.scratch import materialize
+from bounceback.sources.scratch import reusable
 
 
 def follow_up_worklist(scored: DataFrame, one_in: int = 10) -> DataFrame:
@@ -25,7 +25,7 @@ def follow_up_worklist(scored: DataFrame, one_in: int = 10) -> DataFrame:
         .select(*by, "patient_id", "stay.*")
     )
     ranked = running(
-        materialize(patients),
+        reusable(patients),
         by,
         order=["falling", KEY],
         rank=through(F.sum, F.lit(1)),

@@ -9,9 +9,9 @@ from bounceback.models.trees import TreeModel
 from bounceback.operators import roles
 from bounceback.operators.fairness import bias_audit, fairness_metrics
 from bounceback.operators.reshape import SUBGROUP
-from bounceback.operators.scores import attach_scores, distinct_scores
+from bounceback.operators.scores import logged_cases
 from bounceback.plans import layout
-from bounceback.sources.csv_files import browse_csv, read_csv, write_csv
+from bounceback.sources.csv_files import browse_csv, replace_csv
 from bounceback.sources.schemas import DATASET, RISK_SCORES
 from bounceback.sources.tables import open_table
 
@@ -28,8 +28,8 @@ def audit_bias(
 ) -> DataFrame:
     """The ``bias_audit`` of one model, from a folder that holds a holdout and its scores."""
     admissions = open_table(spark, f"{folder}/{holdout}", _AUDITED_COLUMNS)
-    logged = distinct_scores(open_table(spark, f"{folder}/{scores}", _SCORE_COLUMNS))
-    return bias_audit(attach_scores(admissions, logged.where(F.col("model") == model)))
+    score_log = open_table(spark, f"{folder}/{scores}", _SCORE_COLUMNS)
+    return bias_audit(logged_cases(admissions, score_log.where(F.col("model_name") == model)))
 
 
 def report_fairness(
@@ -45,8 +45,7 @@ def report_fairness(
     model = TreeModel.load(spark, model_dir)
     risk = model.probability(model.encoder.vector(roles.model_features(holdout)))
     report = fairness_metrics(holdout.withColumn("predicted", predict_above(risk)), dimensions)
-    write_csv(report.orderBy(*SUBGROUP), output_path)
-    return read_csv(spark, output_path, dict(report.dtypes))
+    return replace_csv(report.orderBy(*SUBGROUP), output_path)
 
 
 def fairness_series(spark: SparkSession, report_path: str) -> DataFrame:

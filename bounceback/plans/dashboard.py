@@ -14,8 +14,8 @@ from bounceback.operators.admissions import (
 from bounceback.operators.dataset import cohort_summary, outcome_distribution
 from bounceback.operators.explore import preview, search_rows
 from bounceback.operators.ranking import best_model, ranking_curves, ranking_metrics
-from bounceback.sources.csv_files import read_csv, write_csv
-from bounceback.sources.reports import read_metrics, write_metrics
+from bounceback.sources.csv_files import replace_csv, write_csv
+from bounceback.sources.reports import computed_summary, read_metrics, write_metrics
 from bounceback.sources.scratch import materialize
 from bounceback.sources.tables import small_table
 
@@ -43,7 +43,7 @@ def publish_overview(
 
 def publish_metrics(cases: DataFrame, path: str) -> DataFrame:
     """Store each model's ROC-AUC and average precision as JSON; return all its metrics."""
-    metrics = materialize(ranking_metrics(cases, ["model"]))
+    metrics = computed_summary(ranking_metrics(cases, ["model"]))
     write_metrics(metrics, path)
     return metrics.drop("roc_auc", "pr_auc").join(read_metrics(cases.sparkSession, path), "model")
 
@@ -73,10 +73,9 @@ def export_search(
 
     Hits are ordered by all columns from the left unless ``order`` names some.
     """
-    path = f"{output_dir}/{name}_preview.csv"
     keys = order or [rows[index] for index in range(len(rows.columns))]
-    write_csv(preview(search_rows(rows, pattern), keys, size), path)
-    return read_csv(rows.sparkSession, path, dict(rows.dtypes))
+    hits = preview(search_rows(rows, pattern), keys, size)
+    return replace_csv(hits, f"{output_dir}/{name}_preview.csv")
 
 
 def _only_row(aggregate: DataFrame) -> tuple[tuple, dict[str, str]]:

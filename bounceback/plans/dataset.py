@@ -12,10 +12,11 @@ from bounceback.functions.times import DAY, utc_year
 from bounceback.operators.admissions import index_admissions
 from bounceback.operators.dataset import CLINICAL_COUNTS, outcome_totals, readmission_dataset
 from bounceback.sources import folders, schemas
-from bounceback.sources.csv_files import read_csv, write_csv
+from bounceback.sources.csv_files import scan_csv, write_csv
 from bounceback.sources.records import Records, open_records
 from bounceback.sources.reports import log
-from bounceback.sources.scratch import materialize
+from bounceback.sources.scratch import materialize, reusable
+from bounceback.sources.tables import replace_table
 
 Year = int | None
 
@@ -30,7 +31,8 @@ def build_dataset(spark: SparkSession, records_dir: str, output_path: str) -> di
     logged (``encounters``, ``readmissions``, ``no_readmissions``, ``readmission_rate``) are counted
     during the write.
     """
-    dataset = readmission_dataset(open_records(spark, records_dir))
+    # Sorting reads its input twice, first to choose the ranges.
+    dataset = reusable(readmission_dataset(open_records(spark, records_dir)))
     written = Observation()
     write_csv(dataset.orderBy("admit_time", KEY).observe(written, *outcome_totals()), output_path)
     totals = written.get
@@ -46,7 +48,7 @@ def build_dataset(spark: SparkSession, records_dir: str, output_path: str) -> di
 
 def read_dataset(spark: SparkSession, path: str) -> DataFrame:
     """The dataset that ``build_dataset`` wrote."""
-    return read_csv(spark, path, schemas.DATASET)
+    return scan_csv(spark, path, schemas.DATASET)
 
 
 def publish_by_year(
@@ -75,7 +77,7 @@ def publish_by_year(
 
         def publish(year: Year) -> None:
             of_year = rows.where(F.col("admit_year").eqNullSafe(year)).drop("admit_year")
-            of_year.write.mode("overwrite").parquet(_year_folder(output_dir, year))
+            replace_table(of_year, _year_folder(output_dir, year))
 
         map_concurrently(spark, publish, pending)
     return control_totals(read_published(spark, output_dir))

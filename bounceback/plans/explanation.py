@@ -14,7 +14,8 @@ from bounceback.plans import layout
 from bounceback.sources.csv_files import browse_csv, write_csv
 from bounceback.sources.reports import log_summary
 from bounceback.sources.schemas import DATASET
-from bounceback.sources.tables import collect_bounded, open_table, replace_table, spread_out
+from bounceback.sources.sizing import spread_out
+from bounceback.sources.tables import collect_bounded, open_table, replace_table
 
 TOP_FEATURES = 20
 
@@ -34,7 +35,7 @@ def explain_model(
     """
     model = TreeModel.load(spark, model_dir)
     holdout = open_table(spark, holdout_path, {name: DATASET[name] for name in FEATURES})
-    return _write_rankings(feature_importance(model, spread_out(holdout, holdout_path)), output_dir)
+    return _write_rankings(feature_importance(model, spread_out(holdout)), output_dir)
 
 
 def explain_admissions(model: TreeModel, admissions: DataFrame, output_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from bounceback.operators.ingest import (
     infer_schema,
     typed_table,
 )
-from bounceback.sources.scratch import materialize
+from bounceback.sources.scratch import cached
 from bounceback.sources.tables import collect_bounded, replace_table, table_path
 
 MAX_COLUMNS = 10_000
@@ -21,12 +21,12 @@ def load_encounters(lines: DataFrame, output_dir: str) -> DataFrame:
 
     Returns every stored line with its problem or its typed fields.
     """
-    checked = materialize(check_encounter_lines(lines))
-    loaded, quarantined = run_concurrently(
-        lines.sparkSession,
-        lambda: replace_table(good_lines(checked), table_path(output_dir, "encounters")),
-        lambda: replace_table(bad_lines(checked), table_path(output_dir, "quarantine")),
-    )
+    with cached(check_encounter_lines(lines)) as checked:
+        loaded, quarantined = run_concurrently(
+            lines.sparkSession,
+            lambda: replace_table(good_lines(checked), table_path(output_dir, "encounters")),
+            lambda: replace_table(bad_lines(checked), table_path(output_dir, "quarantine")),
+        )
     return quarantined.drop("line_text").unionByName(loaded, allowMissingColumns=True)
 
 

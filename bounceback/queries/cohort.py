@@ -7,7 +7,7 @@ from bounceback.plans.corrections import refresh_dataset, store_dataset
 from bounceback.plans.dataset import build_dataset, publish_by_year, read_dataset
 from bounceback.queries import inputs
 from bounceback.sources.records import export_records, read_records
-from bounceback.sources.scratch import scratch_path
+from bounceback.sources.scratch import scratch_path, staging_folder
 from bounceback.sources.tables import read_table
 
 
@@ -18,9 +18,10 @@ def admission_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def readmission_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same rows by way of files: five CSV exports in, one CSV in order of admission out."""
-    exports, output_path = scratch_path(spark, "records"), scratch_path(spark, "dataset")
-    export_records(spark, data_dir, exports)
-    build_dataset(spark, exports, output_path)
+    output_path = scratch_path(spark, "dataset")
+    with staging_folder(spark) as exports:
+        export_records(spark, data_dir, exports)
+        build_dataset(spark, exports, output_path)
     return read_dataset(spark, output_path)
 
 
@@ -43,14 +44,13 @@ def readmission_horizons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_follow_up_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which negative labels are real, and which reflect an open stay, death or the data's end."""
-    encounters, patients = (read_table(spark, data_dir, name) for name in ("encounters", "patients"))
-    return admissions.follow_up_status(encounters, patients)
+    encounters = read_table(spark, data_dir, "encounters")
+    return admissions.follow_up_status(encounters, read_table(spark, data_dir, "patients"))
 
 
 def prior_utilization_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits in the 30, 90 and 365 days before each admission, with acute visits and cost."""
-    encounters = read_table(spark, data_dir, "encounters")
-    return utilization.utilization_windows(admissions.index_admissions(encounters), encounters)
+    return utilization.utilization_windows(read_table(spark, data_dir, "encounters"))
 
 
 def active_history_at_admission(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from bounceback.functions.times import utc_quarter
 from bounceback.operators import calibration, classification, ranking, scores, uncertainty
 from bounceback.plans.dashboard import publish_curves, publish_metrics
 from bounceback.queries import inputs
-from bounceback.sources.scratch import materialize, scratch_path
+from bounceback.sources.scratch import reusable, scratch_path
 from bounceback.sources.tables import read_table, replace_table
 
 
@@ -26,12 +26,12 @@ def evaluate_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's ranking quality and signed gain over the logistic one, on shared admissions."""
-    return ranking.compare_with_baseline(inputs.cases(spark, data_dir))
+    return ranking.compare_with_baseline(inputs.scored_cohort(spark, data_dir))
 
 
 def auc_difference_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether one model's ROC-AUC really beats another's on the admissions that both scored."""
-    return uncertainty.auc_differences(inputs.cases(spark, data_dir))
+    return uncertainty.auc_differences(inputs.scored_cohort(spark, data_dir))
 
 
 def model_performance_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +69,6 @@ def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recalibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and save a monotone map from each model's scores to real probabilities, and apply it."""
-    outcomes = materialize(calibration.outcomes_by_score(inputs.cases(spark, data_dir)))
+    outcomes = reusable(calibration.outcomes_by_score(inputs.cases(spark, data_dir)))
     steps = replace_table(calibration.fit_calibration(outcomes), scratch_path(spark, "calibration"))
     return calibration.apply_calibration(outcomes, steps)

@@ -13,7 +13,7 @@ from bounceback.sources.tables import table_path
 
 
 def _model_and_cohort(spark: SparkSession, data_dir: str) -> tuple[TreeModel, DataFrame]:
-    return TreeModel.load(spark, data_dir), inputs.cohort_to_explain(spark, data_dir)
+    return TreeModel.load(spark, data_dir), inputs.spread_cohort(spark, data_dir)
 
 
 def explain_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,4 +46,4 @@ def equal_opportunity_thresholds(spark: SparkSession, data_dir: str) -> DataFram
 
 def demographic_flip_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the saved trees' decisions change when only the recorded gender or race does."""
-    return flip_test(TreeModel.load(spark, data_dir), inputs.cohort_to_explain(spark, data_dir))
+    return flip_test(TreeModel.load(spark, data_dir), inputs.spread_cohort(spark, data_dir))

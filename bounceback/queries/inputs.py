@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bounceback.operators.admissions import index_admissions
-from bounceback.operators.scores import attach_scores, distinct_scores
-from bounceback.sources.tables import read_table, spread_out, table_path
+from bounceback.operators.scores import logged_cases, scored_admissions
+from bounceback.sources.sizing import spread_out
+from bounceback.sources.tables import read_table
 
 
 def admissions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,12 +18,16 @@ def cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "study_cohort")
 
 
-def cohort_to_explain(spark: SparkSession, data_dir: str) -> DataFrame:
+def spread_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cohort, spread over enough tasks for costly work on each row."""
-    return spread_out(cohort(spark, data_dir), table_path(data_dir, "study_cohort"))
+    return spread_out(cohort(spark, data_dir))
+
+
+def scored_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled cohort rows, each with the scores that the deployed models logged for it."""
+    return scored_admissions(cohort(spark, data_dir), read_table(spark, data_dir, "risk_scores"))
 
 
 def cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled cohort rows, once for every deployed model that logged a score for them."""
-    scores = distinct_scores(read_table(spark, data_dir, "risk_scores"))
-    return attach_scores(cohort(spark, data_dir), scores)
+    return logged_cases(cohort(spark, data_dir), read_table(spark, data_dir, "risk_scores"))

@@ -20,7 +20,7 @@ from bounceback.queries import inputs
 from bounceback.sources.csv_files import write_csv
 from bounceback.sources.records import read_records
 from bounceback.sources.reports import log_summary
-from bounceback.sources.scratch import scratch_path
+from bounceback.sources.scratch import scratch_path, staging_folder
 from bounceback.sources.tables import read_stored
 
 FIRST_YEAR_AFTER_BASELINE = 2022
@@ -102,9 +102,9 @@ def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_and_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the training job on the cohort as a CSV dataset: both models, measured on a holdout."""
-    dataset_path = scratch_path(spark, "cohort")
-    write_csv(read_stored(spark, data_dir, "study_cohort"), dataset_path)
-    return training.train_and_compare(spark, dataset_path, scratch_path(spark, "training"))
+    with staging_folder(spark) as dataset_path:
+        write_csv(read_stored(spark, data_dir, "study_cohort"), dataset_path)
+        return training.train_and_compare(spark, dataset_path, scratch_path(spark, "training"))
 
 
 def cross_validate_models(spark: SparkSession, data_dir: str) -> DataFrame:

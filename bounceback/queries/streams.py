@@ -3,79 +3,95 @@
 Each query returns the table that its job has built by the end of the replay.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from bounceback.concurrency import map_concurrently
 from bounceback.models.trees import TreeModel
 from bounceback.operators.ingest import files_under
 from bounceback.queries import inputs
-from bounceback.sources.scratch import scratch_path
+from bounceback.sources.scratch import scratch_path, staging_folder
 from bounceback.sources.tables import read_table
 from bounceback.streaming import ingest, monitors, timelines
 from bounceback.streaming.feeds import replay_files, replay_table
 from bounceback.streaming.scoring import score_arrivals
+from bounceback.streaming.timelines import STAY_COLUMNS, VISIT_COLUMNS
 
 
-def _replay(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return replay_table(read_table(spark, data_dir, table))
+@contextmanager
+def _replay(spark: SparkSession, data_dir: str, table: str, *columns: str) -> Iterator[DataFrame]:
+    """Every row of a table as a stream, with the named columns or else all."""
+    with staging_folder(spark) as landing:
+        yield replay_table(read_table(spark, data_dir, table).select(*columns or "*"), landing)
 
 
 def stream_encounter_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load encounter CSV files as they land, once each; return the ledger of what each gave."""
     lines = files_under(read_table(spark, data_dir, "export_lines"), "encounters")
-    return ingest.load_arriving_files(replay_files(lines), scratch_path(spark, "loaded"))
+    with staging_folder(spark) as landing:
+        files = replay_files(lines, landing)
+        return ingest.load_arriving_files(files, scratch_path(spark, "loaded"))
 
 
 def stream_encounter_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep stored encounters in step with out-of-order corrections; return each id's outcome."""
-    outcomes = ingest.apply_arriving_updates(
-        _replay(spark, data_dir, "encounter_updates"),
-        read_table(spark, data_dir, "encounters"),
-        scratch_path(spark, "corrected"),
-    )
+    encounters, folder = read_table(spark, data_dir, "encounters"), scratch_path(spark, "corrected")
+    with _replay(spark, data_dir, "encounter_updates") as updates:
+        outcomes = ingest.apply_arriving_updates(updates, encounters, folder)
     visit = ("patient", "start_time", "stop_time", "encounterclass")
     return outcomes.select("id", "outcome", "n_updates", "update_id", *visit)
 
 
 def stream_readmission_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every admission's 30-day label, revised when a return or a late record comes in."""
-    encounters = _replay(spark, data_dir, "encounters")
-    return timelines.track_labels(encounters, scratch_path(spark, "labels"))
+    with _replay(spark, data_dir, "encounters", *STAY_COLUMNS) as encounters:
+        return timelines.track_labels(encounters, scratch_path(spark, "labels"))
 
 
 def stream_readmission_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each admission within 30 days of a discharge, naming the stay it came from."""
-    encounters = _replay(spark, data_dir, "encounters")
-    return timelines.track_alerts(encounters, scratch_path(spark, "alerts"))
+    with _replay(spark, data_dir, "encounters", *STAY_COLUMNS, "organization") as encounters:
+        return timelines.track_alerts(encounters, scratch_path(spark, "alerts"))
 
 
 def stream_prior_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each admission's count of visits in the prior year, revised as visits stream in."""
-    encounters = _replay(spark, data_dir, "encounters")
-    return timelines.track_prior_utilization(encounters, scratch_path(spark, "utilization"))
+    with _replay(spark, data_dir, "encounters", *VISIT_COLUMNS) as encounters:
+        return timelines.track_prior_utilization(encounters, scratch_path(spark, "utilization"))
 
 
 def stream_clinical_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each admission's clinical load, from streams of conditions, medications and procedures."""
     tables = ("conditions", "medications", "clinical_procedures")
-    streams = map_concurrently(spark, lambda table: _replay(spark, data_dir, table), tables)
     encounters = read_table(spark, data_dir, "encounters")
-    return monitors.track_clinical_counts(*streams, encounters, scratch_path(spark, "counts"))
+    with staging_folder(spark) as landing:
+
+        def replay(table: str) -> DataFrame:
+            rows = read_table(spark, data_dir, table).select("encounter")
+            return replay_table(rows, f"{landing}/{table}")
+
+        streams = map_concurrently(spark, replay, tables)
+        return monitors.track_clinical_counts(*streams, encounters, scratch_path(spark, "counts"))
 
 
 def stream_daily_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Admissions, discharges and claim cost per day and class, for a live dashboard."""
-    encounters = _replay(spark, data_dir, "encounters")
-    return monitors.track_daily_activity(encounters, scratch_path(spark, "activity"))
+    columns = ("encounterclass", "start_time", "stop_time", "total_claim_cost")
+    with _replay(spark, data_dir, "encounters", *columns) as encounters:
+        return monitors.track_daily_activity(encounters, scratch_path(spark, "activity"))
 
 
 def stream_risk_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score admissions with the saved trees as they arrive, queueing the high-risk ones."""
-    admissions, model = _replay(spark, data_dir, "study_cohort"), TreeModel.load(spark, data_dir)
-    return score_arrivals(admissions, model, scratch_path(spark, "scores"))
+    model = TreeModel.load(spark, data_dir)
+    with _replay(spark, data_dir, "study_cohort") as admissions:
+        return score_arrivals(admissions, model, scratch_path(spark, "scores"))
 
 
 def stream_fairness_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each deployed model's misses and false alarms by subgroup and month, as scores are logged."""
-    scores, cohort = _replay(spark, data_dir, "risk_scores"), inputs.cohort(spark, data_dir)
-    return monitors.track_error_rates(scores, cohort, scratch_path(spark, "error-rates"))
+    cohort = inputs.cohort(spark, data_dir)
+    with _replay(spark, data_dir, "risk_scores") as scores:
+        return monitors.track_error_rates(scores, cohort, scratch_path(spark, "error-rates"))

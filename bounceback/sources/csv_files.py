@@ -1,15 +1,20 @@
 """CSV with a header, in a dialect that reads back unchanged.
 
 A path is one file or a folder of part files. Fields may hold line breaks, so Spark cannot split a
-file between tasks; tables are therefore written as parts of bounded length.
+file between tasks. Tables are therefore written as parts of bounded length, and a long file from
+elsewhere is cut between its records before it is parsed.
 """
 
 from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from bounceback.functions.columns import quoted
 from bounceback.sources import folders, schemas
+from bounceback.sources.lines import locate_lines, numbered_lines
+from bounceback.sources.scratch import temporary_path
+from bounceback.sources.sizing import LONG_CSV_BYTES, input_bytes
 
 ROWS_PER_FILE = 500_000
 
@@ -31,46 +36,118 @@ _WRITING = {
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace ``path`` with the rows, nulls as empty fields. Parts keep any order of the rows."""
-    rows.write.mode("overwrite").options(**_WRITING).csv(path)
+    folders.replacing_writer(rows, path).options(**_WRITING).csv(path)
 
 
-def browse_csv(
-    spark: SparkSession, path: str, infer_types: bool = True, keep_text: Collection[str] = ()
-) -> DataFrame:
-    """Read a CSV table that has no declared schema, with inferred types or as text.
+def replace_csv(rows: DataFrame, path: str) -> DataFrame:
+    """``write_csv``, returning what was stored."""
+    write_csv(rows, path)
+    return scan_csv(rows.sparkSession, path, dict(rows.dtypes))
+
+
+def browse_csv(spark: SparkSession, path: str, keep_text: Collection[str] = ()) -> DataFrame:
+    """Read a CSV table that has no declared schema, with the types that Spark infers.
 
     ``keep_text`` gives the lower-case names of labels, which stay as written even if they look
     like numbers.
     """
-    if not folders.exists(spark, path):
-        raise FileNotFoundError(f"There is no CSV file at {path}")
-    rows = spark.read.options(**_READING, inferSchema=infer_types).csv(path)
-    if not keep_text:
-        return rows
-    types = {name: "string" if name.lower() in keep_text else kind for name, kind in rows.dtypes}
-    return spark.read.options(**_READING).schema(schemas.ddl(types)).csv(path)
+    _require(spark, path)
+    source, options = _splittable(spark, path)
+    types = [kind for _, kind in spark.read.options(**options).csv(source, inferSchema=True).dtypes]
+    layout = {
+        name: "string" if name.lower() in keep_text else kind
+        for name, kind in zip(_header(spark, path), types, strict=True)
+    }
+    return spark.read.options(**options).csv(source, schemas.ddl(layout))
 
 
 def read_csv(
     spark: SparkSession,
     path: str,
-    columns: schemas.Columns,
+    columns: schemas.Columns | None = None,
     aliases: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Read declared columns, finding each in the header by its name or alias, in any case.
 
-    Other columns are ignored. A missing file or column fails at once, and a value that does not
-    fit its type fails the job that reads it.
+    Other columns are ignored; if none are declared, all are read as text. A missing file or column
+    fails at once.
     """
-    header = browse_csv(spark, path, infer_types=False).columns
-    spelling = {name.lower(): name for name in header}
+    _require(spark, path)
+    as_text = dict.fromkeys(_header(spark, path), "string")
+    columns, aliases = columns or as_text, aliases or {}
+    spelling = {name.lower(): name for name in as_text}
     found = {
-        name: spelling.get(name.lower()) or spelling.get((aliases or {}).get(name, name).lower())
+        name: spelling.get(name.lower()) or spelling.get(aliases.get(name, name).lower())
         for name in columns
     }
     missing = [name for name, heading in found.items() if heading is None]
     if missing:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
-    layout = dict.fromkeys(header, "string") | {found[name]: columns[name] for name in columns}
-    typed = spark.read.options(**_READING, mode="FAILFAST").schema(schemas.ddl(layout)).csv(path)
-    return typed.select(*[quoted(heading).alias(name) for name, heading in found.items()])
+    typed = scan_csv(spark, path, as_text | {found[name]: columns[name] for name in columns})
+    return typed.select(*map(quoted, found.values())).toDF(*found)
+
+
+def scan_csv(spark: SparkSession, path: str, layout: schemas.Columns) -> DataFrame:
+    """Read files that have exactly these columns. A value of another type fails the job."""
+    source, options = _splittable(spark, path)
+    return spark.read.options(**options).csv(source, schemas.ddl(layout), mode="FAILFAST")
+
+
+def _require(spark: SparkSession, path: str) -> None:
+    if not folders.exists(spark, path):
+        raise FileNotFoundError(f"There is no CSV file at {path}")
+
+
+def _header(spark: SparkSession, path: str) -> list[str]:
+    return spark.read.options(**_READING).csv(path).columns
+
+
+def _splittable(spark: SparkSession, path: str) -> tuple[str, dict]:
+    """Where and with which options to read a table so that no task gets a long file whole."""
+    files, limit = spark.read.format("binaryFile").load(path), LONG_CSV_BYTES.of(spark)
+    if input_bytes(files) <= limit or files.where(F.col("length") > limit).isEmpty():
+        return path, _READING
+    if spark.read.text(path).where(_toggles_quoting("value")).isEmpty():
+        return path, {**_READING, "multiLine": False}
+    return _cut_between_records(spark, path), {**_READING, "header": False}
+
+
+def _toggles_quoting(line: str) -> Column:
+    """Whether a line opens a field that goes on in the next line, or closes one."""
+    return F.regexp_count(line, F.lit('"')) % 2 == 1
+
+
+def _cut_between_records(spark: SparkSession, path: str) -> str:
+    """Copy well-quoted files to headless parts of whole records, and return their folder.
+
+    Each block of a file becomes a part. If an odd number of earlier lines toggle the quoting, the
+    block begins inside a record, whose remaining lines go to the block in which it began.
+    """
+    folder, line_no = temporary_path(spark), F.col("line_no")
+    toggles = _toggles_quoting("line_text")
+    earlier = (
+        Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    begun_in = F.when(
+        F.sum("toggles").over(earlier) % 2 == 1,
+        F.max(F.when(F.col("toggles") > 0, F.col("block"))).over(earlier),
+    )
+    is_past_the_rest = F.col("begun_in").isNull() | (line_no > F.col("first_toggle"))
+    with numbered_lines(locate_lines(spark.read.text(path, lineSep="\n"), path)) as lines:
+        if lines.where(line_no == 1).select("line_text").distinct().count() > 1:
+            raise ValueError(f"The files in {path} have different headers")
+        blocks = lines.groupBy("file_name", "block").agg(
+            F.count_if(toggles).alias("toggles"),
+            F.min(F.when(toggles, line_no)).alias("first_toggle"),
+        )
+        (
+            lines.where(line_no > 1)
+            .join(blocks.withColumn("begun_in", begun_in), ["file_name", "block"])
+            .withColumn("part", F.when(is_past_the_rest, F.col("block")).otherwise(F.col("begun_in")))
+            .repartition("file_name", "part")
+            .sortWithinPartitions("file_name", "line_no")
+            .select("line_text")
+            .write.option("maxRecordsPerFile", 0)
+            .text(folder)
+        )
+    return folder

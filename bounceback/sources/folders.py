@@ -1,42 +1,41 @@
 """Looking at folders through Hadoop's file system API, so that object stores work too."""
 
-from pyspark.sql import SparkSession
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 # Spark leaves this file in a folder once a write has been committed.
 _MARKER = "_SUCCESS"
 
+# How the names begin that Spark gives to what it writes, finished or not.
+_OUTPUT_PREFIXES = ("part-", "_", ".")
 
-def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's ``FileSystem`` and ``Path`` for a path."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.exists(location)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
-    file_system, location = _resolve(spark, folder)
+    file_system, location = resolve(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files below a folder."""
-    file_system, location = _resolve(spark, path)
-    return file_system.getContentSummary(location).getLength()
-
-
 def is_finished(spark: SparkSession, folder: str) -> bool:
     """Whether the write into a folder ran to its end."""
     return exists(spark, f"{folder}/{_MARKER}")
@@ -44,7 +43,20 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
 
 def finished_at(spark: SparkSession, folder: str) -> int | None:
     """When the write into a folder was committed, in epoch milliseconds; None if it was not."""
-    file_system, location = _resolve(spark, f"{folder}/{_MARKER}")
+    file_system, location = resolve(spark, f"{folder}/{_MARKER}")
     if not file_system.exists(location):
         return None
     return file_system.getFileStatus(location).getModificationTime()
+
+
+def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that takes the place of an earlier output at ``path``, and of nothing else.
+
+    Spark's overwrite mode alone would empty any folder that a mistyped path leads to.
+    """
+    spark = rows.sparkSession
+    names = [] if is_finished(spark, path) else children(spark, path)
+    foreign = [name for name in names if not name.startswith(_OUTPUT_PREFIXES)]
+    if foreign:
+        raise FileExistsError(f"Will not replace {path}: {foreign[0]} is not a job's output")
+    return rows.write.mode("overwrite")

@@ -67,16 +67,16 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The current rows; none if nothing is stored yet."""
         snapshot, pending = self._current()
-        if snapshot is None:
-            stored = small_table(self.spark, [], self.columns)
-        else:
-            reader = self.spark.read.schema(schemas.ddl(self.columns))
-            stored = reader.parquet(self._folder("snapshots", snapshot))
         if not pending:
-            return stored
-        changes = self._latest_changes(pending)
-        untouched = stored.join(changes, list(self.key), "left_anti").select(*self.columns)
-        return untouched.union(changes.where(~F.col(_DELETED)).select(*self.columns))
+            return self._snapshot(snapshot)
+        changes = latest = self._changes(pending)
+        if len(pending) > 1:
+            age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("version")))
+            latest = changes.withColumn("_age", age).where("_age = 1")
+        upserted = latest.where(~F.col(_DELETED)).select(*self.columns)
+        if snapshot is None:
+            return upserted
+        return upserted.unionByName(self._snapshot(snapshot).join(changes, list(self.key), "anti"))
 
     def compact(self) -> None:
         """Fold pending changes into a new snapshot, so that reading is a plain scan again."""
@@ -84,14 +84,16 @@ class KeyedTable:
         if pending:
             self._write(self.read(), "snapshots", max(pending))
 
-    def _latest_changes(self, versions: Sequence[int]) -> DataFrame:
+    def _snapshot(self, version: int | None) -> DataFrame:
+        if version is None:
+            return small_table(self.spark, [], self.columns)
+        reader = self.spark.read.schema(schemas.ddl(self.columns))
+        return reader.parquet(self._folder("snapshots", version))
+
+    def _changes(self, versions: Sequence[int]) -> DataFrame:
         schema = schemas.ddl({**self.columns, _DELETED: "boolean", "version": "bigint"})
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/changes")
-        changes = reader.parquet(*[self._folder("changes", version) for version in versions])
-        if len(versions) > 1:
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("version"))
-            changes = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return changes.drop("version", "_age")
+        return reader.parquet(*[self._folder("changes", version) for version in versions])
 
     def _current(self) -> tuple[int | None, list[int]]:
         """The latest committed snapshot and the committed change sets that follow it."""
@@ -111,4 +113,5 @@ class KeyedTable:
         return f"{self.path}/{kind}/version={version}"
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
-        rows.write.mode("overwrite").parquet(self._folder(kind, version))
+        folder = self._folder(kind, version)
+        folders.replacing_writer(rows, folder).parquet(folder)

@@ -1,10 +1,14 @@
 """Raw text files as rows of ``file_name``, ``line_no`` and ``line_text``."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bounceback.sources import folders
-from bounceback.sources.scratch import materialize
+from bounceback.sources.scratch import cached
+from bounceback.sources.sizing import fits_broadcast
 
 
 def _decoded(path: Column) -> Column:
@@ -27,26 +31,30 @@ def locate_lines(text: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def number_lines(located: DataFrame) -> DataFrame:
-    """Count each file's lines from 1, although a long file is read by many tasks.
+def read_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``locate_lines`` of all files in and below a folder."""
+    return locate_lines(spark.read.text(folder, recursiveFileLookup=True), folder)
 
-    A task numbers the lines of a block consecutively; the sizes of the earlier blocks then say
-    where in the file that block begins.
-    """
-    lines = materialize(located.withColumn("serial", F.monotonically_increasing_id()))
-    lines_so_far = F.sum("size").over(Window.partitionBy("file_name").orderBy("block"))
-    offsets = (
-        lines.groupBy("file_name", "block")
-        .agg(F.count("*").alias("size"), F.max("serial").alias("last_serial"))
-        .select("file_name", "block", (lines_so_far - F.col("last_serial")).alias("offset"))
-    )
-    line_no = (F.col("serial") + F.col("offset")).alias("line_no")
-    return lines.join(offsets, ["file_name", "block"]).select("file_name", line_no, "line_text")
 
+@contextmanager
+def numbered_lines(located: DataFrame) -> Iterator[DataFrame]:
+    """Located lines with their ``line_no``, counted from 1, for the length of a ``with`` block.
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The numbered lines of all files in and below a folder."""
-    return number_lines(locate_lines(spark.read.text(folder, recursiveFileLookup=True), folder))
+    A long file is read by many tasks. Each numbers the lines of its blocks consecutively, also if
+    it is run again; the sizes of the earlier blocks then say where in the file a block begins.
+    """
+    lines_so_far = F.sum("size").over(Window.partitionBy("file_name").orderBy("block"))
+    with cached(located.withColumn("serial", F.monotonically_increasing_id())) as lines:
+        offsets = (
+            lines.groupBy("file_name", "block")
+            .agg(F.count("*").alias("size"), F.max("serial").alias("last_serial"))
+            .select("file_name", "block", (lines_so_far - F.col("last_serial")).alias("offset"))
+        )
+        if fits_broadcast(offsets):
+            offsets = F.broadcast(offsets)
+        line_no = (F.col("serial") + F.col("offset")).alias("line_no")
+        placed = lines.join(offsets, ["file_name", "block"])
+        yield placed.select("file_name", "block", line_no, "line_text")
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:
@@ -60,7 +68,8 @@ def write_lines(lines: DataFrame, folder: str) -> None:
         .repartition("file_name")
         .sortWithinPartitions("file_name", F.col("line_no") != 1, "line_no")
         .select("file_name", "line_text")
-        .write.partitionBy("file_name")
+        .write.mode("append")
+        .partitionBy("file_name")
         .option("maxRecordsPerFile", 0)
         .text(folder)
     )

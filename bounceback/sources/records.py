@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bounceback.concurrency import map_concurrently
 from bounceback.sources import folders, schemas
 from bounceback.sources.csv_files import read_csv, write_csv
+from bounceback.sources.scratch import reusable
 from bounceback.sources.tables import read_stored, read_table
 
 # The columns that the dataset needs from each table, in the order of ``Records``.
@@ -41,14 +42,18 @@ def read_records(spark: SparkSession, folder: str) -> Records:
 
 
 def read_csv_records(spark: SparkSession, folder: str) -> Records:
-    """Read the records from ``<table>.csv`` files, with table or raw export headers."""
+    """Read the records from ``<table>.csv`` files, with table or raw export headers.
+
+    Jobs scan the encounters more than once, so those are parsed ahead.
+    """
 
     def read(name: str) -> DataFrame:
         paths = [f"{folder}/{stem}.csv" for stem in (name, _OTHER_FILE_NAMES.get(name, name))]
         path = next((path for path in paths if folders.exists(spark, path)), paths[0])
         return read_csv(spark, path, _REQUIRED[name], schemas.ENCOUNTER_HEADERS)
 
-    return Records(*map_concurrently(spark, read, Records._fields))
+    records = Records(*map_concurrently(spark, read, Records._fields))
+    return records._replace(encounters=reusable(records.encounters))
 
 
 def open_records(spark: SparkSession, folder: str) -> Records:

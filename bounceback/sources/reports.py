@@ -5,18 +5,27 @@ import logging
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from bounceback.sources import schemas
+from bounceback.sources import folders, schemas
 from bounceback.sources.csv_files import write_csv
 from bounceback.sources.tables import collect_bounded
 
 log = logging.getLogger("bounceback")
 
-_MAX_SUMMARY_ROWS = 10_000
+MAX_SUMMARY_ROWS = 100_000
+
+
+def _fetch(rows: DataFrame) -> pa.Table:
+    return collect_bounded(rows, MAX_SUMMARY_ROWS, "rows in a summary")
+
+
+def computed_summary(rows: DataFrame) -> DataFrame:
+    """Compute a table of a few rows, such as one per model, once for all its uses."""
+    return rows.sparkSession.createDataFrame(_fetch(rows)).coalesce(1)
 
 
 def log_summary(rows: DataFrame, title: str) -> pa.Table:
     """Log a table of a few rows, and return them."""
-    summary = collect_bounded(rows, _MAX_SUMMARY_ROWS, f"rows in the summary {title}")
+    summary = _fetch(rows)
     log.info("%s\n%s", title, summary.to_pandas().to_string(index=False))
     return summary
 
@@ -29,7 +38,7 @@ def write_summary(rows: DataFrame, path: str) -> None:
 def write_metrics(metrics: DataFrame, path: str) -> None:
     """Replace ``path`` with one JSON record of ``model``, ``roc_auc`` and ``pr_auc`` per line."""
     records = metrics.select(*schemas.MODEL_METRICS)
-    records.write.mode("overwrite").json(path, ignoreNullFields=False)
+    folders.replacing_writer(records, path).json(path, ignoreNullFields=False)
 
 
 def read_metrics(spark: SparkSession, path: str, one_array: bool = False) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 
 from bounceback.definitions import FEATURES, KEY, LABEL
+from bounceback.functions.columns import backticked
 
 Columns = Mapping[str, str]
 
@@ -136,4 +137,4 @@ TABLES = {
 
 def ddl(columns: Columns) -> str:
     """Columns as the schema text that Spark's readers take."""
-    return ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())
+    return ", ".join(f"{backticked(name)} {data_type}" for name, data_type in columns.items())

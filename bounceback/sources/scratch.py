@@ -1,11 +1,16 @@
-"""Intermediate tables in the cluster's shared folder, where they outlive any executor."""
+"""Intermediate results that several steps read and that survive the loss of any executor."""
 
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bounceback.sources import folders
+from bounceback.sources.sizing import is_small
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _choosing_folder = threading.Lock()
@@ -30,17 +35,54 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
+    """A path in the shared folder that nothing has used yet. What is written there stays."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def temporary_path(spark: SparkSession) -> str:
+    """A path in a newly made folder, which is removed when the application ends."""
+    folder = scratch_path(spark, "temporary")
+    file_system, location = folders.resolve(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return f"{folder}/data"
+
+
+@contextmanager
+def staging_folder(spark: SparkSession) -> Iterator[str]:
+    """A newly made folder for the length of a ``with`` block."""
+    folder = scratch_path(spark, "staging")
+    file_system, location = folders.resolve(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-    """Compute rows once for several readers, and cut their lineage.
+    """Compute rows once for later readers, and cut their lineage.
 
-    A Parquet table is preferred to a cache: it survives lost executors, later readers prune its
-    columns, and counting it only reads footers.
+    Unlike a cache, the Parquet table needs no release, readers prune its columns, and counting it
+    reads only footers.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, "rows")
+    path = temporary_path(spark)
     rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def reusable(rows: DataFrame) -> DataFrame:
+    """Deterministic rows that are cheap to read again: materialized unless their input is small."""
+    return rows if is_small(rows) else materialize(rows)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Rows kept on the executors for a ``with`` block. A lost part is computed again."""
+    rows.persist()
+    try:
+        rows.count()
+        yield rows
+    finally:
+        rows.unpersist()

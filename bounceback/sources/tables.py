@@ -1,4 +1,4 @@
-"""Folders of Parquet tables, each named ``<table>.parquet``."""
+"""Folders of Parquet tables, each named ``<table>.parquet``, and tables of a few rows."""
 
 from collections.abc import Iterable, Sequence
 
@@ -23,9 +23,6 @@ SOURCE_TABLES = (
     "claims",
 )
 
-_ROW_GROUP_BYTES = 128 << 20
-_MODEL_TASK_BYTES = 256 << 10
-
 
 def table_path(folder: str, name: str) -> str:
     """Where a table lies in its folder."""
@@ -49,20 +46,7 @@ def open_table(spark: SparkSession, path: str, columns: schemas.Columns | None =
     """
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.parquet(path).select(*(columns or ["*"]))
-    return read_csv(spark, path, columns) if columns else browse_csv(spark, path, infer_types=False)
-
-
-def spread_out(rows: DataFrame, path: str) -> DataFrame:
-    """Prepare the table at ``path`` for work that costs far more than reading it.
-
-    A table with fewer row groups than there are cores is dealt out to more tasks. A larger one is
-    left unshuffled.
-    """
-    spark = rows.sparkSession
-    size = folders.size_in_bytes(spark, path)
-    cores = spark.sparkContext.defaultParallelism
-    tasks = min(cores, size // _MODEL_TASK_BYTES)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * _ROW_GROUP_BYTES else rows
+    return read_csv(spark, path, columns)
 
 
 def existing_tables(
@@ -85,7 +69,7 @@ def existing_tables(
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Write rows as Parquet in place of an earlier output, and return what was stored."""
-    rows.write.mode("overwrite").parquet(path)
+    folders.replacing_writer(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -97,7 +81,9 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> pa.Table:
     return fetched
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: schemas.Columns) -> DataFrame:
+def small_table(
+    spark: SparkSession, rows: Iterable[Sequence], columns: schemas.Columns
+) -> DataFrame:
     """A few rows held in Python, such as model parameters, as a table of one partition."""
     rows = list(rows)
     schema = StructType.fromDDL(schemas.ddl(columns))

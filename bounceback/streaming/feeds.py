@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bounceback.sources import folders, schemas
 from bounceback.sources.lines import locate_lines, write_lines
-from bounceback.sources.scratch import scratch_path
 
 REPLAY_BATCHES = 3
 
@@ -30,18 +29,16 @@ def watch_files(
     return locate_lines(reader.text(folder, recursiveFileLookup=True, lineSep=line_end), folder)
 
 
-def replay_table(rows: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored table as a stream of about so many batches."""
-    spark = rows.sparkSession
-    folder = scratch_path(spark, "replay")
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
+def replay_table(rows: DataFrame, folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+    """Land a stored table's rows in an empty folder, as a stream of about so many batches."""
+    spark, rows_per_file = rows.sparkSession, math.ceil(rows.count() / batches)
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, mode="append")
     return watch_table(spark, folder, dict(rows.dtypes), _share(spark, folder, batches))
 
 
-def replay_files(lines: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A table of numbered lines as a stream of the text files that they came from."""
+def replay_files(lines: DataFrame, folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+    """Land numbered lines in an empty folder, as a stream of the files that they came from."""
     spark = lines.sparkSession
-    folder = scratch_path(spark, "replay")
     write_lines(lines, folder)
     return watch_files(spark, folder, _share(spark, folder, batches), line_end="\n")
 

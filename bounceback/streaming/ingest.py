@@ -13,8 +13,8 @@ from bounceback.operators.ingest import (
 )
 from bounceback.plans.corrections import merge_updates, store_encounters
 from bounceback.sources.keyed_table import KeyedTable
-from bounceback.sources.lines import number_lines
-from bounceback.sources.scratch import materialize
+from bounceback.sources.lines import numbered_lines
+from bounceback.sources.scratch import cached
 from bounceback.streaming.sinks import append_batch, read_batches, run_batches
 
 _LEDGER = {
@@ -35,13 +35,13 @@ def load_arriving_files(files: DataFrame, output_dir: str, every: str | None = N
     ledger = KeyedTable(spark, f"{output_dir}/ledger", _LEDGER, ["file_name"])
 
     def handle(batch: DataFrame, number: int) -> None:
-        checked = materialize(check_encounter_lines(number_lines(batch)))
-        run_concurrently(
-            spark,
-            lambda: append_batch(good_lines(checked), f"{output_dir}/encounters", number),
-            lambda: append_batch(bad_lines(checked), f"{output_dir}/quarantine", number),
-        )
-        ledger.merge(file_ledger(checked), version=number)
+        with numbered_lines(batch) as lines, cached(check_encounter_lines(lines)) as checked:
+            run_concurrently(
+                spark,
+                lambda: append_batch(good_lines(checked), f"{output_dir}/encounters", number),
+                lambda: append_batch(bad_lines(checked), f"{output_dir}/quarantine", number),
+                lambda: ledger.merge(file_ledger(checked), version=number),
+            )
 
     run_batches(files, handle, output_dir, every)
     return ledger.read()
@@ -58,15 +58,16 @@ def apply_arriving_updates(
     spark, log_path = updates.sparkSession, f"{output_dir}/deliveries"
     table = store_encounters(encounters, f"{output_dir}/encounters")
 
-    def deliveries() -> DataFrame:
-        return read_batches(spark, log_path, dict(updates.dtypes))
-
     def handle(batch: DataFrame, number: int) -> None:
-        append_batch(batch, log_path, number)
-        merge_updates(table, deliveries().where(F.col("batch") == number), version=number)
+        run_concurrently(
+            spark,
+            lambda: append_batch(batch, log_path, number),
+            lambda: merge_updates(table, batch, version=number),
+        )
 
     run_batches(updates, handle, output_dir, every)
-    versions = deliveries().groupBy("id").agg(F.count_distinct("update_id").alias("n_updates"))
+    deliveries = read_batches(spark, log_path, dict(updates.dtypes))
+    versions = deliveries.groupBy("id").agg(F.count_distinct("update_id").alias("n_updates"))
     originals = encounters.select("id", F.lit("replaced").alias("if_kept"))
     outcome = F.when(F.col("is_deleted"), "deleted").otherwise(F.nvl("if_kept", F.lit("inserted")))
     return (

@@ -2,25 +2,32 @@
 
 A late record can change admissions of any age, and one patient's history can be too long for a
 state store's row. History is therefore a Parquet table. Each batch is set among the stored visits
-of the same patients that lie within reach of it, the batch operators run on that neighbourhood,
-and only admissions whose answer involves a new record are upserted.
+that lie within reach of it, the batch operators run on that neighbourhood, and only admissions
+whose answer involves a new record are upserted.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bounceback.definitions import ADMISSION_CLASSES, KEY, LABEL, LOOK_BACK_DAYS, READMISSION_DAYS
+from bounceback.definitions import KEY, LABEL, LOOK_BACK_DAYS, READMISSION_DAYS
 from bounceback.functions.numbers import as_flag
 from bounceback.functions.times import DAY
-from bounceback.operators.admissions import index_admissions, label_readmissions, readmission_alerts
+from bounceback.operators.admissions import (
+    index_admissions,
+    is_admission,
+    label_readmissions,
+    readmission_alerts,
+)
 from bounceback.operators.utilization import look_back
 from bounceback.sources.keyed_table import KeyedTable
-from bounceback.sources.scratch import materialize
+from bounceback.sources.sizing import fits_broadcast, is_small
 from bounceback.streaming.sinks import append_batch, read_batches, run_batches
 
-_STAY = ("id", "patient", "encounterclass", "start_time", "stop_time")
+# The encounter columns that the jobs read; alerts also need ``organization``.
+VISIT_COLUMNS = ("id", "patient", "encounterclass", "start_time")
+STAY_COLUMNS = (*VISIT_COLUMNS, "stop_time")
 
 _IDS = {KEY: "string", "patient_id": "string"}
 _TABLES = {
@@ -38,23 +45,22 @@ _TABLES = {
 def track_labels(encounters: DataFrame, output_dir: str, every: str | None = None) -> DataFrame:
     """Keep every admission's readmission label current; a return may arrive before its stay."""
 
-    def revise(visits: DataFrame) -> DataFrame:
-        labelled = label_readmissions(index_admissions(visits), details=["is_new", KEY])
-        is_revised = (F.col(LABEL) == 1) & F.col("next.is_new")
-        return labelled.where(F.col("is_new") | is_revised)
+    def revise(stays: DataFrame) -> DataFrame:
+        labelled = label_readmissions(index_admissions(stays), details=["is_new"])
+        return labelled.where(F.col("is_new") | ((F.col(LABEL) == 1) & F.col("next_is_new")))
 
-    stays = _stays(encounters).select(*_STAY)
+    stays = _stays(encounters.select(*STAY_COLUMNS))
     return _track(stays, revise, READMISSION_DAYS, output_dir, "labels", every)
 
 
 def track_alerts(encounters: DataFrame, output_dir: str, every: str | None = None) -> DataFrame:
     """Keep ``readmission_alerts`` current. A late stay can correct an alert, never withdraw one."""
 
-    def revise(visits: DataFrame) -> DataFrame:
-        alerts = readmission_alerts(index_admissions(visits), details=["is_new"])
+    def revise(stays: DataFrame) -> DataFrame:
+        alerts = readmission_alerts(index_admissions(stays), details=["is_new"])
         return alerts.where(F.col("is_new") | F.col("previous.is_new"))
 
-    stays = _stays(encounters).select(*_STAY, "organization")
+    stays = _stays(encounters.select(*STAY_COLUMNS, "organization"))
     return _track(stays, revise, READMISSION_DAYS, output_dir, "alerts", every)
 
 
@@ -62,18 +68,23 @@ def track_prior_utilization(
     encounters: DataFrame, output_dir: str, every: str | None = None
 ) -> DataFrame:
     """Keep each admission's ``encounters_prior_year`` current, also when a visit arrives later."""
+    names = {"patient": "patient_id", f"visits_{LOOK_BACK_DAYS}d": "encounters_prior_year"}
 
     def revise(visits: DataFrame) -> DataFrame:
         amounts = {"visits": F.lit(1), "new_visits": as_flag(F.col("is_new"))}
-        counted = look_back(index_admissions(visits), visits, amounts, [LOOK_BACK_DAYS], ["is_new"])
+        counted = look_back(visits, amounts, [LOOK_BACK_DAYS], keep=["patient", "is_new"])
         changed = counted.where(F.col("is_new") | (F.col(f"new_visits_{LOOK_BACK_DAYS}d") > 0))
-        return changed.withColumnRenamed(f"visits_{LOOK_BACK_DAYS}d", "encounters_prior_year")
+        return changed.withColumnsRenamed(names)
 
-    return _track(encounters.select(*_STAY), revise, LOOK_BACK_DAYS, output_dir, "counts", every)
+    start = F.unix_micros("start_time")
+    visits = encounters.select(*VISIT_COLUMNS, start.alias("earliest"), start.alias("latest"))
+    return _track(visits, revise, LOOK_BACK_DAYS, output_dir, "counts", every)
 
 
 def _stays(encounters: DataFrame) -> DataFrame:
-    return encounters.where(F.col("encounterclass").isin(*ADMISSION_CLASSES))
+    times = F.unix_micros("start_time"), F.unix_micros("stop_time")
+    span = {"earliest": F.least(*times), "latest": F.greatest(*times)}
+    return encounters.where(is_admission()).withColumns(span)
 
 
 def _track(
@@ -84,36 +95,39 @@ def _track(
     name: str,
     every: str | None,
 ) -> DataFrame:
+    """Run ``revise`` on each batch of visits whose times span from ``earliest`` to ``latest``."""
     spark, history_path = visits.sparkSession, f"{output_dir}/history"
     table = KeyedTable(spark, f"{output_dir}/{name}", _TABLES[name], [KEY])
-    times = F.unix_micros("start_time"), F.unix_micros("stop_time")
-    spanned = visits.withColumns({"earliest": F.least(*times), "latest": F.greatest(*times)})
 
     def handle(batch: DataFrame, number: int) -> None:
-        append_batch(batch, history_path, number)
-        history = read_batches(spark, history_path, dict(spanned.dtypes))
-        table.merge(revise(_neighbourhood(history, number, reach_days * DAY)), version=number)
-
-    run_batches(spanned, handle, output_dir, every)
+        arrivals = append_batch(batch, history_path, number)
+        history = read_batches(spark, history_path, dict(visits.dtypes))
+        older = history.where(F.col("batch") < number).drop("batch")
+        neighbourhood = arrivals.withColumn("is_new", F.lit(True)).unionByName(
+            _within_reach(older, arrivals, reach_days * DAY).withColumn("is_new", F.lit(False))
+        )
+        table.merge(revise(neighbourhood), version=number)
+
+    run_batches(visits, handle, output_dir, every)
     return table.read()
 
 
-def _neighbourhood(history: DataFrame, number: int, reach: int) -> DataFrame:
-    """One batch's visits, marked ``is_new``, with their patients' earlier arrivals within reach."""
-    marked = history.withColumn("is_new", F.col("batch") == number)
-    arrivals, older = marked.where(F.col("batch") == number), marked.where(F.col("batch") < number)
-    if number == 1:
-        return arrivals
-    since, until = F.min("earliest") - reach, F.max("latest") + reach
-    earliest, latest = F.col("earliest"), F.col("latest")
-    # The span of the whole batch reaches the scan, which skips files from other times.
-    in_batch_span = (latest >= arrivals.select(since).scalar()) & (
-        earliest <= arrivals.select(until).scalar()
-    )
-    spans = arrivals.groupBy("patient").agg(since.alias("since"), until.alias("until"))
-    nearby = (
-        older.where(in_batch_span)
-        .join(spans, "patient")
-        .where((latest >= F.col("since")) & (earliest <= F.col("until")))
-    )
-    return materialize(arrivals.unionByName(nearby.drop("since", "until")))
+def _within_reach(older: DataFrame, arrivals: DataFrame, reach: int) -> DataFrame:
+    """Leave out stored visits that cannot matter to a batch, without shuffling the history.
+
+    The time span of the whole batch reaches the scan, which skips files from other times. Unless
+    the batch has very many patients, each one's own span narrows the visits further.
+    """
+    if is_small(older):
+        return older
+
+    def overlaps(since: Column | int | None, until: Column | int | None) -> Column:
+        return (F.col("latest") >= since) & (F.col("earliest") <= until)
+
+    span = (F.min("earliest") - reach).alias("since"), (F.max("latest") + reach).alias("until")
+    nearby = older.where(overlaps(*arrivals.select(*span).first()))
+    patients = arrivals.groupBy("patient").agg(*span)
+    if not fits_broadcast(arrivals.select("patient")):
+        return nearby
+    own = nearby.join(F.broadcast(patients), "patient")
+    return own.where(overlaps(F.col("since"), F.col("until"))).drop("since", "until")
