@@ -11,6 +11,7 @@ from bounceback.functions.numbers import as_flag
 from bounceback.functions.times import DAY, HOUR, age_at, micros_between, shift_days, utc_date
 from bounceback.operators.asof import asof_join
 from bounceback.operators.ordered import OrderedGroups, after
+from bounceback.operators.skew import salted_join
 
 _ADMISSION_NAMES = {
     "id": KEY,
@@ -34,14 +35,15 @@ def index_admissions(
     return encounters.where(is_admission(classes)).withColumnsRenamed(_ADMISSION_NAMES)
 
 
-def attach_demographics(admissions: DataFrame, patients: DataFrame) -> DataFrame:
+def attach_demographics(
+    admissions: DataFrame, patients: DataFrame, source: DataFrame | None = None
+) -> DataFrame:
     """Add the patient's record and ``age_at_admit``. Admissions of unknown patients drop out.
 
-    Patients grow with the data, so no broadcast is forced. Adaptive execution splits the
-    partition of a patient with very many admissions.
+    Patients grow with the data, so this is a ``salted_join``, which explains ``source``.
     """
     people = patients.withColumnsRenamed({"id": "patient_id", "marital": "marital_status"})
-    known = admissions.join(people, "patient_id")
+    known = salted_join(admissions, people, ["patient_id"], spread=[KEY], source=source)
     return known.withColumn("age_at_admit", age_at("birthdate", "admit_time"))
 
 
@@ -77,6 +79,13 @@ def label_readmissions(
     return with_next_admission(admissions, details).withColumn(LABEL, as_flag(returned))
 
 
+def labelled_with_demographics(
+    admissions: DataFrame, patients: DataFrame, days: int = READMISSION_DAYS
+) -> DataFrame:
+    """``label_readmissions`` and ``attach_demographics``."""
+    return attach_demographics(label_readmissions(admissions, days), patients, source=admissions)
+
+
 def readmission_horizons(admissions: DataFrame, days: Sequence[int] = (7, 30, 90)) -> DataFrame:
     """Each admission's next admission, the gap to it in days, and one label per horizon."""
     gap = micros_between("discharge_time", "next_admit_time")
@@ -155,7 +164,7 @@ def follow_up_status(
     ``died`` by the horizon could not return, and ``censored`` horizons lie beyond the last visit
     in the data.
     """
-    labelled = attach_demographics(label_readmissions(index_admissions(encounters), days), patients)
+    labelled = labelled_with_demographics(index_admissions(encounters), patients, days)
     end_of_data = encounters.select(F.max("start_time")).scalar()
     horizon = shift_days("discharge_time", days)
     status = (

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from bounceback.definitions import KEY, LABEL
 from bounceback.operators.dataset import readmission_dataset
+from bounceback.operators.skew import salted_join
 from bounceback.sources.records import Records
 from bounceback.sources.schemas import DATASET, ENCOUNTER_RECORD
 from bounceback.sources.scratch import materialize, reusable
@@ -55,9 +56,10 @@ def dataset_changes(stored: DataFrame, records: Records, updates: DataFrame) ->
     former_patients = records.encounters.join(winners, "id", "left_semi").select("patient")
     # Outranked updates count too: an earlier refresh may have applied them.
     touched = reusable(former_patients.union(updates.select("patient")).distinct())
-    histories = apply_updates(records.encounters.join(touched, "patient", "left_semi"), winners)
-    rebuilt = readmission_dataset(records._replace(encounters=materialize(histories)))
-    previous = stored.join(touched.toDF("patient_id"), "patient_id", "left_semi")
+    histories = salted_join(records.encounters, touched, ["patient"], spread=["id"], how="semi")
+    corrected = records._replace(encounters=materialize(apply_updates(histories, winners)))
+    rebuilt = readmission_dataset(corrected)
+    previous = salted_join(stored, touched.toDF("patient_id"), ["patient_id"], [KEY], how="semi")
     old = previous.select(KEY, F.struct(*DATASET).alias("old"))
     new = rebuilt.select(KEY, F.struct(*DATASET).alias("new"))
     return old.join(new, KEY, "full").where(~F.col("old").eqNullSafe(F.col("new")))

@@ -4,7 +4,7 @@ There are two audits, on purpose. ``bias_audit`` judges logged probabilities and
 small groups cannot support. ``fairness_metrics`` reports a model's own decisions in full.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame

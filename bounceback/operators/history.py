@@ -8,6 +8,7 @@ from bounceback.functions.numbers import floor_div, safe_numeric, zero_if_null
 from bounceback.functions.times import DAY, midnight_micros
 from bounceback.operators.asof import asof_join
 from bounceback.operators.ordered import before, running, through
+from bounceback.operators.skew import salted_join
 from bounceback.sources.scratch import reusable
 
 _ACTIVE_COUNTS = ("active_conditions", "active_medications")
@@ -89,10 +90,11 @@ def _visible_codes(admissions: DataFrame, readings: DataFrame, window: int) -> D
             F.max(F.when(lag == 1, read_at + window)).alias("visible_until"),
         )
     )
+    discharges = admissions.where(left_at.isNotNull()).withColumn(
+        "period", floor_div(left_at, window)
+    )
     return (
-        admissions.where(left_at.isNotNull())
-        .select(KEY, "patient_id", "discharge_time", floor_div(left_at, window).alias("period"))
-        .join(visibility, ["patient_id", "period"])
+        salted_join(discharges, visibility, ["patient_id", "period"], spread=[KEY])
         .where((left_at >= F.col("visible_from")) | (left_at <= F.col("visible_until")))
         .select(KEY, "patient_id", "code", "discharge_time")
     )

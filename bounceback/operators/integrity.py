@@ -11,6 +11,7 @@ from bounceback.functions.numbers import zero_if_null
 from bounceback.functions.times import utc_date
 from bounceback.operators.admissions import is_admission
 from bounceback.operators.reshape import stack
+from bounceback.operators.skew import salted_join
 from bounceback.sources.records import Records
 from bounceback.sources.tables import small_table
 
@@ -45,32 +46,34 @@ def _check_encounters(records: Records) -> DataFrame:
         "before_birth": F.count_if(utc_date(start) < F.col("birthdate")),
         "misspelled_class": F.count_if(meant_as_admission & ~is_admission()),
     }
-    visits = records.encounters.join(people, "patient", "left")
+    visits = salted_join(records.encounters, people, ["patient"], spread=["id"], how="left")
     return _one_row_per_check(visits.agg(*_named(totals)))
 
 
 def _check_clinical_rows(records: Records) -> DataFrame:
-    """Copies are counted first, so one narrow row for each goes into one join for all tables."""
+    """Rows are counted per visit and patient first, and then go into one join for all tables."""
 
     def distinct_rows(name: str) -> DataFrame:
         rows = getattr(records, name)
         counted = rows.groupBy(*map(backticked, rows.columns)).agg(F.count("*").alias("_copies"))
         return counted.select(F.lit(name).alias("table_name"), "encounter", "patient", "_copies")
 
-    owners = records.encounters.selectExpr("id AS encounter", "patient AS _owner")
-    encounter, owner, copies = F.col("encounter"), F.col("_owner"), F.col("_copies")
-    totals = {
-        "n_rows": F.sum(copies),
-        "missing_encounter": F.sum(F.when(encounter.isNull(), copies)),
-        "unknown_encounter": F.sum(F.when(encounter.isNotNull() & owner.isNull(), copies)),
-        "other_patient": F.sum(F.when(F.col("patient") != owner, copies)),
-        "repeated_row": F.sum(copies - 1),
-    }
-    found = (
+    visits = (
         stack(map(distinct_rows, _CLINICAL_TABLES))
-        .join(owners, "encounter", "left")
-        .groupBy("table_name")
-        .agg(*_named(totals))
+        .groupBy("table_name", "encounter", "patient")
+        .agg(F.sum("_copies").alias("n"), F.count("*").alias("n_distinct"))
     )
+    owners = records.encounters.selectExpr("id", "patient AS owner")
+    encounter, owner, n = F.col("encounter"), F.col("owner"), F.col("n")
+    # Rows that name no visit would all meet in one task, so they travel by patient instead.
+    names_it = (F.coalesce(encounter, F.col("patient")) == F.col("id")) & encounter.isNotNull()
+    totals = {
+        "n_rows": F.sum(n),
+        "missing_encounter": F.sum(F.when(encounter.isNull(), n)),
+        "unknown_encounter": F.sum(F.when(encounter.isNotNull() & owner.isNull(), n)),
+        "other_patient": F.sum(F.when(F.col("patient") != owner, n)),
+        "repeated_row": F.sum(n - F.col("n_distinct")),
+    }
+    found = visits.join(owners, names_it, "left").groupBy("table_name").agg(*_named(totals))
     tables = small_table(found.sparkSession, zip(_CLINICAL_TABLES), {"table_name": "string"})
     return _one_row_per_check(tables.join(found, "table_name", "left"))

@@ -6,8 +6,7 @@ stands for all unidentified people, and for a model whose every score must be ra
 with the totals of the other slices in its frame. Ordinary groups stay whole, so all rows are still
 shuffled only once.
 
-Cut points come from a sample, which affects only how even the slices are, never the result. The
-sample is sized for ``MAX_SLICES`` cuts however large the input is, which bounds both broadcasts.
+The cuts come from ``sample_for_skew``, which bounds the number of slices and so both broadcasts.
 
 An input that is not small is read up to four times: counted, sampled, totalled and windowed. It
 must be deterministic, and should be a scan or ``reusable`` rather than the result of a shuffle.
@@ -22,17 +21,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from bounceback.functions.columns import ColumnOrName, all_of
+from bounceback.functions.columns import ColumnOrName, backticked
 from bounceback.functions.numbers import uniform_draw
-from bounceback.sources.sizing import HOT_GROUP_ROWS, is_small, parallelism
-from bounceback.sources.tables import collect_bounded
-
-MAX_SLICES = 65_536
-_SLICES_PER_TASK = 16
-_SAMPLES_PER_SLICE = 16
-
-# A group that would fill fewer slices than this is no burden to its task.
-_MIN_SLICES = 4
+from bounceback.operators.skew import fetch_hot_keys, mark_hot_rows, sample_for_skew
 
 Aggregate = Callable[[ColumnOrName], Column]
 
@@ -115,7 +106,7 @@ class OrderedGroups:
         """
         if not by:
             rows, by = rows.withColumn("_everything", F.lit(0)), ["_everything"]
-        hot_groups = None if is_small(rows) else _find_hot_groups(rows, by, order)
+        hot_groups = _find_hot_groups(rows, by, order)
         if hot_groups is None:
             return cls(rows, by, order, False)
         return cls(_assign_slices(rows, by, order, spread, hot_groups), by, order, True)
@@ -179,31 +170,21 @@ def _find_hot_groups(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -
     Where several cuts fall on one value, the ``_share`` of each says how many of the tied rows
     lie before it.
     """
-    spark = rows.sparkSession
-    n_rows, hot_rows = rows.count(), HOT_GROUP_ROWS.of(spark)
-    if n_rows <= hot_rows:
+    sample = sample_for_skew(rows)
+    if sample is None:
         return None
-    stride = min(_SAMPLES_PER_SLICE, hot_rows)
-    slices = min(parallelism(spark) * _SLICES_PER_TASK, MAX_SLICES)
-    rate = min(slices * stride / n_rows, 1.0)
-    groups = Window.partitionBy(*by)
-    is_hot = F.col("_sampled") > max(hot_rows * rate, _MIN_SLICES * stride)
-    cuts = (
-        rows.sample(rate, seed=0)
-        .withColumn("_rank", F.row_number().over(groups.orderBy(*order)))
+    groups, ties = Window.partitionBy(*by), Window.partitionBy(*by, *order)
+    return fetch_hot_keys(
+        sample.rows.withColumn("_rank", F.row_number().over(groups.orderBy(*order)))
         .withColumn("_sampled", F.count("*").over(groups))
-        .where(is_hot & (F.col("_rank") % stride == 0))
-        .withColumn("_share", F.percent_rank().over(Window.partitionBy(*by, *order).orderBy("_rank")))
-        .groupBy(*[F.col(name).alias(f"_key_{name}") for name in by])
+        .where((F.col("_sampled") > sample.per_hot_key) & (F.col("_rank") % sample.per_slice == 0))
+        .withColumn("_share", F.percent_rank().over(ties.orderBy("_rank")))
+        .groupBy(*by)
         .agg(
             F.sort_array(F.collect_list(F.struct(*order, "_share"))).alias("_cuts"),
             (F.max("_share") > 0).alias("_has_ties"),
         )
     )
-    hot_groups = collect_bounded(cuts, MAX_SLICES, "hot groups")
-    if hot_groups.num_rows == 0:
-        return None
-    return hot_groups.append_column("_hot", pa.array(range(hot_groups.num_rows), pa.int32()))
 
 
 def _assign_slices(
@@ -217,9 +198,8 @@ def _assign_slices(
     must_spread = spread and pc.any(hot_groups["_has_ties"]).as_py()
     share = uniform_draw(*spread) if must_spread else F.lit(0.0)
     position = F.when(F.col("_hot").isNotNull(), F.struct(*order, share.alias("_share")))
-    lookup = F.broadcast(rows.sparkSession.createDataFrame(hot_groups))
-    same_group = all_of(F.col(name).eqNullSafe(F.col(f"_key_{name}")) for name in by)
-    sliced = rows.join(lookup, same_group, "left").withColumns(
+    numbered = hot_groups.append_column("_hot", pa.array(range(hot_groups.num_rows), pa.int32()))
+    sliced = mark_hot_rows(rows, numbered, by).withColumns(
         {"_position": position, "_slice": F.lit(0)}
     )
     most_cuts = pc.max(pc.list_value_length(hot_groups["_cuts"])).as_py()
@@ -228,4 +208,4 @@ def _assign_slices(
         step = 1 << bit
         advanced = F.expr(f"_slice + if(get(_cuts, _slice + {step - 1}) <= _position, {step}, 0)")
         sliced = sliced.withColumn("_slice", advanced)
-    return sliced.drop(*lookup.drop("_hot").columns, "_position")
+    return sliced.select(*map(backticked, rows.columns), "_hot", "_slice")

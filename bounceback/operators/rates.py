@@ -1,5 +1,7 @@
 """Readmission rates and costs by reason, demographic group, month, hospital and payer."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from bounceback.definitions import LABEL
 from bounceback.functions.demographics import age_band
 from bounceback.functions.numbers import ratio_or_null, to_cents, total_amount, zero_if_null
 from bounceback.functions.times import DAY, micros_between, utc_date, utc_month, utc_year
-from bounceback.operators.admissions import attach_demographics, label_readmissions, mark_returns
+from bounceback.operators.admissions import label_readmissions, mark_returns
 from bounceback.operators.quantiles import medians
 from bounceback.operators.reshape import join_null_safe
 from bounceback.sources.scratch import reusable
@@ -25,6 +27,33 @@ def _rate() -> Column:
     return ratio_or_null("readmissions", "admissions").alias("readmission_rate")
 
 
+def tallies_by_patient(
+    admissions: DataFrame, patients: DataFrame, by: Sequence[str] = ()
+) -> DataFrame:
+    """Known patients' ``admissions`` and ``readmissions`` per UTC year, with their ``age_band``.
+
+    Tallying comes first, so that even the placeholder patient brings few rows to the join.
+    """
+    return (
+        label_readmissions(admissions)
+        .groupBy("patient_id", utc_year("admit_time").alias("admit_year"), *by)
+        .agg(*_tallies())
+        .join(patients.withColumnRenamed("id", "patient_id"), "patient_id")
+        .withColumn("age_band", age_band(F.col("admit_year") - F.year("birthdate")))
+    )
+
+
+def overall_rate(admissions: DataFrame, patients: DataFrame) -> DataFrame:
+    """The ``cohort_summary`` that the dataset would have, without building the dataset."""
+    totals = tallies_by_patient(admissions, patients).agg(*_summed_tallies()).fillna(0)
+    return totals.select(
+        F.col("admissions").alias("encounters"),
+        "readmissions",
+        (F.col("admissions") - F.col("readmissions")).alias("no_readmissions"),
+        _rate(),
+    )
+
+
 def rates_by_reason(admissions: DataFrame) -> DataFrame:
     """Per exact admission reason, null included: how often patients return, and the median gap."""
     gap = F.when(F.col(LABEL) == 1, micros_between("discharge_time", "next_admit_time") / DAY)
@@ -52,15 +81,10 @@ def rates_by_demographics(admissions: DataFrame, patients: DataFrame) -> DataFra
     subtotal from a group whose value is null. A patient differs only in age band, so marking each
     patient's first band gives exact head counts without carrying ids through the cube.
     """
-    yearly = (
-        label_readmissions(admissions)
-        .groupBy("patient_id", utc_year("admit_time"))
-        .agg(*_tallies(), F.min("admit_time").alias("admit_time"))
-    )
     bands_in_turn = Window.partitionBy("patient_id").orderBy("age_band")
     banded = (
-        attach_demographics(yearly, patients)
-        .groupBy("patient_id", "gender", "race", age_band("age_at_admit").alias("age_band"))
+        tallies_by_patient(admissions, patients)
+        .groupBy("patient_id", "gender", "race", "age_band")
         .agg(*_summed_tallies())
         .withColumn("is_first_band", F.row_number().over(bands_in_turn) == 1)
     )
@@ -109,11 +133,10 @@ def monthly_trend(admissions: DataFrame, trailing_months: int = 12) -> DataFrame
 
 def organization_ratios(admissions: DataFrame, patients: DataFrame) -> DataFrame:
     """Each hospital's readmissions against those expected from its class, gender and age mix."""
-    stratum = F.struct("encounter_class", "gender", age_band("age_at_admit").alias("age_band"))
-    cells = (
-        attach_demographics(label_readmissions(admissions), patients)
-        .groupBy("organization", stratum.alias("stratum"))
-        .agg(*_tallies())
+    cells = reusable(
+        tallies_by_patient(admissions, patients, ["organization", "encounter_class"])
+        .groupBy("organization", F.struct("encounter_class", "gender", "age_band").alias("stratum"))
+        .agg(*_summed_tallies())
     )
     strata = cells.groupBy("stratum").agg(*_summed_tallies()).select("stratum", _rate())
     return (

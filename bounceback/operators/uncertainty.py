@@ -11,6 +11,7 @@ from bounceback.definitions import KEY, LABEL, MIN_GROUP_SIZE, SEED
 from bounceback.functions.numbers import floor_div, ratio_or_null, zero_if_null
 from bounceback.operators.ordered import before, running
 from bounceback.operators.ranking import cumulative_levels
+from bounceback.operators.skew import salted_join
 from bounceback.sources.scratch import reusable
 
 # Most score levels that one call of the resampler holds.
@@ -26,12 +27,13 @@ def auc_differences(scored: DataFrame) -> DataFrame:
     fewer than two cases of either class give no row.
     """
     pair = ["model_a", "model_b"]
-    placed = reusable(
-        scored.select(LABEL, "scores", F.inline("scores").alias("model_a", "a"))
-        .select(LABEL, "model_a", "a", F.inline("scores").alias("model_b", "b"))
+    placed = shared = reusable(
+        scored.withColumn("hash", F.hash(KEY))
+        .select("hash", LABEL, "scores", F.inline("scores").alias("model_a", "a"))
+        .select("hash", LABEL, "model_a", "a", F.inline("scores").alias("model_b", "b"))
         .where("model_a < model_b")
     )
-    sides = placed.unpivot([*pair, LABEL], ["a", "b"], "side", "proba")
+    sides = shared.unpivot([*pair, LABEL], ["a", "b"], "side", "proba")
     levels = cumulative_levels(sides, [*pair, "side"])
     by_label = F.array(
         2 * F.col("tp") - F.col("pos"), 2 * (F.col("negatives") - F.col("fp")) + F.col("neg")
@@ -40,7 +42,7 @@ def auc_differences(scored: DataFrame) -> DataFrame:
         placements = levels.where(F.col("side") == side).select(
             *pair, F.col("proba").alias(side), by_label.alias(f"placement_{side}")
         )
-        placed = placed.join(placements, [*pair, side])
+        placed = salted_join(placed, placements, [*pair, side], spread=["hash"], source=shared)
 
     shift = F.get("placement_a", LABEL) - F.get("placement_b", LABEL)
     negatives, positives = (F.count_if(F.col(LABEL) == label) for label in (0, 1))

@@ -6,14 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bounceback.concurrency import run_concurrently
-from bounceback.operators.admissions import (
-    attach_demographics,
-    index_admissions,
-    label_readmissions,
-)
-from bounceback.operators.dataset import cohort_summary, outcome_distribution
+from bounceback.operators.admissions import index_admissions
+from bounceback.operators.dataset import outcome_distribution
 from bounceback.operators.explore import preview, search_rows
 from bounceback.operators.ranking import best_model, ranking_curves, ranking_metrics
+from bounceback.operators.rates import overall_rate
 from bounceback.sources.csv_files import replace_csv, write_csv
 from bounceback.sources.reports import computed_summary, read_metrics, write_metrics
 from bounceback.sources.scratch import materialize
@@ -28,13 +25,10 @@ def publish_overview(
 ) -> DataFrame:
     """One row of headline figures for the cohort and its best model. Writes ``outcomes.csv``."""
     spark = encounters.sparkSession
-
-    def outcomes() -> tuple:
-        labelled = attach_demographics(label_readmissions(index_admissions(encounters)), patients)
-        return _only_row(cohort_summary(labelled))
-
     (cohort, cohort_types), (leader, leader_types) = run_concurrently(
-        spark, outcomes, lambda: _only_row(best_model(ranking_metrics(cases, ["model"])))
+        spark,
+        lambda: _only_row(overall_rate(index_admissions(encounters), patients)),
+        lambda: _only_row(best_model(ranking_metrics(cases, ["model"]))),
     )
     overview = small_table(spark, [(*cohort, *leader)], cohort_types | leader_types)
     write_csv(outcome_distribution(overview), f"{output_dir}/outcomes.csv")

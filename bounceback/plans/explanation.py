@@ -1,7 +1,6 @@
 """Ranking the features of saved trees, for the explainability page."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from bounceback.concurrency import map_concurrently
 from bounceback.definitions import FEATURES

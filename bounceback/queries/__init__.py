@@ -6,3 +6,15 @@ place, call the job in ``bounceback.plans`` or ``bounceback.streaming`` that the
 A module ``<topic>_sql`` states in plain DuckDB SQL what the queries of ``<topic>`` return. Those
 statements are written for clarity, not speed, and the tests hold the queries to them.
 """
+
+TOPICS = (
+    "cohort",
+    "rates",
+    "records",
+    "modelling",
+    "evaluation",
+    "fairness",
+    "explanation",
+    "estimates",
+    "streams",
+)

@@ -26,6 +26,8 @@ FROM {labelled(encounters)} a JOIN patients p ON p.id = a.patient"""
 
 READMISSION_DATASET = _dataset("encounters")
 
+CORRECTED_DATASET = f"WITH corrected AS ({CORRECTED_ENCOUNTERS}) {_dataset('corrected')}"
+
 YEARLY_CONTROL_TOTALS = f"""
 SELECT year({utc("admit_time")})::INTEGER AS admit_year, count(*) AS admissions,
     count(DISTINCT patient_id) AS patients, sum(readmitted_30d)::BIGINT AS readmissions,
@@ -34,9 +36,8 @@ SELECT year({utc("admit_time")})::INTEGER AS admit_year, count(*) AS admissions,
 FROM ({READMISSION_DATASET}) GROUP BY ALL"""
 
 DATASET_CHANGES = f"""
-WITH corrected AS ({CORRECTED_ENCOUNTERS}),
-was AS (SELECT d.encounter_id, d AS record FROM ({READMISSION_DATASET}) d),
-now AS (SELECT d.encounter_id, d AS record FROM ({_dataset("corrected")}) d)
+WITH was AS (SELECT d.encounter_id, d AS record FROM ({READMISSION_DATASET}) d),
+now AS (SELECT d.encounter_id, d AS record FROM ({CORRECTED_DATASET}) d)
 SELECT encounter_id,
     CASE WHEN was.record IS NULL THEN 'insert' WHEN now.record IS NULL THEN 'delete'
          ELSE 'update' END AS change,

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bounceback.models import attribution, what_if
+from bounceback.models.boosting import DEFAULT_BOOSTING, Boosting
 from bounceback.models.trees import TreeModel
 from bounceback.operators.fairness import GENDER_AND_RACE
 from bounceback.plans import explanation, layout
@@ -55,12 +56,14 @@ def partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
     return what_if.partial_dependence(*_model_and_cohort(spark, data_dir))
 
 
-def explain_trained_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+def explain_trained_trees(
+    spark: SparkSession, data_dir: str, boosting: Boosting = DEFAULT_BOOSTING
+) -> DataFrame:
     """Train, save and reload boosted trees, then attribute every holdout score to its slots.
 
     One row per holdout admission and slot. Beside the attribution stand the slot's gain
     importance and mean absolute attribution, and its rank by each.
     """
-    folder = scratch_path(spark, "explanation")
-    model, rows = train_trees(inputs.cohort(spark, data_dir), f"{folder}/{layout.BOOSTED_MODEL}")
+    cohort, folder = inputs.cohort(spark, data_dir), scratch_path(spark, "explanation")
+    model, rows = train_trees(cohort, f"{folder}/{layout.BOOSTED_MODEL}", boosting)
     return explanation.explain_admissions(model, rows.where("split = 'test'"), folder)

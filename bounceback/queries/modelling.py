@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bounceback.definitions import KEY, LABEL
+from bounceback.models.boosting import DEFAULT_BOOSTING, Boosting
 from bounceback.models.encoder import Encoder
 from bounceback.models.logistic import LogisticModel
 from bounceback.models.training_set import OneClassError, TrainingSet
@@ -94,22 +95,30 @@ def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select(KEY, model.probability().alias("proba"))
 
 
-def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_boosted_trees(
+    spark: SparkSession, data_dir: str, boosting: Boosting = DEFAULT_BOOSTING
+) -> DataFrame:
     """Fit and save the boosted classifier, and score both its training rows and the holdout."""
-    model, rows = training.train_trees(inputs.cohort(spark, data_dir), scratch_path(spark, "boosted"))
+    cohort = inputs.cohort(spark, data_dir)
+    model, rows = training.train_trees(cohort, scratch_path(spark, "boosted"), boosting)
     return model.score(rows).select(KEY, LABEL, "split", "proba", "predicted")
 
 
-def train_and_compare(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_and_compare(
+    spark: SparkSession, data_dir: str, boosting: Boosting = DEFAULT_BOOSTING
+) -> DataFrame:
     """Run the training job on the cohort as a CSV dataset: both models, measured on a holdout."""
+    output_dir = scratch_path(spark, "training")
     with staging_folder(spark) as dataset_path:
         write_csv(read_stored(spark, data_dir, "study_cohort"), dataset_path)
-        return training.train_and_compare(spark, dataset_path, scratch_path(spark, "training"))
+        return training.train_and_compare(spark, dataset_path, output_dir, boosting)
 
 
-def cross_validate_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_validate_models(
+    spark: SparkSession, data_dir: str, boosting: Boosting = DEFAULT_BOOSTING
+) -> DataFrame:
     """Out-of-fold scores from both models, in three folds that keep each patient together."""
-    scores = out_of_fold_scores(inputs.cohort(spark, data_dir))
+    scores = out_of_fold_scores(inputs.cohort(spark, data_dir), boosting=boosting)
     _log_ranking_quality(as_cases(scores), ["model", "fold"])
     return scores
 
@@ -126,9 +135,11 @@ def temporal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.drop(LABEL)
 
 
-def readmission_study_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+def readmission_study_end_to_end(
+    spark: SparkSession, data_dir: str, boosting: Boosting = DEFAULT_BOOSTING
+) -> DataFrame:
     """Run every stage from raw records to audited and explained models; one row per model."""
-    study = Study(spark, data_dir, scratch_path(spark, "study"))
+    study = Study(spark, data_dir, scratch_path(spark, "study"), boosting)
     study.run()
     return study.summary()
 

@@ -109,7 +109,8 @@ def _splittable(spark: SparkSession, path: str) -> tuple[str, dict]:
         return path, _READING
     if spark.read.text(path).where(_toggles_quoting("value")).isEmpty():
         return path, {**_READING, "multiLine": False}
-    return _cut_between_records(spark, path), {**_READING, "header": False}
+    line_end = "\r\n" if spark.read.text(path, lineSep="\n").first().value.endswith("\r") else "\n"
+    return _cut_between_records(spark, path), {**_READING, "header": False, "lineSep": line_end}
 
 
 def _toggles_quoting(line: str) -> Column:
@@ -132,7 +133,7 @@ def _cut_between_records(spark: SparkSession, path: str) -> str:
         F.sum("toggles").over(earlier) % 2 == 1,
         F.max(F.when(F.col("toggles") > 0, F.col("block"))).over(earlier),
     )
-    is_past_the_rest = F.col("begun_in").isNull() | (line_no > F.col("first_toggle"))
+    stays_in_block = F.col("begun_in").isNull() | (line_no > F.col("first_toggle"))
     with numbered_lines(locate_lines(spark.read.text(path, lineSep="\n"), path)) as lines:
         if lines.where(line_no == 1).select("line_text").distinct().count() > 1:
             raise ValueError(f"The files in {path} have different headers")
@@ -143,7 +144,7 @@ def _cut_between_records(spark: SparkSession, path: str) -> str:
         (
             lines.where(line_no > 1)
             .join(blocks.withColumn("begun_in", begun_in), ["file_name", "block"])
-            .withColumn("part", F.when(is_past_the_rest, F.col("block")).otherwise(F.col("begun_in")))
+            .withColumn("part", F.when(stays_in_block, F.col("block")).otherwise(F.col("begun_in")))
             .repartition("file_name", "part")
             .sortWithinPartitions("file_name", "line_no")
             .select("line_text")

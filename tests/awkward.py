@@ -192,7 +192,7 @@ def _export_lines(dice):
     ]
 
 
-def _cohort(dice):
+def _cohort(dice, size):
     def admission(number):
         counts = {name: dice.randrange(4) for name in NUMERIC_FEATURES[4:]}
         categories = {name: dice.maybe(dice.choice(values)) for name, values in CATEGORIES.items()}
@@ -210,10 +210,10 @@ def _cohort(dice):
             "readmitted_30d": dice.maybe(int(dice.random() < 0.1 + 0.15 * counts["n_conditions"])),
         }
 
-    return [admission(number) for number in range(160)]
+    return [admission(number) for number in range(size)]
 
 
-def _scores(dice):
+def _scores(dice, size):
     models = {
         "boosted": lambda: dice.choice([0.0, 0.5, 1.0, 0.29, 0.57, 0.58, dice.random()]),
         "logistic": dice.random,
@@ -229,7 +229,7 @@ def _scores(dice):
             "scored_at": dice.moment(),
         }
         for model, score in models.items()
-        for number in dice.sample(range(170), 150)
+        for number in dice.sample(range(size + 10), size - 10)
     ]
     return dice.with_copies([*rows, dict(rows[0], model_name="lonely", proba=0.7)])
 
@@ -279,8 +279,8 @@ def random_trees(dice, slot_ids, depths):
     return nodes
 
 
-def tables(seed=7):
-    """Every table, as lists of rows."""
+def tables(seed=7, admissions=160):
+    """Every table, as lists of rows. The cohort's label depends on ``n_conditions`` alone."""
     dice = _Dice(seed)
     slots = _slots(dice)
     used_slots = [slot["slot_id"] for slot in slots[:-2]]
@@ -293,8 +293,8 @@ def tables(seed=7):
         "observations": _clinical_rows(dice),
         "encounter_updates": _updates(dice),
         "export_lines": _export_lines(dice),
-        "study_cohort": _cohort(dice),
-        "risk_scores": _scores(dice),
+        "study_cohort": _cohort(dice, admissions),
+        "risk_scores": _scores(dice, admissions),
         "feature_slots": slots,
         "tree_nodes": random_trees(dice, used_slots, [0, 1, 2, 3] + [4] * 10),
     }

@@ -3,27 +3,27 @@ from pathlib import Path
 
 import pytest
 
-from bounceback.operators.ordered import MIN_SLICE_ROWS_SETTING
 from bounceback.session import build_session
 from tests import awkward
-from tests.support import settings
+from tests.support import AS_IF_LARGE, settings
+
+_SETTINGS = {
+    "spark.sql.shuffle.partitions": "3",
+    "spark.driver.memory": "8g",
+    "spark.ui.showConsoleProgress": "false",
+    # Thousands of tiny jobs gain nothing from large pages or from the optimising compiler.
+    "spark.buffer.pageSize": "1m",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    # A half-hour offset with summer time exposes anything that leans on the session's zone.
+    "spark.sql.session.timeZone": "America/St_Johns",
+}
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "8g",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            # A half-hour offset with summer time exposes anything that leans on the session's zone.
-            "spark.sql.session.timeZone": "America/St_Johns",
-        },
-    )
-    session.sparkContext.setLogLevel("ERROR")
+    warehouse = {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse"))}
+    session = build_session("local[*]", _SETTINGS | warehouse)
+    session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
@@ -32,26 +32,27 @@ def spark(tmp_path_factory):
 def data_dirs(tmp_path_factory):
     """Folders of tables: the supplied sizes, and small sets that the tests make up."""
     supplied = Path(os.environ["TEST_DATA_DIR"])
+    folders = {size: str(supplied / size) for size in ("sf0.001", "sf0.01", "sf0.1")}
     made_up = {
         "awkward": awkward.tables(),
+        "learnable": awkward.tables(admissions=1600),
         "one-class": awkward.without_readmissions(awkward.tables()),
         "empty": awkward.without_rows(awkward.tables()),
     }
-    return {
-        **{size: str(supplied / size) for size in ("sf0.001", "sf0.01", "sf0.1")},
-        **{name: awkward.write(rows, tmp_path_factory.mktemp(name)) for name, rows in made_up.items()},
-    }
+    for name, rows in made_up.items():
+        folders[name] = awkward.write(rows, tmp_path_factory.mktemp(name))
+    return folders
 
 
 @pytest.fixture
-def tiny_slices(spark):
-    """Make even small groups count as too large for one task."""
-    with settings(spark, {MIN_SLICE_ROWS_SETTING: "2"}):
+def as_if_large(spark):
+    """Make small tables take the plans that are meant for large ones."""
+    with settings(spark, AS_IF_LARGE):
         yield
 
 
-@pytest.fixture(params=["whole", "sliced"])
-def either_slicing(request):
-    """Run a test once with whole groups and once with sliced ones."""
-    if request.param == "sliced":
-        request.getfixturevalue("tiny_slices")
+@pytest.fixture(params=["small", "large"])
+def either_size(request):
+    """Run a test once with the plans for small input and once with those for large."""
+    if request.param == "large":
+        request.getfixturevalue("as_if_large")

@@ -10,6 +10,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from bounceback.sources.sizing import HOT_GROUP_ROWS, SMALL_INPUT_BYTES
+
+# Settings under which no input is small, and even a short group is too long for one task.
+AS_IF_LARGE = {SMALL_INPUT_BYTES.setting: "0", HOT_GROUP_ROWS.setting: "2"}
+
 
 def at(text):
     """A UTC instant; None stays None."""
@@ -105,3 +110,14 @@ def csv_lines(folder):
     """The header and then all other lines of a folder of CSV parts, in order."""
     parts = [path.read_text().splitlines() for path in sorted(Path(folder).glob("part-*"))]
     return parts[0][:1] + [line for part in parts for line in part[1:]]
+
+
+def finish_times(folder):
+    """When each committed output below a folder was written."""
+    markers = Path(folder).rglob("_SUCCESS")
+    return {str(marker.parent.relative_to(folder)): marker.stat().st_mtime_ns for marker in markers}
+
+
+def make_unfinished(folder):
+    """Leave an output as a job would that stopped just before committing it."""
+    Path(folder, "_SUCCESS").unlink()

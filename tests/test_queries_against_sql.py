@@ -1,5 +1,7 @@
 """Every query whose result SQL can state is held to that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from bounceback.queries import (
@@ -20,7 +22,7 @@ from bounceback.queries import (
     streams,
     streams_sql,
 )
-from tests.support import assert_same_rows, run_sql
+from tests.support import AS_IF_LARGE, assert_same_rows, run_sql, settings
 
 STATEMENTS = {
     cohort.admission_features: cohort_sql.READMISSION_DATASET,
@@ -92,24 +94,27 @@ STATEMENTS = {
     streams.stream_fairness_monitor: streams_sql.MONTHLY_ERROR_RATES,
 }
 
-every_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-
-
-def check(spark, query, data_dir):
-    assert_same_rows(query(spark, data_dir), run_sql(data_dir, STATEMENTS[query]))
 
+@pytest.fixture(scope="module", params=["sf0.01", "awkward", "one-class", "empty"])
+def run(request, spark, data_dirs):
+    """A folder of tables, and what each selected query gave on it.
 
-@every_query
-def test_on_supplied_tables(spark, data_dirs, query):
-    check(spark, query, data_dirs["sf0.01"])
+    The queries run side by side to save time. On the awkward tables they take the plans that are
+    meant for large input.
+    """
+    data_dir = data_dirs[request.param]
+    tests = [item for item in request.session.items if item.module is request.module]
+    selected = dict.fromkeys(item.callspec.params["query"] for item in tests)
 
+    def fetch(query):
+        return query(spark, data_dir).toArrow()
 
-@every_query
-def test_on_awkward_tables_with_sliced_groups(spark, data_dirs, tiny_slices, query):
-    check(spark, query, data_dirs["awkward"])
+    with settings(spark, AS_IF_LARGE if request.param == "awkward" else {}):
+        with ThreadPoolExecutor(6) as pool:
+            return data_dir, {query: pool.submit(fetch, query) for query in reversed(selected)}
 
 
-@every_query
-@pytest.mark.parametrize("tables", ["one-class", "empty"])
-def test_on_degenerate_tables(spark, data_dirs, query, tables):
-    check(spark, query, data_dirs[tables])
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_query_equals_its_statement(run, query):
+    data_dir, results = run
+    assert_same_rows(results[query].result(), run_sql(data_dir, STATEMENTS[query]))
