@@ -180,7 +180,8 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command(_dataset, "records", "output")
-    for fits in (command(_train, "dataset", "output"), study := command(_study, "records", "output")):
+    train, study = command(_train, "dataset", "output"), command(_study, "records", "output")
+    for fits in (train, study):
         fits.add_argument("--trees", type=int, default=DEFAULT_BOOSTING.n_trees)
         fits.add_argument("--depth", type=int, default=DEFAULT_BOOSTING.max_depth)
         fits.add_argument("--rate", type=float, default=DEFAULT_BOOSTING.learning_rate)

@@ -3,6 +3,9 @@
 # Encounter classes that count as an admission, compared exactly.
 ADMISSION_CLASSES = ("inpatient", "emergency")
 
+# Encounter classes that count as planned care after a discharge.
+FOLLOW_UP_CLASSES = ("ambulatory", "home", "outpatient", "virtual", "wellness")
+
 # Horizons, in days of 24 hours.
 READMISSION_DAYS = 30
 LOOK_BACK_DAYS = 365

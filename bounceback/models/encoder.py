@@ -69,7 +69,8 @@ def _slot_statistics(rows: DataFrame, by: str) -> DataFrame:
     """Per group, feature ``position`` and ``category``: ``center``, ``spread`` and ``n_rows``."""
     moments = [
         f"""struct({position} AS position, '' AS category, avg({name}) AS center,
-            if(min({name}) = max({name}), 1, stddev_pop({name})) AS spread, count({name}) AS n_rows)"""
+            if(min({name}) = max({name}), 1, stddev_pop({name})) AS spread,
+            count({name}) AS n_rows)"""
         for position, name in enumerate(NUMERIC_FEATURES)
     ]
     numbers = rows.groupBy(by).agg(F.inline(F.array(*map(F.expr, moments))))

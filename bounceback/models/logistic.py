@@ -1,6 +1,6 @@
 """The interpretable baseline: class-balanced logistic regression."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from bounceback.definitions import LABEL
 from bounceback.functions.numbers import sigmoid
-from bounceback.models.encoder import Encoder, read_slots
+from bounceback.models.encoder import Encoder, Slot, read_slots
 from bounceback.models.training_set import TrainingSet
 from bounceback.sources.scratch import cached
-from bounceback.sources.tables import replace_table, table_path
+from bounceback.sources.tables import replace_table, small_table, table_path
 
 MAX_ITERATIONS = 1000
 
@@ -47,7 +47,7 @@ class LogisticModel:
         if not trainings:
             return {}
         sets = list(trainings.values())
-        slots = {slot.name: slot for training in sets for slot in training.encoder.slots}
+        slots = _all_slots(training.encoder for training in sets)
         columns = {name: f"slot_{index}" for index, name in enumerate(slots)}
         searches = [
             _NewtonSearch(training, f"in_set_{index}", columns, inverse_penalty)
@@ -65,10 +65,10 @@ class LogisticModel:
                     break
                 for search, sums in zip(pending, _measure(rows, pending), strict=True):
                     search.advance(sums)
-        fitted = zip(trainings.items(), [search.parameters.tolist() for search in searches])
+        fitted = [search.parameters.tolist() for search in searches]
         return {
-            number: cls(training.encoder, tuple(coefficients), intercept)
-            for (number, training), (*coefficients, intercept) in fitted
+            number: cls(trainings[number].encoder, tuple(coefficients), intercept)
+            for number, (*coefficients, intercept) in zip(trainings, fitted, strict=True)
         }
 
     @classmethod
@@ -102,6 +102,42 @@ class LogisticModel:
         return sigmoid(sum(terms, F.lit(self.intercept)))
 
 
+def score_by_group(rows: DataFrame, by: str, models: Mapping[int, LogisticModel]) -> DataFrame:
+    """Add ``proba`` from the model whose number stands in ``by``. Rows without one drop out.
+
+    The models are joined as a table of weights, so the plan does not grow with their number.
+    """
+    slots = _all_slots(model.encoder for model in models.values())
+
+    def unscaled(model: LogisticModel) -> tuple[float, list[float]]:
+        offset, weights = model.intercept, dict.fromkeys(slots, 0.0)
+        for slot, coefficient in zip(model.encoder.slots, model.coefficients, strict=True):
+            center, spread = _scaling(slot)
+            weights[slot.name] = coefficient / spread
+            offset -= coefficient * center / spread
+        return offset, list(weights.values())
+
+    parameters = small_table(
+        rows.sparkSession,
+        [(number, *unscaled(model)) for number, model in models.items()],
+        {by: "int", "_offset": "double", "_weights": "array<double>"},
+    )
+    terms = (
+        slot.unscaled().cast("double") * F.expr(f"_weights[{index}]")
+        for index, slot in enumerate(slots.values())
+    )
+    proba = sigmoid(sum(terms, F.col("_offset")))
+    return rows.join(F.broadcast(parameters), by).select(*rows.columns, proba.alias("proba"))
+
+
+def _all_slots(encoders: Iterable[Encoder]) -> dict[str, Slot]:
+    return {slot.name: slot for encoder in encoders for slot in encoder.slots}
+
+
+def _scaling(slot: Slot) -> tuple[float, float]:
+    return (slot.center, slot.spread) if slot.is_numeric else (0.0, 1.0)
+
+
 class _NewtonSearch:
     """One model's way to its optimum. ``parameters`` are the coefficients, then the intercept."""
 
@@ -110,8 +146,7 @@ class _NewtonSearch:
     ):
         slots = training.encoder.slots
         self._member, self._columns = member, [columns[slot.name] for slot in slots]
-        self._centers = np.array([[slot.center if slot.is_numeric else 0.0] for slot in slots])
-        self._spreads = np.array([[slot.spread if slot.is_numeric else 1.0] for slot in slots])
+        self._scalings = [_scaling(slot) for slot in slots]
         self._weights = training.size / 2 / np.array([training.negatives, training.positives])
         self._penalty = np.append(np.full(len(slots), 1 / inverse_penalty), 0.0)
         self.parameters = self._best = np.zeros(len(slots) + 1)
@@ -127,9 +162,9 @@ class _NewtonSearch:
         """The weighted log-loss of the model's rows in a batch, then its gradient and Hessian."""
         rows = batch.filter(batch[self._member])
         inputs = np.ones((len(self.parameters), rows.num_rows))
-        for index, name in enumerate(self._columns):
-            inputs[index] = rows[name].to_numpy(zero_copy_only=False)
-        inputs[:-1] = (inputs[:-1] - self._centers) / self._spreads
+        for index, (center, spread) in enumerate(self._scalings):
+            values = rows[self._columns[index]].to_numpy(zero_copy_only=False)
+            inputs[index] = (values - center) / spread
         label = rows[LABEL].to_numpy()
         weight = self._weights[label]
         log_odds = self.parameters @ inputs
@@ -137,8 +172,8 @@ class _NewtonSearch:
         risk = np.exp(log_odds - softplus)
         loss = weight @ (softplus - label * log_odds)
         gradient = inputs @ (weight * (risk - label))
-        hessian = (inputs * (weight * risk * (1 - risk))) @ inputs.T
-        return np.concatenate([[loss], gradient, hessian.ravel()])
+        inputs *= np.sqrt(weight * risk * (1 - risk))
+        return np.concatenate([[loss], gradient, (inputs @ inputs.T).ravel()])
 
     def advance(self, sums: np.ndarray) -> None:
         """Take a Newton step from the ``measure`` of all rows, or halve one that overshot."""

@@ -4,6 +4,7 @@ Three hundred trees make an expression too large for Spark to compile in reasona
 Spark has no Shapley values. Batches are arrays of rows by slots, with NaN for missing values.
 """
 
+import copy
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import combinations
 from typing import NamedTuple
@@ -17,7 +18,7 @@ _WORD = 16
 
 
 class Split(NamedTuple):
-    """A row goes left if its value at ``position`` is below the threshold, or missing and so told."""
+    """A row goes left if its value at ``position`` is below the threshold."""
 
     position: int
     threshold: float
@@ -72,6 +73,20 @@ class LeafMasks:
             masks = np.packbits(in_reach.T.copy(), axis=1, bitorder="little").view("<u2")
             self._slots[position] = starts[1:], masks
 
+    def splitting_on(self, positions: Iterable[int]) -> "LeafMasks":
+        """Only the trees on which the values at these positions have a bearing."""
+        matters = np.zeros(len(self._all_leaves), bool)
+        for position in self._slots.keys() & positions:
+            _, masks = self._slots[position]
+            matters |= (masks != masks[0]).any(axis=0)
+        part = copy.copy(self)
+        part._all_leaves, part._values = self._all_leaves[matters], self._values[matters]
+        part._slots = {
+            position: (starts, masks.compress(matters, axis=1))
+            for position, (starts, masks) in self._slots.items()
+        }
+        return part
+
     def reachable(
         self, values: np.ndarray, positions: Iterable[int], among: np.ndarray | None = None
     ) -> np.ndarray:

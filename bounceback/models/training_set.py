@@ -45,7 +45,7 @@ class TrainingSet:
 
 
 def training_sets(usable: DataFrame, conditions: Mapping[int, Column]) -> dict[int, TrainingSet]:
-    """Prepare numbered sets, which may overlap, in the same scans. Sets of one class are left out."""
+    """Prepare numbered sets, which may overlap, in the same scans; none of only one class."""
     numbers = F.array(*[F.when(condition, number) for number, condition in conditions.items()])
     members = usable.withColumn("_set", F.explode(numbers.cast("array<int>"))).dropna(subset="_set")
     sizes, encoders = run_concurrently(

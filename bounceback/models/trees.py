@@ -21,12 +21,12 @@ from bounceback.sources.tables import collect_bounded, read_table, replace_table
 MAX_NODES = 200_000
 
 # Rows scored at a time, so that their leaf masks stay in the processor's cache.
-_SCORING_ROWS = 512
+_SCORING_ROWS = 128
 
 
 @dataclass(frozen=True)
 class TreeModel:
-    """An encoder and trees over its slots. A row's log-odds are the sum of the leaves it reaches."""
+    """An encoder and trees over its slots. Log-odds are the sum of the leaves a row reaches."""
 
     encoder: Encoder
     nodes: pa.Table
@@ -94,20 +94,27 @@ class TreeModel:
     def what_if(self, vector: Column, changes: Sequence[tuple[str, Sequence[Column]]]) -> Column:
         """An array of a row's log-odds as it is, and then after each change by itself.
 
-        A change is a feature with other values for its slots. The row is sent to Python once, and
-        consecutive changes to one feature share the work on all other features.
+        A change is a feature with other values for its slots. The row is sent to Python once.
+        Only the trees that split on the feature are visited again, and consecutive changes to it
+        share the work on all other features.
         """
         masks, width = LeafMasks(self.trees), len(self.encoder.slots)
-        changed_slots = [self.encoder.positions(feature) for feature, _ in changes]
+        runs = [
+            (self.encoder.positions(feature), len(list(run)))
+            for feature, run in groupby(feature for feature, _ in changes)
+        ]
+        parts = [masks.splitting_on(changed) for changed, _ in runs]
 
         def rescore(batch: np.ndarray) -> np.ndarray:
             results, start = [masks.log_odds(batch[:, :width])], width
-            for changed, run in groupby(changed_slots):
+            for part, (changed, length) in zip(parts, runs, strict=True):
                 kept = [position for position in range(width) if position not in changed]
-                settled = masks.reachable(batch[:, kept], kept)
-                for _ in run:
+                settled = part.reachable(batch[:, kept], kept)
+                before = part.total(part.reachable(batch[:, changed], changed, settled))
+                for _ in range(length):
                     values = batch[:, start : start + len(changed)]
-                    results.append(masks.total(masks.reachable(values, changed, settled)))
+                    after = part.total(part.reachable(values, changed, settled))
+                    results.append(results[0] + (after - before))
                     start += len(changed)
             return np.column_stack(results)
 

@@ -5,20 +5,20 @@ from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bounceback.concurrency import map_concurrently, run_concurrently
 from bounceback.definitions import KEY, LABEL
 from bounceback.functions.times import utc_year
 from bounceback.models.boosting import DEFAULT_BOOSTING, Boosting
-from bounceback.models.logistic import LogisticModel
+from bounceback.models.logistic import LogisticModel, score_by_group
 from bounceback.models.training_set import TrainingSet, training_sets
 from bounceback.models.trees import TreeModel
 from bounceback.operators.ranking import ranking_metrics
 from bounceback.operators.reshape import stack
 from bounceback.operators.splits import patient_folds, stratified_split, usable_rows
-from bounceback.sources.scratch import materialize
+from bounceback.sources.scratch import materialize, reusable
 from bounceback.sources.tables import small_table
 
 MODELS = ("logistic", "boosted")
@@ -47,7 +47,7 @@ def fit_both(usable: DataFrame, boosting: Boosting = DEFAULT_BOOSTING) -> dict[s
 
 def with_probabilities(rows: DataFrame, models: Mapping[str, Model]) -> DataFrame:
     """Add a column ``<model>_proba`` for each model."""
-    return rows.withColumns({f"{name}_proba": model.probability() for name, model in models.items()})
+    return rows.withColumns({f"{name}_proba": models[name].probability() for name in models})
 
 
 def as_cases(scored: DataFrame, models: Sequence[str] = MODELS) -> DataFrame:
@@ -98,22 +98,15 @@ def backtest_scores(admissions: DataFrame) -> DataFrame:
     dated = usable_rows(admissions).where(F.col("admit_time").isNotNull())
     rows = dated.withColumn("admit_year", utc_year("admit_time"))
     calendar = [row.admit_year for row in rows.select(year).distinct().collect()]
-    trainings = training_sets(rows, {scored: year < scored for scored in calendar})
-
-    def of_own_year(values: Mapping[int, Column | int]) -> Column:
-        return F.coalesce(*[F.when(year == scored, values[scored]) for scored in values], F.lit(None))
-
-    sizes = {scored: training.size for scored, training in trainings.items()}
-    risks = {scored: fit.probability() for scored, fit in LogisticModel.fit_each(trainings).items()}
-    return materialize(
-        rows.where(year.isin(list(trainings))).select(
-            KEY,
-            LABEL,
-            "admit_year",
-            of_own_year(sizes).cast("bigint").alias("n_train"),
-            of_own_year(risks).cast("double").alias("proba"),
-        )
+    trainings = training_sets(rows, {coming: year < coming for coming in calendar})
+    sizes = small_table(
+        admissions.sparkSession,
+        [(coming, training.size) for coming, training in trainings.items()],
+        {"admit_year": "int", "n_train": "bigint"},
     )
+    scored = score_by_group(rows, "admit_year", LogisticModel.fit_each(trainings))
+    described = scored.join(F.broadcast(sizes), "admit_year")
+    return reusable(described.select(KEY, LABEL, "admit_year", "n_train", "proba"))
 
 
 class Tuning(NamedTuple):
@@ -137,13 +130,14 @@ def tune_boosting(
     """
     spark = admissions.sparkSession
     rows = stratified_split(usable_rows(admissions))
-    training, validation = TrainingSet.of(rows.where("split = 'train'")), rows.where("split = 'test'")
+    training = TrainingSet.of(rows.where("split = 'train'"))
+    validation = rows.where("split = 'test'")
 
     def fit(depth: int) -> TreeModel:
         return replace(boosting, max_depth=depth, n_trees=max(tree_counts)).fit(training)
 
     longest = dict(zip(depths, map_concurrently(spark, fit, depths), strict=True))
-    grid = {f"depth_{depth}_trees_{count}": (depth, count) for depth in depths for count in tree_counts}
+    grid = {f"d{depth}_n{count}": (depth, count) for depth in depths for count in tree_counts}
     models = {name: longest[depth].first_trees(count) for name, (depth, count) in grid.items()}
     cases = as_cases(with_probabilities(validation, models), list(models))
     metrics = ranking_metrics(cases, ["model"]).collect()

@@ -54,7 +54,8 @@ def partial_dependence(
 ) -> DataFrame:
     """The mean risk of all admissions with a feature set to each of its own deciles in turn."""
     grid = [(name, value) for name, cuts in deciles(admissions, features).items() for value in cuts]
-    means = _set_to(model, admissions, grid).groupBy("change").agg(F.avg("proba").alias("mean_proba"))
+    rescored = _set_to(model, admissions, grid)
+    means = rescored.groupBy("change").agg(F.avg("proba").alias("mean_proba"))
     return _named(means, grid, {"feature": "string", "grid_value": "double"})
 
 

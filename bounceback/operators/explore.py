@@ -26,7 +26,7 @@ def table_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _cell(number: int, field: T.StructField) -> str:
-    """SQL for a cell as ``text``, ``whole`` or ``real``, which spares formatting numbers and times."""
+    """SQL for a cell as ``text``, ``whole`` or ``real``, so that no number is formatted."""
     value, kind = backticked(field.name), field.dataType
     text = whole = real = "null"
     if isinstance(kind, T.TimestampType):
@@ -85,7 +85,7 @@ def search_rows(rows: DataFrame, pattern: str) -> DataFrame:
 
 
 def preview(rows: DataFrame, order: Sequence[Column | str], size: int) -> DataFrame:
-    """The first rows in an order. Each task keeps only its own first rows; nothing is sorted whole."""
+    """The first rows in an order. Each task keeps only its own first; nothing is sorted whole."""
     return rows.orderBy(*order).limit(size)
 
 

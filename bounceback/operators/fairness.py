@@ -10,7 +10,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bounceback.definitions import MIN_GROUP_SIZE, THRESHOLD
+from bounceback.definitions import LABEL, MIN_GROUP_SIZE, THRESHOLD
 from bounceback.functions.columns import ColumnOrName
 from bounceback.functions.demographics import age_band
 from bounceback.functions.numbers import predict_at, ratio_or_null, ratio_or_zero, round3
@@ -59,28 +59,27 @@ def intersectional_audit(
 ) -> DataFrame:
     """Audit every model on each combination of gender, race and age band, unrounded."""
     by = ["model", "gender", "race", "age_band"]
-    placed = cases.dropna(subset=["gender", "race"]).withColumn("age_band", age_band("age_at_admit"))
+    placed = cases.withColumn("age_band", age_band("age_at_admit")).dropna(subset=by)
     return ranking_metrics(placed, by, threshold).select(
         *by, "n", *[value.alias(name) for name, value in _audited(min_cases, ratio_or_null).items()]
     )
 
 
 def fairness_metrics(decisions: DataFrame, dimensions: Mapping[str, ColumnOrName]) -> DataFrame:
-    """Three counts and seven rates per subgroup, for labelled rows that are ``predicted`` 0 or 1."""
+    """Three counts and seven rates per subgroup, for labelled rows ``predicted`` as 0 or 1."""
     counts = confusion_counts(by_subgroup(decisions, dimensions), "predicted", SUBGROUP)
-    return counts.select(
-        *SUBGROUP,
-        *confusion_measures("n", "actual_readmissions", "predicted_readmissions"),
-        *confusion_measures("readmission_rate", "accuracy", "precision", "tpr", "fnr", "fpr", "tnr"),
-    )
+    sizes = ("n", "actual_readmissions", "predicted_readmissions")
+    rates = ("readmission_rate", "accuracy", "precision", "tpr", "fnr", "fpr", "tnr")
+    return counts.select(*SUBGROUP, *confusion_measures(*sizes, *rates))
 
 
 def fairness_gaps(
     cases: DataFrame, threshold: float = THRESHOLD, min_cases: int = MIN_GROUP_SIZE
 ) -> DataFrame:
     """Per model and dimension: how far apart its large enough groups lie in being flagged."""
+    flagged = predict_at("proba", threshold)
     groups = (
-        confusion_counts(_by_demographics(cases), predict_at("proba", threshold), ["model", *SUBGROUP])
+        confusion_counts(_by_demographics(cases), flagged, ["model", *SUBGROUP])
         .select("model", "dimension", *confusion_measures("n", "selection_rate", "tpr", "fpr"))
         .where(F.col("n") >= min_cases)
     )
@@ -97,6 +96,25 @@ def fairness_gaps(
     )
 
 
+def subgroup_calibration(cases: DataFrame, min_cases: int = MIN_GROUP_SIZE) -> DataFrame:
+    """Per model and large enough subgroup: the readmissions seen against those its scores imply.
+
+    If the ``ratio`` differs between groups, the same score does not mean the same risk for them.
+    """
+    return (
+        _by_demographics(cases)
+        .groupBy("model", *SUBGROUP)
+        .agg(
+            F.count("*").alias("n"),
+            F.sum(LABEL).alias("observed"),
+            F.sum("proba").alias("expected"),
+            F.avg((F.col("proba") - F.col(LABEL)) ** 2).alias("brier"),
+        )
+        .where(F.col("n") >= min_cases)
+        .withColumn("ratio", ratio_or_null("observed", "expected"))
+    )
+
+
 def equal_opportunity_thresholds(cases: DataFrame, recall: Fraction = Fraction(4, 5)) -> DataFrame:
     """Per model, gender and race: the highest threshold that catches this share of readmissions."""
     by = ["model", *SUBGROUP]
@@ -119,7 +137,7 @@ def equal_opportunity_thresholds(cases: DataFrame, recall: Fraction = Fraction(4
 
 
 def monthly_error_rates(cases: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Misses and false alarms per model, UTC month of scoring, gender and race. Works on streams."""
+    """Misses and false alarms per model, UTC month scored, gender and race. Works on streams."""
     dated = by_subgroup(cases.withColumn("score_month", utc_month("scored_at")), GENDER_AND_RACE)
     by = ["model", "score_month", *SUBGROUP]
     counts = confusion_counts(dated, predict_at("proba", threshold), by)

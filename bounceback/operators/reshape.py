@@ -26,7 +26,7 @@ def join_null_safe(
 
 
 def by_subgroup(rows: DataFrame, dimensions: Mapping[str, ColumnOrName]) -> DataFrame:
-    """Repeat each row per ``dimension`` in which it has a ``group``, so one scan serves them all."""
+    """Repeat each row per ``dimension`` in which it has a ``group``, so one scan serves all."""
     memberships = [
         F.struct(F.lit(name).alias("dimension"), column(value).cast("string").alias("group"))
         for name, value in dimensions.items()

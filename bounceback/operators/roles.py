@@ -81,7 +81,7 @@ def demographic_dimensions(holdout: DataFrame) -> dict[str, Column]:
 
 
 def model_features(holdout: DataFrame) -> dict[str, Column]:
-    """Each model feature, typed, from a holdout that may be text. Only demographics may be absent."""
+    """Each feature, typed, from a holdout that may be text. Only demographics may be absent."""
     other_names = dict(_DIMENSIONS.values())
 
     def typed(feature: str) -> Column:

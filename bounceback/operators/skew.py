@@ -54,7 +54,8 @@ def fetch_hot_keys(hot_keys: DataFrame) -> pa.Table | None:
 
 def mark_hot_rows(rows: DataFrame, hot_keys: pa.Table, on: Sequence[str]) -> DataFrame:
     """Add the other columns of ``fetch_hot_keys``, which are null for ordinary keys."""
-    return join_null_safe(rows, F.broadcast(rows.sparkSession.createDataFrame(hot_keys)), on, "left")
+    marks = F.broadcast(rows.sparkSession.createDataFrame(hot_keys))
+    return join_null_safe(rows, marks, on, "left")
 
 
 def salted_join(

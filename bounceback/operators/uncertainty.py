@@ -116,7 +116,7 @@ def bootstrap_auc(
 
 
 def _resample_stretch(levels: pa.Table, resamples: int) -> np.ndarray:
-    """Rows of (resample, positives, negatives, rightly ranked pairs); resample 0 is the original."""
+    """Rows of (resample, positives, negatives, rightly ranked pairs); number 0 is the original."""
     counts = np.stack([levels["pos"].to_numpy(), levels["neg"].to_numpy()])
     # Neighbouring levels that hold the same single class rank alike, so they are drawn as one.
     kind = np.sign(counts[0]) - np.sign(counts[1])

@@ -43,7 +43,7 @@ def publish_metrics(cases: DataFrame, path: str) -> DataFrame:
 
 
 def publish_curves(cases: DataFrame, output_dir: str) -> DataFrame:
-    """Write every model's curve points as ``curves.csv``, and the first as ``curves_preview.csv``."""
+    """Write all curve points as ``curves.csv``, and the first as ``curves_preview.csv``."""
     curves = materialize(ranking_curves(cases, ["model"]))
     order = ["model", F.desc("threshold")]
     first_points = preview(curves, order, CURVE_PREVIEW_ROWS)

@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bounceback.concurrency import run_concurrently
 from bounceback.models.boosting import DEFAULT_BOOSTING, Boosting
 from bounceback.operators.dataset import cohort_summary
 from bounceback.operators.reshape import SUBGROUP
@@ -20,7 +21,9 @@ from bounceback.sources.csv_files import write_csv
 from bounceback.sources.reports import log
 from bounceback.sources.tables import table_path
 
-STAGES = ("dataset", "train", "audit", "fairness", "explain")
+# The stages of one phase do not depend on each other, and run side by side.
+_PHASES = (("dataset",), ("train",), ("audit", "fairness", "explain"))
+STAGES = tuple(stage for phase in _PHASES for stage in phase)
 
 _TRAINING_OUTPUTS = (
     table_path(layout.LOGISTIC_MODEL, "feature_slots"),
@@ -58,12 +61,13 @@ class Study:
         """
         if stage not in (None, *STAGES):
             raise ValueError(f"Unknown stage {stage}: expected one of {', '.join(STAGES)}")
-        done = []
-        for name, step in self._stages().items():
-            if name == stage or (stage is None and not self._is_finished(step)):
+        stages, done = self._stages(), []
+        for phase in _PHASES if stage is None else [[stage]]:
+            due = [name for name in phase if stage or not self._is_finished(stages[name])]
+            for name in due:
                 log.info("Running stage %s", name)
-                step.run()
-                done.append(name)
+            run_concurrently(self.spark, *[stages[name].run for name in due])
+            done += due
         return done
 
     def summary(self) -> DataFrame:

@@ -3,12 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bounceback.concurrency import run_concurrently
+from bounceback.concurrency import map_concurrently, run_concurrently
 from bounceback.definitions import KEY
 from bounceback.models.boosting import DEFAULT_BOOSTING, Boosting
 from bounceback.models.training_set import TrainingSet
 from bounceback.models.trees import TreeModel
-from bounceback.models.validation import Model, as_cases, fit_both, tune_boosting, with_probabilities
+from bounceback.models.validation import (
+    Model,
+    as_cases,
+    fit_both,
+    tune_boosting,
+    with_probabilities,
+)
 from bounceback.operators.classification import class_report
 from bounceback.operators.ranking import ranking_metrics
 from bounceback.operators.splits import split_summary, stratified_split, usable_rows
@@ -19,6 +25,8 @@ from bounceback.sources.schemas import MODEL_INPUT
 from bounceback.sources.scratch import materialize
 from bounceback.sources.tables import open_table, replace_table, table_path
 
+_MODEL_FOLDERS = {"logistic": layout.LOGISTIC_MODEL, "boosted": layout.BOOSTED_MODEL}
+
 
 def save_and_reload(spark: SparkSession, model: Model, folder: str) -> Model:
     """Save a model and go on with what was saved, so results hold for what later jobs load."""
@@ -35,18 +43,21 @@ def train_and_compare(
     the names in ``layout``. Returns one row per model. The split is by admission, so a patient can
     be on both sides and the metrics may be somewhat optimistic; ``out_of_fold_scores`` is not.
     """
+
+    def output(name: str) -> str:
+        return f"{output_dir}/{name}"
+
     rows = stratified_split(materialize(usable_rows(open_table(spark, dataset_path, MODEL_INPUT))))
     training_rows = rows.where("split = 'train'")
-    model_folders = {"logistic": layout.LOGISTIC_MODEL, "boosted": layout.BOOSTED_MODEL}
-    models = {
-        name: save_and_reload(spark, model, f"{output_dir}/{model_folders[name]}")
-        for name, model in fit_both(training_rows, boosting).items()
-    }
+    fitted = fit_both(training_rows, boosting)
+
+    def store(name: str) -> tuple[str, Model]:
+        return name, save_and_reload(spark, fitted[name], output(_MODEL_FOLDERS[name]))
+
+    models = dict(map_concurrently(spark, store, fitted))
     holdout = materialize(with_probabilities(rows.where("split = 'test'"), models))
     cases = as_cases(holdout)
-    scores = holdout.select(
-        KEY, F.lit("boosted").alias("model_name"), F.col("boosted_proba").alias("proba")
-    )
+    scores = holdout.selectExpr(KEY, "'boosted' AS model_name", "boosted_proba AS proba")
 
     def compare() -> DataFrame:
         metrics = ranking_metrics(cases, ["model"]).select(
@@ -57,18 +68,19 @@ def train_and_compare(
             "roc_auc",
             "pr_auc",
         )
-        comparison = replace_table(metrics, f"{output_dir}/{layout.COMPARISON}")
-        write_metrics(comparison, f"{output_dir}/{layout.METRICS}")
+        comparison = replace_table(metrics, output(layout.COMPARISON))
+        write_metrics(comparison, output(layout.METRICS))
         return comparison
 
-    return run_concurrently(
+    comparison, *_ = run_concurrently(
         spark,
         compare,
-        lambda: write_csv(holdout.select(*MODEL_INPUT), f"{output_dir}/{layout.HOLDOUT}"),
-        lambda: replace_table(scores, f"{output_dir}/{layout.HOLDOUT_SCORES}"),
-        lambda: write_summary(split_summary(rows), f"{output_dir}/{layout.SPLIT_SUMMARY}"),
-        lambda: write_summary(class_report(cases, ["model"]), f"{output_dir}/{layout.CLASS_REPORT}"),
-    )[0]
+        lambda: write_csv(holdout.select(*MODEL_INPUT), output(layout.HOLDOUT)),
+        lambda: replace_table(scores, output(layout.HOLDOUT_SCORES)),
+        lambda: write_summary(split_summary(rows), output(layout.SPLIT_SUMMARY)),
+        lambda: write_summary(class_report(cases, ["model"]), output(layout.CLASS_REPORT)),
+    )
+    return comparison
 
 
 def train_trees(
@@ -81,7 +93,7 @@ def train_trees(
 
 
 def tune_trees(admissions: DataFrame, model_dir: str, **grid) -> DataFrame:
-    """Run ``tune_boosting`` and save the best model, its validation scores and all settings tried."""
+    """Run ``tune_boosting`` and save the best model, its validation scores and all results."""
     tuning = tune_boosting(admissions, **grid)
     tuning.best_model.save(admissions.sparkSession, model_dir)
     replace_table(tuning.best_scores, table_path(model_dir, "validation_scores"))

@@ -31,7 +31,7 @@ def publish_dataset_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_readmission_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the dataset, bring it up to date with the corrections, and list the rows that changed."""
+    """Store the dataset, bring it up to date with the corrections, and list what changed."""
     records = read_records(spark, data_dir)
     table = store_dataset(records, scratch_path(spark, "dataset"))
     return refresh_dataset(table, records, read_table(spark, data_dir, "encounter_updates"))

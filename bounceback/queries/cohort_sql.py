@@ -104,7 +104,7 @@ SELECT a.id AS encounter_id, r.code, r.obs_time, r.reading
 FROM admissions a JOIN readings r ON r.patient = a.patient
 WHERE r.code IS NOT NULL AND r.reading IS NOT NULL
   AND {days_between("r.obs_time", "a.stop_time")} BETWEEN 0 AND 365
-QUALIFY row_number() OVER (PARTITION BY a.id, r.code ORDER BY r.obs_time DESC, r.reading DESC) = 1"""
+QUALIFY row_number() OVER (PARTITION BY a.id, r.code ORDER BY obs_time DESC, reading DESC) = 1"""
 
 CARE_EPISODES = f"""
 WITH {ADMISSIONS},

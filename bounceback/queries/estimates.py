@@ -46,7 +46,8 @@ def approx_shap_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def bootstrap_auc_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """95% intervals for each model's ROC-AUC, overall and by gender and race."""
     dimensions = {**GENDER_AND_RACE, "all": F.lit("all")}
-    return bootstrap_auc(by_subgroup(inputs.cases(spark, data_dir), dimensions), ["model", *SUBGROUP])
+    members = by_subgroup(inputs.cases(spark, data_dir), dimensions)
+    return bootstrap_auc(members, ["model", *SUBGROUP])
 
 
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:

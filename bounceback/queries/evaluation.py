@@ -38,7 +38,8 @@ def model_performance_by_quarter(spark: SparkSession, data_dir: str) -> DataFram
     """Each model's ranking quality by quarter of admission and class of encounter."""
     by = ["model", "encounter_class", "quarter_start"]
     cases = inputs.cases(spark, data_dir).where(F.col("admit_time").isNotNull())
-    metrics = ranking.ranking_metrics(cases.withColumn("quarter_start", utc_quarter("admit_time")), by)
+    dated = cases.withColumn("quarter_start", utc_quarter("admit_time"))
+    metrics = ranking.ranking_metrics(dated, by)
     return metrics.select(*by, "n", "positives", "mean_proba", "roc_auc", "pr_auc")
 
 
@@ -68,7 +69,7 @@ def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recalibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn and save a monotone map from each model's scores to real probabilities, and apply it."""
+    """Learn, save and apply a monotone map from each model's scores to real probabilities."""
     outcomes = reusable(calibration.outcomes_by_score(inputs.cases(spark, data_dir)))
     steps = replace_table(calibration.fit_calibration(outcomes), scratch_path(spark, "calibration"))
     return calibration.apply_calibration(outcomes, steps)

@@ -77,7 +77,8 @@ classes AS (
 )
 SELECT * FROM classes
 UNION ALL
-SELECT model, 'accuracy', NULL, NULL, avg((y = guess)::INTEGER), count(*) FROM decided GROUP BY model
+SELECT model, 'accuracy', NULL, NULL, avg((y = guess)::INTEGER), count(*)
+FROM decided GROUP BY model
 UNION ALL
 SELECT model, 'macro avg', avg("precision"), avg(recall), avg(f1), sum(support)::BIGINT
 FROM classes GROUP BY model

@@ -4,7 +4,8 @@ from bounceback.definitions import NUMERIC_FEATURES
 from bounceback.queries.inputs_sql import SLOTS, deciles, encoded, tree_scores
 
 # Each leaf is a game among the slots on its path, which get one bit each. ``worth`` is what the
-# leaf gives when a coalition is known and leads there; ``patterns`` says which slots lead a row there.
+# leaf gives when a coalition is known and leads there; ``patterns`` says which slots lead a row
+# there.
 _LEAF_GAMES = f"""{SLOTS},
 ancestry AS (
     SELECT node_id AS leaf, node_id AS below FROM tree_nodes WHERE is_leaf

@@ -39,6 +39,11 @@ def intersectional_bias_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return fairness.intersectional_audit(inputs.cases(spark, data_dir))
 
 
+def subgroup_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each model's scores overstate or understate risk more for some groups than others."""
+    return fairness.subgroup_calibration(inputs.cases(spark, data_dir))
+
+
 def equal_opportunity_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The threshold that catches 80% of each subgroup's readmissions, and its false alarms."""
     return fairness.equal_opportunity_thresholds(inputs.cases(spark, data_dir))

@@ -50,7 +50,8 @@ FROM {ranked(subgroups("boosted", _DEMOGRAPHICS), 'dimension, "group"')} GROUP B
 FAIRNESS_REPORT = f"""
 WITH scored AS (
     SELECT *, readmitted_30d AS y
-    FROM study_cohort JOIN {tree_scores(encoded("study_cohort"), "encounter_id")} USING (encounter_id)
+    FROM study_cohort
+    JOIN {tree_scores(encoded("study_cohort"), "encounter_id")} USING (encounter_id)
     WHERE readmitted_30d IS NOT NULL
 ),
 counts AS (
@@ -93,6 +94,12 @@ SELECT model, gender, race, age_band, count(*) AS n,
     {_trusted(_MISSED)} AS false_negative_rate, {_trusted(_FALSE_ALARMS)} AS false_positive_rate
 FROM {ranked("placed", "model, gender, race, age_band")} GROUP BY ALL"""
 
+SUBGROUP_CALIBRATION = f"""
+WITH {CASES}
+SELECT model, dimension, "group", count(*) AS n, sum(y)::BIGINT AS observed, sum(proba) AS expected,
+    avg((proba - y) ** 2) AS brier, observed / nullif(expected, 0) AS ratio
+FROM {subgroups("cases", _DEMOGRAPHICS)} GROUP BY model, dimension, "group" HAVING count(*) >= 10"""
+
 EQUAL_OPPORTUNITY_THRESHOLDS = f"""
 WITH {CASES},
 members AS {subgroups("cases", _GENDER_AND_RACE)},

@@ -95,6 +95,14 @@ def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select(KEY, model.probability().alias("proba"))
 
 
+def logistic_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logistic baseline as odds ratios, per standard deviation of a number or per category."""
+    training_set = TrainingSet.of(splits.usable_rows(inputs.cohort(spark, data_dir)))
+    slots = LogisticModel.fit(training_set).table(spark)
+    odds_ratio = F.exp("coefficient").alias("odds_ratio")
+    return slots.select("feature", "n_rows", "spread", "coefficient", odds_ratio)
+
+
 def fit_boosted_trees(
     spark: SparkSession, data_dir: str, boosting: Boosting = DEFAULT_BOOSTING
 ) -> DataFrame:

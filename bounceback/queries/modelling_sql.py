@@ -7,7 +7,8 @@ from bounceback.queries.inputs_sql import SLOTS, deciles, encoded, numeric_value
 
 def _categories(rows: str) -> str:
     return " UNION ALL ".join(
-        f"SELECT *, '{name}' AS feature, {name} AS value FROM {rows}" for name in CATEGORICAL_FEATURES
+        f"SELECT *, '{name}' AS feature, {name} AS value FROM {rows}"
+        for name in CATEGORICAL_FEATURES
     )
 
 
@@ -47,7 +48,8 @@ baseline AS (SELECT * FROM dated WHERE admit_year < 2022),
 cuts AS {deciles("baseline")},
 binned AS (
     SELECT feature, admit_year, CASE WHEN value IS NOT NULL THEN
-        (SELECT count(*) FROM cuts WHERE cuts.feature = v.feature AND cut < value)::VARCHAR END AS bin
+        (SELECT count(*) FROM cuts WHERE cuts.feature = v.feature AND cut < value)::VARCHAR
+    END AS bin
     FROM {numeric_values("dated")} v
     UNION ALL
     SELECT feature, admit_year, value FROM ({_categories("dated")})

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bounceback.operators import rates
+from bounceback.operators import after_discharge, rates
 from bounceback.plans.dashboard import publish_overview
 from bounceback.queries import inputs
 from bounceback.sources.scratch import scratch_path
@@ -44,3 +44,19 @@ def organization_readmission_ratios(spark: SparkSession, data_dir: str) -> DataF
 def readmission_cost_by_payer(spark: SparkSession, data_dir: str) -> DataFrame:
     """What stays within 30 days of a discharge cost, by payer and year."""
     return rates.cost_by_payer(inputs.admissions(spark, data_dir))
+
+
+def readmission_incidence_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How readmissions add up over the 90 days after discharge, allowing for deaths and cut-off."""
+    encounters = read_table(spark, data_dir, "encounters")
+    return after_discharge.incidence_curve(encounters, read_table(spark, data_dir, "patients"))
+
+
+def readmission_rates_by_follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether patients who are seen within a week of discharge return less often after that."""
+    return after_discharge.rates_by_follow_up(read_table(spark, data_dir, "encounters"))
+
+
+def readmission_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """To which hospitals each hospital's discharged patients return, and how soon."""
+    return after_discharge.readmission_flows(inputs.admissions(spark, data_dir))

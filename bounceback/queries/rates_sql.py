@@ -53,7 +53,9 @@ ORGANIZATION_RATIOS = f"""
 WITH {_KNOWN_PATIENTS}
 SELECT organization, count(*) AS admissions, sum(y)::BIGINT AS observed,
     sum(stratum_rate) AS expected, observed / nullif(expected, 0) AS ratio
-FROM (SELECT *, avg(y) OVER (PARTITION BY encounterclass, gender, age_band) AS stratum_rate FROM known)
+FROM (
+    SELECT *, avg(y) OVER (PARTITION BY encounterclass, gender, age_band) AS stratum_rate FROM known
+)
 GROUP BY organization"""
 
 COST_BY_PAYER = f"""
@@ -70,3 +72,59 @@ SELECT payer, year({utc("start_time")})::INTEGER AS admit_year, count(*) AS admi
     {money("total_claim_cost", "is_return")} AS return_cost,
     {money("payer_coverage", "is_return")} AS return_coverage
 FROM marked GROUP BY payer, admit_year"""
+
+INCIDENCE_CURVE = f"""
+WITH followed AS (
+    SELECT e.encounterclass AS encounter_class,
+        CASE WHEN days_to_next <= 90 THEN ceil(days_to_next) END AS return_day,
+        least(90, floor({days_between("e.stop_time", "end_of_data")})) AS last_day,
+        p.deathdate - {utc("e.stop_time")}::DATE AS days_left,
+        CASE WHEN return_day IS NULL AND days_left <= last_day AND last_day >= 1
+            THEN greatest(days_left, 1) END AS death_day
+    FROM ({READMISSION_HORIZONS}) JOIN encounters e ON e.id = encounter_id
+    JOIN patients p ON p.id = e.patient, (SELECT max(start_time) AS end_of_data FROM encounters)
+    WHERE e.stop_time IS NOT NULL
+),
+days AS (
+    SELECT encounter_class, day::INTEGER AS day, count(*) AS at_risk,
+        count(*) FILTER (return_day = day) AS readmissions,
+        count(*) FILTER (death_day = day) AS deaths
+    FROM followed JOIN range(1, 91) AS t(day) ON day <= coalesce(return_day, death_day, last_day)
+    GROUP BY ALL
+)
+SELECT * EXCLUDE (at_home), sum(coalesce(at_home, 1) * readmissions / at_risk)
+    OVER (PARTITION BY encounter_class ORDER BY day) AS cumulative_rate
+FROM (
+    SELECT *, (
+        SELECT product(1 - (b.readmissions + b.deaths) / b.at_risk)
+        FROM days b WHERE b.encounter_class = a.encounter_class AND b.day < a.day
+    ) AS at_home
+    FROM days a WHERE readmissions + deaths > 0
+)"""
+
+RATES_BY_FOLLOW_UP = f"""
+WITH {ADMISSIONS},
+later AS (
+    SELECT a.id, a.encounterclass AS encounter_class, v.encounterclass AS kind,
+        {days_between("a.stop_time", "v.start_time")} AS days
+    FROM admissions a LEFT JOIN encounters v ON v.patient = a.patient AND v.start_time > a.stop_time
+    WHERE a.stop_time IS NOT NULL
+),
+firsts AS (
+    SELECT id, encounter_class,
+        coalesce(min(days) FILTER (kind IN ('inpatient', 'emergency')), 'inf') AS returned,
+        coalesce(min(days) FILTER (
+            kind IN ('ambulatory', 'home', 'outpatient', 'virtual', 'wellness')
+        ), 'inf') AS seen
+    FROM later GROUP BY ALL
+)
+SELECT encounter_class, seen <= 7 AS had_follow_up, count(*) AS discharges,
+    count(*) FILTER (returned <= 30) AS readmissions, readmissions / discharges AS readmission_rate
+FROM firsts WHERE returned > 7 GROUP BY encounter_class, had_follow_up"""
+
+READMISSION_FLOWS = f"""
+SELECT a.organization, b.organization AS returned_to, count(*) AS readmissions,
+    avg(days_to_next) AS mean_days_to_return
+FROM ({READMISSION_HORIZONS}) JOIN encounters a ON a.id = encounter_id
+JOIN encounters b ON b.id = next_encounter_id
+WHERE readmitted_30d = 1 GROUP BY ALL"""

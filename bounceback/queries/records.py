@@ -23,7 +23,7 @@ def load_encounter_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def infer_claims_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer the column types of the raw claims exports, and store them as a table of those types."""
+    """Infer the column types of the raw claims exports, and store them as a typed table."""
     lines = files_under(read_table(spark, data_dir, "export_lines"), "claims")
     return load_undeclared(lines, scratch_path(spark, "claims"))
 
@@ -75,6 +75,8 @@ def search_and_export(
     return export_search(rows, table, pattern, scratch_path(spark, "search"))
 
 
-def search_all_tables(spark: SparkSession, data_dir: str, pattern: str = RECORD_SEARCH) -> DataFrame:
+def search_all_tables(
+    spark: SparkSession, data_dir: str, pattern: str = RECORD_SEARCH
+) -> DataFrame:
     """Which patients' rows, in which source tables, match a pattern in any column."""
     return explore.hits_by_patient(existing_tables(spark, data_dir), pattern)

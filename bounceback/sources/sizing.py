@@ -17,8 +17,9 @@ class Limit(NamedTuple):
         return int(spark.conf.get(self.setting, str(self.default)))
 
 
-# Input that is quicker to compute twice than to store, and that one task can take whole.
-SMALL_INPUT_BYTES = Limit("spark.bounceback.smallInputBytes", 16 << 20)
+# Spark reads a smaller table with a single task. What comes of such tables needs no sharing out
+# either, and is quicker to compute twice than to store.
+SMALL_INPUT_BYTES = Limit("spark.bounceback.smallInputBytes", 4 << 20)
 
 # Rows of one ordered group that may go through a single task.
 HOT_GROUP_ROWS = Limit("spark.bounceback.hotGroupRows", 250_000)
@@ -43,16 +44,16 @@ def parallelism(spark: SparkSession) -> int:
 
 
 def input_bytes(rows: DataFrame) -> int:
-    """The size of all that is scanned to compute the rows, known without running a job.
+    """The size of the largest table that the rows come from, known without running a job.
 
     A source that cannot tell its size counts as enormous.
     """
     scans = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(scans.apply(index).stats().sizeInBytes()) for index in range(scans.size()))
+    return max(int(scans.apply(index).stats().sizeInBytes()) for index in range(scans.size()))
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether the rows come from less than ``SMALL_INPUT_BYTES``."""
+    """Whether the rows come only from tables below ``SMALL_INPUT_BYTES``."""
     return input_bytes(rows) < SMALL_INPUT_BYTES.of(rows.sparkSession)
 
 

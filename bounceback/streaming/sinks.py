@@ -35,7 +35,7 @@ def run_batches(
 
 
 def append_batch(rows: DataFrame, path: str, number: int) -> DataFrame:
-    """Add rows to the Parquet table at ``path`` as its partition ``batch=<number>``; return them."""
+    """Add rows to the table at ``path`` as its partition ``batch=<number>``; return them."""
     return replace_table(rows, f"{path}/batch={number}")
 
 

@@ -40,6 +40,7 @@ REASONS = [
     "ölvenmark fever",
     "long, " * 900,
 ]
+AGES = [-1, 0, 17, 18, 35, 39, 40, 50, 64, 65, 199, 200]
 CATEGORIES = {
     "gender": ["F", "M", "F", "M", "f"],
     "race": ["white", "white", "black", "white ", "\U0001f9ec", "Ｗ", "007", "it's"],
@@ -47,7 +48,9 @@ CATEGORIES = {
     "marital_status": ["M", "S", "unknown"],
     "encounter_class": ["inpatient", "emergency"],
 }
-READINGS = ["7.5", " 7.5 ", "7.50e+01", "-3", "+.5", "8.", "NaN", "1e999", "7,5", "7.5d", "5\n", "٥"]
+READINGS = ["7.5", " 7.5 ", "7.50e+01", "-3", "+.5", "8."]
+READINGS += ["NaN", "1e999", "7,5", "7.5d", "5\n", "٥"]
+LONG_FIELD = '"' + 'x"",' * 4000 + '"'
 ENCOUNTER_CELLS = {
     "Id": ["a", "b", '"c"', " d"] * 3 + ["", '""'],
     "START": ["2021-03-04T09:40:00Z", '"2024-02-29T23:59:59Z"', ""] * 6
@@ -58,7 +61,7 @@ ENCOUNTER_CELLS = {
     "CODE": ["1", "", "x"],
     "TOTAL_CLAIM_COST": ["12", "-0.50", '"7.25"', ""] * 5 + ['"1,204.50"', "NaN", "1.", "+1", " 1"],
     "PAYER_COVERAGE": ["0", "3.10", ""] * 6 + ["1e3"],
-    "REASONDESCRIPTION": ['"a, ""b"""', "back\\slash", '""""', '","', "", '"' + 'x"",' * 4000 + '"'] * 3
+    "REASONDESCRIPTION": ['"a, ""b"""', "back\\slash", '""""', '","', "", LONG_FIELD] * 3
     + ['"open', 'in"side', '"a"b'],
 }
 CLAIM_CELLS = {
@@ -158,8 +161,8 @@ def _updates(dice):
         is_deleted = dice.random() < 0.25
         record = {} if is_deleted else {**dice.record(), "patient": dice.maybe(dice.patient())}
         changed_at = at("2026-01-01") + dt.timedelta(days=dice.randrange(3))
-        target = f"e{dice.randrange(270, 320):03}"
-        return dict(record, update_id=number, changed_at=changed_at, is_deleted=is_deleted, id=target)
+        record["id"] = f"e{dice.randrange(270, 320):03}"
+        return dict(record, update_id=number, changed_at=changed_at, is_deleted=is_deleted)
 
     return dice.with_copies([update(number) for number in range(90)])
 
@@ -202,7 +205,7 @@ def _cohort(dice, size):
             "admit_time": dice.maybe(dice.moment() + dt.timedelta(days=1)),
             "length_of_stay_days": dice.maybe(dice.randrange(-2, 6) / 2),
             "total_claim_cost": dice.money(),
-            "age_at_admit": dice.maybe(dice.choice([-1, 0, 17, 18, 35, 39, 40, 50, 64, 65, 199, 200])),
+            "age_at_admit": dice.maybe(dice.choice(AGES)),
             "income": dice.maybe(7),
             **counts,
             **categories,
@@ -319,7 +322,8 @@ def as_table(name, rows):
     columns = {**schemas.TABLES[name]}
     if name == "feature_slots":
         del columns["n_rows"], columns["intercept"]
-    return pa.Table.from_pylist(rows, pa.schema({key: _TYPES[kind] for key, kind in columns.items()}))
+    schema = pa.schema({key: _TYPES[kind] for key, kind in columns.items()})
+    return pa.Table.from_pylist(rows, schema)
 
 
 def write(rows, folder):

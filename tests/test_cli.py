@@ -43,7 +43,7 @@ def test_raw_files_can_be_loaded_and_searched(run, tmp_path):
 
 
 def test_a_query_is_run_by_name_and_stored(run, data_dirs, tmp_path):
-    assert "observations" in run("query", "table_profile", data_dirs["awkward"], "--output", tmp_path)
+    assert "patients" in run("query", "table_profile", data_dirs["awkward"], "--output", tmp_path)
     assert pq.read_table(tmp_path).num_rows == 6
 
 

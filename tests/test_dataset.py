@@ -123,7 +123,7 @@ def test_classes_and_horizons_are_parameters(records):
 
 def test_both_outcomes_are_listed_even_at_zero(spark):
     outcomes = outcome_distribution(cohort_summary(spark.range(3).withColumn(LABEL, F.lit(0))))
-    assert by_key(outcomes, "outcome", "encounters") == {"No readmission": 3, "30-day readmission": 0}
+    assert dict(outcomes.collect()) == {"No readmission": 3, "30-day readmission": 0}
 
 
 @pytest.mark.parametrize(
@@ -182,8 +182,9 @@ def test_years_are_rebuilt_and_resumed_one_by_one(spark, data_dirs, tmp_path):
 def test_corrections_may_be_repeated_and_come_in_any_order(spark, data_dirs, tmp_path):
     data_dir = data_dirs["awkward"]
     updates = read_table(spark, data_dir, "encounter_updates")
+    encounters = read_table(spark, data_dir, "encounters")
     for batch in ("update_id >= 45", "update_id < 45", "update_id % 2 = 0"):
-        table = corrections.store_encounters(read_table(spark, data_dir, "encounters"), str(tmp_path))
+        table = corrections.store_encounters(encounters, str(tmp_path))
         corrections.merge_updates(table, updates.where(batch))
     expected = run_sql(data_dir, records_sql.CORRECTED_ENCOUNTERS)
     assert_same_rows(corrections.live_encounters(table).select(*expected.column_names), expected)
@@ -191,7 +192,8 @@ def test_corrections_may_be_repeated_and_come_in_any_order(spark, data_dirs, tmp
 
 def test_a_refreshed_dataset_equals_a_full_rebuild(spark, data_dirs, tmp_path):
     data_dir = data_dirs["awkward"]
-    source, updates = read_records(spark, data_dir), read_table(spark, data_dir, "encounter_updates")
+    source = read_records(spark, data_dir)
+    updates = read_table(spark, data_dir, "encounter_updates")
 
     def refresh(known):
         table = corrections.store_dataset(source, str(tmp_path))

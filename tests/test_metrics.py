@@ -106,9 +106,7 @@ def test_a_holdout_needs_a_label_and_some_demographics(spark):
         roles.demographic_dimensions(holdout)
 
 
-@pytest.mark.parametrize(
-    "groups", [{"40": "35-49", "old": None}, {"young": "young", "old": "old"}], ids=["ages", "words"]
-)
+@pytest.mark.parametrize("groups", [{"40": "35-49", "old": None}, {"young": "young", "old": "old"}])
 def test_ages_are_grouped_unless_none_is_a_number(spark, groups):
     holdout = text_table(spark, ["Age"], *zip(groups))
     grouped = holdout.withColumn("group", roles.demographic_dimensions(holdout)["Age Group"])

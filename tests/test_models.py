@@ -52,7 +52,8 @@ def optimal_risks(training, scored):
     penalty = np.diag([1.0] * (x.shape[1] - 1) + [0.0])
     inverse_bound, beta = np.linalg.inv(x.T * weight @ x / 4 + penalty), np.zeros(x.shape[1])
     for _ in range(3000):
-        beta -= inverse_bound @ (x.T @ (weight * (1 / (1 + np.exp(-x @ beta)) - y)) + penalty @ beta)
+        risk = 1 / (1 + np.exp(-x @ beta))
+        beta -= inverse_bound @ (x.T @ (weight * (risk - y)) + penalty @ beta)
     return pd.Series(1 / (1 + np.exp(-design(scored) @ beta)), scored.index)
 
 
@@ -73,8 +74,8 @@ def test_a_reloaded_encoder_standardises_and_ignores_unseen_categories(spark, tm
     fitted.save(spark, str(tmp_path))
     encoder = Encoder.load(spark, str(tmp_path))
     assert encoder == fitted
-    names = [slot.name for slot in encoder.slots[7:]]
-    assert names == ["num__n_procedures", "cat__race_a", "cat__race_b", "cat__marital_status_unknown"]
+    names = [slot.name for slot in encoder.slots[len(NUMERIC_FEATURES) :]]
+    assert names == ["cat__race_a", "cat__race_b", "cat__marital_status_unknown"]
     first, second = (row[0] for row in cohort([3, None], "az").select(encoder.vector()).collect())
     assert first == pytest.approx([math.sqrt(1.5), *[0] * 7, 1, 0, 1])
     assert second == [None, *[0] * 7, 0, 0, 1]
@@ -87,9 +88,19 @@ def test_logistic_fit_reaches_the_optimum(spark, data_dirs, tables):
     assert_close(found["proba"], optimal_risks(rows, rows), 1e-7)
 
 
+def test_odds_ratios_say_how_the_optimal_risk_responds(spark, data_dirs):
+    rows = usable(data_dirs["awkward"])
+    slots = modelling.logistic_odds_ratios(spark, data_dirs["awkward"])
+    spread, odds_ratio = by_key(slots, "feature", "spread", "odds_ratio")["num__n_conditions"]
+    sicker = rows.assign(n_conditions=rows["n_conditions"] + spread)
+    before, after = (1 / (1 / optimal_risks(rows, scored) - 1) for scored in (rows, sicker))
+    assert np.allclose(after / before, odds_ratio) and odds_ratio > 1
+
+
 def test_nothing_is_fitted_without_both_classes(spark, data_dirs):
+    rows = usable_rows(inputs.cohort(spark, data_dirs["awkward"]))
     with pytest.raises(OneClassError):
-        TrainingSet.of(usable_rows(inputs.cohort(spark, data_dirs["awkward"])).where(f"{LABEL} = 1"))
+        TrainingSet.of(rows.where(f"{LABEL} = 1"))
     for query in (modelling.fit_logistic, modelling.temporal_backtest):
         assert query(spark, data_dirs["empty"]).count() == 0
 

@@ -63,7 +63,7 @@ def test_attributions_are_computed_where_the_rows_lie(spark, data_dirs, plan_of)
     assert (plan.count("ArrowEvalPython"), plan.count("Exchange")) == (1, 0)
 
 
-def test_lines_are_shuffled_only_if_the_headers_are_too_many(spark, data_dirs, as_if_large, plan_of):
+def test_lines_are_shuffled_only_if_headers_are_too_many(spark, data_dirs, as_if_large, plan_of):
     lines = files_under(read_table(spark, data_dirs["awkward"], "export_lines"), "encounters")
     with settings(spark, NO_AUTOMATIC_BROADCAST):
         in_place = check_encounter_lines(lines)

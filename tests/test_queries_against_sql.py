@@ -42,6 +42,9 @@ STATEMENTS = {
     rates.monthly_readmission_trend: rates_sql.MONTHLY_TREND,
     rates.organization_readmission_ratios: rates_sql.ORGANIZATION_RATIOS,
     rates.readmission_cost_by_payer: rates_sql.COST_BY_PAYER,
+    rates.readmission_incidence_curve: rates_sql.INCIDENCE_CURVE,
+    rates.readmission_rates_by_follow_up: rates_sql.RATES_BY_FOLLOW_UP,
+    rates.readmission_flows: rates_sql.READMISSION_FLOWS,
     records.load_encounter_files: records_sql.CHECKED_ENCOUNTER_LINES,
     records.infer_claims_schema: records_sql.CLAIMS_SCHEMA,
     records.merge_encounter_updates: records_sql.CORRECTED_ENCOUNTERS,
@@ -74,6 +77,7 @@ STATEMENTS = {
     fairness.fairness_metric_series: fairness_sql.FAIRNESS_SERIES,
     fairness.fairness_gaps: fairness_sql.FAIRNESS_GAPS,
     fairness.intersectional_bias_audit: fairness_sql.INTERSECTIONAL_AUDIT,
+    fairness.subgroup_calibration: fairness_sql.SUBGROUP_CALIBRATION,
     fairness.equal_opportunity_thresholds: fairness_sql.EQUAL_OPPORTUNITY_THRESHOLDS,
     fairness.demographic_flip_test: fairness_sql.DEMOGRAPHIC_FLIPS,
     explanation.explain_model: explanation_sql.FEATURE_IMPORTANCE,

@@ -32,7 +32,7 @@ def skewed(spark, hot_key="0"):
 
 
 def evenly_computed(rows):
-    """The rows, once it is certain that no task of their last stage made many more than its share."""
+    """The rows, checked for a task of their last stage that made many more than its share."""
     found = as_pandas(rows.withColumn("task", F.spark_partition_id()))
     assert found["task"].value_counts().max() < 2.5 * len(found) / TASKS
     return found
@@ -42,7 +42,8 @@ def evenly_computed(rows):
 def test_running_aggregates(spark, position):
     rows = skewed(spark).withColumn("at", F.expr(position))
     ranked = running(rows, ["key"], ["at"], spread=["id"], rank=through(F.sum, F.lit(1)))
-    assert sorted(evenly_computed(ranked).query("key == 0")["rank"]) == list(range(1, SIZE // 3 + 1))
+    hot_rows = evenly_computed(ranked).query("key == 0")
+    assert sorted(hot_rows["rank"]) == list(range(1, SIZE // 3 + 1))
 
 
 @pytest.mark.parametrize(("how", "hot_key"), [("inner", "0"), ("semi", "0"), ("left", "null")])
@@ -65,4 +66,5 @@ def test_the_placeholder_patient_in_joins_with_patients(spark, operator):
         "timestamp_seconds(id + 1) AS discharge_time",
     )
     patients = spark.range(SIZE).selectExpr("id", "date '1900-01-01' AS birthdate")
-    assert evenly_computed(operator(admissions, patients))["patient_id"].nunique() == SIZE * 2 / 3 + 1
+    found = evenly_computed(operator(admissions, patients))
+    assert found["patient_id"].nunique() == SIZE * 2 / 3 + 1

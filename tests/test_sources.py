@@ -58,8 +58,8 @@ def test_a_long_csv_file_is_shared_among_tasks(spark, tmp_path, pieces, line_end
     notes = {number: "".join(dice.choices(pieces, k=4)) for number in range(25)}
     notes |= {number: "plain text" for number in range(25, 90)}
     path = write_file(tmp_path / "long.csv", [list(NOTES), *notes.items()], line_end)
-    apart = {LONG_CSV_BYTES.setting: "500", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with settings(spark, SHORT_BLOCKS | apart):
+    apart = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, SHORT_BLOCKS | apart | {LONG_CSV_BYTES.setting: "500"}):
         rows = read_csv(spark, path, NOTES)
         assert by_key(rows, "id", "note") == notes
         assert rows.select(F.spark_partition_id()).distinct().count() > 1

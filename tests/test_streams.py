@@ -74,7 +74,8 @@ def test_encounter_tables_with_batches_too_large_to_broadcast(spark, hospital, t
 def test_clinical_counts(hospital):
     def job():
         streams = map(hospital.deliver, ("conditions", "medications", "clinical_procedures"))
-        return monitors.track_clinical_counts(*streams, hospital.table("encounters"), hospital.output)
+        encounters = hospital.table("encounters")
+        return monitors.track_clinical_counts(*streams, encounters, hospital.output)
 
     hospital.assert_recovers(job, streams_sql.CLINICAL_COUNTS)
 
@@ -122,11 +123,11 @@ def test_each_file_is_loaded_once_under_its_own_header(spark, tmp_path):
         if step == 1:
             forget_first_commit(output)
 
-    def in_both_files(*values):
+    def in_both(*values):
         return dict.fromkeys(("a.csv", "reversed.csv"), values)
 
-    assert by_key(ledger, "file_name", "n_lines", "n_loaded", "n_bad_shape") == in_both_files(2, 1, 1)
+    assert by_key(ledger, "file_name", "n_lines", "n_loaded", "n_bad_shape") == in_both(2, 1, 1)
     loaded = spark.read.parquet(f"{output}/encounters")
-    assert by_key(loaded, "file_name", "id", "reasondescription") == in_both_files("e1", "a, b")
+    assert by_key(loaded, "file_name", "id", "reasondescription") == in_both("e1", "a, b")
     set_aside = spark.read.parquet(f"{output}/quarantine")
-    assert by_key(set_aside, "file_name", "line_no", "line_text") == in_both_files(3, "e2,")
+    assert by_key(set_aside, "file_name", "line_no", "line_text") == in_both(3, "e2,")
