@@ -13,6 +13,7 @@ from bounceback.functions.numbers import as_flag
 from bounceback.functions.times import DAY, micros_between
 from bounceback.operators.admissions import label_readmissions, within_days
 from bounceback.operators.ordered import OrderedGroups, after, before, through, whole
+from bounceback.operators.skew import salted_join
 from bounceback.sources.scratch import materialize
 
 
@@ -87,10 +88,9 @@ def _open(links: DataFrame) -> DataFrame:
 
 def _extend(links: DataFrame, waypoints: DataFrame) -> DataFrame:
     """Lengthen every open link by the link of the stay that it has reached."""
-    onward = F.struct("reached", "moves", "end_time").alias("onward")
+    onward = waypoints.selectExpr(f"{KEY} AS reached", "struct(reached, moves, end_time) AS onward")
     extended = (
-        _open(links)
-        .join(waypoints.select(F.col(KEY).alias("reached"), onward), "reached")
+        salted_join(_open(links), onward, ["reached"], spread=[KEY])
         .withColumn("moves", F.col("moves") + F.col("onward.moves"))
         .select(KEY, "admit_time", "onward.reached", "moves", "onward.end_time")
     )

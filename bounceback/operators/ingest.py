@@ -1,7 +1,7 @@
 """Checking and typing raw CSV exports, given as one row per line.
 
-Every file has its own header, so columns are bound per file by a join, in which the lines stay
-where they are as long as the headers fit a broadcast. A file may be of any length.
+Every file has its own header, so columns are bound per file by a join. The lines of one file are
+never gathered, and a file may be of any length.
 """
 
 from collections.abc import Mapping
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from bounceback.functions.columns import any_of
 from bounceback.functions.text import PARSERS, csv_fields, unquote
+from bounceback.operators.skew import salted_join
 from bounceback.sources.schemas import ENCOUNTER_HEADERS, ENCOUNTER_RECORD
 from bounceback.sources.sizing import fits_broadcast
 
@@ -29,8 +30,14 @@ def _headers(lines: DataFrame) -> DataFrame:
     """Each file's column ``names``, for files whose first line is present and well quoted."""
     names = F.transform(csv_fields("line_text"), lambda name: unquote(name))
     first_lines = lines.where("line_no = 1").select("file_name", names.alias("names"))
-    headers = first_lines.where(F.col("names").isNotNull())
-    return F.broadcast(headers) if fits_broadcast(headers) else headers
+    return first_lines.where(F.col("names").isNotNull())
+
+
+def _join_by_file(lines: DataFrame, files: DataFrame, how: str) -> DataFrame:
+    """Join with one row per file. The lines stay where they are unless the files are very many."""
+    if fits_broadcast(files):
+        return lines.join(F.broadcast(files), "file_name", how)
+    return salted_join(lines, files, ["file_name"], spread=["line_no"], how=how)
 
 
 def _bind(lines: DataFrame, headings: Mapping[str, str]) -> DataFrame:
@@ -39,25 +46,20 @@ def _bind(lines: DataFrame, headings: Mapping[str, str]) -> DataFrame:
     ``has_header`` says that the file's header has every heading, and ``fits`` that the line is
     well quoted and as wide as the header.
     """
-    positions = [F.nullif(F.array_position("names", name), F.lit(0)) for name in headings.values()]
+    places = [F.array_position("names", heading) for heading in headings.values()]
     layouts = _headers(lines).select(
         "file_name",
         F.size("names").alias("width"),
-        F.array(*positions).cast("array<int>").alias("positions"),
-        ~any_of(position.isNull() for position in positions),
+        F.array(*places).cast("array<int>").alias("places"),
     )
     return (
-        lines.where("line_no != 1")
-        .join(layouts.toDF("file_name", "width", "positions", "has_header"), "file_name", "left")
+        _join_by_file(lines.where("line_no != 1"), layouts, "left")
         .withColumn("fields", csv_fields("line_text"))
-        .select(
+        .selectExpr(
             *lines.columns,
-            "has_header",
-            (F.array_size("fields") == F.col("width")).alias("fits"),
-            *[
-                F.try_element_at("fields", F.col("positions")[index]).alias(name)
-                for index, name in enumerate(headings)
-            ],
+            "NOT array_contains(places, 0) AS has_header",
+            "array_size(fields) = width AS fits",
+            *[f"get(fields, places[{index}] - 1) AS {name}" for index, name in enumerate(headings)],
         )
         .withColumns({name: unquote(name) for name in headings})
         .fillna(False, ["has_header", "fits"])
@@ -121,7 +123,7 @@ def infer_schema(lines: DataFrame) -> DataFrame:
     skipped, and a column without values is text.
     """
     records = (
-        lines.join(_headers(lines), "file_name")
+        _join_by_file(lines, _headers(lines), "inner")
         .withColumn("fields", csv_fields("line_text"))
         .where(F.array_size("fields") == F.array_size("names"))
     )

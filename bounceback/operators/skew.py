@@ -66,12 +66,15 @@ def salted_join(
     how: str = "inner",
     source: DataFrame | None = None,
 ) -> DataFrame:
-    """An inner, left or semi join with a table that has few rows per key, but very many keys.
+    """An inner, left or semi join with a table that has few rows per key, but any number of keys.
 
-    The rows of a hot key are dealt out to several tasks by the ``spread`` columns, which should
-    tell them apart, and only that key's lookup rows are repeated. Looking for hot keys reads the
-    rows twice more; if they are costly, name a scan with the same keys as their ``source``.
+    Unless that table is small enough to broadcast, the rows of a hot key are dealt out to several
+    tasks by the ``spread`` columns, which should tell them apart, and only that key's lookup rows
+    are repeated. Looking for hot keys reads the rows twice more; if they are costly, name a scan
+    with the same keys as their ``source``.
     """
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), list(on), how)
     hot_keys = _salts_of_hot_keys(rows if source is None else source, on)
     if hot_keys is None:
         return rows.join(lookup, list(on), how)

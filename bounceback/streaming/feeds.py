@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bounceback.sources import folders, schemas
+from bounceback.sources import schemas
 from bounceback.sources.lines import locate_lines, write_lines
 
 REPLAY_BATCHES = 3
@@ -31,18 +31,19 @@ def watch_files(
 
 def replay_table(rows: DataFrame, folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """Land a stored table's rows in an empty folder, as a stream of about so many batches."""
-    spark, rows_per_file = rows.sparkSession, math.ceil(rows.count() / batches)
+    spark, rows_per_file = rows.sparkSession, _share(rows.count(), batches)
     rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, mode="append")
-    return watch_table(spark, folder, dict(rows.dtypes), _share(spark, folder, batches))
+    n_files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
+    return watch_table(spark, folder, dict(rows.dtypes), _share(n_files, batches))
 
 
 def replay_files(lines: DataFrame, folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """Land numbered lines in an empty folder, as a stream of the files that they came from."""
-    spark = lines.sparkSession
+    n_files = lines.select("file_name").distinct().count()
+    files = watch_files(lines.sparkSession, folder, _share(n_files, batches), line_end="\n")
     write_lines(lines, folder)
-    return watch_files(spark, folder, _share(spark, folder, batches), line_end="\n")
+    return files
 
 
-def _share(spark: SparkSession, folder: str, batches: int) -> int:
-    files = [name for name in folders.children(spark, folder) if not name.startswith(("_", "."))]
-    return max(math.ceil(len(files) / batches), 1)
+def _share(total: int, batches: int) -> int:
+    return max(math.ceil(total / batches), 1)

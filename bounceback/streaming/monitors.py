@@ -1,7 +1,7 @@
 """Running totals, kept in Spark's state store by the same operators that serve batch jobs.
 
-State holds one small row per result row or per score seen. On a cluster, keep it in RocksDB
-(``spark.sql.streaming.stateStore.providerClass``) so that it need not fit in memory.
+State holds one small row per result row or per score seen. ``build_session`` keeps it in RocksDB,
+so that it need not fit in memory.
 """
 
 from pyspark.sql import DataFrame

@@ -121,6 +121,11 @@ def test_classes_and_horizons_are_parameters(records):
     assert found == {"e03": (0, 1), "e06": (1, 0)}
 
 
+def test_records_can_be_queried_in_sql(spark, records):
+    records.create_views()
+    assert spark.sql("SELECT * FROM encounters JOIN medications ON encounter = id").count() == 3
+
+
 def test_both_outcomes_are_listed_even_at_zero(spark):
     outcomes = outcome_distribution(cohort_summary(spark.range(3).withColumn(LABEL, F.lit(0))))
     assert dict(outcomes.collect()) == {"No readmission": 3, "30-day readmission": 0}

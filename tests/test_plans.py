@@ -66,9 +66,9 @@ def test_attributions_are_computed_where_the_rows_lie(spark, data_dirs, plan_of)
 def test_lines_are_shuffled_only_if_headers_are_too_many(spark, data_dirs, as_if_large, plan_of):
     lines = files_under(read_table(spark, data_dirs["awkward"], "export_lines"), "encounters")
     with settings(spark, NO_AUTOMATIC_BROADCAST):
-        in_place = check_encounter_lines(lines)
+        shuffled = check_encounter_lines(lines)
+        assert "SortMergeJoin [file_name" in plan_of(shuffled)
+        with settings(spark, {BROADCAST_BYTES.setting: "10000"}):
+            in_place = check_encounter_lines(lines)
         assert "Exchange hashpartitioning" not in plan_of(in_place)
-        with settings(spark, {BROADCAST_BYTES.setting: "100"}):
-            shuffled = check_encounter_lines(lines)
-        assert "Broadcast" not in plan_of(shuffled)
-        assert_same_rows(shuffled, in_place)
+        assert_same_rows(in_place, shuffled)

@@ -9,7 +9,7 @@ from bounceback.models.trees import TreeModel
 from bounceback.plans.corrections import live_encounters, store_encounters
 from bounceback.queries import records_sql, streams_sql
 from bounceback.sources import schemas
-from bounceback.sources.sizing import BROADCAST_BYTES, SMALL_INPUT_BYTES
+from bounceback.sources.sizing import SMALL_INPUT_BYTES
 from bounceback.sources.tables import read_table
 from bounceback.streaming import ingest, monitors, timelines
 from bounceback.streaming.feeds import watch_files, watch_table
@@ -64,8 +64,8 @@ def hospital(spark, data_dirs, tmp_path):
     ],
     ids=["labels", "alerts", "utilization", "activity"],
 )
-def test_encounter_tables_with_batches_too_large_to_broadcast(spark, hospital, track, statement):
-    with settings(spark, {SMALL_INPUT_BYTES.setting: "0", BROADCAST_BYTES.setting: "0"}):
+def test_small_batches_of_encounters_against_a_long_history(spark, hospital, track, statement):
+    with settings(spark, {SMALL_INPUT_BYTES.setting: "0"}):
         hospital.assert_recovers(
             lambda: track(hospital.deliver("encounters"), hospital.output), statement
         )
