@@ -1,5 +1,7 @@
 """The interpretable baseline: class-balanced logistic regression."""
 
+from __future__ import annotations
+
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -30,7 +32,7 @@ class LogisticModel:
     intercept: float = 0.0
 
     @classmethod
-    def fit(cls, training: TrainingSet, inverse_penalty: float = 1.0) -> "LogisticModel":
+    def fit(cls, training: TrainingSet, inverse_penalty: float = 1.0) -> LogisticModel:
         """Minimise balanced, summed log-loss plus ``|coefficients|² / (2 * inverse_penalty)``.
 
         The intercept is free. Each Newton step is one aggregation over the rows, and fewer than
@@ -42,7 +44,7 @@ class LogisticModel:
     @classmethod
     def fit_each(
         cls, trainings: Mapping[int, TrainingSet], inverse_penalty: float = 1.0
-    ) -> dict[int, "LogisticModel"]:
+    ) -> dict[int, LogisticModel]:
         """``fit`` one model to each of the ``training_sets`` of a table, all in the same passes."""
         if not trainings:
             return {}
@@ -72,7 +74,7 @@ class LogisticModel:
         }
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "LogisticModel":
+    def load(cls, spark: SparkSession, folder: str) -> LogisticModel:
         """The model saved in a folder. One stored without an intercept has none."""
         slots = read_slots(spark, folder)
         coefficients = tuple(slot["coefficient"] for slot in slots)
@@ -177,6 +179,8 @@ class _NewtonSearch:
 
     def advance(self, sums: np.ndarray) -> None:
         """Take a Newton step from the ``measure`` of all rows, or halve one that overshot."""
+        if not np.isfinite(sums).all():
+            raise ValueError("Cannot fit a logistic model to features that are not finite")
         width = len(self.parameters)
         loss = sums[0] + self._penalty @ self.parameters**2 / 2
         if loss > self._lowest_loss * (1 + 1e-12):

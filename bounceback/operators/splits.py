@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from bounceback.definitions import KEY, LABEL, MISSING_CATEGORIES, NUMERIC_FEATURES, SEED
-from bounceback.functions.columns import all_of, any_of
+from bounceback.functions.columns import any_of
 from bounceback.functions.numbers import ratio_or_null, uniform_draw
 from bounceback.operators.ordered import running, through
 from bounceback.sources.scratch import reusable
@@ -28,8 +28,7 @@ def labelled_rows(admissions: DataFrame) -> DataFrame:
 
 def usable_rows(admissions: DataFrame) -> DataFrame:
     """The admissions that can train: labelled, with every number, missing categories named."""
-    is_complete = all_of(F.col(name).isNotNull() for name in NUMERIC_FEATURES)
-    return labelled_rows(admissions).where(is_complete).fillna(MISSING_CATEGORIES)
+    return labelled_rows(admissions).dropna(subset=NUMERIC_FEATURES).fillna(MISSING_CATEGORIES)
 
 
 def holdout_quotas(sizes: Mapping[int, int], share: Fraction = TEST_SHARE) -> dict[int, int]:

@@ -14,7 +14,7 @@ from bounceback.functions.columns import quoted
 from bounceback.sources import folders, schemas
 from bounceback.sources.lines import locate_lines, numbered_lines
 from bounceback.sources.scratch import temporary_path
-from bounceback.sources.sizing import LONG_CSV_BYTES, input_bytes
+from bounceback.sources.sizing import LONG_CSV_BYTES, broadcast_if_fits, input_bytes
 
 ROWS_PER_FILE = 500_000
 
@@ -141,9 +141,10 @@ def _cut_between_records(spark: SparkSession, path: str) -> str:
             F.count_if(toggles).alias("toggles"),
             F.min(F.when(toggles, line_no)).alias("first_toggle"),
         )
+        beginnings = broadcast_if_fits(blocks.withColumn("begun_in", begun_in))
         (
             lines.where(line_no > 1)
-            .join(blocks.withColumn("begun_in", begun_in), ["file_name", "block"])
+            .join(beginnings, ["file_name", "block"])
             .withColumn("part", F.when(stays_in_block, F.col("block")).otherwise(F.col("begun_in")))
             .repartition("file_name", "part")
             .sortWithinPartitions("file_name", "line_no")

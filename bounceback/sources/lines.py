@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from bounceback.sources import folders
 from bounceback.sources.scratch import cached
-from bounceback.sources.sizing import fits_broadcast
+from bounceback.sources.sizing import broadcast_if_fits
 
 
 def _decoded(path: Column) -> Column:
@@ -50,10 +50,8 @@ def numbered_lines(located: DataFrame) -> Iterator[DataFrame]:
             .agg(F.count("*").alias("size"), F.max("serial").alias("last_serial"))
             .select("file_name", "block", (lines_so_far - F.col("last_serial")).alias("offset"))
         )
-        if fits_broadcast(offsets):
-            offsets = F.broadcast(offsets)
         line_no = (F.col("serial") + F.col("offset")).alias("line_no")
-        placed = lines.join(offsets, ["file_name", "block"])
+        placed = lines.join(broadcast_if_fits(offsets), ["file_name", "block"])
         yield placed.select("file_name", "block", line_no, "line_text")
 
 

@@ -68,6 +68,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (size or 0) < BROADCAST_BYTES.of(rows.sparkSession)
 
 
+def broadcast_if_fits(rows: DataFrame) -> DataFrame:
+    """The rows, marked for broadcast if ``fits_broadcast`` holds."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
 def spread_out(scan: DataFrame) -> DataFrame:
     """Prepare a stored table for work that costs far more than reading it.
 

@@ -13,7 +13,11 @@ import pyarrow.parquet as pq
 from bounceback.sources.sizing import BROADCAST_BYTES, HOT_GROUP_ROWS, SMALL_INPUT_BYTES
 
 # Settings under which no table is small, and even a short group is too long for one task.
-AS_IF_LARGE = {SMALL_INPUT_BYTES.setting: "0", BROADCAST_BYTES.setting: "0", HOT_GROUP_ROWS.setting: "2"}
+AS_IF_LARGE = {
+    SMALL_INPUT_BYTES.setting: "0",
+    BROADCAST_BYTES.setting: "0",
+    HOT_GROUP_ROWS.setting: "2",
+}
 
 
 def at(text):

@@ -31,8 +31,9 @@ def write_file(path, records, line_end="\n"):
 
 
 def test_csv_keeps_text_times_and_nulls(spark, tmp_path):
+    odd_texts = ['""', '"', " ", "\r", "\n", "a\rb", "\t", "\0", "a\0b", "\ufeffa", '\\"', None]
     times = [at("1800-01-01"), at("2021-03-14 05:30:00.000001"), None]
-    values = [(text, times[n % 3], n / 7) for n, text in enumerate([*REASONS, '""', None])]
+    values = [(text, times[n % 3], n / 7) for n, text in enumerate([*REASONS, *odd_texts])]
     rows = small_table(spark, values, {"a.`b`": "string", "time": "timestamp", "cost": "double"})
     assert_same_rows(replace_csv(rows, str(tmp_path / "table")), rows)
 
