@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bounceback.definitions import KEY, LABEL
+from bounceback.operators.admissions import is_admission
 from bounceback.operators.dataset import readmission_dataset
 from bounceback.operators.skew import salted_join
 from bounceback.sources.records import Records
 from bounceback.sources.schemas import DATASET, ENCOUNTER_RECORD
 from bounceback.sources.scratch import materialize, reusable
+from bounceback.sources.sizing import fits_broadcast
 
 # Of two updates to an encounter, the one that is greater in these columns wins.
 PRECEDENCE = ("changed_at", "update_id")
@@ -57,14 +59,22 @@ def dataset_changes(stored: DataFrame, records: Records, updates: DataFrame) ->
     # Outranked updates count too: an earlier refresh may have applied them.
     touched = reusable(former_patients.union(updates.select("patient")).distinct())
     histories = salted_join(records.encounters, touched, ["patient"], spread=["id"], how="semi")
-    corrected = records._replace(encounters=materialize(apply_updates(histories, winners)))
-    rebuilt = readmission_dataset(corrected)
+    rebuilt = readmission_dataset(_around(materialize(apply_updates(histories, winners)), records))
     previous = salted_join(stored, touched.toDF("patient_id"), ["patient_id"], [KEY], how="semi")
     old = previous.select(KEY, F.struct(*DATASET).alias("old"))
     new = rebuilt.select(KEY, F.struct(*DATASET).alias("new"))
     return old.join(new, KEY, "full").where(~F.col("old").eqNullSafe(F.col("new")))
 
 
+def _around(encounters: DataFrame, records: Records) -> Records:
+    """The records of these encounters. If they are few, no other clinical rows are shuffled."""
+    admitted = encounters.where(is_admission()).select(F.col("id").alias("encounter"))
+    clinical = [records.conditions, records.medications, records.clinical_procedures]
+    if fits_broadcast(admitted):
+        clinical = [rows.join(F.broadcast(admitted), "encounter", "semi") for rows in clinical]
+    return Records(records.patients, encounters, *clinical)
+
+
 def describe_changes(changes: DataFrame) -> DataFrame:
     """``dataset_changes`` as the kind of change, with label and look-back before and after."""
     kind = F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete")

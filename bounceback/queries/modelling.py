@@ -69,7 +69,7 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_with_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the cohort with both saved models, and store the probabilities by key."""
-    cohort = inputs.cohort(spark, data_dir)
+    cohort = inputs.spread_cohort(spark, data_dir)
     return scoring.score_with_both(cohort, data_dir, data_dir, scratch_path(spark, "scores"))
 
 

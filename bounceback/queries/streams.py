@@ -23,8 +23,9 @@ from bounceback.streaming.timelines import STAY_COLUMNS, VISIT_COLUMNS
 @contextmanager
 def _replay(spark: SparkSession, data_dir: str, table: str, *columns: str) -> Iterator[DataFrame]:
     """Every row of a table as a stream, with the named columns or else all."""
+    rows = read_table(spark, data_dir, table)
     with staging_folder(spark) as landing:
-        yield replay_table(read_table(spark, data_dir, table).select(*columns or "*"), landing)
+        yield replay_table(rows.select(*columns) if columns else rows, landing)
 
 
 def stream_encounter_files(spark: SparkSession, data_dir: str) -> DataFrame:

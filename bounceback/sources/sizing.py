@@ -76,10 +76,13 @@ def broadcast_if_fits(rows: DataFrame) -> DataFrame:
 def spread_out(scan: DataFrame) -> DataFrame:
     """Prepare a stored table for work that costs far more than reading it.
 
-    A table that may have fewer row groups than there are cores is dealt out to more tasks. A
-    larger one is left unshuffled.
+    If its files or row groups are too few to keep half the cores busy, it is dealt out to more
+    tasks. Any other table is left unshuffled.
     """
     size = input_bytes(scan)
     cores = scan.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // _MODEL_TASK_BYTES)
-    return scan.repartition(tasks) if tasks > 1 and size < cores * _ROW_GROUP_BYTES else scan
+    if tasks < 2 or size >= cores * _ROW_GROUP_BYTES:
+        return scan
+    busy_tasks = 1 if is_small(scan) else scan.select(F.spark_partition_id()).distinct().count()
+    return scan if 2 * busy_tasks > tasks else scan.repartition(tasks)

@@ -15,7 +15,7 @@ from bounceback.sources.lines import numbered_lines, read_files
 from bounceback.sources.reports import read_metrics, write_metrics
 from bounceback.sources.schemas import MODEL_METRICS
 from bounceback.sources.scratch import reusable, shared_folder, staging_folder
-from bounceback.sources.sizing import BROADCAST_BYTES, LONG_CSV_BYTES, fits_broadcast
+from bounceback.sources.sizing import BROADCAST_BYTES, LONG_CSV_BYTES, fits_broadcast, spread_out
 from bounceback.sources.tables import collect_bounded, existing_tables, small_table
 from tests.awkward import REASONS
 from tests.support import assert_same_rows, at, by_key, make_unfinished, settings
@@ -112,6 +112,15 @@ def test_sizes_are_checked_before_fetching_or_broadcasting(spark, as_if_large):
         assert not fits_broadcast(spark.range(1000))
 
 
+def test_only_a_table_in_too_few_parts_is_spread_out(spark, tmp_path, as_if_large):
+    cores = spark.sparkContext.defaultParallelism
+    for parts in {1, cores}:
+        path = str(tmp_path / str(parts))
+        spark.range(0, 200_000, 1, parts).selectExpr("xxhash64(id) AS noise").write.parquet(path)
+        table = spark.read.parquet(path)
+        assert (spread_out(table) is table) == (parts == cores)
+
+
 def test_intermediate_tables_lie_in_the_shared_folder(spark, as_if_large):
     own_folder = Path(shared_folder(spark)).name
     assert spark.conf.get("spark.checkpoint.dir", "") in shared_folder(spark)
