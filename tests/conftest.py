@@ -11,9 +11,14 @@ _SETTINGS = {
     "spark.sql.shuffle.partitions": "3",
     "spark.driver.memory": "8g",
     "spark.ui.showConsoleProgress": "false",
-    # Thousands of tiny jobs gain nothing from large pages or from the optimising compiler.
+    # Thousands of tiny jobs gain nothing from large buffers or from the optimising compiler.
     "spark.buffer.pageSize": "1m",
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.broadcast.blockSize": "256k",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn768m"
+    ),
     # A half-hour offset with summer time exposes anything that leans on the session's zone.
     "spark.sql.session.timeZone": "America/St_Johns",
 }
