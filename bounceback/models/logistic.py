@@ -14,7 +14,7 @@ from bounceback.definitions import LABEL
 from bounceback.functions.numbers import sigmoid
 from bounceback.models.encoder import Encoder, Slot, read_slots
 from bounceback.models.training_set import TrainingSet
-from bounceback.sources.scratch import cached
+from bounceback.sources.scratch import checkpointed
 from bounceback.sources.tables import replace_table, small_table, table_path
 
 MAX_ITERATIONS = 1000
@@ -60,13 +60,13 @@ class LogisticModel:
             *[slot.unscaled().alias(columns[name]) for name, slot in slots.items()],
             *[training.condition.alias(f"in_set_{index}") for index, training in enumerate(sets)],
         )
-        with cached(inputs) as rows:
-            for _ in range(MAX_ITERATIONS):
-                pending = [search for search in searches if not search.has_converged]
-                if not pending:
-                    break
-                for search, sums in zip(pending, _measure(rows, pending), strict=True):
-                    search.advance(sums)
+        blocks = checkpointed(inputs.mapInArrow(_pack, "block binary"))
+        for _ in range(MAX_ITERATIONS):
+            pending = [search for search in searches if not search.has_converged]
+            if not pending:
+                break
+            for search, sums in zip(pending, _measure(blocks, pending), strict=True):
+                search.advance(sums)
         fitted = [search.parameters.tolist() for search in searches]
         return {
             number: cls(trainings[number].encoder, tuple(coefficients), intercept)
@@ -194,16 +194,31 @@ class _NewtonSearch:
         self.has_converged = np.abs(step).max() < _LAST_STEP
 
 
-def _measure(rows: DataFrame, searches: Sequence[_NewtonSearch]) -> list[np.ndarray]:
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch as one ``block`` of bytes, as turning rows into Arrow costs more than a step."""
+    for batch in batches:
+        block = pa.BufferOutputStream()
+        with pa.ipc.new_stream(block, batch.schema) as writer:
+            writer.write_batch(batch)
+        yield pa.record_batch({"block": [block.getvalue().to_pybytes()]})
+
+
+def _unpack(packed: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for blocks in packed:
+        for block in blocks["block"]:
+            yield from pa.ipc.open_stream(block.as_buffer())
+
+
+def _measure(blocks: DataFrame, searches: Sequence[_NewtonSearch]) -> list[np.ndarray]:
     """Each search's ``measure``, summed within the tasks and then across them by Spark."""
     ends = np.cumsum([search.n_sums for search in searches])
 
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def partial_sums(packed: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(ends[-1])
-        for batch in batches:
+        for batch in _unpack(packed):
             sums += np.concatenate([search.measure(batch) for search in searches])
         yield pa.record_batch({"cell": np.arange(len(sums)), "value": sums})
 
-    cells = rows.mapInArrow(partial_sums, "cell bigint, value double").groupBy("cell")
+    cells = blocks.mapInArrow(partial_sums, "cell bigint, value double").groupBy("cell")
     totals = cells.agg(F.sum("value").alias("value")).toArrow().sort_by("cell")["value"].to_numpy()
     return np.split(totals, ends[:-1])

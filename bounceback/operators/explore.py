@@ -1,5 +1,6 @@
 """Getting to know tables: sizes, column profiles, text search and summaries of measurements."""
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,12 @@ from bounceback.functions.text import as_text
 from bounceback.operators.reshape import stack
 from bounceback.sources.tables import small_table
 
+# Most searches are for a word, or for any of several.
+_PLAIN_WORDS = re.compile(r"[A-Za-z]+(\|[A-Za-z]+)*")
+
+# The only letters in the text of a number, a date or a time.
+_WORDS_IN_NUMBERS = "e nan infinity"
+
 
 def table_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The number of rows and columns of each table."""
@@ -80,8 +87,20 @@ def search_rows(rows: DataFrame, pattern: str) -> DataFrame:
     """
     if not pattern:
         return rows
-    cells = (as_text(quoted(field.name), field.dataType) for field in rows.schema)
-    return rows.where(any_of(cell.rlike(f"(?iu){pattern}") for cell in cells))
+    return rows.where(any_of(_matches(field, pattern) for field in rows.schema))
+
+
+def _matches(field: T.StructField, pattern: str) -> Column:
+    """Whether a cell has a match. Plain words are found several times faster without a regex."""
+    text = as_text(quoted(field.name), field.dataType)
+    by_regex = text.rlike(f"(?iu){pattern}")
+    if not _PLAIN_WORDS.fullmatch(pattern):
+        return by_regex
+    words = pattern.lower().split("|")
+    if isinstance(field.dataType, T.NumericType | T.DateType | T.TimestampType):
+        return by_regex if any(word in _WORDS_IN_NUMBERS for word in words) else F.lit(False)
+    is_ascii, lowered = F.length(text) == F.octet_length(text), F.lower(text)
+    return F.when(is_ascii, any_of(map(lowered.contains, words))).otherwise(by_regex)
 
 
 def preview(rows: DataFrame, order: Sequence[Column | str], size: int) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from bounceback.functions.columns import ColumnOrName, backticked
 from bounceback.functions.numbers import uniform_draw
 from bounceback.operators.skew import fetch_hot_keys, mark_hot_rows, sample_for_skew
+from bounceback.sources import schemas
 
 Aggregate = Callable[[ColumnOrName], Column]
 
@@ -164,6 +165,13 @@ def running(
     return OrderedGroups.of(rows, by, order, spread).with_columns(**columns).rows()
 
 
+def _position(rows: DataFrame, order: Sequence[str], share: Column) -> Column:
+    """Where a row or a cut lies. Both get the very same type, or each comparison would cast."""
+    types = dict(rows.dtypes)
+    fields = schemas.ddl({**{name: types[name] for name in order}, "_share": "double"})
+    return F.struct(*order, share).cast(f"struct<{fields}>")
+
+
 def _find_hot_groups(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> pa.Table | None:
     """The groups that need several slices, each with its ascending ``_cuts``.
 
@@ -181,7 +189,7 @@ def _find_hot_groups(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -
         .withColumn("_share", F.percent_rank().over(ties.orderBy("_rank")))
         .groupBy(*by)
         .agg(
-            F.sort_array(F.collect_list(F.struct(*order, "_share"))).alias("_cuts"),
+            F.sort_array(F.collect_list(_position(rows, order, F.col("_share")))).alias("_cuts"),
             (F.max("_share") > 0).alias("_has_ties"),
         )
     )
@@ -197,7 +205,7 @@ def _assign_slices(
     """Add ``_hot``, null for ordinary groups, and ``_slice``, the cuts at or before the row."""
     must_spread = spread and pc.any(hot_groups["_has_ties"]).as_py()
     share = uniform_draw(*spread) if must_spread else F.lit(0.0)
-    position = F.when(F.col("_hot").isNotNull(), F.struct(*order, share.alias("_share")))
+    position = F.when(F.col("_hot").isNotNull(), _position(rows, order, share))
     numbered = hot_groups.append_column("_hot", pa.array(range(hot_groups.num_rows), pa.int32()))
     sliced = mark_hot_rows(rows, numbered, by).withColumns(
         {"_position": position, "_slice": F.lit(0)}

@@ -1,5 +1,6 @@
 """Finding the *hot* keys that would overload one task, and joining on them evenly.
 
+The rows of a hot key are divided into *slices*, each a small part of what one task should get.
 Hot keys are found in a sample, which affects only how even the tasks are, never a result. The
 sample is sized for at most ``MAX_SLICES`` slices however large the table is, which bounds all
 that is fetched or broadcast here and in ``ordered``.
@@ -26,7 +27,7 @@ _MIN_SLICES = 4
 
 
 class SkewSample(NamedTuple):
-    """Sampled rows, so many of which stand for one slice, and more than so many for a hot key."""
+    """Sampled rows. ``per_slice`` of them fill a slice; over ``per_hot_key`` make a key hot."""
 
     rows: DataFrame
     per_slice: int

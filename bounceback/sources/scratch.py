@@ -77,6 +77,12 @@ def reusable(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else materialize(rows)
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Rows that a fit reads whole again and again, in Spark's own row format."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Rows kept on the executors for a ``with`` block. A lost part is computed again."""

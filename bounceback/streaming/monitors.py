@@ -13,6 +13,7 @@ from bounceback.operators.fairness import monthly_error_rates
 from bounceback.operators.rates import daily_activity
 from bounceback.operators.reshape import SUBGROUP
 from bounceback.operators.scores import attach_scores, distinct_scores
+from bounceback.sources.scratch import reusable
 from bounceback.streaming.sinks import upsert_stream
 
 
@@ -34,11 +35,12 @@ def track_clinical_counts(
 ) -> DataFrame:
     """Keep the ``clinical_counts`` of a fixed table's admissions current from three streams.
 
-    Rows are counted before the join, so a stay with very many of them weighs on no task.
+    Rows are counted before the join, so a stay with very many of them weighs on no task. Every
+    batch reads the admissions' ids, which are therefore picked out of the encounters only once.
     """
-    counts = clinical_counts(conditions, medications, procedures)
-    admitted = counts.join(index_admissions(encounters), KEY, "left_semi")
-    return upsert_stream(admitted, output_dir, "counts", [KEY], every)
+    admitted = reusable(index_admissions(encounters).select(KEY))
+    counts = clinical_counts(conditions, medications, procedures).join(admitted, KEY, "semi")
+    return upsert_stream(counts, output_dir, "counts", [KEY], every)
 
 
 def track_error_rates(

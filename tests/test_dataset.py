@@ -19,7 +19,7 @@ from bounceback.plans.dataset import build_dataset, publish_by_year, read_datase
 from bounceback.queries import cohort_sql, records_sql
 from bounceback.sources.records import read_records
 from bounceback.sources.schemas import DATASET
-from bounceback.sources.tables import read_table
+from bounceback.sources.tables import read_table, small_table
 from tests import awkward
 from tests.support import (
     assert_same_rows,
@@ -145,6 +145,17 @@ def test_search_looks_at_each_cell_by_itself(records, pattern, hits):
     assert sorted(by_key(search_rows(records.encounters, pattern), "id", "patient")) == hits
 
 
+@pytest.mark.parametrize("words", ["Sick|fi", "ss", "E", "NaN|nit", "true"])
+def test_plain_words_find_what_the_same_regex_finds(spark, words):
+    texts = ["SICK", "ſıcK", "ﬁne", "groß", "ö sick", "sic k", None]
+    numbers = [1e30, float("nan"), float("-inf"), 1.5]
+    cells = [(text, None, None) for text in texts] + [(None, x, x == 1.5) for x in numbers]
+    columns = {"id": "int", "text": "string", "number": "double", "flag": "boolean"}
+    rows = small_table(spark, [(number, *row) for number, row in enumerate(cells)], columns)
+    hits = by_key(search_rows(rows, words), "id", "text")
+    assert hits == by_key(search_rows(rows, f"(?:{words})"), "id", "text")
+
+
 def test_job_turns_raw_exports_into_one_ordered_csv(spark, exports, tmp_path):
     output = str(tmp_path / "dataset.csv")
     for _ in range(2):
