@@ -5,13 +5,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bounceback.llm import toxicity
+from bounceback.llm import quality, toxicity
 from bounceback.llm.decontamination import find_overlaps
+from bounceback.llm.extraction import BlockLabeller
 from bounceback.llm.jaccard import JaccardJoin
 from bounceback.llm.language import LanguageModel
 from bounceback.llm.learning import is_held_out
+from bounceback.llm.neighbours import GraphIndex
 from bounceback.llm.packing import pack
 from bounceback.llm.tokens import token_pieces
+from bounceback.llm.urls import ALLOW, BLOCK, Rule, judge_urls
 from bounceback.sources.sizing import spread_out
 from bounceback.sources.tables import read_stored
 
@@ -19,6 +22,25 @@ SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 TOKENIZER = "word_bpe_49k.json"
 
+QUERY_EVERY = 20
+NEIGHBOURS = 20
+
+URL_RULES = (
+    Rule(ALLOW, "com", "/"),
+    Rule(BLOCK, "example.com", "/en/"),
+    Rule(ALLOW, "www.example.com", "/en/"),
+    Rule(BLOCK, "net", "/es/"),
+    Rule(BLOCK, "net", "/fr/"),
+)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, and its length in code points."""
+    pages = read_stored(spark, data_dir, "pages")
+    text = BlockLabeller.fit(pages).main_text()
+    texts = spread_out(pages).select("page_id", "url", text.alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, as learned from those that are not ``held_out``."""
@@ -33,6 +55,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest neighbours, among all embeddings, of those whose id is a multiple of twenty."""
+    vectors = read_stored(spark, data_dir, "embeddings")
+    queries = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return GraphIndex.build(vectors).search(queries, NEIGHBOURS)
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in the training sequences."""
     return packing_manifest(_documents(spark, data_dir))
@@ -64,6 +93,13 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of every document, learned without labels, and whether to ``keep`` it."""
+    documents = _documents(spark, data_dir)
+    scored = documents.select("doc_id", quality.QualityModel.fit(documents).score().alias("score"))
+    return scored.withColumn("keep", F.col("score") >= quality.THRESHOLD)
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity of every document, as learned from the labels that are not ``held_out``."""
     documents = _documents(spark, data_dir)
@@ -74,6 +110,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to allow or block the URL of every page."""
+    return judge_urls(read_stored(spark, data_dir, "pages"), URL_RULES)
+
+
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of copies and near copies that every document is in."""
     return JaccardJoin.of(_documents(spark, data_dir)).components()
