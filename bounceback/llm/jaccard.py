@@ -62,7 +62,7 @@ class JaccardJoin:
         similarity: Similarity = NEAR_DUPLICATES,
         group_sets: int = GROUP_SETS,
     ) -> "JaccardJoin":
-        """Index the documents and store the texts of the candidates. They are read three times."""
+        """Index the documents, which are read up to four times and must not change meanwhile."""
         rows = summarize(documents, similarity)
         sets = materialize(
             rows.where("size > 0")
@@ -70,15 +70,15 @@ class JaccardJoin:
             .agg(F.min(_row_key()).alias("first"))
             .withColumn("set_id", F.monotonically_increasing_id())
         )
-        crowded = sets.groupBy("family").count().where("count > 1").select("family", "family")
-        pairs = materialize(candidate_families(rows, similarity).union(crowded))
-        paired = pairs.select(F.explode(F.array("family", "other_family")).alias("family"))
-        wanted = materialize(
-            sets.join(paired.distinct(), "family").select("set_id", "family", "size", "first")
+        pairs = materialize(candidate_families(rows, similarity))
+        mentions = _families_in(pairs).withColumn("is_paired", F.lit(True))
+        families = (
+            mentions.union(sets.select("family", F.lit(False)))
+            .groupBy("family")
+            .agg(F.count("*").alias("mentions"), F.max("is_paired").alias("is_paired"))
         )
-        texts = documents.select(_document_key().alias("first"), valid_text("text").alias("text"))
-        candidates = texts.join(broadcast_if_fits(wanted), "first").drop("first").distinct()
-        return cls(documents, similarity, group_sets, rows, sets, pairs, materialize(candidates))
+        candidates = sets.join(families.where("mentions > 1"), "family")
+        return cls(documents, similarity, group_sets, rows, sets, pairs, candidates)
 
     def membership(self) -> DataFrame:
         """Per row: ``doc_id``, ``n_shingles`` and the least id with that set, ``class_id``."""
@@ -90,8 +90,8 @@ class JaccardJoin:
 
         The pairs of a group of near copies grow with its square; ``components`` does not list them.
         """
-        groups = self._groups(self._candidates.withColumn("settled", F.lit(_UNSETTLED)))
-        links = self._links(groups, groups, self._family_pairs, spanning=False)
+        groups = self._groups(self._candidates, F.lit(_UNSETTLED), spanning=False)
+        links = self._links(groups, groups, spanning=False)
         for end in ("left", "right"):
             ids = self._sets.select("set_id", "first.doc_id").toDF(end, f"{end}_id")
             links = links.join(ids, end)
@@ -139,71 +139,84 @@ class JaccardJoin:
         do unless a family has several. The sets that are then in their family's largest component
         are *settled*, and need not meet others that have settled in the same one.
         """
-        groups = self._groups(self._candidates.withColumn("settled", F.lit(_UNSETTLED)))
-        links = self._links(groups, groups.where("part = 0"), self._family_pairs, spanning=True)
-        roots = connected_components(links)
+        groups = self._groups(self._candidates, F.lit(_UNSETTLED), spanning=True)
+        roots = connected_components(self._links(groups, groups.where("part = 0"), spanning=True))
         divided = groups.where("part > 0").select("family").distinct()
         if divided.isEmpty():
             return roots
 
-        ends = F.explode(F.array_distinct(F.array("family", "other_family"))).alias("end")
-        touching = self._family_pairs.select("*", ends).join(divided.toDF("end"), "end")
-        pairs = materialize(touching.drop("end").distinct())
-        families = pairs.select(ends).toDF("family").distinct()
-        sets = materialize(_with_roots(self._candidates.drop("text").join(families, "family"), roots))
+        ends = self._family_pairs.withColumn("end", F.explode(F.array("family", "other_family")))
+        involved = _families_in(ends.join(divided.toDF("end"), "end")).union(divided).distinct()
+        sets = self._sets.join(involved, "family").withColumn("is_paired", F.lit(True))
+        sets = materialize(_with_roots(sets, roots))
         sizes = sets.groupBy("family", "root").count()
-        largest = sizes.groupBy("family").agg(F.max(F.struct("count", "root")).root.alias("largest"))
-        settled = F.when(F.col("root") == F.col("largest"), F.col("root")).otherwise(_UNSETTLED)
-        groups = self._groups(sets.join(largest, "family").withColumn("settled", settled))
-        links = self._links(groups, groups, pairs, spanning=True)
+        largest = sizes.groupBy("family").agg(F.max(F.struct("count", "root")).alias("largest"))
+        settled = F.expr(f"if(root = largest.root, root, {_UNSETTLED})")
+        groups = self._groups(sets.join(largest, "family"), settled, spanning=True)
+        links = self._links(groups, groups, spanning=True)
         return connected_components(links.select("left", "right").union(roots))
 
-    def _groups(self, sets: DataFrame) -> DataFrame:
-        """Deal candidates into bounded ``part``s per family and ``settled``, and pack each."""
+    def _groups(self, sets: DataFrame, settled: Column, spanning: bool) -> DataFrame:
+        """Deal sets into a bounded ``part`` of their family and ``settled``, and read their texts.
+
+        Each group has its inner ``links``, and keeps its ``sets`` only if it may meet another.
+        """
         similarity, kind = self._similarity, ["family", "settled"]
+        sets = sets.withColumn("settled", settled)
         load = F.sum(F.greatest("size", F.lit(_USUAL_SIZE))) / (self._group_sets * _USUAL_SIZE)
-        parts = sets.groupBy(*kind).agg(F.ceil(load).alias("parts"))
-        part = F.pmod(F.xxhash64("set_id"), F.col("parts")).alias("part")
+        dealt = sets.join(sets.groupBy(*kind).agg(F.ceil(load).alias("parts")), kind).selectExpr(
+            *kind,
+            "pmod(xxhash64(set_id), parts) as part",
+            "is_paired or parts > 1 as meets_others",
+            "set_id",
+            "first",
+        )
 
         @F.arrow_udf(_GROUP)
         def packed(members: pa.Array) -> pa.Array:
             return _pack_groups(members, similarity)
 
         return materialize(
-            sets.join(parts, kind)
-            .select("set_id", *kind, part)
-            .join(self._candidates.select("set_id", "text"), "set_id")
-            .groupBy(*kind, "part")
-            .agg(F.collect_list(F.struct("set_id", "text")).alias("members"))
-            .select(*kind, "part", packed("members").alias("sets"))
+            self._documents.select(_document_key().alias("first"), valid_text("text").alias("text"))
+            .join(broadcast_if_fits(materialize(dealt)), "first")
+            .groupBy(*kind, "part", "meets_others")
+            .agg(F.collect_set(F.struct("set_id", "text")).alias("members"))
+            .withColumn("sets", packed("members"))
+            .withColumn("links", self._compared("sets", "sets", spanning))
+            .withColumn("sets", F.when(F.col("meets_others"), F.col("sets")))
+            .drop("members")
         )
 
-    def _links(
-        self, groups: DataFrame, probing: DataFrame, family_pairs: DataFrame, spanning: bool
-    ) -> DataFrame:
-        """Compare all groups with themselves, and the ``probing`` ones with paired families."""
-        similarity = self._similarity
-        others = groups.toDF(*[f"other_{name}" for name in groups.columns])
-        is_unsettled = F.col("settled") == _UNSETTLED
-        kinds = groups.select("family", "settled").distinct()
-        to_compare = (
-            family_pairs.join(kinds, "family")
-            .join(kinds.toDF("other_family", "other_settled"), "other_family")
-            .where(is_unsettled | (F.col("settled") != F.col("other_settled")))
-        )
+    def _links(self, groups: DataFrame, probing: DataFrame, spanning: bool) -> DataFrame:
+        """The links in all groups, and from ``probing`` ones to their own and paired families."""
+        columns = ["family", "settled", "part", "sets"]
+        meeting = groups.where("meets_others").select(columns)
+        kinds = meeting.select("family", "settled").distinct()
+        others = meeting.toDF(*[f"other_{name}" for name in columns])
         across = (
-            to_compare.join(probing, ["family", "settled"])
+            self._family_pairs.union(kinds.select("family").distinct().select("family", "family"))
+            .join(kinds, "family")
+            .join(kinds.toDF("other_family", "other_settled"), "other_family")
+            .where(f"settled = {_UNSETTLED} or settled != other_settled")
+            .join(probing.where("meets_others").select(columns), ["family", "settled"])
             .join(others, ["other_family", "other_settled"])
             .where("array(family, settled, part) < array(other_family, other_settled, other_part)")
-            .select("sets", "other_sets")
+            .select(self._compared("sets", "other_sets", spanning))
         )
-        within = groups.where(is_unsettled & (F.size("sets.ids") > 1)).select("sets", "sets")
+        return groups.select("links").union(across).select(F.inline_outer("links")).dropna()
+
+    def _compared(self, sets: str, other_sets: str, spanning: bool) -> Column:
+        similarity = self._similarity
 
         @F.arrow_udf(_LINKS)
         def compared(lefts: pa.Array, rights: pa.Array) -> pa.Array:
             return _compare_groups(lefts, rights, similarity, spanning)
 
-        return across.union(within).select(F.inline(compared("sets", "other_sets")))
+        return compared(sets, other_sets)
+
+
+def _families_in(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("family", "other_family")).alias("family"))
 
 
 def _row_key(text_hash: Column | None = None) -> Column:

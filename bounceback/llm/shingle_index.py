@@ -29,7 +29,7 @@ from bounceback.llm.arrays import (
 from bounceback.llm.broadcasts import broadcast_object
 from bounceback.llm.shingles import Similarity, locate
 from bounceback.llm.texts import chunks, map_texts, valid_text
-from bounceback.sources.scratch import materialize
+from bounceback.sources.scratch import cached, materialize
 
 # Together, two 64-bit digests that tell different sets apart.
 FINGERPRINT = ["digest", "second_digest"]
@@ -47,6 +47,7 @@ _SUMMARY = """struct<
     size: bigint, digest: bigint, second_digest: bigint, family: bigint,
     rare_prefix: array<bigint>, n_rare: bigint, common_prefix: array<bigint>
 >"""
+_MATCHES = "family bigint, other_family bigint, matches bigint, needed bigint"
 
 
 class _Common(NamedTuple):
@@ -85,8 +86,11 @@ def candidate_families(
         .select("shingle", tile.alias("tile"), "size", "position", "family")
         .repartition("shingle", "tile")
         .sortWithinPartitions("shingle", "tile", "size", "position")
-        .mapInArrow(lambda rows: _probe(rows, similarity), "family bigint, other_family bigint")
-        .distinct()
+        .mapInArrow(lambda rows: _probe(rows, similarity), _MATCHES)
+        .groupBy("family", "other_family")
+        .agg((F.sum("matches") >= F.min("needed")).alias("may_link"))
+        .where("may_link")
+        .drop("may_link")
     )
 
 
@@ -101,16 +105,18 @@ def _common_shingles(documents: DataFrame, similarity: Similarity) -> _Common:
                 repeated, counts = np.unique(shingles[~opens_run(shingles)], return_counts=True)
                 yield pa.record_batch({"shingle": repeated, "count": counts + 1})
 
-    counted = materialize(
+    repeated = (
         documents.select(valid_text("text"))
         .mapInArrow(repeats, "shingle bigint, count bigint")
         .groupBy("shingle")
         .agg(F.sum("count").alias("count"))
         .where(F.col("count") >= _LEAST_REPEATS)
     )
-    if counted.count() > MAX_COMMON_SHINGLES:
-        counted = counted.orderBy(F.desc("count"), "shingle").limit(MAX_COMMON_SHINGLES)
-    common = counted.toArrow().sort_by("shingle")
+    with cached(repeated) as counted:
+        if counted.count() > MAX_COMMON_SHINGLES:
+            commonest = counted.orderBy(F.desc("count"), "shingle")
+            counted = materialize(commonest.limit(MAX_COMMON_SHINGLES))
+        common = counted.toArrow().sort_by("shingle")
     return _Common(common["shingle"].to_numpy(), common["count"].to_numpy())
 
 
@@ -165,13 +171,24 @@ def _shared_entries(summaries: DataFrame) -> DataFrame:
 
 
 def _probe(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
+    """For pairs of families: in how many lists they match, and how many a link would need."""
     for shingle, tile, size, position, family in _whole_tiles(batches):
-        probe, found = similarity.probe_lists(np.cumsum(opens_run(shingle, tile)), size, position)
-        pairs = np.sort([family[probe], family[found]], axis=0)
-        pairs = pairs[:, pairs[0] < pairs[1]]
-        pairs = pairs[:, np.lexsort(pairs)]
-        lesser, greater = pairs[:, opens_run(*pairs)]
-        yield pa.record_batch({"family": lesser, "other_family": greater})
+        list_no = np.cumsum(opens_run(shingle, tile))
+        probe, found = similarity.probe_lists(list_no, size, position)
+        matches = {
+            "family": np.minimum(family[probe], family[found]),
+            "other_family": np.maximum(family[probe], family[found]),
+            "matches": list_no[probe],
+            "needed": similarity.least_matches(size[probe], size[found]),
+        }
+        yield from (
+            pa.table(matches)
+            .filter(family[probe] != family[found])
+            .group_by(["family", "other_family"], use_threads=False)
+            .aggregate([("matches", "count_distinct"), ("needed", "min")])
+            .rename_columns(list(matches))
+            .to_batches()
+        )
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:

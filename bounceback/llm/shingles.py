@@ -43,7 +43,8 @@ class Similarity:
             rolling *= ODD
             rolling += padded[shift : shift + len(rolling)]
         counts = np.maximum(words.counts - self.width + 1, words.counts > 0)
-        shingles, offsets = mix(rolling[ranges(firsts[:-1], counts)]).view(np.int64), offsets_of(counts)
+        shingles = mix(rolling[ranges(firsts[:-1], counts)]).view(np.int64)
+        offsets = offsets_of(counts)
         for own in np.split(shingles, offsets[1:-1]):
             own.sort()
         is_new = opens_run(shingles)
@@ -62,28 +63,37 @@ class Similarity:
         """In any one order of all shingles, linked sets share one among so many of their first."""
         return np.minimum(size - self.least_size(size) + 1, size)
 
+    def least_tail(self, size: np.ndarray, smaller_size: np.ndarray) -> np.ndarray:
+        """A match counts only if it leaves so many shingles in both sets, itself included."""
+        return -(-(self.least_overlap(size, smaller_size) + self.least_size(size)) // 2)
+
+    def least_matches(self, size: np.ndarray, smaller_size: np.ndarray) -> np.ndarray:
+        """How many such matches linked sets must have. They all lie within both prefixes."""
+        return self.least_overlap(size, smaller_size) - self.least_tail(size, smaller_size) + 1
+
     def probe_lists(
         self, list_no: np.ndarray, size: np.ndarray, position: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of index entries whose sets can link if this is the first shingle they share.
+        """The pairs of index entries that are a match, the one of the larger set first.
 
         Entries come sorted by list, set size and position in the set; those of one size are a
         *block*. An entry probes the blocks of fitting sizes up to its own. In each it reads up to
-        the first position that leaves too few shingles, and skips the rest of the block.
+        the first position that leaves too short a tail, and skips the rest of the block.
         """
         span = size.max(initial=0) + 1
         opens = opens_run(list_no, size)
         block_start, block_key = np.flatnonzero(opens), (list_no * span + size)[opens]
         entry_key = (np.cumsum(opens) - 1) * span + position
 
-        reachable = (size - position) * (100 + self.percent) // self.percent - size
+        most_overlap = 2 * (size - position) - self.least_size(size)
+        largest = np.minimum(most_overlap * (100 + self.percent) // self.percent - size, size)
         first = np.searchsorted(block_key, list_no * span + self.least_size(size))
-        end = np.searchsorted(block_key, list_no * span + np.minimum(reachable, size), "right")
+        end = np.searchsorted(block_key, list_no * span + largest, "right")
         visited = np.maximum(end - first, 0)
         probe, block = owners_of(visited), ranges(first, visited)
 
         start = block_start[block]
-        last_position = size[start] - self.least_overlap(size[probe], size[start])
+        last_position = size[start] - self.least_tail(size[probe], size[start])
         stop = np.searchsorted(entry_key, block * span + last_position, "right")
         read = np.maximum(np.minimum(stop, probe) - start, 0)
         return np.repeat(probe, read), ranges(start, read)
