@@ -66,16 +66,17 @@ LOOKALIKES = {
 # The channel, as negative log probabilities.
 _LOOKALIKE_COST = 2.0
 _FILLER_COST = 1.5
-_SPACING_COST = 0.3
+_SPACING_COST = 0.2
+_SPACED_BREAK_COST = 2.0
 _STRETCH_COST = 0.3
-_DOUBLING_COST = 5.0
+_DOUBLING_COST = 6.0
 _ODD_LITERAL_COST = 3.0
 
 # The language model sees so many letters back within a word, and trusts each longer history so far.
-_HISTORY = 3
+_HISTORY = 4
 _TRUST = 0.85
-_TABLE_BITS = 20
-_CODE_BITS = 21
+_TABLE_BITS = 21
+_CODE_BITS = 16
 
 # Symbols beside the letters: the end of a word, no character at all, and any symbol in a count.
 BREAK, NOTHING, _ANY = 0, 1, 2
@@ -98,7 +99,7 @@ class Lattice(NamedTuple):
 
 
 class Restored(NamedTuple):
-    """Texts as ``indices`` of restored ``units``; ``offsets`` divide the indices among the texts."""
+    """Texts as ``indices`` of restored ``units``; ``offsets`` divide them among the texts."""
 
     units: pa.Array
     indices: np.ndarray
@@ -197,7 +198,7 @@ class Deobfuscator:
 
 def advance(history: np.ndarray, symbol: np.ndarray) -> np.ndarray:
     """The last letters of the word so far, packed into one number, after one more symbol."""
-    longer = ((history << _CODE_BITS) | symbol) & ((1 << _CODE_BITS * _HISTORY) - 1)
+    longer = (history << _CODE_BITS) ^ symbol
     return np.where(symbol == NOTHING, history, np.where(symbol == BREAK, 0, longer))
 
 
@@ -209,7 +210,9 @@ def build_lattice(codes: np.ndarray, offsets: np.ndarray) -> Lattice:
     is_space = codes == SPACE
     is_punctuation = ~roles.is_inner & np.isin(codes, list(b"!(*|"))
     is_odd = (roles.is_filler | roles.is_lookalike) & ~is_space & ~is_punctuation
-    in_long_run = np.roll(roles.is_repeat, 1) | np.roll(roles.is_repeat, -1)
+    repeated = np.where(roles.is_repeat, codes, BREAK)
+    in_long_run = np.any([np.roll(repeated, gap) == codes for gap in (-2, -1, 1, 2)], axis=0)
+    keeping = _ODD_LITERAL_COST * is_odd + _SPACED_BREAK_COST * is_space
     skipping = np.select(
         [is_space, roles.is_repeat & in_long_run, roles.is_filler, roles.is_repeat],
         [_SPACING_COST, _STRETCH_COST, _FILLER_COST, _DOUBLING_COST],
@@ -219,7 +222,7 @@ def build_lattice(codes: np.ndarray, offsets: np.ndarray) -> Lattice:
     replacing = np.where(roles.is_lookalike[:, None] & (letters > 0), replacing[:, None], np.inf)
     return Lattice(
         np.column_stack([literal, np.full_like(codes, NOTHING), letters]),
-        np.column_stack([_ODD_LITERAL_COST * is_odd, skipping, replacing]).astype(np.float32),
+        np.column_stack([keeping, skipping, replacing]).astype(np.float32),
     )
 
 
@@ -252,8 +255,10 @@ class _Roles(NamedTuple):
         inner = in_word & follows_solid & (seen[1:] < np.repeat(seen[offsets[1:]], lengths))
         lookalike = in_word & (_LETTERS_LIKE[:, 0].take(codes, mode="clip") > 0)
         lookalike &= inner | (codes != ord("*"))
+        filler = inner & ~solid
         repeat = in_word & (solid | inner) & ~opens_run(codes, owners_of(lengths))
-        return cls(letter, inner, lookalike, inner & ~solid, repeat)
+        repeat |= solid & np.roll(filler, 1) & (np.roll(codes, 2) == codes)
+        return cls(letter, inner, lookalike, filler, repeat)
 
     @property
     def has_choice(self) -> np.ndarray:

@@ -12,6 +12,7 @@ into even passages, and its answer is the mean of all of theirs.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +22,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bounceback.functions.columns import ColumnOrName
-from bounceback.llm.arrays import ODD, as_lists, as_structs, owners_of, ranges, top_bits
-from bounceback.llm.learning import rows_of, stored_sample
+from bounceback.llm.arrays import ODD, as_structs, owners_of, ranges, top_bits
+from bounceback.llm.learning import rows_of, spread_sample
 from bounceback.llm.texts import SPACE, chunks, letters_of, map_texts, valid_text
+from bounceback.sources.scratch import materialize
 from bounceback.sources.tables import collect_bounded
 
 UNDETERMINED = "und"
@@ -145,25 +147,23 @@ def _training_sample(labelled: DataFrame, rows_per_language: int) -> DataFrame:
     turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id")))
     drawn = rows.select("doc_id", turn.alias("turn")).where(F.col("turn") <= rows_per_language)
     sample = rows_of(rows, drawn.select("doc_id").distinct(), "doc_id")
-    return stored_sample(sample.select("lang", valid_text("text").alias("text")))
+    return materialize(spread_sample(sample.select("lang", valid_text("text").alias("text"))))
 
 
 def _landmark_passages(sample: DataFrame, kernel: SpectrumKernel, landmarks: int) -> pa.Table:
-    """The ``lang`` and hashed ``grams`` of one passage each of texts that the languages take turns
-    to give. Every language gives at least one."""
+    """The ``lang`` and hashed ``grams`` of a passage each of equally many texts per language."""
 
     def middle_passages(texts: pa.Array) -> pa.Array:
         passages = [[] for _ in texts]
         for owners, presence in kernel.passages(texts):
             for text, row in zip(owners, presence, strict=True):
                 passages[text].append(np.flatnonzero(row))
-        chosen = [own[len(own) // 2] for own in passages]
-        return as_lists(np.concatenate(chosen), list(map(len, chosen)))
+        return pa.array([own[len(own) // 2] for own in passages], pa.list_(pa.int64()))
 
-    has_letters = map_texts(lambda texts: pa.array(np.diff(letters_of(texts)[1]) > 0), "text", "boolean")
+    usable = sample.where(F.col("text").rlike(r"\pL"))
+    turns = max(landmarks // max(usable.select("lang").distinct().count(), 1), 1)
     turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text")))
-    turns = max(landmarks // max(sample.select("lang").distinct().count(), 1), 1)
-    drawn = sample.where(has_letters).withColumn("turn", turn).where(F.col("turn") <= turns)
+    drawn = usable.withColumn("turn", turn).where(F.col("turn") <= turns)
     grams = map_texts(middle_passages, "text", "array<bigint>").alias("grams")
     chosen = drawn.select("lang", "turn", grams).toArrow()
     return chosen.sort_by([("lang", "ascending"), ("turn", "ascending")])
@@ -182,7 +182,7 @@ def _normal_equations(
         for batch in batches:
             for target, language in zip(np.eye(len(languages)), languages, strict=True):
                 own = batch["text"].filter(pc.equal(batch["lang"], language))
-                for _, presence in (found for some in chunks(own) for found in kernel.passages(some)):
+                for _, presence in chain.from_iterable(map(kernel.passages, chunks(own))):
                     shared = (presence @ landmarks.T).astype(np.float64)
                     values = shared / np.sqrt(np.outer(presence.sum(axis=1), sizes))
                     sums += np.hstack([values.T @ values, np.outer(values.sum(axis=0), target)])

@@ -5,8 +5,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bounceback.functions.columns import ColumnOrName, column
-from bounceback.sources.scratch import materialize
-from bounceback.sources.sizing import parallelism
 
 _MAX_SAMPLE_TASKS = 64
 _NEWTON_STEPS = 25
@@ -29,11 +27,10 @@ def rows_of(rows: DataFrame, drawn: DataFrame, key: str) -> DataFrame:
     return rows.join(keys, F.col(key).eqNullSafe(F.col("_drawn"))).drop("_drawn")
 
 
-def stored_sample(sample: DataFrame) -> DataFrame:
-    """The different rows of a bounded sample, stored in enough parts to keep the cores busy."""
-    spark = sample.sparkSession
-    tasks = min(spark.sparkContext.defaultParallelism, parallelism(spark), _MAX_SAMPLE_TASKS)
-    return materialize(sample.repartition(tasks, *sample.columns).distinct())
+def spread_sample(sample: DataFrame) -> DataFrame:
+    """The different rows of a bounded sample, in enough parts to keep the cores busy."""
+    tasks = min(sample.sparkSession.sparkContext.defaultParallelism, _MAX_SAMPLE_TASKS)
+    return sample.repartition(tasks, *sample.columns).distinct()
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:

@@ -29,7 +29,7 @@ from bounceback.llm.arrays import (
     row_sums,
     top_bits,
 )
-from bounceback.llm.learning import draw, fit_logistic, rows_of, sigmoid, stored_sample
+from bounceback.llm.learning import draw, fit_logistic, rows_of, sigmoid, spread_sample
 from bounceback.llm.texts import Words, byte_class, in_class, map_texts, valid_text
 from bounceback.sources.tables import collect_bounded
 
@@ -41,7 +41,7 @@ _EM_STEPS = 200
 
 # Each class is credited with this share of the rows in advance, voting as a fair labeller would.
 # That ties the classes to the meaning of the votes, even in a corpus that has no bad text.
-_ANCHOR_SHARE = 0.02
+_ANCHOR_SHARE = 0.005
 _ANCHOR_VOTES = np.array([[0.45, 0.2, 0.35], [0.01, 0.14, 0.85]])
 
 _FEATURE_BITS = 9
@@ -141,7 +141,7 @@ class QualityModel:
 
         ids = draw(documents.select("doc_id"), labelled_rows)
         texts = rows_of(documents.select("doc_id", "text"), ids, "doc_id")
-        sample = stored_sample(texts.select(valid_text("text").alias("text")))
+        sample = spread_sample(texts.select(valid_text("text").alias("text")))
         described = _votes(sample, labellers).select(
             F.xxhash64("text").alias("draw"),
             "votes",
@@ -221,8 +221,9 @@ def _features(texts: pa.Array) -> np.ndarray:
     whether it repeats the word before it, and whether it opens its text.
     """
     words = Words.of(texts)
-    hashes, earlier = (own := words.hashes()), _earlier(own, words)
-    shapes = np.minimum(words.ends - words.starts, 12) // 3 * 4 + (hashes == earlier) * 2 + (earlier == 0)
+    hashes, length_class = words.hashes(), np.minimum(words.ends - words.starts, 12) // 3
+    earlier = _earlier(hashes, words)
+    shapes = 4 * length_class + 2 * (hashes == earlier) + (earlier == 0)
     for places in (words.starts, np.maximum(words.ends - 2, words.starts), words.ends - 1):
         shapes = (shapes << 8) | _BLURRED[words.data[places]]
     rows = words.owners << _FEATURE_BITS

@@ -1,11 +1,10 @@
 """Scoring texts for toxicity after ``deobfuscation`` has restored them.
 
 The scorer learns a short lexicon of *cues*, which are words or their stems, from labelled texts. A
-logistic curve turns the number of cues in a text, and the number that a harmless text of its length
-would hold by chance, into a probability. So length alone never makes a text toxic.
+logistic curve turns the number of cues in a text, against the number that a harmless text of its
+length may hold by chance, into a probability. So length alone never makes a text toxic.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -16,49 +15,80 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bounceback.functions.columns import ColumnOrName
-from bounceback.llm.arrays import as_lists, as_structs, distinct, owners_of, row_sums
+from bounceback.llm.arrays import as_lists, as_structs, row_sums
 from bounceback.llm.deobfuscation import CHUNK_BYTES, Deobfuscator, Restored
-from bounceback.llm.learning import draw, fit_logistic, rows_of, sigmoid, stored_sample
-from bounceback.llm.texts import Words, chunks, map_texts, valid_text, with_final_space
+from bounceback.llm.learning import draw, fit_logistic, rows_of, sigmoid, spread_sample
+from bounceback.llm.texts import Words, map_texts, valid_text, with_final_space
 from bounceback.sources.scratch import materialize
+from bounceback.sources.sizing import broadcast_if_fits
 
 THRESHOLD = 0.7
 
-# A cue is a whole word, written with a final space, or a word's first so many letters.
-_STEM_LENGTHS = range(4, 10)
-_LONGEST_WORD = 40
+# A cue is a whole word, written with a final space, or the first letters of longer words.
+_SHORTEST_STEM, _LONGEST_STEM, _LONGEST_WORD = 3, 9, 40
 _MAX_CANDIDATES = 2048
+_MAX_EXCEPTIONS = 16_384
 
-# One text speaks for a stem with at most so many different words.
-_MAX_SUPPORT = 4
+# A word is no cue if it is in so many harmless texts, and in more of them than of toxic ones.
+_HARMLESS_TEXTS = 3
 
 # The log-likelihood ratio that a cue must reach, and how much less a toxic text counts towards the
 # next cue for each chosen one that it holds.
 _LEAST_GAIN = 7.0
-_EXPLAINED = 0.6
+_EXPLAINED = 0.9
 
+# Cues are commoner in some languages and topics, so a text may hold so many times the mean.
+_ALLOWANCE = 15
 _PENALTY = 0.05
 
 
+class Findings(NamedTuple):
+    """For each text, the numbers of the ``cues`` in it, repeats included, and its units."""
+
+    cues: pa.ListArray
+    length: pa.Array
+
+    def present(self) -> np.ndarray:
+        """Three rows: a text, a cue that it holds, and how often."""
+        pairs = [self.cues.value_parent_indices().to_numpy(), self.cues.flatten().to_numpy()]
+        return np.vstack(np.unique(pairs, axis=1, return_counts=True))
+
+
 class Lexicon(NamedTuple):
-    """The ``cues``, and the share of the words of harmless texts that begin with one."""
+    """The ``cues``, the harmless words that begin with one, and their rates in harmless text."""
 
-    cues: list[str]
-    chance: float
+    cues: tuple[str, ...] = ()
+    exceptions: tuple[str, ...] = ()
+    chances: np.ndarray = np.zeros(0)
 
-    def count(self, restored: Restored) -> tuple[np.ndarray, np.ndarray]:
-        """The cues and the units in each text."""
-        hits = np.zeros(len(restored.units), bool)
+    def find(self, restored: Restored) -> Findings:
+        """Look up each different unit once, and only split those into words that may hold a cue."""
+        cue = np.full(len(restored.units), -1, np.int32)
         if self.cues:
-            choices = "|".join(cue.replace(" ", r"(\PL|$)") for cue in self.cues)
-            found = pc.match_substring_regex(restored.units, rf"(^|\PL)({choices})")
-            hits = found.to_numpy(zero_copy_only=False)
-        return row_sums(hits[restored.indices], restored.offsets), np.diff(restored.offsets)
-
-    def features(self, hits: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """A constant, and by how many powers of e the cues outnumber those expected by chance."""
-        excess = np.log1p(hits) - np.log1p(self.chance * lengths)
-        return np.column_stack([np.ones(len(hits)), np.maximum(excess, 0)])
+            anywhere = pc.match_substring_regex(restored.units, "|".join(map(str.strip, self.cues)))
+            suspects = pc.indices_nonzero(anywhere)
+            lists = pc.split_pattern_regex(restored.units.take(suspects), r"\PL+")
+            unit, words = suspects.take(lists.value_parent_indices()), lists.flatten()
+            pattern = f"^(?P<cue>{'|'.join(self.cues)})"
+            (stem,) = pc.extract_regex(with_final_space(words), pattern).flatten()
+            is_harmless = pc.is_in(words, pa.array(self.exceptions, pa.string()))
+            counts = pc.and_not(pc.not_equal(stem, words), is_harmless)
+            cue[unit.filter(counts)] = pc.index_in(stem.filter(counts), pa.array(self.cues))
+        found = cue[restored.indices]
+        cues = as_lists(found[found >= 0], row_sums(found >= 0, restored.offsets))
+        return Findings(cues, pa.array(np.diff(restored.offsets)))
+
+    def with_chances(self, harmless: Findings) -> "Lexicon":
+        """Estimate the rates. A cue counts once per text, so that no one text sways them."""
+        texts = np.bincount(harmless.present()[1], minlength=len(self.cues))
+        return self._replace(chances=(texts + 0.1) / (harmless.length.to_numpy().sum() + 1000))
+
+    def features(self, found: Findings) -> np.ndarray:
+        """A constant, and by how many powers of e the cues outnumber those allowed by chance."""
+        (text, cue, hits), lengths = found.present(), found.length.to_numpy()
+        allowed = np.minimum(hits, _ALLOWANCE * lengths[text] * self.chances[cue])
+        totals = np.log1p([np.bincount(text, own, len(lengths)) for own in (hits, allowed)])
+        return np.column_stack([np.ones(len(lengths)), totals[0] - totals[1]])
 
 
 @dataclass(frozen=True)
@@ -82,24 +112,25 @@ class ToxicityModel:
         deobfuscator = Deobfuscator.fit(documents)
         toxic = F.col("toxic").cast("int")
         known = labels.where(F.col("doc_id").isNotNull() & toxic.isin(0, 1))
-        drawn = draw(known.groupBy("doc_id").agg((F.max(toxic) == 1).alias("toxic")), labelled_rows)
-        texts = rows_of(documents.select("doc_id", "text"), drawn, "doc_id")
-        typed = stored_sample(texts.select("toxic", valid_text("text").alias("text")))
-        sample = materialize(typed.withColumn("text", deobfuscator.restored_text()))
-
-        lexicon = Lexicon(_learn_cues(sample), 0.0)
-        toxic, hits, lengths = _count_cues(sample, lexicon)
-        lexicon = lexicon._replace(chance=(hits[~toxic].sum() + 1) / (lengths[~toxic].sum() + 1000))
-        weights = fit_logistic(lexicon.features(hits, lengths), toxic, _PENALTY)
-        return cls(deobfuscator, lexicon, weights)
+        by_id = known.groupBy("doc_id").agg((F.max(toxic) == 1).alias("toxic"))
+        texts = documents.select("doc_id", valid_text("text").alias("text"))
+        typed = spread_sample(rows_of(texts, draw(by_id, labelled_rows), "doc_id").drop("doc_id"))
+        restored = deobfuscator.restored_text().alias("text")
+        sample = materialize(typed.select(F.xxhash64("text").alias("key"), "toxic", restored))
+
+        lexicon = _learn_lexicon(sample)
+        toxic, *found = _find_in_sample(sample, lexicon)
+        lexicon = lexicon.with_chances(Findings(*[own.filter(pc.invert(toxic)) for own in found]))
+        features, targets = lexicon.features(Findings(*found)), toxic.to_numpy(zero_copy_only=False)
+        return cls(deobfuscator, lexicon, fit_logistic(features, targets, _PENALTY))
 
     def score(self, text: ColumnOrName = "text") -> Column:
         """The probability that a text is toxic. An empty one scores like any without a cue."""
         deobfuscator, lexicon, weights = self.deobfuscator, self.lexicon, self.weights
 
         def probability(texts: pa.Array) -> pa.Array:
-            hits, lengths = lexicon.count(deobfuscator.restore(texts))
-            return pa.array(sigmoid(lexicon.features(hits, lengths) @ weights))
+            found = lexicon.find(deobfuscator.restore(texts))
+            return pa.array(sigmoid(lexicon.features(found) @ weights))
 
         return map_texts(probability, text, "double", CHUNK_BYTES)
 
@@ -108,106 +139,81 @@ class ToxicityModel:
         return self.score(text) < threshold
 
 
-def _as_units(restored_texts: pa.Array) -> Restored:
-    words = Words.of(restored_texts)
-    coded = words.strings().dictionary_encode()
-    return Restored(coded.dictionary, coded.indices.to_numpy(), words.offsets)
-
-
-def _count_cues(sample: DataFrame, lexicon: Lexicon) -> list[np.ndarray]:
-    """The label, the cues and the length of each text of the sample."""
+def _find_in_sample(sample: DataFrame, lexicon: Lexicon) -> list[pa.Array]:
+    """The labels of the sample, whose texts are restored already, and then their ``Findings``."""
 
-    def count(texts: pa.Array) -> pa.Array:
-        hits, lengths = lexicon.count(_as_units(texts))
-        return as_structs(hits=hits, length=lengths)
+    def find(texts: pa.Array) -> pa.Array:
+        words = Words.of(texts)
+        coded = words.strings().dictionary_encode()
+        units = Restored(coded.dictionary, coded.indices.to_numpy(), words.offsets)
+        return as_structs(**lexicon.find(units)._asdict())
 
-    counts = map_texts(count, "text", "struct<hits: bigint, length: bigint>")
-    rows = sample.select("toxic", counts.alias("counts")).select("toxic", "counts.*").toArrow()
-    return [values.to_numpy() for values in rows.columns]
+    found = map_texts(find, "text", "struct<cues: array<int>, length: bigint>")
+    rows = sample.select("toxic", found.alias("found")).select("toxic", "found.*").toArrow()
+    return [values.combine_chunks() for values in rows.columns]
 
 
-def _stem_support(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
-    """The different stems, then in parallel: a text, a stem in it and the words that support it."""
-    lists = pc.split_pattern(pc.replace_substring_regex(texts, r"[^\pL ]+", " "), " ")
-    coded = lists.flatten().dictionary_encode()
-    words, span = with_final_space(coded.dictionary), len(coded.dictionary)
-    owners = owners_of(lists.value_lengths().to_numpy())
-    text, word = np.divmod(distinct(owners * span + coded.indices.to_numpy()), span)
-
-    letters = pc.utf8_length(coded.dictionary).to_numpy()
-    forms = [words, *[pc.utf8_slice_codeunits(words, 0, length) for length in _STEM_LENGTHS]]
-    is_word = (letters > 0) & (letters <= _LONGEST_WORD)
-    exists = np.array([is_word, *[letters >= length for length in _STEM_LENGTHS]])
-    stems = pa.concat_arrays(forms).dictionary_encode()
-    span, stem = len(stems.dictionary), stems.indices.to_numpy().reshape(len(forms), -1)
-    pairs, support = np.unique((text * span + stem[:, word])[exists[:, word]], return_counts=True)
-    return stems.dictionary, *np.divmod(pairs, span), np.minimum(support, _MAX_SUPPORT)
-
-
-def _support_by_class(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        labels, done = batch["toxic"].to_numpy(zero_copy_only=False), 0
-        for texts in chunks(batch["text"], CHUNK_BYTES):
-            stems, text, stem, support = _stem_support(texts)
-            toxic = np.bincount(stem, support * labels[done + text], len(stems)).astype(float)
-            total = np.bincount(stem, support, len(stems)).astype(float)
-            yield pa.record_batch({"stem": stems, "toxic": toxic, "total": total}).filter(total > 0)
-            done += len(texts)
-
-
-def _learn_cues(sample: DataFrame) -> list[str]:
-    """Count all stems by class in Spark, and choose among the most telling ones."""
-    toxic_chars = F.sum(F.length("text") * F.col("toxic").cast("int"))
-    (base_rate,) = sample.select(F.try_divide(toxic_chars, F.sum(F.length("text")))).first()
+def _learn_lexicon(sample: DataFrame) -> Lexicon:
+    """Count all words and stems by class in Spark, and choose among the most telling ones."""
+    word = F.explode(F.array_distinct(F.split("text", r"\PL+"))).alias("word")
+    mentions = sample.select("key", "toxic", word).where(F.length("word").between(1, _LONGEST_WORD))
+    words = materialize(
+        mentions.groupBy("word").agg(F.count_if("toxic").alias("bad"), F.count("*").alias("texts"))
+    )
+    precision = F.try_divide(F.sum("bad"), F.sum("texts"))
+    (base_rate,) = words.select(precision).first()
     if base_rate in (None, 0, 1):
-        return []
-    precision = F.col("toxic") / F.col("total")
-    candidates = (
-        sample.mapInArrow(_support_by_class, "stem string, toxic double, total double")
+        return Lexicon()
+
+    is_harmless = F.expr(f"texts - bad >= greatest({_HARMLESS_TEXTS}, bad + 1)")
+    stems = words.withColumn("stem", F.explode(_stems(F.col("word"))))
+    telling = (
+        stems.where(~is_harmless)
         .groupBy("stem")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total"))
-        .where(precision > (1 + base_rate) / 2)
-        .orderBy(F.desc(F.col("toxic") * F.log(precision / base_rate)), "stem")
+        .agg(F.sum("bad").alias("bad"), precision.alias("precision"))
+        .where(F.col("precision") > (1 + 2 * base_rate) / 3)
+        .orderBy(F.desc(F.col("bad") * F.log(F.col("precision") / base_rate)), "stem")
         .limit(_MAX_CANDIDATES)
-        .toArrow()["stem"]
-        .combine_chunks()
     )
+    suspects = stems.where(~is_harmless).join(F.broadcast(telling.select("stem")), "stem")
+    suspects = broadcast_if_fits(materialize(suspects.select("word", "stem")))
+    support = mentions.join(suspects, "word").groupBy("stem", "key", "toxic").count()
+    cues = _choose_cues(support.toArrow(), base_rate)
+
+    excepted = stems.where(is_harmless & F.col("stem").isin(cues))
+    exceptions = excepted.orderBy(F.desc("texts"), "word").limit(_MAX_EXCEPTIONS).collect()
+    return Lexicon(tuple(cues), tuple(row.word for row in exceptions))
 
-    def occurrences(texts: pa.Array) -> pa.Array:
-        stems, text, stem, support = _stem_support(texts)
-        candidate = pc.index_in(stems, candidates).fill_null(-1).to_numpy()[stem]
-        kept = candidate >= 0
-        found = as_structs(candidate=candidate[kept], support=support[kept].astype(np.int8))
-        return as_lists(found, np.bincount(text[kept], minlength=len(texts)))
 
-    found = map_texts(occurrences, "text", "array<struct<candidate: int, support: tinyint>>")
-    rows = sample.select("toxic", found.alias("found")).toArrow()
-    return _choose_cues(candidates.to_pylist(), rows, base_rate)
+def _stems(word: Column) -> Column:
+    beginnings = [
+        F.when(F.length(word) > length, F.left(word, F.lit(length)))
+        for length in range(_SHORTEST_STEM, _LONGEST_STEM + 1)
+    ]
+    return F.array_compact(F.array(F.concat(word, F.lit(" ")), *beginnings))
 
 
-def _choose_cues(candidates: list[str], rows: pa.Table, base_rate: float) -> list[str]:
+def _choose_cues(support: pa.Table, base_rate: float) -> list[str]:
     """Take the stem that best explains the toxic texts not yet explained, again and again.
 
-    Explaining away keeps out the other words of a toxic text that has many near copies. Of stems
-    that tie, the longest is taken, which is the least likely to begin a harmless word.
+    ``support`` counts the different words of each stem in each text. Explaining away keeps out the
+    other words of a toxic text that has near copies. Of stems that tie, the longest is taken, which
+    is the least likely to begin a harmless word.
     """
-    found = rows["found"].combine_chunks()
-    text = owners_of(found.value_lengths().to_numpy())
-    candidate, support = (values.to_numpy() for values in found.flatten().flatten())
-    unexplained = rows["toxic"].to_numpy().astype(float)
-    harmless = np.bincount(candidate, support * (1 - unexplained[text]), len(candidates))
-    is_open, lengths = np.ones(len(candidates), bool), np.array(list(map(len, candidates)))
-    cues = []
+    stems, stem = np.unique(support["stem"].to_numpy().astype(str), return_inverse=True)
+    text, words = support["key"].to_numpy(), support["count"].to_numpy()
+    unexplained = words * support["toxic"].to_numpy().astype(float)
+    harmless = np.bincount(stem, words - unexplained)
+    cues, is_open = [], np.ones(len(stems), bool)
     while is_open.any():
-        toxic = np.bincount(candidate, support * unexplained[text], len(candidates))
-        precision = np.clip(toxic / (toxic + harmless + 1e-9), base_rate, 1 - 1e-9)
+        toxic = np.bincount(stem, unexplained)
+        precision = np.clip(toxic / (toxic + harmless), base_rate, 1 - 1e-9)
         gain = toxic * np.log(precision / base_rate)
         gain += harmless * np.log((1 - precision) / (1 - base_rate))
-        best = np.lexsort((lengths, gain.round(6), is_open))[-1]
+        best = np.lexsort((np.strings.str_len(stems), gain.round(6), is_open))[-1]
         if gain[best] < _LEAST_GAIN:
             break
-        cues.append(cue := candidates[best])
-        holders = candidate == best
-        unexplained[text[holders]] *= _EXPLAINED ** support[holders]
-        is_open &= [not (stem.startswith(cue) or cue.startswith(stem)) for stem in candidates]
+        cues.append(cue := str(stems[best]))
+        unexplained[np.isin(text, text[stem == best])] *= _EXPLAINED
+        is_open &= ~np.strings.startswith(stems, cue) & ~np.strings.startswith(cue, stems)
     return cues
