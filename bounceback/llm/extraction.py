@@ -22,6 +22,7 @@ from bounceback.llm.recurrent import BiLstm, train
 from bounceback.llm.texts import map_texts, valid_text
 
 _BLOCKS_AT_ONCE = 8192
+_LONGEST_TRAINING_PAGE = 512
 _SHORTEST_PROSE = 40
 
 
@@ -47,13 +48,14 @@ class BlockLabeller:
         Pages have ``page_id`` and ``html``, and need no labels. Those that mark their article label
         themselves, and the prose of all is set in so many random ``layouts``.
         """
-        drawn = rows_of(pages.select("page_id", "html"), draw(pages.select("page_id"), sample_pages), "page_id")
-        fitting = drawn.where(F.octet_length("html") <= max_page_bytes)
-        sample = draw(fitting.select(valid_text("html").alias("html")), sample_pages).collect()
-        read = [blocks for (html,) in sample if (blocks := read_blocks(html))]
-        prose = [block.text for page in read for block in page if len(block.text) >= _SHORTEST_PROSE]
-        maker = Layouts(prose, seed)
-        labelled = [(page, marked_as_content(page)) for page in read if len(page) <= _BLOCKS_AT_ONCE // 16]
+        ids = draw(pages.select("page_id"), sample_pages)
+        drawn = rows_of(pages.select("page_id", valid_text("html").alias("html")), ids, "page_id")
+        fitting = drawn.select("html").where(F.octet_length("html") <= max_page_bytes)
+        sample = [read_blocks(html) for (html,) in draw(fitting, sample_pages).collect()]
+        sample = [page for page in sample if 0 < len(page) <= _LONGEST_TRAINING_PAGE]
+        texts = (block.text for page in sample for block in page)
+        maker = Layouts([text for text in texts if len(text) >= _SHORTEST_PROSE], seed)
+        labelled = [(page, marked_as_content(page)) for page in sample]
         labelled += [maker.page() for _ in range(layouts)]
         examples = [(block_vectors([page]), labels) for page, labels in labelled]
         return cls(train(examples, width, steps, seed))
@@ -70,7 +72,7 @@ class BlockLabeller:
 def _main_texts(network: BiLstm, pages: pa.Array) -> pa.Array:
     read = list(map(read_blocks, pages.tolist()))
     batches = bounded_slices(np.array(list(map(len, read))), _BLOCKS_AT_ONCE)
-    return pa.array([text for some in batches for text in _articles(network, read[some])], pa.string())
+    return pa.array([text for some in batches for text in _articles(network, read[some])])
 
 
 def _articles(network: BiLstm, pages: list[list[Block]]) -> list[str]:

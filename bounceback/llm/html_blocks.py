@@ -41,9 +41,9 @@ _IMPLIED_ENDS = {
 CONTENT_HINTS = "article content entry main post story".split()
 BOILERPLATE_HINTS = """
     ad advert advertisement alert aside banner breadcrumb button comment complementary consent
-    contentinfo cookie copyright dialog discussion footer form header label login masthead menu modal
-    nav navbar navigation newsletter notice pagination popup promo related reply search share sidebar
-    social sponsor sponsored subscribe toolbar widget
+    contentinfo cookie copyright dialog discussion footer form header label login masthead menu
+    modal nav navbar navigation newsletter notice pagination popup promo related reply search share
+    sidebar social sponsor sponsored subscribe toolbar widget
 """.split()
 
 _MARKUP = re.compile(
@@ -65,8 +65,8 @@ _IS_BLOCK = set(_BLOCK_TAGS)
 _CONTENT = sum(_BIT[name] for name in CONTENT_HINTS)
 _BOILERPLATE = sum(_BIT[name] for name in BOILERPLATE_HINTS)
 
-_WORD_BITS = 6
-_MEASURES = 10
+_WORD_BITS = 7
+_MEASURES = 11
 VECTOR_LENGTH = 2 * _PATH_BITS + (1 << _WORD_BITS) + _MEASURES
 
 
@@ -206,7 +206,7 @@ def block_vectors(pages: Sequence[Sequence[Block]]) -> np.ndarray:
 def _measures(page: Sequence[Block]) -> list[tuple]:
     holders = [block.box.parent or block.box for block in page]
     most = max((holder.chars for holder in holders), default=0) + 1
-    rows, last_depth = [], 0
+    rows, last_depth, fullest = [], 0, _within_fullest(page, holders)
     for (text, box, link_share, fork), holder in zip(page, holders, strict=True):
         left, entered, last_depth = last_depth - fork, box.depth - fork, box.depth
         rows.append(
@@ -215,6 +215,7 @@ def _measures(page: Sequence[Block]) -> list[tuple]:
                 link_share,
                 text[-1] in ".!?。",
                 "©" in text,
+                len(rows) in fullest,
                 holder.chars / most,
                 min((holder.parent or holder).chars / most, 1),
                 min(left, 6) / 3,
@@ -226,6 +227,19 @@ def _measures(page: Sequence[Block]) -> list[tuple]:
     return rows
 
 
+def _within_fullest(page: Sequence[Block], holders: Sequence[Box]) -> range:
+    """The numbers of the blocks that lie anywhere inside the box with the most text."""
+    if not page:
+        return range(0)
+    first = last = max(range(len(page)), key=lambda number: holders[number].chars)
+    depth = holders[first].depth
+    while first > 0 and page[first].fork >= depth:
+        first -= 1
+    while last + 1 < len(page) and page[last + 1].fork >= depth:
+        last += 1
+    return range(first, last + 1)
+
+
 def _read_attributes(attributes: str) -> tuple[int, bool]:
     """The bits of the words in class, id and role, and whether the element is hidden."""
     names, is_hidden = 0, False

@@ -32,7 +32,7 @@ _PHRASES = {
 }
 
 # Names that say nothing of what an element holds, and names of whole pages that would mislead.
-_NEUTRAL_NAMES = ["wrap", "container", "row", "col", "box", "inner", "block", "left", "item", "text"]
+_NEUTRAL_NAMES = "block box col container inner item left row text wrap".split()
 _PAGE_NAMES = ["page", "content", "main", "site has-sidebar", "layout with-menu", "wrapper"]
 
 _OPENS_CELL = re.compile(r"<td>(<div[^>]*>)+")
@@ -72,7 +72,7 @@ class Layouts:
         weights = {
             above + "".join(columns) + below: 20,
             f"{above}<table>{cells}</table>{below}": 2,
-            f"<table><tr><td>{above}{cells}<tr><td>{below}</table>": 2,
+            f"<table><tr><td>{above}{cells}<tr><td>{below}</table>": 5,
             self._article(): 1,
         }
         (html,) = self._random.choices(list(weights), list(weights.values()))
@@ -85,6 +85,9 @@ class Layouts:
         def text(least: int, most: int) -> str:
             return _MARK + self._prose(least, most)
 
+        def item() -> str:
+            return "<li>" + text(2, 25)
+
         def row() -> str:
             return "<tr>" + self._repeat(2, 3, lambda: f"<td>{text(1, 4)}")
 
@@ -92,7 +95,7 @@ class Layouts:
             lambda: paragraph.format(text(15, 200)): 24,
             lambda: paragraph.format(text(1, 15)): 5,
             lambda: self._element(["h2", "h3", "h4"], _MARK + self._words(1, 8)): 3,
-            lambda: self._element(["ul", "ol"], self._repeat(2, 5, lambda: "<li>" + text(2, 25))): 2,
+            lambda: self._element(["ul", "ol"], self._repeat(2, 5, item)): 2,
             lambda: self._element(["blockquote", "section", "div"], f"<p>{text(8, 80)}</p>"): 1,
             lambda: self._element(["blockquote", "pre", "figcaption"], text(4, 40)): 1.5,
             lambda: f"<table>{self._repeat(2, 3, row)}</table>": 0.5,
@@ -158,10 +161,11 @@ class Layouts:
 
     def _sidebar(self) -> str:
         def blurb() -> str:
-            return self._heading("links") + self._repeat(1, 2, lambda: f"<p>{self._prose(8, 70)}</p>")
+            paragraphs = self._repeat(1, 2, lambda: f"<p>{self._prose(8, 70)}</p>")
+            return self._heading("links") + paragraphs
 
-        inside = self._some((self._links, 0.8), (blurb, 0.6), (self._advert, 0.3), (self._form, 0.2))
-        return self._part("aside", "sidebar complementary widget aside", inside)
+        widgets = (self._links, 0.8), (blurb, 0.6), (self._advert, 0.3), (self._form, 0.2)
+        return self._part("aside", "sidebar complementary widget aside", self._some(*widgets))
 
     def _comments(self) -> str:
         is_signed, can_reply, is_boxed = self._chance(0.8), self._chance(0.4), self._chance(0.85)
@@ -180,7 +184,8 @@ class Layouts:
 
     def _footer(self) -> str:
         text = self._repeat(1, 2, lambda: self._maybe_paragraph(self._wording("footer", 3, 30)))
-        return self._part("footer", "footer copyright contentinfo", self._some((self._menu, 0.4)) + text)
+        inside = self._some((self._menu, 0.4)) + text
+        return self._part("footer", "footer copyright contentinfo", inside)
 
     def _part(self, tag: str, names: str, inside: str) -> str:
         """An element that may or may not tell, by its tag or its class, what it holds."""

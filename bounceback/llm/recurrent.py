@@ -57,7 +57,7 @@ class BiLstm(NamedTuple):
 
     @classmethod
     def untrained(cls, inputs: int, width: int, random: np.random.Generator) -> "BiLstm":
-        """Random weights. The gates are input, forget, output and candidate; forgetting starts low."""
+        """Random weights. The gates are input, forget, output and candidate, in this order."""
 
         def drawn(*shape: int) -> np.ndarray:
             return random.normal(0, shape[-2] ** -0.5, shape)
@@ -123,7 +123,7 @@ class BiLstm(NamedTuple):
             output, cell = output[:, : step.stop - step.start], cell[:, : step.stop - step.start]
             gates = inputs[:, step] + output @ self.state_weights
             opened, candidate = sigmoid(gates[..., :-width]), np.tanh(gates[..., -width:])
-            keep, forget, show = opened[..., :width], opened[..., width:-width], opened[..., -width:]
+            keep, forget, show = (opened[..., at : at + width] for at in (0, width, 2 * width))
             squashed = np.tanh(next_cell := forget * cell + keep * candidate)
             states.append((output, cell, keep, forget, show, candidate, squashed))
             output, cell = show * squashed, next_cell
@@ -142,7 +142,8 @@ def train(
     network = BiLstm.untrained(examples[0][0].shape[1], width, random)
     moments = [np.zeros((2, *weights.shape), np.float32) for weights in network]
     for step in range(1, steps + 1):
-        batch = [examples[index] for index in random.integers(len(examples), size=_SEQUENCES_PER_STEP)]
+        drawn = random.integers(len(examples), size=_SEQUENCES_PER_STEP)
+        batch = [examples[index] for index in drawn]
         vectors, labels = map(np.concatenate, zip(*batch))
         gradients = network.gradient(vectors, np.array([len(own) for _, own in batch]), labels)
         norm = np.sqrt(sum(np.square(gradient).sum() for gradient in gradients))
