@@ -13,7 +13,7 @@ from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
@@ -29,7 +29,9 @@ TURNS_PER_PART = 256
 
 _PLACES = ("start", "end", "text_start", "text_end")
 _TURN = pa.struct({"role": pa.string(), **dict.fromkeys(_PLACES, pa.int64())})
-_RENDERING = pa.struct({"text": pa.string(), "turns": pa.list_(_TURN), "rewrites_history": pa.bool_()})
+_RENDERING = pa.struct(
+    {"text": pa.string(), "turns": pa.list_(_TURN), "rewrites_history": pa.bool_()}
+)
 _DIGESTS = {
     "n_turns": pa.int64(),
     "turns_sha256": pa.string(),
@@ -44,8 +46,8 @@ _DIGESTS_AT_ONCE = 4096
 class Turn(NamedTuple):
     """Where a turn with its markup lies, and where its text, in code points from 0.
 
-    ``start`` and ``end`` are None if a later turn rewrote this one. The other two are None if the
-    template does not show the text exactly once.
+    ``start`` and ``end`` are None if the turn rewrote earlier ones or was itself rewritten. The
+    other two are None if the template does not show the text exactly once.
     """
 
     role: str
@@ -74,7 +76,7 @@ def locate_turns(template: Template, messages: Sequence[Message]) -> Rendering:
             intact[number] = Turn(message.role, len(before), len(text), *span)
         else:
             rewrites = True
-            intact = {key: turn for key, turn in intact.items() if text.startswith(before[: turn.end])}
+            intact = {no: old for no, old in intact.items() if text.startswith(before[: old.end])}
     turns = [
         intact.get(number) or Turn(role, None, None, *_text_span(template, messages, number, text))
         for number, (role, _) in enumerate(messages)
@@ -115,12 +117,9 @@ def format_conversations(
 
     @F.arrow_udf(from_arrow_type(_RENDERING))
     def rendered(conversations: pa.Array) -> pa.Array:
-        fields = (zip(*[field.tolist() for field in own.values.flatten()[1:]]) for own in conversations)
-        found = [locate_turns(template, list(map(Message._make, messages))) for messages in fields]
+        found = [locate_turns(template, _messages(own.values)) for own in conversations]
         return pa.array(found, _RENDERING)
 
-    trained = F.filter("turns", lambda turn: turn.role.isin(*loss_roles) & turn.text_end.isNotNull())
-    mask = F.transform(trained, lambda t: F.struct(t.text_start.alias("start"), t.text_end.alias("end")))
     return (
         numbered.groupBy(
             "conv_id",
@@ -130,7 +129,7 @@ def format_conversations(
         .agg(F.sort_array(F.collect_list(F.struct("position", "role", "text"))).alias("messages"))
         .select("conv_id", "part", "n_parts", rendered("messages").alias("rendering"))
         .select("conv_id", "part", "n_parts", "rendering.*")
-        .withColumn("loss_mask", mask)
+        .withColumn("loss_mask", _loss_mask(loss_roles))
     )
 
 
@@ -150,6 +149,18 @@ def audit_markup(formatted: DataFrame) -> DataFrame:
     return parts.where("n_parts = 1").union(long).mapInArrow(_digest_all, returns)
 
 
+def _messages(turns: pa.StructArray) -> list[Message]:
+    return list(map(Message, turns.field("role").tolist(), turns.field("text").tolist()))
+
+
+def _loss_mask(roles: Collection[str]) -> Column:
+    def span(turn: Column) -> Column:
+        ends = F.struct(turn.text_start.alias("start"), turn.text_end.alias("end"))
+        return F.when(turn.role.isin(*roles) & turn.text_end.isNotNull(), ends)
+
+    return F.array_compact(F.transform("turns", span))
+
+
 def _text_span(
     template: Template, messages: Sequence[Message], number: int, rendered: str
 ) -> tuple[int | None, int | None]:

@@ -112,8 +112,8 @@ def _search(
     overlap = overlap_with(next(blocks))
     rows = documents.select(carried.alias("carried"), "text", overlap.alias("overlap"))
     for block in blocks:
-        more = overlap_with(block)
-        lists = [F.concat(f"overlap.{name}", more[name]).alias(name) for name in ("spans", "matches")]
+        so_far, more = F.col("overlap"), overlap_with(block)
+        lists = [F.concat(so_far[name], more[name]).alias(name) for name in ("spans", "matches")]
         rows = materialize(rows).withColumn("overlap", F.struct("overlap.n_words", *lists))
     return rows
 

@@ -40,7 +40,10 @@ class GraphIndex:
 
     @classmethod
     def build(
-        cls, vectors: DataFrame, builder: GraphBuilder = GraphBuilder(), shard_rows: int = SHARD_ROWS
+        cls,
+        vectors: DataFrame,
+        builder: GraphBuilder = GraphBuilder(),
+        shard_rows: int = SHARD_ROWS,
     ) -> "GraphIndex":
         """Index every usable row, in shards of about ``shard_rows``."""
         shards = _parts(vectors, shard_rows)
@@ -67,9 +70,9 @@ class GraphIndex:
             lambda shard, block: _search_shard(shard, block, k, beam),
             "query_id bigint, vec_id bigint, score double",
         )
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
-        return ranked.where(F.col("rank") <= k)
+        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        rank = F.row_number().over(nearest_first).alias("rank")
+        return found.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -97,7 +100,8 @@ def _each_of(parts: int) -> Column:
 
 def _grouped(rows: DataFrame, keys: list[str], groups: int) -> GroupedData:
     """Groups are small but costly, so the number of tasks is not left to their size in bytes."""
-    return rows.repartition(min(4 * groups, 4 * parallelism(rows.sparkSession)), *keys).groupBy(*keys)
+    tasks = 4 * min(groups, parallelism(rows.sparkSession))
+    return rows.repartition(tasks, *keys).groupBy(*keys)
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
@@ -106,8 +110,8 @@ def _matrix(rows: pa.Table) -> np.ndarray:
 
 
 def _index_shard(rows: pa.Table, builder: GraphBuilder) -> pa.Table:
-    ids = rows["vec_id"].to_numpy()
-    vectors, node, copies = np.unique(_matrix(rows), axis=0, return_inverse=True, return_counts=True)
+    ids, matrix = rows["vec_id"].to_numpy(), _matrix(rows)
+    vectors, node, copies = np.unique(matrix, axis=0, return_inverse=True, return_counts=True)
     edges, entries = builder.build(vectors)
     nodes, exists = np.arange(len(vectors)), edges != NO_NODE
     return pa.table(

@@ -62,12 +62,12 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     Sequences are numbered from 0 and filled without gaps. Pieces need ``doc_id``, ``piece`` and a
     ``length`` from 1 to ``capacity``; any other length is an error. Further columns are carried
     along, except that the two new ones replace their namesakes. Repeated rows and null ids get
-    slots of their own. The result does not depend on how the pieces are partitioned.
+    slots of their own. Which slots a piece's id gets does not depend on the partitioning.
     """
     spark = pieces.sparkSession
     carried = F.struct(*map(quoted, pieces.drop("sequence_id", "offset").columns))
-    draw = F.xxhash64("doc_id", "piece")
-    stored = materialize(pieces.select("length", draw.alias("draw"), carried.alias("carried")))
+    stored = materialize(pieces.select("length", carried.alias("carried")))
+    stored = stored.withColumn("draw", F.xxhash64("carried.doc_id", "carried.piece"))
     histogram = _length_histogram(stored, capacity)
     columns = dict.fromkeys(Slots._fields, "bigint")
     plan = small_table(spark, plan_slots(histogram, capacity), columns)
@@ -89,13 +89,14 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     A sequence has no more pieces than tokens, which bounds each group.
     """
     pieces = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         packed.groupBy("sequence_id")
         .agg(pieces.alias("pieces"), F.sum("length").alias("length"))
         .select(
             "sequence_id",
             "length",
-            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            joined.alias("ids"),
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.offset").alias("offsets"),
         )
@@ -118,11 +119,12 @@ def _ranked_within_length(pieces: DataFrame, histogram: Mapping[int, int]) -> Da
         [(length, -(-count // slice_rows)) for length, count in histogram.items()],
         {"length": "bigint", "slices": "bigint"},
     )
-    sliced = pieces.join(F.broadcast(slices), "length").withColumn("slice", F.pmod("draw", "slices"))
+    sliced = pieces.join(F.broadcast(slices), "length")
+    sliced = sliced.withColumn("slice", F.pmod("draw", "slices"))
     so_far = F.sum("count").over(Window.partitionBy("length").orderBy("slice"))
     counted = sliced.groupBy("length", "slice").count()
     earlier = counted.select("length", "slice", (so_far - F.col("count")).alias("earlier"))
-    in_slice = Window.partitionBy("length", "slice").orderBy("draw", F.col("carried").cast("string"))
+    in_slice = Window.partitionBy("length", "slice").orderBy("draw")
     return (
         sliced.withColumn("place", F.row_number().over(in_slice) - 1)
         .join(F.broadcast(earlier), ["length", "slice"])

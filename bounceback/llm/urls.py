@@ -69,7 +69,8 @@ class Propagation:
         host is blocked if its distrust reaches the threshold and exceeds its trust.
         """
         is_blocked = F.max(F.col("verdict") == BLOCK).alias("is_distrust")
-        start = materialize(seeds.dropna(subset=["host", "verdict"]).groupBy("host").agg(is_blocked))
+        named = seeds.dropna(subset=["host", "verdict"])
+        start = materialize(named.groupBy("host").agg(is_blocked))
         steps = self._spread(edges, start.withColumn("mass", F.lit(1.0)))
         distrust = F.when(F.col("is_distrust"), F.col("mass")).otherwise(0.0)
         scores = steps.groupBy("host").agg(
@@ -157,14 +158,15 @@ def _ascii_lower(text: Column) -> Column:
 
 def _longest_fit(rules: Sequence[Rule]) -> Column:
     """Rules are a short policy and part of the plan; long lists of hosts belong in the seeds."""
-    fits = [
-        F.when(
-            F.concat(F.lit("."), "host").endswith(f".{rule.host}") & F.col("path").startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")),
-        )
-        for rule in sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != BLOCK))
-    ]
-    return F.coalesce(*fits, F.lit(None).cast("struct<rule: string, verdict: string>"))
+
+    def fit(rule: Rule) -> Column:
+        on_host = F.concat(F.lit("."), "host").endswith(f".{rule.host}")
+        named = F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")
+        return F.when(on_host & F.col("path").startswith(rule.path), F.struct(*named))
+
+    in_order = sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != BLOCK))
+    no_fit = F.lit(None).cast("struct<rule: string, verdict: string>")
+    return F.coalesce(*map(fit, in_order), no_fit)
 
 
 def _seeds_of(ruled: DataFrame, suspect_words: Iterable[str]) -> DataFrame:

@@ -35,7 +35,8 @@ def news(title, body, prose):
 
 def nameless(title, body, prose):
     return f"""<body><div class="q1"><a href="/">{prose(1)}</a> | <a href="/b">{prose(2)}</a></div>
-    <div class="q2"><div class="q3"><ul><li><a href="/1">{prose(3)}</a><li><a href="/2">{prose(4)}</a>
+    <div class="q2"><div class="q3">
+    <ul><li><a href="/1">{prose(3)}</a><li><a href="/2">{prose(4)}</a>
     <li><a href="/3">{prose(2)}</a></ul></div><div class="q4"><h1>{title}</h1>{body}</div></div>
     <div class="q5">&copy; 2019 {prose(6)} <a href="/p">Privacy</a></div>"""
 
