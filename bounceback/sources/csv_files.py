@@ -5,19 +5,24 @@ file between tasks. Tables are therefore written as parts of bounded length, and
 elsewhere is cut between its records before it is parsed.
 """
 
+import re
 from collections.abc import Collection, Mapping
+from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
 from bounceback.functions.columns import quoted
+from bounceback.functions.parsing import parsed
 from bounceback.sources import folders, schemas
-from bounceback.sources.lines import locate_lines, numbered_lines
-from bounceback.sources.scratch import temporary_path
-from bounceback.sources.sizing import LONG_CSV_BYTES, broadcast_if_fits, input_bytes
+from bounceback.sources.long_csv import cut_between_records, reads_line_by_line
+from bounceback.sources.sizing import LONG_CSV_BYTES, input_bytes
 
 ROWS_PER_FILE = 500_000
 
+_LONGEST_HEADER = 1 << 15
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -51,14 +56,29 @@ def browse_csv(spark: SparkSession, path: str, keep_text: Collection[str] = ())
     ``keep_text`` gives the lower-case names of labels, which stay as written even if they look
     like numbers.
     """
-    _require(spark, path)
-    source, options = _splittable(spark, path)
-    types = [kind for _, kind in spark.read.options(**options).csv(source, inferSchema=True).dtypes]
-    layout = {
-        name: "string" if name.lower() in keep_text else kind
-        for name, kind in zip(_header(spark, path), types, strict=True)
-    }
-    return spark.read.options(**options).csv(source, schemas.ddl(layout))
+    files = _Files.at(spark, path)
+    parts = files.splittable()
+    return parts.read(_inferred(files.header(), parts, keep_text))
+
+
+def preview_csv(spark: SparkSession, path: str, size: int) -> DataFrame:
+    """The first rows as they are stored, after a ``row_no`` from 1, typed as by ``browse_csv``.
+
+    Parts follow each other in the order of their names.
+    """
+    files = _Files.at(spark, path)
+    layout, found = _inferred(files.header(), files.splittable()), []
+    for part in sorted(files.listing.inputFiles()):
+        if (missing := size - sum(map(len, found))) > 0 or not found:
+            found.append(files._replace(path=unquote(part)).read(layout).limit(missing).toArrow())
+    rows = pa.concat_tables(found)
+    numbers = pa.array(range(1, rows.num_rows + 1), pa.int32())
+    return spark.createDataFrame(rows.add_column(0, "row_no", numbers))
+
+
+def csv_header(spark: SparkSession, path: str) -> list[str]:
+    """The names of a CSV table's columns."""
+    return _Files.at(spark, path).header()
 
 
 def read_csv(
@@ -70,10 +90,11 @@ def read_csv(
     """Read declared columns, finding each in the header by its name or alias, in any case.
 
     Other columns are ignored; if none are declared, all are read as text. A missing file or column
-    fails at once.
+    fails at once. Values are ``parsed``, so one that its type cannot hold fails with the column's
+    name, and ``63000.0`` is a whole number.
     """
-    _require(spark, path)
-    as_text = dict.fromkeys(_header(spark, path), "string")
+    files = _Files.at(spark, path)
+    as_text = dict.fromkeys(files.header(), "string")
     columns, aliases = columns or as_text, aliases or {}
     spelling = {name.lower(): name for name in as_text}
     found = {
@@ -83,73 +104,60 @@ def read_csv(
     missing = [name for name, heading in found.items() if heading is None]
     if missing:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
-    typed = scan_csv(spark, path, as_text | {found[name]: columns[name] for name in columns})
-    return typed.select(*map(quoted, found.values())).toDF(*found)
+    typed = [
+        parsed(quoted(found[name]), kind, f"The column {name} of {path}").alias(name)
+        for name, kind in columns.items()
+    ]
+    return files.splittable().read(as_text, mode="FAILFAST").select(*typed)
 
 
 def scan_csv(spark: SparkSession, path: str, layout: schemas.Columns) -> DataFrame:
-    """Read files that have exactly these columns. A value of another type fails the job."""
-    source, options = _splittable(spark, path)
-    return spark.read.options(**options).csv(source, schemas.ddl(layout), mode="FAILFAST")
-
-
-def _require(spark: SparkSession, path: str) -> None:
-    if not folders.exists(spark, path):
-        raise FileNotFoundError(f"There is no CSV file at {path}")
-
-
-def _header(spark: SparkSession, path: str) -> list[str]:
-    return spark.read.options(**_READING).csv(path).columns
-
-
-def _splittable(spark: SparkSession, path: str) -> tuple[str, dict]:
-    """Where and with which options to read a table so that no task gets a long file whole."""
-    files, limit = spark.read.format("binaryFile").load(path), LONG_CSV_BYTES.of(spark)
-    if input_bytes(files) <= limit or files.where(F.col("length") > limit).isEmpty():
-        return path, _READING
-    if spark.read.text(path).where(_toggles_quoting("value")).isEmpty():
-        return path, {**_READING, "multiLine": False}
-    line_end = "\r\n" if spark.read.text(path, lineSep="\n").first().value.endswith("\r") else "\n"
-    return _cut_between_records(spark, path), {**_READING, "header": False, "lineSep": line_end}
-
-
-def _toggles_quoting(line: str) -> Column:
-    """Whether a line opens a field that goes on in the next line, or closes one."""
-    return F.regexp_count(line, F.lit('"')) % 2 == 1
-
-
-def _cut_between_records(spark: SparkSession, path: str) -> str:
-    """Copy well-quoted files to headless parts of whole records, and return their folder.
-
-    Each block of a file becomes a part. If an odd number of earlier lines toggle the quoting, the
-    block begins inside a record, whose remaining lines go to the block in which it began.
-    """
-    folder, line_no = temporary_path(spark), F.col("line_no")
-    toggles = _toggles_quoting("line_text")
-    earlier = (
-        Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    begun_in = F.when(
-        F.sum("toggles").over(earlier) % 2 == 1,
-        F.max(F.when(F.col("toggles") > 0, F.col("block"))).over(earlier),
-    )
-    stays_in_block = F.col("begun_in").isNull() | (line_no > F.col("first_toggle"))
-    with numbered_lines(locate_lines(spark.read.text(path, lineSep="\n"), path)) as lines:
-        if lines.where(line_no == 1).select("line_text").distinct().count() > 1:
-            raise ValueError(f"The files in {path} have different headers")
-        blocks = lines.groupBy("file_name", "block").agg(
-            F.count_if(toggles).alias("toggles"),
-            F.min(F.when(toggles, line_no)).alias("first_toggle"),
-        )
-        beginnings = broadcast_if_fits(blocks.withColumn("begun_in", begun_in))
-        (
-            lines.where(line_no > 1)
-            .join(beginnings, ["file_name", "block"])
-            .withColumn("part", F.when(stays_in_block, F.col("block")).otherwise(F.col("begun_in")))
-            .repartition("file_name", "part")
-            .sortWithinPartitions("file_name", "line_no")
-            .select("line_text")
-            .write.option("maxRecordsPerFile", 0)
-            .text(folder)
-        )
-    return folder
+    """Read back what ``write_csv`` made of exactly these columns."""
+    return _Files.at(spark, path).splittable().read(layout, mode="FAILFAST")
+
+
+class _Files(NamedTuple):
+    """The files of a table, and the options that read them."""
+
+    path: str
+    listing: DataFrame
+    options: dict
+
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> "_Files":
+        """Lines end as the header's does. Left to itself, Spark would alter those inside fields."""
+        if not folders.exists(spark, path):
+            raise FileNotFoundError(f"There is no CSV file at {path}")
+        listing = spark.read.format("binaryFile").load(path)
+        names = map(unquote, sorted(listing.inputFiles()))
+        heads = (folders.first_bytes(spark, name, _LONGEST_HEADER) for name in names)
+        header, line_end = re.match(rb"([^\r\n]*)(\r?\n?)", next(filter(None, heads), b"")).groups()
+        if line_end and not header.strip():
+            raise ValueError(f"The first line of {path} is not a header")
+        return cls(path, listing, {**_READING, "lineSep": line_end.decode() or "\n"})
+
+    def read(self, layout: schemas.Columns | None = None, **options) -> DataFrame:
+        reader = self.listing.sparkSession.read.options(**self.options, **options)
+        return reader.csv(self.path, schemas.ddl(layout) if layout else None)
+
+    def header(self) -> list[str]:
+        return self.read().columns
+
+    def splittable(self) -> "_Files":
+        """The same records, in a form of which no task gets a long file whole."""
+        spark, line_end = self.listing.sparkSession, self.options["lineSep"]
+        limit = LONG_CSV_BYTES.of(spark)
+        if input_bytes(self.listing) <= limit or self.listing.where(f"length > {limit}").isEmpty():
+            return self
+        if reads_line_by_line(spark, self.path, line_end):
+            return self._replace(options={**_READING, "multiLine": False})
+        parts = cut_between_records(spark, self.path, line_end[-1])
+        return self._replace(path=parts, options={**self.options, "header": False})
+
+
+def _inferred(header: list[str], parts: _Files, keep_text: Collection[str] = ()) -> schemas.Columns:
+    types = [kind for _, kind in parts.read(inferSchema=True).dtypes]
+    return {
+        name: "string" if name.lower() in keep_text else kind
+        for name, kind in zip(header, types, strict=True)
+    }

@@ -36,6 +36,17 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def first_bytes(spark: SparkSession, file: str, count: int) -> bytes:
+    """The beginning of a file, decompressed if its name asks for that, without running a job."""
+    file_system, location = resolve(spark, file)
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+    codec, stream = codecs(file_system.getConf()).getCodec(location), file_system.open(location)
+    try:
+        return bytes((codec.createInputStream(stream) if codec else stream).readNBytes(count))
+    finally:
+        stream.close()
+
+
 def is_finished(spark: SparkSession, folder: str) -> bool:
     """Whether the write into a folder ran to its end."""
     return exists(spark, f"{folder}/{_MARKER}")

@@ -6,10 +6,11 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from bounceback.sources import folders, keyed_table
-from bounceback.sources.csv_files import browse_csv, read_csv, replace_csv, write_csv
+from bounceback.sources.csv_files import browse_csv, preview_csv, read_csv, replace_csv, write_csv
 from bounceback.sources.keyed_table import KeyedTable
 from bounceback.sources.lines import numbered_lines, read_files
 from bounceback.sources.reports import read_metrics, write_metrics
@@ -66,6 +67,55 @@ def test_a_long_csv_file_is_shared_among_tasks(spark, tmp_path, pieces, line_end
         assert rows.select(F.spark_partition_id()).distinct().count() > 1
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("spans_lines", [False, True])
+def test_stray_quotes_give_the_same_rows_at_any_file_size(spark, tmp_path, line_end, spans_lines):
+    # Fields made up for this test, some quoted wrongly on purpose.
+    fields = ['5" wound', 'a ""b', '"a"b"c', '"a" "b', '"a""b, c"', '""', "", "plain"]
+    if spans_lines:
+        fields += ['"one\ntwo, three"', '"\r\n"', '"a,""\n\n"" b"', '"' + "line\n" * 200 + '"']
+    dice = random.Random(3)
+    records = [f"{number},{','.join(dice.choices(fields, k=2))}" for number in range(120)]
+    path = tmp_path / "notes.csv"
+    path.write_bytes(line_end.join(["id,note,remark", *records[:9], "", *records[9:]]).encode())
+    short = read_csv(spark, str(path)).toArrow()
+    assert short["id"].to_pylist() == list(map(str, range(120)))
+    with settings(spark, SHORT_BLOCKS | {LONG_CSV_BYTES.setting: "500"}):
+        long = read_csv(spark, str(path)).withColumn("task", F.spark_partition_id()).toArrow()
+    assert_same_rows(long.drop("task"), short)
+    assert max(long["task"].value_counts().field("counts").to_pylist()) < 40
+
+
+def test_whole_numbers_may_be_spelled_as_decimals(spark, tmp_path):
+    texts = ["63000.0", "-9.0", "7", "1e3", "", "9007199254740993"]
+    path = write_file(tmp_path / "t.csv", [["id", "income"], *enumerate(texts)])
+    incomes = by_key(read_csv(spark, path, {"id": "int", "income": "bigint"}), "id", "income")
+    assert incomes == dict(enumerate([63000, -9, 7, 1000, None, 9007199254740993]))
+
+
+def test_times_without_a_zone_are_utc(spark, tmp_path):
+    texts = ["2021-03-14", "2021-03-14 00:00", "2021-03-14T00:00:00.0Z", "2021-03-14 01:00:00+01"]
+    path = write_file(tmp_path / "t.csv", [["id", "time"], *enumerate(texts)])
+    times = by_key(read_csv(spark, path, {"id": "int", "time": "timestamp"}), "id", "time")
+    assert set(times.values()) == {at("2021-03-14")}
+
+
+@pytest.mark.parametrize(
+    ("kind", "text"), [("bigint", "1.5"), ("int", "3e9"), ("double", "n/a"), ("timestamp", "noon")]
+)
+def test_a_bad_value_is_reported_with_its_column(spark, tmp_path, kind, text):
+    path = write_file(tmp_path / "t.csv", [["id", "amount"], [1, text]])
+    with pytest.raises(SparkRuntimeException, match=f"column amount of .* holds '{text}'"):
+        read_csv(spark, path, {"id": "int", "amount": kind}).collect()
+
+
+def test_a_preview_keeps_the_stored_order_across_parts(spark, tmp_path):
+    write_file(tmp_path / "part-0.csv", [["n", "x"], [9, ""], [9, ""]])
+    write_file(tmp_path / "part-1.csv", [["n", "x"], *[[number, 0.5] for number in range(50)]])
+    expected = [(1, 9, None), (2, 9, None), (3, 0, 0.5), (4, 1, 0.5)]
+    assert sorted(preview_csv(spark, str(tmp_path), 4).collect()) == expected
+
+
 @pytest.mark.parametrize("broadcast_bytes", ["0", "100000"])
 def test_lines_are_numbered_across_blocks(spark, tmp_path, as_if_large, broadcast_bytes):
     files = {"a b+c.csv": 300, "nested/d.csv": 2}
