@@ -11,7 +11,7 @@ from bounceback.functions.numbers import as_flag
 from bounceback.functions.times import DAY, HOUR, age_at, micros_between, shift_days, utc_date
 from bounceback.operators.asof import asof_join
 from bounceback.operators.ordered import OrderedGroups, after
-from bounceback.operators.skew import salted_join
+from bounceback.operators.skew import HotKeys, salted_join
 
 _ADMISSION_NAMES = {
     "id": KEY,
@@ -36,14 +36,14 @@ def index_admissions(
 
 
 def attach_demographics(
-    admissions: DataFrame, patients: DataFrame, source: DataFrame | None = None
+    admissions: DataFrame, patients: DataFrame, hot_keys: HotKeys | None = None
 ) -> DataFrame:
     """Add the patient's record and ``age_at_admit``. Admissions of unknown patients drop out.
 
-    Patients grow with the data, so this is a ``salted_join``, which explains ``source``.
+    Patients grow with the data, so this is a ``salted_join``, which explains ``hot_keys``.
     """
     people = patients.withColumnsRenamed({"id": "patient_id", "marital": "marital_status"})
-    known = salted_join(admissions, people, ["patient_id"], spread=[KEY], source=source)
+    known = salted_join(admissions, people, ["patient_id"], spread=[KEY], hot_keys=hot_keys)
     return known.withColumn("age_at_admit", age_at("birthdate", "admit_time"))
 
 
@@ -83,7 +83,8 @@ def labelled_with_demographics(
     admissions: DataFrame, patients: DataFrame, days: int = READMISSION_DAYS
 ) -> DataFrame:
     """``label_readmissions`` and ``attach_demographics``."""
-    return attach_demographics(label_readmissions(admissions, days), patients, source=admissions)
+    hot_patients = HotKeys.of(admissions, ["patient_id"])
+    return attach_demographics(label_readmissions(admissions, days), patients, hot_patients)
 
 
 def readmission_horizons(admissions: DataFrame, days: Sequence[int] = (7, 30, 90)) -> DataFrame:

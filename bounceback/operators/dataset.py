@@ -28,14 +28,25 @@ OUTCOMES = {"No readmission": "no_readmissions", "30-day readmission": "readmiss
 def clinical_counts(
     conditions: DataFrame, medications: DataFrame, procedures: DataFrame
 ) -> DataFrame:
-    """Rows of each table per encounter that they name, repeats included. Works on streams too.
+    """Rows of each table per encounter that they name, repeats included."""
+    return count_by_source(clinical_rows(conditions, medications, procedures))
 
-    The tables are stacked first, so that one partial aggregation and one shuffle serve all three.
+
+def clinical_rows(
+    conditions: DataFrame, medications: DataFrame, procedures: DataFrame
+) -> DataFrame:
+    """The encounter and the ``source`` of every row of three tables or streams.
+
+    Stacked like this, they share one partial aggregation and one shuffle.
     """
-    named = stack(
+    return stack(
         table.select(F.col("encounter").alias(KEY), F.lit(source).alias("source"))
         for source, table in enumerate((conditions, medications, procedures))
     )
+
+
+def count_by_source(named: DataFrame) -> DataFrame:
+    """The ``clinical_counts`` of some ``clinical_rows``."""
     counts = [
         F.count_if(F.col("source") == source).alias(name)
         for source, name in enumerate(CLINICAL_COUNTS)
@@ -71,6 +82,7 @@ def readmission_dataset(
         },
         classes=classes,
     )
+    admissions = index_admissions(records.encounters, classes)
     counts = clinical_counts(records.conditions, records.medications, records.clinical_procedures)
     derived = {
         "length_of_stay_days": length_of_stay_days("admit_time", "discharge_time"),
@@ -78,8 +90,8 @@ def readmission_dataset(
         LABEL: as_flag(F.col("last_admission_before_horizon") > F.col("discharge_time")),
     }
     return (
-        attach_demographics(index_admissions(records.encounters, classes), records.patients)
-        .join(history, KEY)
+        attach_demographics(admissions, records.patients, history.hot_patients)
+        .join(history.rows, KEY)
         .join(counts, KEY, "left")
         .fillna(0, list(CLINICAL_COUNTS))
         .withColumns(derived)

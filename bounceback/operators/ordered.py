@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from bounceback.functions.columns import ColumnOrName, backticked
 from bounceback.functions.numbers import uniform_draw
-from bounceback.operators.skew import fetch_hot_keys, mark_hot_rows, sample_for_skew
+from bounceback.operators.skew import HotKeys, fetch_hot_keys, mark_hot_rows, sample_for_skew
 from bounceback.sources import schemas
 
 Aggregate = Callable[[ColumnOrName], Column]
@@ -94,7 +94,7 @@ class OrderedGroups:
     _rows: DataFrame
     _by: Sequence[str]
     _order: Sequence[str]
-    _is_sliced: bool
+    _hot_groups: pa.Table | None
 
     @classmethod
     def of(
@@ -108,9 +108,16 @@ class OrderedGroups:
         if not by:
             rows, by = rows.withColumn("_everything", F.lit(0)), ["_everything"]
         hot_groups = _find_hot_groups(rows, by, order)
-        if hot_groups is None:
-            return cls(rows, by, order, False)
-        return cls(_assign_slices(rows, by, order, spread, hot_groups), by, order, True)
+        if hot_groups is not None:
+            rows = _assign_slices(rows, by, order, spread, hot_groups)
+        return cls(rows, by, order, hot_groups)
+
+    def hot_keys(self) -> HotKeys:
+        """The sliced groups, so that a join on the same keys need not sample them again."""
+        if not self._is_sliced:
+            return HotKeys(None)
+        salts = pc.list_value_length(self._hot_groups["_cuts"]).cast(pa.int64())
+        return HotKeys(self._hot_groups.select(self._by).append_column("_salts", salts))
 
     def with_columns(self, **columns: Running) -> "OrderedGroups":
         """Add running aggregates. They may refer to earlier ones without a further shuffle."""
@@ -134,6 +141,10 @@ class OrderedGroups:
         """The rows with the columns added so far."""
         return self._rows.drop("_hot", "_slice", "_everything")
 
+    @property
+    def _is_sliced(self) -> bool:
+        return self._hot_groups is not None
+
     def _top_up(self, windowed: DataFrame, columns: dict[str, Running]) -> DataFrame:
         totals = (
             self._rows.where(F.col("_hot").isNotNull())

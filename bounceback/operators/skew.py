@@ -59,40 +59,45 @@ def mark_hot_rows(rows: DataFrame, hot_keys: pa.Table, on: Sequence[str]) -> Dat
     return join_null_safe(rows, marks, on, "left")
 
 
+class HotKeys(NamedTuple):
+    """The key columns of each hot key, then its number of ``_salts``; None if no key is hot."""
+
+    table: pa.Table | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, on: Sequence[str]) -> "HotKeys":
+        """Find them in a sample, which reads the rows twice unless they are small."""
+        sample = sample_for_skew(rows)
+        if sample is None:
+            return cls(None)
+        hot_keys = sample.rows.groupBy(*on).count().where(F.col("count") > sample.per_hot_key)
+        salts = F.ceil(F.col("count") / sample.per_slice).alias("_salts")
+        return cls(fetch_hot_keys(hot_keys.select(*on, salts)))
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
     on: Sequence[str],
     spread: Sequence[str],
     how: str = "inner",
-    source: DataFrame | None = None,
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """An inner, left or semi join with a table that has few rows per key, but any number of keys.
 
-    Unless that table is small enough to broadcast, the rows of a hot key are dealt out to several
-    tasks by the ``spread`` columns, which should tell them apart, and only that key's lookup rows
-    are repeated. Looking for hot keys reads the rows twice more; if they are costly, name a scan
-    with the same keys as their ``source``.
+    The rows of a hot key are dealt out to several tasks by the ``spread`` columns, which should
+    tell them apart, and only that key's lookup rows are repeated. If the rows are costly to sample,
+    give the ``hot_keys`` of a scan with the same keys. Spark decides whether to broadcast.
     """
-    if is_small(lookup):
-        return rows.join(F.broadcast(lookup), list(on), how)
-    hot_keys = _salts_of_hot_keys(rows if source is None else source, on)
-    if hot_keys is None:
+    (found,) = hot_keys or HotKeys.of(rows, on)
+    if found is None:
         return rows.join(lookup, list(on), how)
+    found = found.rename_columns([*on, "_salts"])
     salts = F.coalesce("_salts", F.lit(1))
-    dealt = mark_hot_rows(rows, hot_keys, on).select(
+    dealt = mark_hot_rows(rows, found, on).select(
         *map(backticked, rows.columns), F.pmod(F.xxhash64(*spread), salts).alias("_salt")
     )
-    repeated = mark_hot_rows(lookup, hot_keys, on).select(
+    repeated = mark_hot_rows(lookup, found, on).select(
         *map(backticked, lookup.columns), F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
     )
     return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")
-
-
-def _salts_of_hot_keys(rows: DataFrame, on: Sequence[str]) -> pa.Table | None:
-    sample = sample_for_skew(rows)
-    if sample is None:
-        return None
-    hot_keys = sample.rows.groupBy(*on).count().where(F.col("count") > sample.per_hot_key)
-    salts = F.ceil(F.col("count") / sample.per_slice).alias("_salts")
-    return fetch_hot_keys(hot_keys.select(*on, salts))

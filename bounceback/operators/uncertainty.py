@@ -11,7 +11,7 @@ from bounceback.definitions import KEY, LABEL, MIN_GROUP_SIZE, SEED
 from bounceback.functions.numbers import floor_div, ratio_or_null, zero_if_null
 from bounceback.operators.ordered import before, running
 from bounceback.operators.ranking import cumulative_levels
-from bounceback.operators.skew import salted_join
+from bounceback.operators.skew import HotKeys, salted_join
 from bounceback.sources.scratch import reusable
 
 # Most score levels that one call of the resampler holds.
@@ -42,7 +42,8 @@ def auc_differences(scored: DataFrame) -> DataFrame:
         placements = levels.where(F.col("side") == side).select(
             *pair, F.col("proba").alias(side), by_label.alias(f"placement_{side}")
         )
-        placed = salted_join(placed, placements, [*pair, side], spread=["hash"], source=shared)
+        tied_scores = HotKeys.of(shared, [*pair, side])
+        placed = salted_join(placed, placements, [*pair, side], ["hash"], hot_keys=tied_scores)
 
     shift = F.get("placement_a", LABEL) - F.get("placement_b", LABEL)
     negatives, positives = (F.count_if(F.col(LABEL) == label) for label in (0, 1))

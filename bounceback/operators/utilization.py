@@ -1,6 +1,7 @@
 """How much care a patient used before, or up to some time after, each admission."""
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,15 @@ from bounceback.definitions import ADMISSION_CLASSES, KEY, LOOK_BACK_DAYS
 from bounceback.functions.numbers import as_flag, to_cents, zero_if_null
 from bounceback.functions.times import DAY, micros_between
 from bounceback.operators.admissions import is_admission
-from bounceback.operators.ordered import Aggregate, running, through
+from bounceback.operators.ordered import Aggregate, OrderedGroups, through
+from bounceback.operators.skew import HotKeys
+
+
+class Probed(NamedTuple):
+    """The answers of ``probe_history``, and the patients whose timelines it had to slice."""
+
+    rows: DataFrame
+    hot_patients: HotKeys
 
 
 def probe_history(
@@ -18,7 +27,7 @@ def probe_history(
     measures: Mapping[str, tuple[Aggregate, Column]],
     keep: Sequence[str] = (),
     classes: Sequence[str] = ADMISSION_CLASSES,
-) -> DataFrame:
+) -> Probed:
     """Aggregate the patient's visits that start strictly before some moments of each admission.
 
     ``moments`` are microseconds worked out from the admission's encounter, and ``measures`` are
@@ -53,8 +62,9 @@ def probe_history(
         for measure in measures
         for number, moment in enumerate(moments)
     ]
-    probed = running(timeline, ["patient"], ["_at", "_mark"], spread=["id"], **so_far)
-    return probed.where(~is_visit).groupBy(KEY, *keep).agg(*answers)
+    patients = OrderedGroups.of(timeline, ["patient"], ["_at", "_mark"], spread=["id"])
+    probes = patients.with_columns(**so_far).rows().where(~is_visit)
+    return Probed(probes.groupBy(KEY, *keep).agg(*answers), patients.hot_keys())
 
 
 def days_before_admission(days: int) -> Column:
@@ -86,7 +96,7 @@ def look_back(
     moments = {f"{length}d": days_before_admission(length) for length in (0, *days)}
     measures = {name: (F.sum, amount) for name, amount in amounts.items()}
     measures["start"] = F.max, F.col("start_time")
-    return probe_history(encounters, moments, measures, keep).select(
+    return probe_history(encounters, moments, measures, keep).rows.select(
         KEY,
         *keep,
         *[

@@ -30,6 +30,9 @@ BROADCAST_BYTES = Limit("spark.bounceback.broadcastBytes", 32 << 20)
 # The longest CSV file that is left to a single task.
 LONG_CSV_BYTES = Limit("spark.bounceback.longCsvBytes", 512 << 20)
 
+# Rows per folder of a table in which micro-batches look up their keys.
+BUCKET_ROWS = Limit("spark.bounceback.bucketRows", 1_000_000)
+
 _ROW_GROUP_BYTES = 128 << 20
 _MODEL_TASK_BYTES = 256 << 10
 
@@ -62,8 +65,6 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
     Spark learns that only after it has shuffled both sides of a join, so they are measured first.
     """
-    if is_small(rows):
-        return True
     (size,) = rows.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
     return (size or 0) < BROADCAST_BYTES.of(rows.sparkSession)
 
