@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from bounceback.definitions import FOLLOW_UP_CLASSES, KEY, LABEL, READMISSION_DAYS
 from bounceback.functions.numbers import as_flag, floor_div
-from bounceback.functions.times import DAY, micros_between, utc_date
+from bounceback.functions.times import DAY, micros_between, shift_days, utc_date
 from bounceback.operators.admissions import (
     index_admissions,
     is_admission,
     label_readmissions,
     labelled_with_demographics,
 )
+from bounceback.operators.skew import salted_join
 from bounceback.operators.utilization import days_after_discharge, probe_history, total_between
 
 
@@ -20,7 +21,8 @@ def incidence_curve(encounters: DataFrame, patients: DataFrame, days: int = 90)
 
     A plain rate counts patients as never returning when the data merely end too soon. This is the
     Aalen-Johansen estimate, in which each discharge counts for the whole days that it can be
-    followed, and death rules out a return. Days on which nobody returns or dies are left out.
+    followed. It ends at the first of return, death and the end of the data, which on the same day
+    count in that order. Days on which nobody returns or dies are left out.
     """
     stays = labelled_with_demographics(index_admissions(encounters), patients, days)
     end_of_data = encounters.select(F.max("start_time")).scalar()
@@ -28,18 +30,16 @@ def incidence_curve(encounters: DataFrame, patients: DataFrame, days: int = 90)
     return_day = -floor_div(micros_between("next_admit_time", "discharge_time"), DAY)
     days_to_death = F.date_diff("deathdate", utc_date("discharge_time"))
     death_day = F.when(days_to_death < 1, 1).otherwise(days_to_death)
-    returns = F.col(LABEL) == 1
-    dies = ~returns & (death_day <= last_day)
-    exit_day = F.when(returns, return_day).when(dies, death_day).otherwise(last_day)
+    returns = return_day.eqNullSafe(F.col("day"))
     exits = (
         stays.where(F.col("discharge_time").isNotNull())
-        .withColumns({"day": exit_day.cast("int"), "dies": dies})
+        .withColumn("day", F.least(return_day, death_day, last_day).cast("int"))
         .where("day >= 1")
         .groupBy("encounter_class", "day")
         .agg(
             F.count("*").alias("exits"),
             F.count_if(returns).alias("readmissions"),
-            F.count_if("dies").alias("deaths"),
+            F.count_if(~returns & (death_day == F.col("day"))).alias("deaths"),
         )
     )
     of_class, at_risk = Window.partitionBy("encounter_class"), F.col("at_risk")
@@ -56,12 +56,13 @@ def incidence_curve(encounters: DataFrame, patients: DataFrame, days: int = 90)
 
 
 def rates_by_follow_up(
-    encounters: DataFrame, visit_days: int = 7, days: int = READMISSION_DAYS
+    encounters: DataFrame, patients: DataFrame, visit_days: int = 7, days: int = READMISSION_DAYS
 ) -> DataFrame:
     """Readmission rates per class of stay, with and without a follow-up visit soon after discharge.
 
-    Only patients who are still out of hospital after ``visit_days`` are compared. Those who return
-    sooner had less time for a visit, and would make visits look better than they are.
+    Only known patients who are alive and still out of hospital after ``visit_days`` are compared.
+    The others had less time for a visit, and would distort its effect. Stays whose horizon passes
+    the last visit in the data are left out too, since nobody could tell how they end.
     """
     moments = {"discharge": 0, "landmark": visit_days, "horizon": days}
     history = probe_history(
@@ -71,13 +72,18 @@ def rates_by_follow_up(
             "follow_ups": (F.sum, as_flag(F.col("encounterclass").isin(*FOLLOW_UP_CLASSES))),
             "admissions": (F.sum, as_flag(is_admission())),
         },
-        keep=["encounterclass", "stop_time"],
+        keep=["patient", "encounterclass", "stop_time"],
     )
+    deaths = patients.select(F.col("id").alias("patient"), "deathdate")
+    end_of_data = encounters.select(F.max("start_time")).scalar()
+    is_followed = shift_days("stop_time", days) <= end_of_data
+    has_died = F.col("deathdate") <= utc_date(shift_days("stop_time", visit_days))
     is_still_out = total_between("admissions", "discharge", "landmark") == 0
     was_seen = total_between("follow_ups", "discharge", "landmark") > 0
     returned = as_flag(total_between("admissions", "landmark", "horizon") > 0)
     return (
-        history.where(F.col("stop_time").isNotNull() & is_still_out)
+        salted_join(history.rows, deaths, ["patient"], [KEY], hot_keys=history.hot_patients)
+        .where(is_followed & is_still_out & ~has_died.eqNullSafe(True))
         .groupBy(F.col("encounterclass").alias("encounter_class"), was_seen.alias("had_follow_up"))
         .agg(
             F.count("*").alias("discharges"),

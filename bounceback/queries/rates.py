@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bounceback.operators import after_discharge, rates
+from bounceback.operators.admissions import label_readmissions
+from bounceback.operators.known_rates import known_rates
+from bounceback.operators.patterns import code_patterns
 from bounceback.plans.dashboard import publish_overview
 from bounceback.queries import inputs
 from bounceback.sources.scratch import scratch_path
@@ -54,7 +57,20 @@ def readmission_incidence_curve(spark: SparkSession, data_dir: str) -> DataFrame
 
 def readmission_rates_by_follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether patients who are seen within a week of discharge return less often after that."""
-    return after_discharge.rates_by_follow_up(read_table(spark, data_dir, "encounters"))
+    encounters = read_table(spark, data_dir, "encounters")
+    return after_discharge.rates_by_follow_up(encounters, read_table(spark, data_dir, "patients"))
+
+
+def clinical_code_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The combinations of conditions, drugs and procedures that recur, and the rate after each."""
+    tables = ("conditions", "medications", "clinical_procedures")
+    clinical = {name: read_table(spark, data_dir, name) for name in tables}
+    return code_patterns(label_readmissions(inputs.admissions(spark, data_dir)), clinical)
+
+
+def known_rates_at_admission(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rates of each admission's reason and hospital as known at that moment, as features."""
+    return known_rates(inputs.admissions(spark, data_dir))
 
 
 def readmission_flows(spark: SparkSession, data_dir: str) -> DataFrame:

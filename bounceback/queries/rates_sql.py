@@ -76,9 +76,11 @@ FROM marked GROUP BY payer, admit_year"""
 INCIDENCE_CURVE = f"""
 WITH followed AS (
     SELECT e.encounterclass AS encounter_class,
-        CASE WHEN days_to_next <= 90 THEN ceil(days_to_next) END AS return_day,
         least(90, floor({days_between("e.stop_time", "end_of_data")})) AS last_day,
         p.deathdate - {utc("e.stop_time")}::DATE AS days_left,
+        CASE WHEN days_to_next <= last_day
+            AND (days_left IS NULL OR days_to_next <= greatest(days_left, 1))
+            THEN ceil(days_to_next) END AS return_day,
         CASE WHEN return_day IS NULL AND days_left <= last_day AND last_day >= 1
             THEN greatest(days_left, 1) END AS death_day
     FROM ({READMISSION_HORIZONS}) JOIN encounters e ON e.id = encounter_id
@@ -107,8 +109,10 @@ WITH {ADMISSIONS},
 later AS (
     SELECT a.id, a.encounterclass AS encounter_class, v.encounterclass AS kind,
         {days_between("a.stop_time", "v.start_time")} AS days
-    FROM admissions a LEFT JOIN encounters v ON v.patient = a.patient AND v.start_time > a.stop_time
-    WHERE a.stop_time IS NOT NULL
+    FROM admissions a JOIN patients p ON p.id = a.patient
+    LEFT JOIN encounters v ON v.patient = a.patient AND v.start_time > a.stop_time
+    WHERE {days_between("a.stop_time", "(SELECT max(start_time) FROM encounters)")} >= 30
+      AND (p.deathdate IS NULL OR p.deathdate - {utc("a.stop_time")}::DATE > 7)
 ),
 firsts AS (
     SELECT id, encounter_class,
@@ -128,3 +132,41 @@ SELECT a.organization, b.organization AS returned_to, count(*) AS readmissions,
 FROM ({READMISSION_HORIZONS}) JOIN encounters a ON a.id = encounter_id
 JOIN encounters b ON b.id = next_encounter_id
 WHERE readmitted_30d = 1 GROUP BY ALL"""
+
+CODE_PATTERNS = f"""
+WITH RECURSIVE stays AS {labelled()},
+everyone AS (SELECT greatest(10, count(*) / 1000) AS enough, avg(y) AS usual_rate FROM stays),
+items AS (
+    SELECT id, y, item FROM stays JOIN (
+        SELECT encounter AS id, 'conditions:' || code AS item FROM conditions
+        UNION SELECT encounter, 'medications:' || code FROM medications
+        UNION SELECT encounter, 'clinical_procedures:' || code FROM clinical_procedures
+    ) USING (id) WHERE item IS NOT NULL
+),
+found AS (
+    SELECT id, y, item AS pattern, item, 1 AS n_items FROM items, everyone
+    QUALIFY count(*) OVER (PARTITION BY item) >= enough
+    UNION ALL
+    SELECT f.id, f.y, f.pattern || '|' || i.item, i.item, n_items + 1
+    FROM found f JOIN items i ON i.id = f.id AND i.item > f.item, everyone
+    QUALIFY count(*) OVER (PARTITION BY f.pattern, i.item) >= enough
+)
+SELECT pattern, n_items, count(*) AS admissions, sum(y)::BIGINT AS readmissions,
+    avg(y) AS readmission_rate, avg(y) / nullif(any_value(usual_rate), 0) AS lift
+FROM found, everyone GROUP BY pattern, n_items"""
+
+KNOWN_RATES = f"""
+WITH stays AS {labelled()},
+history AS (
+    SELECT a.id, h.y, a.reasondescription IS NOT DISTINCT FROM h.reasondescription AS same_reason,
+        a.organization IS NOT DISTINCT FROM h.organization AS same_hospital
+    FROM stays a LEFT JOIN stays h ON h.start_time < a.start_time
+        AND epoch_us(h.stop_time) + 720 * 3600000000 < epoch_us(a.start_time)
+)
+SELECT id AS encounter_id,
+    count(y) AS overall_n, CASE WHEN overall_n >= 10 THEN avg(y) END AS overall_rate,
+    count(y) FILTER (same_reason) AS reason_n,
+    CASE WHEN reason_n >= 10 THEN avg(y) FILTER (same_reason) END AS reason_rate,
+    count(y) FILTER (same_hospital) AS organization_n,
+    CASE WHEN organization_n >= 10 THEN avg(y) FILTER (same_hospital) END AS organization_rate
+FROM history GROUP BY id"""
