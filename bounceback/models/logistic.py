@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -67,6 +68,8 @@ class LogisticModel:
                 break
             for search, sums in zip(pending, _measure(blocks, pending), strict=True):
                 search.advance(sums)
+        if not all(search.has_converged for search in searches):
+            warnings.warn(f"No convergence in {MAX_ITERATIONS} logistic steps", RuntimeWarning, 2)
         fitted = [search.parameters.tolist() for search in searches]
         return {
             number: cls(trainings[number].encoder, tuple(coefficients), intercept)

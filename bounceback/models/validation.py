@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from bounceback.concurrency import map_concurrently, run_concurrently
 from bounceback.definitions import KEY, LABEL
 from bounceback.functions.times import utc_year
-from bounceback.models.boosting import DEFAULT_BOOSTING, Boosting
+from bounceback.models.boosting import DEFAULT_BOOSTING, Boosting, weighted_vectors
 from bounceback.models.logistic import LogisticModel, score_by_group
 from bounceback.models.training_set import TrainingSet, training_sets
 from bounceback.models.trees import TreeModel
@@ -126,15 +126,15 @@ def tune_boosting(
     """Choose depth and number of trees by average precision on a stratified quarter of the rows.
 
     Ties go to fewer trees, then to less depth. A shorter ensemble is the beginning of a longer
-    one, so each depth is fitted only once.
+    one, so each depth is fitted only once, and all on the same stored vectors.
     """
     spark = admissions.sparkSession
     rows = stratified_split(usable_rows(admissions))
     training = TrainingSet.of(rows.where("split = 'train'"))
-    validation = rows.where("split = 'test'")
+    validation, vectors = rows.where("split = 'test'"), weighted_vectors(training)
 
     def fit(depth: int) -> TreeModel:
-        return replace(boosting, max_depth=depth, n_trees=max(tree_counts)).fit(training)
+        return replace(boosting, max_depth=depth, n_trees=max(tree_counts)).fit(training, vectors)
 
     longest = dict(zip(depths, map_concurrently(spark, fit, depths), strict=True))
     grid = {f"d{depth}_n{count}": (depth, count) for depth in depths for count in tree_counts}

@@ -10,6 +10,7 @@ SPLIT_SUMMARY = "split_summary.csv"
 CLASS_REPORT = "class_report.csv"
 COMPARISON = "comparison.parquet"
 METRICS = "metrics.json"
+VALIDATION_METRICS = "validation_metrics.csv"
 
 BIAS_AUDIT = "bias_audit.csv"
 FAIRNESS = "fairness_by_group.csv"
@@ -17,3 +18,4 @@ FAIRNESS = "fairness_by_group.csv"
 ATTRIBUTIONS = "attributions.parquet"
 GAIN_RANKING = "features_by_gain.csv"
 SHAP_RANKING = "features_by_shap.csv"
+LEADING_FEATURES = "leading_features.csv"

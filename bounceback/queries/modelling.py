@@ -1,9 +1,9 @@
 """Preparing the cohort, fitting and validating models, and scoring with saved ones."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bounceback.definitions import KEY, LABEL
+from bounceback.definitions import KEY, LABEL, NUMERIC_FEATURES
 from bounceback.models.boosting import DEFAULT_BOOSTING, Boosting
 from bounceback.models.encoder import Encoder
 from bounceback.models.logistic import LogisticModel
@@ -11,16 +11,17 @@ from bounceback.models.training_set import OneClassError, TrainingSet
 from bounceback.models.trees import TreeModel
 from bounceback.models.validation import as_cases, backtest_scores, out_of_fold_scores
 from bounceback.operators import splits
+from bounceback.operators.correlations import pairwise_correlations
 from bounceback.operators.dataset import readmission_dataset
 from bounceback.operators.drift import population_stability
 from bounceback.operators.ranking import ranking_metrics
 from bounceback.operators.worklist import follow_up_worklist
-from bounceback.plans import scoring, training
+from bounceback.plans import layout, scoring, training
 from bounceback.plans.study import Study
 from bounceback.queries import inputs
 from bounceback.sources.csv_files import write_csv
 from bounceback.sources.records import read_records
-from bounceback.sources.reports import log_summary
+from bounceback.sources.reports import write_summary
 from bounceback.sources.scratch import scratch_path, staging_folder
 from bounceback.sources.tables import read_stored
 
@@ -30,7 +31,7 @@ FIRST_YEAR_AFTER_BASELINE = 2022
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign labelled admissions to training and test with exact class quotas, repeatably."""
     rows = splits.stratified_split(inputs.cohort(spark, data_dir))
-    log_summary(splits.split_summary(rows), "Training and test rows")
+    _report(splits.split_summary(rows), "split", layout.SPLIT_SUMMARY)
     return rows.select(KEY, LABEL, "split")
 
 
@@ -67,6 +68,12 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return population_stability(inputs.cohort(spark, data_dir), FIRST_YEAR_AFTER_BASELINE)
 
 
+def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the numeric features move with each other and with readmission, by value and by rank."""
+    rows = splits.usable_rows(inputs.cohort(spark, data_dir))
+    return pairwise_correlations(rows, [*NUMERIC_FEATURES, LABEL])
+
+
 def score_with_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the cohort with both saved models, and store the probabilities by key."""
     cohort = inputs.spread_cohort(spark, data_dir)
@@ -96,11 +103,22 @@ def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def logistic_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The logistic baseline as odds ratios, per standard deviation of a number or per category."""
+    """The logistic baseline as odds ratios, per standard deviation of a number or per category.
+
+    A category is ``compared_with`` the commonest of its feature, whose own ratio is therefore 1.
+    """
     training_set = TrainingSet.of(splits.usable_rows(inputs.cohort(spark, data_dir)))
+    by_size = Window.partitionBy("source_column").orderBy(F.desc("n_rows"), "category")
+    commonest = F.first(F.struct("category", "coefficient")).over(by_size)
     slots = LogisticModel.fit(training_set).table(spark)
-    odds_ratio = F.exp("coefficient").alias("odds_ratio")
-    return slots.select("feature", "n_rows", "spread", "coefficient", odds_ratio)
+    return slots.withColumn("base", F.when(~F.col("is_numeric"), commonest)).select(
+        "feature",
+        "n_rows",
+        "spread",
+        "coefficient",
+        F.col("base.category").alias("compared_with"),
+        F.exp(F.col("coefficient") - F.zeroifnull("base.coefficient")).alias("odds_ratio"),
+    )
 
 
 def fit_boosted_trees(
@@ -127,7 +145,8 @@ def cross_validate_models(
 ) -> DataFrame:
     """Out-of-fold scores from both models, in three folds that keep each patient together."""
     scores = out_of_fold_scores(inputs.cohort(spark, data_dir), boosting=boosting)
-    _log_ranking_quality(as_cases(scores), ["model", "fold"])
+    by_fold = _ranking_quality(as_cases(scores), ["model", "fold"])
+    _report(by_fold, "cross-validation", layout.VALIDATION_METRICS)
     return scores
 
 
@@ -139,7 +158,7 @@ def tune_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 def temporal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain the logistic model each year on the past and score the coming year."""
     scores = backtest_scores(inputs.cohort(spark, data_dir))
-    _log_ranking_quality(scores, ["admit_year"])
+    _report(_ranking_quality(scores, ["admit_year"]), "backtest", layout.VALIDATION_METRICS)
     return scores.drop(LABEL)
 
 
@@ -152,6 +171,9 @@ def readmission_study_end_to_end(
     return study.summary()
 
 
-def _log_ranking_quality(cases: DataFrame, by: list[str]) -> None:
-    metrics = ranking_metrics(cases, by).select(*by, "n", "roc_auc", "pr_auc")
-    log_summary(metrics.orderBy(*by), f"Ranking quality by {' and '.join(by)}")
+def _ranking_quality(cases: DataFrame, by: list[str]) -> DataFrame:
+    return ranking_metrics(cases, by).select(*by, "n", "roc_auc", "pr_auc").orderBy(*by)
+
+
+def _report(summary: DataFrame, purpose: str, file_name: str) -> None:
+    write_summary(summary, f"{scratch_path(summary.sparkSession, purpose)}/{file_name}")

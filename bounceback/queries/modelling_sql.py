@@ -93,3 +93,25 @@ SELECT organization, discharge_month,
     patient_id, encounter_id, proba
 FROM candidates WINDOW list AS (PARTITION BY organization, discharge_month)
 QUALIFY risk_rank <= ceil(count(*) OVER list / 10)"""
+
+_CORRELATED = ", ".join((*NUMERIC_FEATURES, "readmitted_30d"))
+
+FEATURE_CORRELATIONS = f"""
+WITH names AS (SELECT unnest(string_split('{_CORRELATED}', ', ')) AS name),
+cells AS (
+    SELECT encounter_id, unnest(string_split('{_CORRELATED}', ', ')) AS name,
+        unnest([{_CORRELATED}]::DOUBLE[]) AS x
+    FROM study_cohort WHERE list_count([{_CORRELATED}]) = 9
+),
+ranked AS (
+    SELECT *, rank() OVER (PARTITION BY name ORDER BY x)
+        + (count(*) OVER (PARTITION BY name, x) - 1) / 2 AS r
+    FROM cells
+)
+SELECT m.name AS column_a, o.name AS column_b, count(b.x) AS n,
+    CASE WHEN min(a.x) < max(a.x) AND min(b.x) < max(b.x) THEN corr(a.x, b.x) END AS pearson,
+    CASE WHEN pearson IS NOT NULL THEN corr(a.r, b.r) END AS spearman
+FROM names m JOIN names o ON m.name < o.name
+LEFT JOIN ranked a ON a.name = m.name
+LEFT JOIN ranked b ON b.name = o.name AND b.encounter_id = a.encounter_id
+GROUP BY m.name, o.name"""

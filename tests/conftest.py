@@ -36,6 +36,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory):
     """Folders of tables: the supplied sizes, and small sets that the tests make up."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
     supplied = Path(os.environ["TEST_DATA_DIR"])
     folders = {size: str(supplied / size) for size in ("sf0.001", "sf0.01", "sf0.1")}
     made_up = {

@@ -3,25 +3,29 @@
 import itertools
 import math
 import random
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import functions as F
 
 from bounceback.definitions import CATEGORICAL_FEATURES, KEY, LABEL, NUMERIC_FEATURES
 from bounceback.models.attribution import shap_values
-from bounceback.models.boosting import Boosting, node_table
+from bounceback.models.boosting import Boosting, node_table, weighted_vectors
 from bounceback.models.encoder import Encoder, Slot
 from bounceback.models.logistic import LogisticModel
 from bounceback.models.training_set import OneClassError, TrainingSet
 from bounceback.models.trees import TreeModel
+from bounceback.models.validation import out_of_fold_scores
 from bounceback.operators.splits import usable_rows
 from bounceback.plans.training import save_and_reload, tune_trees
 from bounceback.queries import explanation, inputs, modelling
 from bounceback.sources.tables import small_table
 from tests import awkward
-from tests.support import as_pandas, average_precision, by_key, roc_auc, stored
+from tests.support import as_pandas, average_precision, by_key, roc_auc, settings, stored
 
 SHORT_FIT = Boosting(n_trees=5, max_depth=2)
 
@@ -97,6 +101,28 @@ def test_odds_ratios_say_how_the_optimal_risk_responds(spark, data_dirs):
     assert np.allclose(after / before, odds_ratio) and odds_ratio > 1
 
 
+def test_a_category_is_compared_with_the_commonest_of_its_feature(spark, data_dirs):
+    rows = usable(data_dirs["awkward"])
+    slots = modelling.logistic_odds_ratios(spark, data_dirs["awkward"])
+    ratios = by_key(slots, "feature", "compared_with", "odds_ratio")
+    for feature in ("encounter_class", "race"):
+        odds = {
+            value: 1 / (1 / optimal_risks(rows, rows.assign(**{feature: value})) - 1)
+            for value in rows[feature].dropna().unique()
+        }
+        commonest = rows[feature].mode()[0]
+        for value in odds:
+            compared_with, odds_ratio = ratios[f"cat__{feature}_{value}"]
+            assert compared_with == commonest
+            assert np.allclose(odds[value] / odds[commonest], odds_ratio)
+
+
+def test_an_unconverged_logistic_fit_warns(spark, data_dirs, monkeypatch):
+    monkeypatch.setattr("bounceback.models.logistic.MAX_ITERATIONS", 1)
+    with pytest.warns(RuntimeWarning, match="No convergence"):
+        modelling.fit_logistic(spark, data_dirs["awkward"])
+
+
 def test_nothing_is_fitted_without_both_classes(spark, data_dirs):
     rows = usable_rows(inputs.cohort(spark, data_dirs["awkward"]))
     with pytest.raises(OneClassError):
@@ -119,7 +145,8 @@ def test_backtest_scores_each_year_by_its_past_alone(spark, data_dirs):
 
 def test_saved_models_give_the_probabilities_of_the_fits(spark, data_dirs, tmp_path):
     training = TrainingSet.of(usable_rows(inputs.cohort(spark, data_dirs["learnable"])))
-    ensemble, logistic = Boosting(n_trees=4).fit_ensemble(training), LogisticModel.fit(training)
+    ensemble = Boosting(n_trees=4).fit_ensemble(weighted_vectors(training))
+    logistic = LogisticModel.fit(training)
     assert save_and_reload(spark, logistic, str(tmp_path / "logistic")) == logistic
     trees = TreeModel(training.encoder, node_table(spark, ensemble))
     reloaded = save_and_reload(spark, trees, str(tmp_path / "trees"))
@@ -138,6 +165,46 @@ def test_boosted_trees_rank_held_out_rows(spark, data_dirs):
     assert roc_auc(holdout[LABEL], holdout["proba"]) > BETTER_THAN_CHANCE
 
 
+def test_a_fit_in_several_tasks_does_not_depend_on_the_cluster(spark, data_dirs, monkeypatch):
+    monkeypatch.setattr("bounceback.models.boosting._MIN_TASK_ROWS", 4000)
+
+    def risks(cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        with settings(spark, {"spark.sql.shuffle.partitions": str(cores)}):
+            rows = usable_rows(inputs.cohort(spark, data_dirs["sf0.1"])).repartition(cores)
+            training = TrainingSet.of(rows)
+            vectors = weighted_vectors(training)
+            assert vectors.rdd.getNumPartitions() == 4
+            model = Boosting(n_trees=8).fit(training, vectors)
+            return as_pandas(model.score(rows)).set_index(KEY)["proba"]
+
+    assert_close(risks(1), risks(3), 1e-9)
+
+
+def test_a_fold_is_scored_without_its_own_labels(spark, data_dirs):
+    cohort = inputs.cohort(spark, data_dirs["learnable"])
+    before = as_pandas(out_of_fold_scores(cohort, boosting=SHORT_FIT)).set_index(KEY)
+    fold = before.query("fold == 0").index
+    flipped = F.when(F.col(KEY).isin(*fold), 1 - F.col(LABEL)).otherwise(F.col(LABEL))
+    after = out_of_fold_scores(cohort.withColumn(LABEL, flipped), boosting=SHORT_FIT)
+    change = (as_pandas(after).set_index(KEY)["boosted_proba"] - before["boosted_proba"]).abs()
+    assert change[fold].max() < 1e-9 and change.drop(fold).max() > 0.01
+
+
+def test_the_tuning_query_fits_each_depth_once_on_shared_vectors(spark, data_dirs, monkeypatch):
+    fits, fit = [], Boosting.fit
+
+    def shortened(boosting, training, vectors):
+        fits.append((boosting, id(vectors)))
+        return fit(replace(boosting, n_trees=2), training, vectors)
+
+    monkeypatch.setattr(Boosting, "fit", shortened)
+    results = modelling.tune_boosted_trees(spark, data_dirs["learnable"]).collect()
+    assert sorted(row[:2] for row in results) == list(itertools.product((2, 4), (50, 100, 300)))
+    assert {boosting for boosting, _ in fits} == {Boosting(300, depth, 0.05) for depth in (2, 4)}
+    assert len(fits) == 2 and fits[0][1] == fits[1][1]
+
+
 def test_folds_are_scored_by_models_of_the_other_patients(spark, data_dirs):
     rows = usable(data_dirs["learnable"])
     scores = modelling.cross_validate_models(spark, data_dirs["learnable"], SHORT_FIT)

@@ -45,6 +45,8 @@ STATEMENTS = {
     rates.readmission_incidence_curve: rates_sql.INCIDENCE_CURVE,
     rates.readmission_rates_by_follow_up: rates_sql.RATES_BY_FOLLOW_UP,
     rates.readmission_flows: rates_sql.READMISSION_FLOWS,
+    rates.clinical_code_patterns: rates_sql.CODE_PATTERNS,
+    rates.known_rates_at_admission: rates_sql.KNOWN_RATES,
     records.load_encounter_files: records_sql.CHECKED_ENCOUNTER_LINES,
     records.infer_claims_schema: records_sql.CLAIMS_SCHEMA,
     records.merge_encounter_updates: records_sql.CORRECTED_ENCOUNTERS,
@@ -58,6 +60,7 @@ STATEMENTS = {
     modelling.fit_preprocessor: modelling_sql.FITTED_SLOTS,
     modelling.encode_features: modelling_sql.ENCODED_FEATURES,
     modelling.feature_drift: modelling_sql.FEATURE_DRIFT,
+    modelling.feature_correlations: modelling_sql.FEATURE_CORRELATIONS,
     modelling.score_with_stored_models: modelling_sql.STORED_MODEL_SCORES,
     modelling.score_raw_admissions: modelling_sql.ADMISSION_SCORES,
     modelling.high_risk_worklist: modelling_sql.FOLLOW_UP_WORKLIST,
