@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -64,17 +65,21 @@ def apply_calibration(scores: DataFrame, steps: DataFrame) -> DataFrame:
 
 
 def _pool_violators(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge sorted neighbours until each model's rates rise strictly. Integers keep it exact."""
+    """Pool each sorted batch together with the steps that are left of those before it."""
     steps = []
     for batch in batches:
-        columns = (column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns)
-        for model, proba, n, positives in zip(*columns, strict=True):
-            while steps:
-                last_model, last_proba, last_n, last_positives = steps[-1]
-                if last_model != model or last_positives * n < positives * last_n:
-                    break
-                steps.pop()
-                proba, n, positives = last_proba, n + last_n, positives + last_positives
-            steps.append((model, proba, n, positives))
-    if steps:
-        yield pa.record_batch(list(zip(*steps, strict=True)), schema=batch.schema)
+        steps = [_pooled(pa.concat_batches([*steps, batch]))]
+    yield from steps
+
+
+def _pooled(steps: pa.RecordBatch) -> pa.RecordBatch:
+    """Merge every run of a model's steps whose rates do not rise, until there is none."""
+    model = steps["model"].dictionary_encode(null_encoding="encode").indices.to_numpy()
+    counts = np.array([steps["n"].to_numpy(), steps["positives"].to_numpy()])
+    firsts = np.arange(steps.num_rows)
+    while True:
+        rises = (np.diff(counts[1] / counts[0]) > 0) | (np.diff(model[firsts]) != 0)
+        if rises.all():
+            return pa.record_batch([*steps.take(firsts).columns[:2], *counts], schema=steps.schema)
+        kept = np.flatnonzero(np.append(True, rises))
+        firsts, counts = firsts[kept], np.add.reduceat(counts, kept, axis=1)

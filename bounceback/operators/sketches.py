@@ -22,8 +22,11 @@ PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 # 2 ** 14 registers give a standard error of 0.8%.
 _HLL_PRECISION = 14
 
-# Scores are binned by log-odds, which keeps resolution near 0 and 1: at most 30,721 bins a group.
-_BINS_PER_LOG_ODDS = 512
+# Scores are binned by log-odds, which keeps resolution near 0 and 1. If those have a standard
+# deviation of s, bins of width w leave ROC-AUC open by about w / 7s. So bins of three times the
+# allowed error are fine enough down to s = 0.45, and they are never coarser than this.
+_WIDEST_BIN = 1 / 512
+_BIN_PER_ERROR = 3
 _MAX_LOG_ODDS = 30.0
 
 
@@ -101,11 +104,13 @@ def binned_ranking_metrics(
 ) -> DataFrame:
     """ROC-AUC and average precision per group from a histogram, within the given absolute errors.
 
-    The order inside a bin is unknown, so its best and worst case bound each measure. A group
-    whose scores crowd so closely that the bounds are too wide is ranked exactly instead.
+    The order inside a bin is unknown, so its best and worst case bound each measure. Bins narrow
+    with ``roc_error``, so one pass is enough at any tolerance. Only a group whose scores crowd so
+    closely that the bounds are still too wide is ranked exactly instead.
     """
     columns = [*by, "n", "positives", "roc_auc", "pr_auc"]
-    estimates = materialize(_bounded_estimates(cases, by))
+    width = min(_BIN_PER_ERROR * roc_error, _WIDEST_BIN) or _WIDEST_BIN
+    estimates = materialize(_bounded_estimates(cases, by, width))
     is_tight = (F.col("roc_error") <= roc_error) & (F.col("pr_error") <= pr_error)
     loose = estimates.where(~is_tight).select(*by)
     if loose.isEmpty():
@@ -114,10 +119,10 @@ def binned_ranking_metrics(
     return estimates.where(is_tight).select(*columns).unionByName(exact.select(*columns))
 
 
-def _bounded_estimates(cases: DataFrame, by: Sequence[str]) -> DataFrame:
+def _bounded_estimates(cases: DataFrame, by: Sequence[str], width: float) -> DataFrame:
     margin = 1 / (1 + math.exp(_MAX_LOG_ODDS))
     inside = F.least(F.greatest("proba", F.lit(margin)), F.lit(1 - margin))
-    score_bin = F.floor(F.log(inside / (1 - inside)) * _BINS_PER_LOG_ODDS)
+    score_bin = F.floor(F.log(inside / (1 - inside)) / width)
     so_far = Window.partitionBy(*by).orderBy(F.desc("bin"))
     bins = (
         cases.groupBy(*by, score_bin.alias("bin"))

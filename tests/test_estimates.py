@@ -99,6 +99,21 @@ def test_scores_too_crowded_for_bins_are_ranked_exactly(spark):
     assert binned_ranking_metrics(cases, ["model"]).first() == ("crowded", 100, 20, 1.0, 1.0)
 
 
+def test_the_tolerance_of_ten_million_positives_takes_one_pass(spark, monkeypatch):
+    monkeypatch.delattr("bounceback.operators.sketches.ranking_metrics")
+    cases = spark.range(300_000).selectExpr(
+        "'any' AS model",
+        f"int(id % 12 = 0) AS {LABEL}",
+        f"1 / (1 + exp(randn(1) - {LABEL})) AS proba",
+    )
+    tolerance = 0.1 / math.sqrt(10_000_000)
+    estimate = binned_ranking_metrics(cases, ["model"], tolerance, 1.0).first()
+    rows = as_pandas(cases)
+    mean_rank = rows["proba"].rank()[rows[LABEL] == 1].mean()
+    exact = (mean_rank - (estimate.positives + 1) / 2) / (estimate.n - estimate.positives)
+    assert abs(estimate.roc_auc - exact) <= tolerance
+
+
 def test_bootstrap_intervals_agree_with_delong(spark, data_dirs):
     cases = as_pandas(inputs.cases(spark, data_dirs["learnable"])).assign(all="all")
     groups = {
