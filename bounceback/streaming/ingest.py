@@ -12,10 +12,11 @@ from bounceback.operators.ingest import (
     good_lines,
 )
 from bounceback.plans.corrections import merge_updates, store_encounters
+from bounceback.sources.batches import append_batch, read_batches
 from bounceback.sources.keyed_table import KeyedTable
 from bounceback.sources.lines import numbered_lines
 from bounceback.sources.scratch import cached
-from bounceback.streaming.sinks import append_batch, read_batches, run_batches
+from bounceback.streaming.sinks import run_batches
 
 _LEDGER = {
     "file_name": "string",

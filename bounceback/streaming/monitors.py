@@ -1,20 +1,26 @@
-"""Running totals, kept in Spark's state store by the same operators that serve batch jobs.
+"""Running totals, kept current by the same operators that serve batch jobs.
 
-State holds one small row per result row or per score seen. ``build_session`` keeps it in RocksDB,
-so that it need not fit in memory.
+Daily totals live in Spark's state store. The other two jobs meet a fixed table that grows with the
+data. They store its few needed columns once as a ``LookupTable``, so that a batch reads only the
+buckets of its own keys, and they remember nothing about keys that the table lacks.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from bounceback.definitions import KEY
+from bounceback.definitions import KEY, LABEL
 from bounceback.operators.admissions import index_admissions
-from bounceback.operators.dataset import clinical_counts
-from bounceback.operators.fairness import monthly_error_rates
+from bounceback.operators.classification import confusion_measures
+from bounceback.operators.dataset import CLINICAL_COUNTS, clinical_rows, count_by_source
+from bounceback.operators.fairness import GENDER_AND_RACE, monthly_error_rates
 from bounceback.operators.rates import daily_activity
 from bounceback.operators.reshape import SUBGROUP
 from bounceback.operators.scores import attach_scores, distinct_scores
-from bounceback.sources.scratch import reusable
-from bounceback.streaming.sinks import upsert_stream
+from bounceback.sources.keyed_table import KeyedTable
+from bounceback.streaming.lookup import LookupTable
+from bounceback.streaming.sinks import run_batches, upsert_stream
 
 
 def track_daily_activity(
@@ -35,18 +41,55 @@ def track_clinical_counts(
 ) -> DataFrame:
     """Keep the ``clinical_counts`` of a fixed table's admissions current from three streams.
 
-    Rows are counted before the join, so a stay with very many of them weighs on no task. Every
-    batch reads the admissions' ids, which are therefore picked out of the encounters only once.
+    Rows are counted before the join, so a stay with very many of them weighs on no task. Each
+    batch's counts are stored, and an admission's total is their sum.
     """
-    admitted = reusable(index_admissions(encounters).select(KEY))
-    counts = clinical_counts(conditions, medications, procedures).join(admitted, KEY, "semi")
-    return upsert_stream(counts, output_dir, "counts", [KEY], every)
+    spark = encounters.sparkSession
+    columns = {KEY: "string"} | dict.fromkeys(CLINICAL_COUNTS, "bigint")
+    admitted = LookupTable.of(index_admissions(encounters).select(KEY), KEY)
+    increments = LookupTable(spark, f"{output_dir}/increments", columns, KEY)
+    table = KeyedTable(spark, f"{output_dir}/counts", columns, [KEY])
+
+    def handle(batch: DataFrame, number: int) -> None:
+        counts = count_by_source(batch).join(admitted.matching(batch), KEY, "semi")
+        added = increments.append(counts, number)
+        so_far = added.unionByName(increments.matching(added, number - 1))
+        table.merge(_summed(so_far, [KEY], CLINICAL_COUNTS), version=number)
+
+    run_batches(clinical_rows(conditions, medications, procedures), handle, output_dir, every)
+    return table.read()
 
 
 def track_error_rates(
     score_log: DataFrame, admissions: DataFrame, output_dir: str, every: str | None = None
 ) -> DataFrame:
-    """Keep ``monthly_error_rates`` current from a stream of scores; repeats count once."""
-    cases = attach_scores(admissions, distinct_scores(score_log, keep=("scored_at",)))
-    key = ["model", "score_month", *SUBGROUP]
-    return upsert_stream(monthly_error_rates(cases), output_dir, "error_rates", key, every)
+    """Keep ``monthly_error_rates`` current from a stream of scores; repeats count once.
+
+    To know a repeat, one row is kept per labelled admission and model, however long the log grows.
+    """
+    spark, group = admissions.sparkSession, ["model", "score_month", *SUBGROUP]
+    labelled = admissions.select(KEY, LABEL, *GENDER_AND_RACE.values()).dropna(subset=LABEL)
+    cohort = LookupTable.of(labelled, KEY)
+
+    def cases_of(scores: DataFrame, known: DataFrame) -> DataFrame:
+        return attach_scores(known, distinct_scores(scores, keep=("scored_at",)))
+
+    layout = cases_of(score_log, labelled)
+    seen = LookupTable(spark, f"{output_dir}/cases", dict(layout.dtypes), KEY)
+    columns = dict(monthly_error_rates(layout).dtypes)
+    table = KeyedTable(spark, f"{output_dir}/error_rates", columns, group)
+
+    def handle(batch: DataFrame, number: int) -> None:
+        cases = cases_of(batch, cohort.matching(batch))
+        fresh = cases.join(seen.matching(batch, number - 1), [KEY, "model"], "anti")
+        added = monthly_error_rates(seen.append(fresh, number))
+        so_far = added.unionByName(table.read().join(added, group, "semi"))
+        totals = _summed(so_far, group, ["tp", "fp", "fn", "tn"])
+        table.merge(totals.select("*", *confusion_measures("fnr", "fpr")), version=number)
+
+    run_batches(score_log, handle, output_dir, every)
+    return table.read()
+
+
+def _summed(rows: DataFrame, by: Sequence[str], counts: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*by).agg(*[F.sum(name).alias(name) for name in counts])

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from bounceback.definitions import KEY
 from bounceback.models.trees import TreeModel
-from bounceback.streaming.sinks import append_batch, read_batches, run_batches
+from bounceback.sources.batches import append_batch, read_batches
+from bounceback.streaming.sinks import run_batches
 
 
 def score_arrivals(

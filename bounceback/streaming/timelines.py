@@ -1,9 +1,9 @@
 """Labels, alerts and look-backs that are revised as a patient's encounters arrive in any order.
 
 A late record can change admissions of any age, and one patient's history can be too long for a
-state store's row. History is therefore a Parquet table. Each batch is set among the stored visits
-that lie within reach of it, the batch operators run on that neighbourhood, and only admissions
-whose answer involves a new record are upserted.
+state store's row. History is therefore a ``LookupTable`` by patient and period. Each batch is set
+among the stored visits that lie within reach of its own, the batch operators run on that
+neighbourhood, and only admissions whose answer involves a new record are upserted.
 """
 
 from collections.abc import Callable
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bounceback.definitions import KEY, LABEL, LOOK_BACK_DAYS, READMISSION_DAYS
-from bounceback.functions.numbers import as_flag
+from bounceback.functions.numbers import as_flag, floor_div
 from bounceback.functions.times import DAY
 from bounceback.operators.admissions import (
     index_admissions,
@@ -22,13 +22,17 @@ from bounceback.operators.admissions import (
 )
 from bounceback.operators.utilization import look_back
 from bounceback.sources.keyed_table import KeyedTable
-from bounceback.sources.sizing import fits_broadcast, is_small
-from bounceback.streaming.sinks import append_batch, read_batches, run_batches
+from bounceback.streaming.lookup import LookupTable
+from bounceback.streaming.sinks import run_batches
 
 # The encounter columns that the jobs read; alerts also need ``organization``.
 VISIT_COLUMNS = ("id", "patient", "encounterclass", "start_time")
 STAY_COLUMNS = (*VISIT_COLUMNS, "stop_time")
 
+# A visit is stored in the period in which it begins, unless it lasts longer than one.
+_PERIOD = 30 * DAY
+_LONG_STAYS = -(1 << 31)
+
 _IDS = {KEY: "string", "patient_id": "string"}
 _TABLES = {
     "labels": {**_IDS, "discharge_time": "timestamp", LABEL: "int"},
@@ -96,15 +100,18 @@ def _track(
     every: str | None,
 ) -> DataFrame:
     """Run ``revise`` on each batch of visits whose times span from ``earliest`` to ``latest``."""
-    spark, history_path = visits.sparkSession, f"{output_dir}/history"
+    spark, earliest = visits.sparkSession, F.col("earliest")
+    is_long = F.col("latest") - earliest > _PERIOD
+    period = F.when(is_long, _LONG_STAYS).otherwise(floor_div(earliest, _PERIOD))
+    visits = visits.withColumn("period", period)
+    history = LookupTable(spark, f"{output_dir}/history", dict(visits.dtypes), "patient", "period")
     table = KeyedTable(spark, f"{output_dir}/{name}", _TABLES[name], [KEY])
 
     def handle(batch: DataFrame, number: int) -> None:
-        arrivals = append_batch(batch, history_path, number)
-        history = read_batches(spark, history_path, dict(visits.dtypes))
-        older = history.where(F.col("batch") < number).drop("batch")
+        arrivals = history.append(batch, number)
+        nearby = history.matching(_periods_in_reach(arrivals, reach_days * DAY), number - 1)
         neighbourhood = arrivals.withColumn("is_new", F.lit(True)).unionByName(
-            _within_reach(older, arrivals, reach_days * DAY).withColumn("is_new", F.lit(False))
+            nearby.withColumn("is_new", F.lit(False))
         )
         table.merge(revise(neighbourhood), version=number)
 
@@ -112,22 +119,14 @@ def _track(
     return table.read()
 
 
-def _within_reach(older: DataFrame, arrivals: DataFrame, reach: int) -> DataFrame:
-    """Leave out stored visits that cannot matter to a batch, without shuffling the history.
+def _periods_in_reach(arrivals: DataFrame, reach: int) -> DataFrame:
+    """Where a ``patient``'s visits are stored that start or stop near either end of an arrival.
 
-    The time span of the whole batch reaches the scan, which skips files from other times. Unless
-    the batch has very many patients, each one's own span narrows the visits further.
+    So a late record adds its own few periods, and not all those between it and the rest.
     """
-    if is_small(older):
-        return older
-
-    def overlaps(since: Column | int | None, until: Column | int | None) -> Column:
-        return (F.col("latest") >= since) & (F.col("earliest") <= until)
-
-    span = (F.min("earliest") - reach).alias("since"), (F.max("latest") + reach).alias("until")
-    nearby = older.where(overlaps(*arrivals.select(*span).first()))
-    patients = arrivals.groupBy("patient").agg(*span)
-    if not fits_broadcast(arrivals.select("patient")):
-        return nearby
-    own = nearby.join(F.broadcast(patients), "patient")
-    return own.where(overlaps(F.col("since"), F.col("until"))).drop("since", "until")
+
+    def around(end: Column) -> Column:
+        return F.sequence(floor_div(end - reach, _PERIOD) - 1, floor_div(end + reach, _PERIOD))
+
+    near = F.array_union(around(F.col("earliest")), around(F.col("latest")))
+    return arrivals.select("patient", F.explode(F.array_append(near, _LONG_STAYS)).alias("period"))

@@ -1,5 +1,8 @@
 """Streaming jobs end with the right table although they are stopped, even in mid-batch."""
 
+import datetime as dt
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,12 +12,16 @@ from bounceback.models.trees import TreeModel
 from bounceback.plans.corrections import live_encounters, store_encounters
 from bounceback.queries import records_sql, streams_sql
 from bounceback.sources import schemas
-from bounceback.sources.sizing import SMALL_INPUT_BYTES
+from bounceback.sources.sizing import BUCKET_ROWS, SMALL_INPUT_BYTES
 from bounceback.sources.tables import read_table
 from bounceback.streaming import ingest, monitors, timelines
 from bounceback.streaming.feeds import watch_files, watch_table
+from bounceback.streaming.lookup import LookupTable
 from bounceback.streaming.scoring import score_arrivals
-from tests.support import assert_same_rows, by_key, run_sql, settings
+from tests import awkward
+from tests.support import assert_same_rows, at, by_key, make_unfinished, run_sql, settings
+
+SMALL_BUCKETS = {SMALL_INPUT_BYTES.setting: "0", BUCKET_ROWS.setting: "50"}
 
 
 class Hospital:
@@ -33,7 +40,8 @@ class Hospital:
         landing.mkdir(exist_ok=True)
         half = len(list(landing.iterdir()))
         rows = pq.read_table(f"{self.data_dir}/{name}.parquet")
-        pq.write_table(rows[half::2], landing / f"half-{half}.parquet")
+        pq.write_table(rows[half::2], self.folder / "arriving")
+        (self.folder / "arriving").rename(landing / f"half-{half}.parquet")
         return watch_table(self.spark, str(landing), schemas.TABLES[name])
 
     def assert_recovers(self, job, statement):
@@ -71,6 +79,84 @@ def test_small_batches_of_encounters_against_a_long_history(spark, hospital, tra
         )
 
 
+@pytest.fixture
+def files_looked_up(spark, monkeypatch):
+    """The files that each lookup reads, with tables cut into buckets of a few rows."""
+    files, matching = [], LookupTable.matching
+
+    def watched(table, *arguments):
+        rows = matching(table, *arguments)
+        files.append([file for file in rows.inputFiles() if "/_runs/" in file])
+        return rows
+
+    monkeypatch.setattr(LookupTable, "matching", watched)
+    with settings(spark, SMALL_BUCKETS):
+        yield files
+
+
+def test_a_late_visit_reads_only_its_own_part_of_a_long_history(spark, tmp_path, files_looked_up):
+    def deliver(name, stays):
+        days = [(patient, at("2018-01-01") + dt.timedelta(day)) for patient, day in stays]
+        visits = [
+            {"id": f"{patient}-{time:%F}", "patient": str(patient), "encounterclass": "inpatient"}
+            | {"start_time": time, "stop_time": time}
+            for patient, time in days
+        ]
+        pq.write_table(awkward.as_table("encounters", visits), landing / f"{name}.parquet")
+        stream = watch_table(spark, str(landing), schemas.ENCOUNTERS)
+        return timelines.track_labels(stream, str(tmp_path / "output"))
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    deliver("history", [(patient, day) for patient in range(150) for day in range(0, 1000, 50)])
+    labels = deliver("late-and-new", [(7, 110), (8, 2000)])
+    assert list(by_key(labels.where("readmitted_30d = 1"), "encounter_id", "patient_id")) == [
+        "7-2018-04-11"
+    ]
+    stored = list((tmp_path / "output/history/_runs/through-1").rglob("*.parquet"))
+    assert len(stored) >= 60 and 0 < len(files_looked_up[-1]) <= 3
+
+
+def test_lookups_read_few_runs_of_many_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("bounceback.streaming.lookup.FAN_IN", 3)
+    table = LookupTable(spark, str(tmp_path), {"id": "bigint"}, "id")
+    for number in range(1, 14):
+        table.append(spark.range(number, number + 1, numPartitions=1), number)
+    found = table.matching(spark.range(2, 100), through=13)
+    assert sorted(found.collect()) == [(number,) for number in range(2, 14)]
+    assert len(found.inputFiles()) == 3
+
+    make_unfinished(tmp_path / "_runs/through-12/buckets-1")
+    assert_same_rows(table.matching(spark.range(2, 100), through=13), found)
+
+
+def test_a_fixed_table_is_read_only_in_the_buckets_of_a_batch(spark, files_looked_up):
+    table = LookupTable.of(spark.range(1000).selectExpr("id", "-id AS detail"), "id")
+    assert table.matching(spark.range(7, 8)).collect() == [(7, -7)]
+    assert table.matching(spark.range(2000)).count() == 1000
+    assert list(map(len, files_looked_up)) == [1, 20]
+
+
+def test_a_stream_with_an_interval_goes_on_until_it_is_stopped(spark, hospital):
+    def await_batch(number):
+        deadline = time.monotonic() + 120
+        while not Path(hospital.output, "checkpoint", "commits", str(number)).exists():
+            assert time.monotonic() < deadline and not job.done()
+            time.sleep(0.1)
+
+    stream = hospital.deliver("encounters")
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(timelines.track_labels, stream, hospital.output, "1 second")
+        try:
+            await_batch(0)
+            hospital.deliver("encounters")
+            await_batch(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_same_rows(job.result(), run_sql(hospital.data_dir, streams_sql.READMISSION_LABELS))
+
+
 def test_clinical_counts(hospital):
     def job():
         streams = map(hospital.deliver, ("conditions", "medications", "clinical_procedures"))
