@@ -1,20 +1,25 @@
 """Applying corrected, new and deleted encounters, and tracing what they do to the dataset."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bounceback.definitions import KEY, LABEL
+from bounceback.definitions import KEY, LABEL, LOOK_BACK_DAYS, READMISSION_DAYS
+from bounceback.functions.numbers import floor_div
+from bounceback.functions.times import DAY
 from bounceback.operators.admissions import is_admission
 from bounceback.operators.dataset import readmission_dataset
 from bounceback.operators.skew import salted_join
 from bounceback.sources.records import Records
 from bounceback.sources.schemas import DATASET, ENCOUNTER_RECORD
-from bounceback.sources.scratch import materialize, reusable
-from bounceback.sources.sizing import fits_broadcast
+from bounceback.sources.scratch import materialize
+from bounceback.sources.sizing import fits_broadcast, is_small
 
 # Of two updates to an encounter, the one that is greater in these columns wins.
 PRECEDENCE = ("changed_at", "update_id")
 
+# Neighbours in time are found by equal periods of this length, which takes no range join.
+_PERIOD = 30 * DAY
+
 
 def winning_updates(updates: DataFrame) -> DataFrame:
     """The one update that counts for each encounter id, whenever and however often it arrived."""
@@ -47,31 +52,48 @@ def apply_updates(encounters: DataFrame, winners: DataFrame) -> DataFrame:
     return untouched.unionByName(winners.where(~F.col("is_deleted")).select(*ENCOUNTER_RECORD))
 
 
-def dataset_changes(stored: DataFrame, records: Records, updates: DataFrame) -> DataFrame:
-    """The dataset rows that differ once ``updates`` are applied, as structs ``old`` and ``new``.
+def dataset_changes(stored: DataFrame, records: Records, versions: DataFrame) -> DataFrame:
+    """The stored rows that differ from the dataset of ``records``, as structs ``old`` and ``new``.
 
-    ``updates`` holds every update that ``records`` lack. A dataset row depends only on its
-    patient's history, so only patients who gain, lose or change an encounter are rebuilt. That
-    also catches the labels and look-backs of their other admissions.
+    ``versions`` holds each corrected encounter as it was and as it is. Only those encounters are
+    rebuilt, and the admissions in whose look-back or horizon a version starts.
     """
-    winners = reusable(winning_updates(updates))
-    former_patients = records.encounters.join(winners, "id", "left_semi").select("patient")
-    # Outranked updates count too: an earlier refresh may have applied them.
-    touched = reusable(former_patients.union(updates.select("patient")).distinct())
-    histories = salted_join(records.encounters, touched, ["patient"], spread=["id"], how="semi")
-    rebuilt = readmission_dataset(_around(materialize(apply_updates(histories, winners)), records))
-    previous = salted_join(stored, touched.toDF("patient_id"), ["patient_id"], [KEY], how="semi")
-    old = previous.select(KEY, F.struct(*DATASET).alias("old"))
-    new = rebuilt.select(KEY, F.struct(*DATASET).alias("new"))
+    encounters, start, stop = records.encounters, F.col("start_time"), F.col("stop_time")
+    inputs = F.array_union(_periods(start, -LOOK_BACK_DAYS, 0), _periods(stop, 0, READMISSION_DAYS))
+    admissions = encounters.where(is_admission()).select("id", "patient", inputs.alias("inputs"))
+    changed = versions.groupBy("patient").agg(F.collect_set(_period(start)).alias("changed"))
+    neighbours = salted_join(admissions, changed, ["patient"], spread=["id"])
+    affected = materialize(
+        neighbours.where(F.arrays_overlap("inputs", "changed"))
+        .select(*admissions.columns)
+        .union(versions.select("id", "patient", F.when(is_admission(), inputs)))
+    )
+
+    ids = affected.select(F.col("id").alias(KEY))
+    needed = affected.select("patient", F.explode("inputs").alias("period")).distinct()
+    dated = encounters.withColumn("period", _period(start))
+    nearby = salted_join(dated, needed, ["patient", "period"], spread=["id"], how="semi")
+    rebuilt = readmission_dataset(_around(materialize(nearby), ids, records))
+    old = stored.join(ids, KEY, "semi").select(KEY, F.struct(*DATASET).alias("old"))
+    new = rebuilt.join(ids, KEY, "semi").select(KEY, F.struct(*DATASET).alias("new"))
     return old.join(new, KEY, "full").where(~F.col("old").eqNullSafe(F.col("new")))
 
 
-def _around(encounters: DataFrame, records: Records) -> Records:
-    """The records of these encounters. If they are few, no other clinical rows are shuffled."""
-    admitted = encounters.where(is_admission()).select(F.col("id").alias("encounter"))
+def _period(time: Column, days_later: int = 0) -> Column:
+    """Null times share one period."""
+    return F.coalesce(floor_div(F.unix_micros(time) + days_later * DAY, _PERIOD), F.lit(0))
+
+
+def _periods(time: Column, from_days: int, to_days: int) -> Column:
+    return F.sequence(_period(time, from_days), _period(time, to_days))
+
+
+def _around(encounters: DataFrame, ids: DataFrame, records: Records) -> Records:
+    """The records with these encounters. If the ids are few, only their clinical rows move."""
     clinical = [records.conditions, records.medications, records.clinical_procedures]
-    if fits_broadcast(admitted):
-        clinical = [rows.join(F.broadcast(admitted), "encounter", "semi") for rows in clinical]
+    if not all(map(is_small, clinical)) and fits_broadcast(ids):
+        wanted = F.broadcast(ids.toDF("encounter"))
+        clinical = [rows.join(wanted, "encounter", "semi") for rows in clinical]
     return Records(records.patients, encounters, *clinical)
 
 

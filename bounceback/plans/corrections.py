@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from bounceback.definitions import KEY
 from bounceback.operators.corrections import (
+    apply_updates,
     as_uncorrected,
     dataset_changes,
     describe_changes,
@@ -12,10 +13,13 @@ from bounceback.operators.corrections import (
     winning_updates,
 )
 from bounceback.operators.dataset import readmission_dataset
+from bounceback.operators.reshape import stack
+from bounceback.sources import folders
+from bounceback.sources.batches import append_batch, read_batches
 from bounceback.sources.keyed_table import KeyedTable
 from bounceback.sources.records import Records
-from bounceback.sources.schemas import DATASET, ENCOUNTER_UPDATES
-from bounceback.sources.scratch import materialize
+from bounceback.sources.schemas import DATASET, ENCOUNTER_RECORD, ENCOUNTER_UPDATES
+from bounceback.sources.scratch import materialize, reusable
 
 
 def store_encounters(encounters: DataFrame, path: str) -> KeyedTable:
@@ -48,8 +52,25 @@ def store_dataset(records: Records, path: str) -> KeyedTable:
 
 
 def refresh_dataset(table: KeyedTable, records: Records, updates: DataFrame) -> DataFrame:
-    """Make the stored dataset equal a full rebuild after ``updates``; return what that changed."""
-    changes = materialize(dataset_changes(table.read(), records, updates))
+    """Make the stored dataset equal a full rebuild after ``updates``; return what that changed.
+
+    ``records`` are the uncorrected ones. The winning updates of each run are logged beside the
+    dataset before it is changed. So batches may come singly, repeatedly or in any order, and a run
+    also finishes the work of one that was stopped.
+    """
+    spark, path = table.spark, f"{table.path}/updates"
+    logged = [f"{path}/{name}" for name in folders.children(spark, path)]
+    number, batch = 1 + sum(folders.is_finished(spark, folder) for folder in logged), F.col("batch")
+    earlier = read_batches(spark, path, ENCOUNTER_UPDATES).where(batch < number)
+    append_batch(outranking(winning_updates(updates), winning_updates(earlier)), path, number)
+
+    log = read_batches(spark, path, ENCOUNTER_UPDATES)
+    unapplied = log.where(batch > table.version()).select("id")
+    known = stack(rows.select(*ENCOUNTER_RECORD) for rows in (records.encounters, log))
+    versions = known.join(unapplied, "id", "semi")
+    winners = log if number == 1 else reusable(winning_updates(log))
+    corrected = records._replace(encounters=apply_updates(records.encounters, winners))
+    changes = materialize(dataset_changes(table.read(), corrected, reusable(versions)))
     rows = changes.select(KEY, *[f"new.{name}" for name in DATASET if name != KEY])
-    table.merge(rows, deleted=F.col("patient_id").isNull())
+    table.merge(rows, deleted=F.col("patient_id").isNull(), version=number)
     return describe_changes(changes)

@@ -12,7 +12,7 @@ from bounceback.functions.times import DAY, utc_year
 from bounceback.operators.admissions import index_admissions
 from bounceback.operators.dataset import CLINICAL_COUNTS, outcome_totals, readmission_dataset
 from bounceback.sources import folders, schemas
-from bounceback.sources.csv_files import scan_csv, write_csv
+from bounceback.sources.csv_files import read_csv, scan_csv, write_csv
 from bounceback.sources.records import Records, open_records
 from bounceback.sources.reports import log
 from bounceback.sources.scratch import materialize, reusable
@@ -29,12 +29,13 @@ def build_dataset(spark: SparkSession, records_dir: str, output_path: str) -> di
 
     ``records_dir`` holds the five tables as CSV or Parquet. The totals that are returned and
     logged (``encounters``, ``readmissions``, ``no_readmissions``, ``readmission_rate``) are counted
-    during the write.
+    during the write. Admissions without a time come last.
     """
     # Sorting reads its input twice, first to choose the ranges.
     dataset = reusable(readmission_dataset(open_records(spark, records_dir)))
     written = Observation()
-    write_csv(dataset.orderBy("admit_time", KEY).observe(written, *outcome_totals()), output_path)
+    in_order = dataset.orderBy(F.asc_nulls_last("admit_time"), KEY)
+    write_csv(in_order.observe(written, *outcome_totals()), output_path)
     totals = written.get
     log.info(
         "%s holds %d admissions; %d were readmitted (%.1f%%)",
@@ -51,6 +52,11 @@ def read_dataset(spark: SparkSession, path: str) -> DataFrame:
     return scan_csv(spark, path, schemas.DATASET)
 
 
+def import_dataset(spark: SparkSession, csv_path: str, output_path: str) -> DataFrame:
+    """Store admissions that another tool wrote as CSV as a typed table, and return its rows."""
+    return replace_table(read_csv(spark, csv_path, schemas.STUDY_COHORT), output_path)
+
+
 def publish_by_year(
     spark: SparkSession,
     records_dir: str,

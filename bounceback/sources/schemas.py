@@ -79,7 +79,7 @@ DATASET = {
     "readmitted_30d": "int",
 }
 MODEL_INPUT = {name: DATASET[name] for name in (KEY, *FEATURES, LABEL)}
-STUDY_COHORT = {**MODEL_INPUT, "patient_id": "string", "admit_time": "timestamp"}
+STUDY_COHORT = {KEY: "string", "patient_id": "string", "admit_time": "timestamp", **MODEL_INPUT}
 
 RISK_SCORES = {
     "encounter_id": "string",

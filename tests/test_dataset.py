@@ -165,7 +165,7 @@ def test_job_turns_raw_exports_into_one_ordered_csv(spark, exports, tmp_path):
     assert by_key(read_dataset(spark, output), KEY, *MEASURES) == EXPECTED
     header, *lines = csv.reader(csv_lines(output))
     assert header == list(DATASET)
-    assert [line[0] for line in lines] == ["e14", *list(EXPECTED)[:-1]]
+    assert [line[0] for line in lines] == list(EXPECTED)
 
 
 def test_job_names_a_missing_file_or_column(spark, exports, tmp_path):
@@ -220,3 +220,15 @@ def test_a_refreshed_dataset_equals_a_full_rebuild(spark, data_dirs, tmp_path):
     n_changes, rows = refresh(updates)
     assert n_changes == 0
     assert_same_rows(rows, run_sql(data_dir, cohort_sql.CORRECTED_DATASET))
+
+
+def test_separate_and_stopped_refreshes_add_up_to_a_full_rebuild(spark, data_dirs, tmp_path):
+    data_dir = data_dirs["awkward"]
+    source = read_records(spark, data_dir)
+    updates = read_table(spark, data_dir, "encounter_updates")
+    table = corrections.store_dataset(source, str(tmp_path))
+    for third in range(3):
+        corrections.refresh_dataset(table, source, updates.where(f"update_id % 3 = {third}"))
+        if third == 1:
+            make_unfinished(tmp_path / "changes" / "version=2")
+    assert_same_rows(table.read(), run_sql(data_dir, cohort_sql.CORRECTED_DATASET))
