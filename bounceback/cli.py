@@ -7,6 +7,7 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 from importlib import import_module
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
 from bounceback.models.boosting import DEFAULT_BOOSTING, Boosting
@@ -15,8 +16,8 @@ from bounceback.operators.reshape import SUBGROUP
 from bounceback.plans.audits import audit_bias, report_fairness
 from bounceback.plans.corrections import refresh_dataset, store_dataset
 from bounceback.plans.dashboard import export_search
-from bounceback.plans.dataset import build_dataset, publish_by_year
-from bounceback.plans.explanation import explain_model
+from bounceback.plans.dataset import build_dataset, import_dataset, publish_by_year
+from bounceback.plans.explanation import explain_model, show_importance_table
 from bounceback.plans.ingest import load_encounters, load_undeclared
 from bounceback.plans.scoring import score_records
 from bounceback.plans.study import STAGES, Study
@@ -52,7 +53,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     log.setLevel(logging.INFO)
     try:
         result = args.run(spark or build_session(args.master, dict(args.conf)), args)
-    except (FileNotFoundError, FileExistsError, ValueError) as error:
+    except (FileNotFoundError, FileExistsError, ValueError, SparkRuntimeException) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
     if result is not None:
         result.show(_SHOWN_ROWS, truncate=60)
@@ -81,13 +82,21 @@ def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Bring a stored dataset up to date with encounter corrections, building it if it is new."""
+    """Bring a stored dataset up to date with encounter corrections, building it if it is new.
+
+    The corrections of earlier runs are remembered, so each run needs only the new ones.
+    """
     records = open_records(spark, args.records)
     updates = open_table(spark, args.updates, schemas.ENCOUNTER_UPDATES)
     changes = refresh_dataset(store_dataset(records, args.output), records, updates)
     return changes.groupBy("change").count()
 
 
+def _import(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store an admission dataset that another tool wrote as CSV as a typed Parquet table."""
+    return import_dataset(spark, args.dataset, args.output)
+
+
 def _train(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fit and compare both models, and save them with the holdout and its scores."""
     return train_and_compare(spark, args.dataset, args.output, _boosting(args))
@@ -108,6 +117,11 @@ def _explain(spark: SparkSession, args: Namespace) -> None:
     explain_model(spark, args.model, args.holdout, args.output)
 
 
+def _importance(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the leading features of a stored importance table, or else its first rows."""
+    return show_importance_table(spark, args.table)
+
+
 def _study(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Run the unfinished stages from raw records to explanations, or one stage afresh."""
     study = Study(spark, args.records, args.output, _boosting(args))
@@ -186,9 +200,11 @@ def _parser() -> argparse.ArgumentParser:
         fits.add_argument("--depth", type=int, default=DEFAULT_BOOSTING.max_depth)
         fits.add_argument("--rate", type=float, default=DEFAULT_BOOSTING.learning_rate)
     study.add_argument("--stage", choices=STAGES)
+    command(_import, "dataset", "output")
     command(_audit, "folder")
     command(_fairness, "model", "holdout", "output")
     command(_explain, "model", "holdout", "output")
+    command(_importance, "table")
     command(_score, "records", "model", "output")
 
     publish = command(_publish, "records", "output")

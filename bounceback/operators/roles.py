@@ -95,12 +95,19 @@ def model_features(holdout: DataFrame) -> dict[str, Column]:
     return {feature: typed(feature) for feature in FEATURES}
 
 
+def _named(columns: Sequence[str], names: Sequence[str]) -> list[str]:
+    return [name for name in columns if name.lower() in names]
+
+
+def _mentioning(columns: Sequence[str], words: Sequence[str]) -> list[str]:
+    return [name for name in columns if any(word in name.lower() for word in words)]
+
+
 def _labelled_values(
     report: DataFrame, label_names: Sequence[str], value_words: Sequence[str]
 ) -> tuple[str, list[str]]:
     """A report's first labelling column and all its value columns, ignoring case."""
-    labels = [name for name in report.columns if name.lower() in label_names]
-    values = [name for name in report.columns if any(word in name.lower() for word in value_words)]
+    labels, values = _named(report.columns, label_names), _mentioning(report.columns, value_words)
     if not labels or not values:
         raise ValueError(
             f"Expected a column named {' or '.join(label_names)} and one that mentions "
@@ -124,6 +131,11 @@ def metric_series(report: DataFrame) -> DataFrame:
     )
 
 
+def is_ranking(columns: Sequence[str]) -> bool:
+    """Whether ``top_features`` finds both a feature and a value among these columns."""
+    return bool(_named(columns, FEATURE_NAMES) and _mentioning(columns, IMPORTANCE_WORDS))
+
+
 def top_features(ranking: DataFrame, size: int = 20) -> DataFrame:
     """The leading rows of an importance table, by value to nine places and then by name.
 

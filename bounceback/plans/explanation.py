@@ -2,21 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bounceback.concurrency import map_concurrently
+from bounceback.concurrency import map_concurrently, run_concurrently
 from bounceback.definitions import FEATURES
 from bounceback.models.attribution import feature_importance, rank_by_both, shap_values
 from bounceback.models.encoder import MAX_SLOTS
 from bounceback.models.trees import TreeModel
 from bounceback.operators.reshape import stack
-from bounceback.operators.roles import top_features
+from bounceback.operators.roles import is_ranking, top_features
 from bounceback.plans import layout
-from bounceback.sources.csv_files import browse_csv, write_csv
-from bounceback.sources.reports import log_summary
+from bounceback.sources.csv_files import browse_csv, csv_header, preview_csv, write_csv
+from bounceback.sources.reports import write_summary
 from bounceback.sources.schemas import DATASET
 from bounceback.sources.sizing import spread_out
 from bounceback.sources.tables import collect_bounded, open_table, replace_table
 
 TOP_FEATURES = 20
+PREVIEW_ROWS = 100
 
 # Each measure of importance, with the name of its rank and of the file that is sorted by it.
 _RANKINGS = {
@@ -55,6 +56,13 @@ def leading_features(spark: SparkSession, folder: str, size: int = TOP_FEATURES)
     )
 
 
+def show_importance_table(spark: SparkSession, path: str) -> DataFrame:
+    """Any stored importance table's ``top_features``, or its first rows if it cannot be ranked."""
+    if is_ranking(csv_header(spark, path)):
+        return top_features(browse_csv(spark, path), TOP_FEATURES)
+    return preview_csv(spark, path, PREVIEW_ROWS)
+
+
 def _write_rankings(importance: DataFrame, output_dir: str) -> DataFrame:
     spark = importance.sparkSession
     slots = collect_bounded(importance, MAX_SLOTS, "feature slots")
@@ -69,6 +77,10 @@ def _write_rankings(importance: DataFrame, output_dir: str) -> DataFrame:
     def write(measure: str) -> None:
         write_csv(in_order(measure), f"{output_dir}/{_RANKINGS[measure][1]}")
 
-    map_concurrently(spark, write, _RANKINGS)
-    log_summary(in_order("mean_abs_shap").limit(TOP_FEATURES), "Leading features by attribution")
+    leaders = in_order("mean_abs_shap").limit(TOP_FEATURES)
+    run_concurrently(
+        spark,
+        lambda: map_concurrently(spark, write, _RANKINGS),
+        lambda: write_summary(leaders, f"{output_dir}/{layout.LEADING_FEATURES}"),
+    )
     return ranked
