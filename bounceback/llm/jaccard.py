@@ -172,19 +172,20 @@ class JaccardJoin:
             "first",
         )
 
-        @F.arrow_udf(_GROUP)
+        @F.arrow_udf(f"struct<links: {_LINKS}, sets: {_GROUP}>")
         def packed(members: pa.Array) -> pa.Array:
-            return _pack_groups(members, similarity)
+            groups = [_group_of(own.values, similarity) for own in members]
+            links = _compare(groups, groups, similarity, spanning)
+            return as_structs(links=links, sets=_as_column(groups))
 
         return materialize(
             self._documents.select(_document_key().alias("first"), valid_text("text").alias("text"))
             .join(broadcast_if_fits(materialize(dealt)), "first")
             .groupBy(*kind, "part", "meets_others")
             .agg(F.collect_set(F.struct("set_id", "text")).alias("members"))
-            .withColumn("sets", packed("members"))
-            .withColumn("links", self._compared("sets", "sets", spanning))
+            .withColumn("group", packed("members"))
+            .select(*kind, "part", "meets_others", "group.*")
             .withColumn("sets", F.when(F.col("meets_others"), F.col("sets")))
-            .drop("members")
         )
 
     def _links(self, groups: DataFrame, probing: DataFrame, spanning: bool) -> DataFrame:
@@ -210,7 +211,7 @@ class JaccardJoin:
 
         @F.arrow_udf(_LINKS)
         def compared(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-            return _compare_groups(lefts, rights, similarity, spanning)
+            return _compare(_as_groups(lefts), _as_groups(rights), similarity, spanning)
 
         return compared(sets, other_sets)
 
@@ -234,37 +235,40 @@ def _with_roots(sets: DataFrame, roots: DataFrame) -> DataFrame:
     return joined.withColumn("root", F.coalesce("root", "set_id"))
 
 
-def _pack_groups(members: pa.ListArray, similarity: Similarity) -> pa.Array:
-    groups = []
-    for group in members:
-        ids, texts = group.values.flatten()
-        groups.append(SetGroup.of(ids.to_numpy(), *similarity.sets(texts.cast(pa.string()))))
+def _group_of(members: pa.StructArray, similarity: Similarity) -> SetGroup:
+    ids, texts = members.flatten()
+    return SetGroup.of(ids.to_numpy(), *similarity.sets(texts.cast(pa.string())))
+
+
+def _as_column(groups: list[SetGroup]) -> pa.StructArray:
     fields = [as_lists(np.concatenate(rows), list(map(len, rows))) for rows in zip(*groups)]
     return pa.StructArray.from_arrays(fields, SetGroup._fields)
 
 
-def _unpack_groups(groups: pa.StructArray) -> list[SetGroup]:
+def _as_groups(column: pa.StructArray) -> list[SetGroup]:
     fields = [
         np.split(lists.values.to_numpy(), lists.offsets.to_numpy())[1:-1]
-        for lists in groups.flatten()
+        for lists in column.flatten()
     ]
     return list(map(SetGroup, *fields))
 
 
-def _compare_groups(
-    lefts: pa.StructArray, rights: pa.StructArray, similarity: Similarity, spanning: bool
+def _compare(
+    lefts: list[SetGroup], rights: list[SetGroup], similarity: Similarity, spanning: bool
 ) -> pa.Array:
     """The links of each pair of groups; if ``spanning``, just enough to connect the same sets."""
-    links = []
-    for left, right in zip(_unpack_groups(lefts), _unpack_groups(rights), strict=True):
+
+    def links_between(left: SetGroup, right: SetGroup) -> tuple[np.ndarray, ...]:
         overlaps = left.overlaps(right)
         is_linked = overlaps >= similarity.least_overlap(left.sizes[:, None], right.sizes)
-        if left.ids[0] == right.ids[0]:
-            is_linked = np.triu(is_linked, 1)
+        if left is right:
+            is_linked &= left.ids[:, None] < right.ids
         row, column = np.nonzero(_spanning_forest(is_linked) if spanning else is_linked)
         shared = overlaps[row, column]
-        jaccard = shared / (left.sizes[row] + right.sizes[column] - shared)
-        links.append((left.ids[row], right.ids[column], jaccard))
+        union = left.sizes[row] + right.sizes[column] - shared
+        return left.ids[row], right.ids[column], shared / union
+
+    links = list(map(links_between, lefts, rights))
     left, right, jaccard = map(np.concatenate, zip(*links))
     counts = [len(ids) for ids, _, _ in links]
     return as_lists(as_structs(left=left, right=right, jaccard=jaccard), counts)

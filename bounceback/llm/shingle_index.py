@@ -8,6 +8,7 @@ names families, not sets, so that a million near copies make a handful of entrie
 """
 
 from collections.abc import Iterator
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
@@ -34,14 +35,15 @@ from bounceback.sources.scratch import cached, materialize
 # Together, two 64-bit digests that tell different sets apart.
 FINGERPRINT = ["digest", "second_digest"]
 
-# So many of the commonest shingles are moved to the end of the order, which bounds a broadcast.
+# At most so many of the commonest shingles go to the end of the order, which bounds a broadcast.
 MAX_COMMON_SHINGLES = 1 << 20
 _LEAST_REPEATS = 4
+_LEVELS_PER_DOUBLING = 8
 _COUNTING_BYTES = 32 << 20
 
 # A longer index list is cut into segments, and each pair of segments can go to another task.
 SEGMENT_ENTRIES = 512
-_PAIRS_AT_ONCE = 1 << 22
+_PAIRS_AT_ONCE = 1 << 20
 
 _SUMMARY = """struct<
     size: bigint, digest: bigint, second_digest: bigint, family: bigint,
@@ -112,11 +114,12 @@ def _common_shingles(documents: DataFrame, similarity: Similarity) -> _Common:
         .agg(F.sum("count").alias("count"))
         .where(F.col("count") >= _LEAST_REPEATS)
     )
+    level = F.floor(F.log2("count") * _LEVELS_PER_DOUBLING)
     with cached(repeated) as counted:
-        if counted.count() > MAX_COMMON_SHINGLES:
-            commonest = counted.orderBy(F.desc("count"), "shingle")
-            counted = materialize(commonest.limit(MAX_COMMON_SHINGLES))
-        common = counted.toArrow().sort_by("shingle")
+        levels = sorted(counted.groupBy(level.alias("level")).count().collect(), reverse=True)
+        fits = np.cumsum([shingles for _, shingles in levels]) <= MAX_COMMON_SHINGLES
+        commonest = counted.where(level.isin([row.level for row in compress(levels, fits)]))
+        common = commonest.toArrow().sort_by("shingle")
     return _Common(common["shingle"].to_numpy(), common["count"].to_numpy())
 
 

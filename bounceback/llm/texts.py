@@ -41,6 +41,8 @@ def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[pa.Array]:
     """Consecutive runs of whole texts, of at most ``limit`` bytes unless one text is longer."""
     for rows in bounded_slices(pc.binary_length(texts).to_numpy() + 1, limit):
         yield texts[rows].cast(pa.string())
+    # Workers outlive their tasks, and Arrow would keep the most memory that each ever needed.
+    pa.default_memory_pool().release_unused()
 
 
 def map_texts(
