@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from bounceback.functions.columns import quoted
 from bounceback.llm.arrays import as_lists, as_structs
 from bounceback.llm.components import connected_components
-from bounceback.llm.shingle_index import FINGERPRINT, candidate_families, summarize
+from bounceback.llm.shingle_index import FINGERPRINT, candidate_families, distant_sets, summarize
 from bounceback.llm.shingles import SetGroup, Similarity, locate
 from bounceback.llm.texts import valid_text
 from bounceback.operators.skew import salted_join
@@ -32,8 +32,8 @@ NEAR_DUPLICATES = Similarity(width=5, percent=80)
 GROUP_SETS = 256
 _USUAL_SIZE = 1024
 
-# In place of a component, for sets that are not known to be in their family's largest.
-_UNSETTLED = -1
+# Sets need not meet if they are *settled* alike: in one component, or as ``distant_sets``.
+_UNSETTLED, _DISTANT = -1, -2
 
 _GROUP = "struct<" + ", ".join(f"{name}: array<bigint>" for name in SetGroup._fields) + ">"
 _LINKS = "array<struct<left: bigint, right: bigint, jaccard: double>>"
@@ -76,8 +76,9 @@ class JaccardJoin:
             mentions.union(sets.select("family", F.lit(False)))
             .groupBy("family")
             .agg(F.count("*").alias("mentions"), F.max("is_paired").alias("is_paired"))
+            .where("mentions > 1")
         )
-        candidates = sets.join(families.where("mentions > 1"), "family")
+        candidates = sets.join(families, "family").withColumn("settled", F.lit(_UNSETTLED))
         return cls(documents, similarity, group_sets, rows, sets, pairs, candidates)
 
     def membership(self) -> DataFrame:
@@ -90,7 +91,7 @@ class JaccardJoin:
 
         The pairs of a group of near copies grow with its square; ``components`` does not list them.
         """
-        groups = self._groups(self._candidates, F.lit(_UNSETTLED), spanning=False)
+        groups = self._groups(self._candidates, spanning=False)
         links = self._links(groups, groups, spanning=False)
         for end in ("left", "right"):
             ids = self._sets.select("set_id", "first.doc_id").toDF(end, f"{end}_id")
@@ -136,10 +137,9 @@ class JaccardJoin:
         """The components of the sets, found without comparing those already known to connect.
 
         At first each group meets only the first group of a paired family, which is all there is to
-        do unless a family has several. The sets that are then in their family's largest component
-        are *settled*, and need not meet others that have settled in the same one.
+        do unless a family has several. That settles most of its sets, and the rest meet them all.
         """
-        groups = self._groups(self._candidates, F.lit(_UNSETTLED), spanning=True)
+        groups = self._groups(self._candidates, spanning=True)
         roots = connected_components(self._links(groups, groups.where("part = 0"), spanning=True))
         divided = groups.where("part > 0").select("family").distinct()
         if divided.isEmpty():
@@ -147,22 +147,30 @@ class JaccardJoin:
 
         ends = self._family_pairs.withColumn("end", F.explode(F.array("family", "other_family")))
         involved = _families_in(ends.join(divided.toDF("end"), "end")).union(divided).distinct()
-        sets = self._sets.join(involved, "family").withColumn("is_paired", F.lit(True))
-        sets = materialize(_with_roots(sets, roots))
-        sizes = sets.groupBy("family", "root").count()
-        largest = sizes.groupBy("family").agg(F.max(F.struct("count", "root")).alias("largest"))
-        settled = F.expr(f"if(root = largest.root, root, {_UNSETTLED})")
-        groups = self._groups(sets.join(largest, "family"), settled, spanning=True)
+        groups = self._groups(self._settled(materialize(involved), roots), spanning=True)
         links = self._links(groups, groups, spanning=True)
         return connected_components(links.select("left", "right").union(roots))
 
-    def _groups(self, sets: DataFrame, settled: Column, spanning: bool) -> DataFrame:
+    def _settled(self, families: DataFrame, roots: DataFrame) -> DataFrame:
+        """The families' sets, ``settled`` if in their family's largest component or distant."""
+        sets = _with_roots(self._sets.join(families, "family"), roots)
+        sizes = sets.groupBy("family", "root").count()
+        largest = sizes.groupBy("family").agg(F.max(F.struct("count", "root")).alias("largest"))
+        distant = distant_sets(self._rows.join(families, "family"), self._similarity)
+        settled = F.when(F.col("root") == F.col("largest.root"), F.col("root"))
+        settled = settled.when(F.col("is_distant"), _DISTANT).otherwise(_UNSETTLED)
+        return materialize(
+            sets.join(largest, "family")
+            .join(distant.withColumn("is_distant", F.lit(True)), FINGERPRINT, "left")
+            .withColumns({"settled": settled, "is_paired": F.lit(True)})
+        )
+
+    def _groups(self, sets: DataFrame, spanning: bool) -> DataFrame:
         """Deal sets into a bounded ``part`` of their family and ``settled``, and read their texts.
 
         Each group has its inner ``links``, and keeps its ``sets`` only if it may meet another.
         """
         similarity, kind = self._similarity, ["family", "settled"]
-        sets = sets.withColumn("settled", settled)
         load = F.sum(F.greatest("size", F.lit(_USUAL_SIZE))) / (self._group_sets * _USUAL_SIZE)
         dealt = sets.join(sets.groupBy(*kind).agg(F.ceil(load).alias("parts")), kind).selectExpr(
             *kind,

@@ -96,6 +96,21 @@ def candidate_families(
     )
 
 
+def distant_sets(summaries: DataFrame, similarity: Similarity) -> DataFrame:
+    """The fingerprints of sets that cannot link with each other, though they share most shingles.
+
+    Pages made from one template are such. All their rare shingles are in their prefixes, and each
+    has too many of its own to be the smaller set of a link.
+    """
+    templated = summaries.where("size(common_prefix) > 0")
+    rare = templated.select(*FINGERPRINT, "size", F.explode("rare_prefix").alias("shingle"))
+    holder = [F.min(name).alias(name) for name in (*FINGERPRINT, "size")]
+    own = rare.groupBy("shingle").agg(*holder, F.max("digest").alias("last")).where("digest = last")
+    percent = similarity.percent
+    is_distant = F.col("count") * (100 + percent) > F.col("size") * (100 - percent)
+    return own.groupBy(*FINGERPRINT, "size").count().where(is_distant).select(*FINGERPRINT)
+
+
 def _common_shingles(documents: DataFrame, similarity: Similarity) -> _Common:
     """Count, over all documents, the shingles that two or more of one batch hold."""
 

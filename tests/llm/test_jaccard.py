@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from bounceback.llm import queries, queries_sql
 from bounceback.llm.components import connected_components
 from bounceback.llm.jaccard import NEAR_DUPLICATES, JaccardJoin
-from bounceback.llm.shingle_index import candidate_families, summarize
+from bounceback.llm.shingle_index import candidate_families, distant_sets, summarize
 from bounceback.llm.shingles import SetGroup, Similarity
 from bounceback.sources.tables import small_table
 from tests.llm.samples import WORDLESS_TEXTS, documents, in_order
@@ -128,6 +128,17 @@ def test_thousands_of_near_copies_make_few_candidates(spark):
     assert JaccardJoin.of(rows).without_duplicates().select("doc_id").collect() == [(0,)]
 
 
+def test_pages_of_one_template_are_not_compared_but_their_near_copies_are(spark):
+    def page(number, own_words):
+        return " ".join([*map(str, range(100)), *[f"p{number}w{at}" for at in range(own_words)]])
+
+    texts = [page(number, 16) for number in range(300)] + [page(n, 14) for n in range(20)]
+    rows = documents(spark, texts)
+    assert distant_sets(summarize(rows, NEAR_DUPLICATES), NEAR_DUPLICATES).count() == 280
+    found = by_key(JaccardJoin.of(rows, group_sets=16).components(), "doc_id", "component_id")
+    assert found == {number: number % 300 for number in range(320)}
+
+
 def test_the_sample_equals_its_statement(spark, corpus_dir):
     found = queries.near_duplicate_components(spark, corpus_dir)
     assert_same_rows(found, run_sql(corpus_dir, queries_sql.NEAR_DUPLICATE_COMPONENTS))
