@@ -7,7 +7,7 @@ time in proportion to the page, however deeply that is nested.
 import re
 import zlib
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
@@ -40,10 +40,11 @@ _IMPLIED_ENDS = {
 # Tags, and words in classes, ids and roles, with which authors mark the article and the rest.
 CONTENT_HINTS = "article content entry main post story".split()
 BOILERPLATE_HINTS = """
-    ad advert advertisement alert aside banner breadcrumb button comment complementary consent
-    contentinfo cookie copyright dialog discussion footer form header label login masthead menu
-    modal nav navbar navigation newsletter notice pagination popup promo related reply search share
-    sidebar social sponsor sponsored subscribe toolbar widget
+    ad advert advertisement advertising alert aside banner bottom breadcrumb button comment
+    complementary consent contentinfo cookie copyright dialog discussion foot footer form gdpr
+    header label legal login masthead menu modal nav navbar navigation newsletter notice pagination
+    popup promo recommended related reply respond response search share side sidebar signup social
+    sponsor sponsored subscribe teaser toolbar topbar widget
 """.split()
 
 _MARKUP = re.compile(
@@ -58,7 +59,7 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 
 # A tag path is a set of bits: one for each known name, and the rest shared by all other names.
-_PATH_BITS = 112
+_PATH_BITS = 120
 _NAMES = list(dict.fromkeys([*_BLOCK_TAGS, *CONTENT_HINTS, *BOILERPLATE_HINTS]))
 _BIT = {name: 1 << place for place, name in enumerate(_NAMES)}
 _IS_BLOCK = set(_BLOCK_TAGS)
@@ -66,8 +67,7 @@ _CONTENT = sum(_BIT[name] for name in CONTENT_HINTS)
 _BOILERPLATE = sum(_BIT[name] for name in BOILERPLATE_HINTS)
 
 _WORD_BITS = 7
-_MEASURES = 11
-VECTOR_LENGTH = 2 * _PATH_BITS + (1 << _WORD_BITS) + _MEASURES
+_MEASURES = 14
 
 
 @dataclass(slots=True, eq=False)
@@ -82,6 +82,11 @@ class Box:
     hint: int
     chars: int = 0
 
+    @property
+    def outer(self) -> "Box":
+        """The parent; the outermost box is its own."""
+        return self.parent or self
+
 
 class Block(NamedTuple):
     """A run of text that no block element interrupts. ``fork`` is the depth of the deepest box that
@@ -148,7 +153,7 @@ class _Reader:
             box, linked = self._box, min(self._link_chars, len(text))
             self.blocks.append(Block(text, box, linked / len(text), self._fork))
             self._fork = box.depth
-            for holder in (box, box.parent) if box.parent else (box,):
+            for holder in {box, box.outer}:
                 holder.chars += len(text) - linked
         self._pieces, self._link_chars, self._after_break = [], 0, False
 
@@ -178,12 +183,12 @@ def read_blocks(html: str) -> list[Block]:
 def marked_as_content(blocks: Sequence[Block]) -> np.ndarray:
     """What the page's own markup says of each block: 1 or 0, or NaN where it is silent or unclear.
 
-    Unmarked blocks count as boilerplate only if the page marks some content.
+    Marks count only if some are of content, and those only in the box with the most text.
     """
     content = np.array([bool(block.box.path & _CONTENT) for block in blocks], bool)
     boilerplate = np.array([bool(block.box.path & _BOILERPLATE) for block in blocks], bool)
-    is_clear = (content != boilerplate) | (~content & content.any())
-    return np.where(is_clear, content, np.nan)
+    is_trusted = np.where(content, np.isin(range(len(blocks)), _fullest(blocks)[1]), content.any())
+    return np.where(is_trusted & (content != boilerplate), content, np.nan)
 
 
 def block_vectors(pages: Sequence[Sequence[Block]]) -> np.ndarray:
@@ -199,45 +204,42 @@ def block_vectors(pages: Sequence[Sequence[Block]]) -> np.ndarray:
     cells = (words.owners << _WORD_BITS) + top_bits(words.hashes(), _WORD_BITS)
     counts = np.bincount(cells, minlength=len(blocks) << _WORD_BITS).reshape(-1, 1 << _WORD_BITS)
     shares = np.sqrt(counts / np.maximum(words.counts, 1)[:, None])
-    measures = np.reshape([row for page in pages for row in _measures(page)], (-1, _MEASURES))
-    return np.hstack([paths, shares, measures], dtype=np.float32)
+    measures = [row for page in filter(None, pages) for row in _measures(page)]
+    return np.hstack([paths, shares, np.reshape(measures, (-1, _MEASURES))], dtype=np.float32)
 
 
-def _measures(page: Sequence[Block]) -> list[tuple]:
-    holders = [block.box.parent or block.box for block in page]
-    most = max((holder.chars for holder in holders), default=0) + 1
-    rows, last_depth, fullest = [], 0, _within_fullest(page, holders)
-    for (text, box, link_share, fork), holder in zip(page, holders, strict=True):
+def _measures(page: Sequence[Block]) -> Iterator[tuple]:
+    fullest, within_fullest = _fullest(page)
+    last_depth = 0
+    for number, (text, box, link_share, fork) in enumerate(page):
         left, entered, last_depth = last_depth - fork, box.depth - fork, box.depth
-        rows.append(
-            (
-                len(text).bit_length() / 4 - 1.5,
-                link_share,
-                text[-1] in ".!?。",
-                "©" in text,
-                len(rows) in fullest,
-                holder.chars / most,
-                min((holder.parent or holder).chars / most, 1),
-                min(left, 6) / 3,
-                min(entered, 6) / 3,
-                left > 1,
-                entered > 1,
-            )
+        yield (
+            len(text).bit_length() / 4 - 1.5,
+            link_share,
+            text[-1] in ".!?。",
+            "©" in text or text.startswith("Copyright"),
+            bool(box.hint & _CONTENT),
+            bool(box.hint & _BOILERPLATE),
+            bool(box.path & _BOILERPLATE & ~fullest.path),
+            number in within_fullest,
+            box.outer.chars / (fullest.chars + 1),
+            min(box.outer.outer.chars / (fullest.chars + 1), 1),
+            min(left, 6) / 3,
+            min(entered, 6) / 3,
+            left > 1,
+            entered > 1,
         )
-    return rows
 
 
-def _within_fullest(page: Sequence[Block], holders: Sequence[Box]) -> range:
-    """The numbers of the blocks that lie anywhere inside the box with the most text."""
-    if not page:
-        return range(0)
-    first = last = max(range(len(page)), key=lambda number: holders[number].chars)
-    depth = holders[first].depth
-    while first > 0 and page[first].fork >= depth:
+def _fullest(page: Sequence[Block]) -> tuple[Box, range]:
+    """The box with the most text of a page that has any, and the blocks that lie within it."""
+    first = last = max(range(len(page)), key=lambda number: page[number].box.outer.chars)
+    box = page[first].box.outer
+    while first > 0 and page[first].fork >= box.depth:
         first -= 1
-    while last + 1 < len(page) and page[last + 1].fork >= depth:
+    while last + 1 < len(page) and page[last + 1].fork >= box.depth:
         last += 1
-    return range(first, last + 1)
+    return box, range(first, last + 1)
 
 
 def _read_attributes(attributes: str) -> tuple[int, bool]:

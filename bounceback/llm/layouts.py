@@ -45,11 +45,12 @@ class Layouts:
         cleaned = (text.translate(dict.fromkeys(map(ord, "<>&" + _MARK))) for text in paragraphs)
         self._paragraphs = [words for text in cleaned if (words := text.split())] or [["text"]]
         self._random = random.Random(seed)
-        self._tag_rate = self._name_rate = 0.0
+        self._tag_rate, self._name_rate, self._plain_tag = 0.0, 0.0, "div"
 
     def page(self) -> tuple[list[Block], np.ndarray]:
         """The blocks of a new page, and 1 for each that belongs to its article."""
         self._tag_rate, self._name_rate = self._random.choices([0, 0, 0.6, 1], k=2)
+        (self._plain_tag,) = self._random.choices(["div", "section", "td"], [6, 1, 1])
         above = self._some((self._notice, 0.3), (self._masthead, 0.7), (self._menu, 0.7))
         story = self._some((self._advert, 0.3), (self._menu, 0.2)) + self._article()
         story += self._some(
@@ -72,7 +73,7 @@ class Layouts:
         weights = {
             above + "".join(columns) + below: 20,
             f"{above}<table>{cells}</table>{below}": 2,
-            f"<table><tr><td>{above}{cells}<tr><td>{below}</table>": 5,
+            f"<table><tr><td>{above}{cells}<tr><td>{below}</table>": 3,
             self._article(): 1,
         }
         (html,) = self._random.choices(list(weights), list(weights.values()))
@@ -189,12 +190,13 @@ class Layouts:
 
     def _part(self, tag: str, names: str, inside: str) -> str:
         """An element that may or may not tell, by its tag or its class, what it holds."""
-        tag = tag if self._chance(self._tag_rate) else "div"
+        tag = tag if self._chance(self._tag_rate) else self._plain_tag
         invented = "".join(self._random.choices("bcfgjkqvwxz", k=3))
         name = self._random.choice(["", invented, self._random.choice(_NEUTRAL_NAMES)])
         if self._chance(self._name_rate):
             name += " " + self._random.choice(names.split())
-        return f'<{tag} class="{name}">{inside}</{tag}>'
+        element = f'<{tag} class="{name}">{inside}</{tag}>'
+        return f"<table><tr>{element}</table>" if tag == "td" else element
 
     def _heading(self, part: str) -> str:
         heading = self._element(["h2", "h3", "h4"], self._wording(part, 1, 3))

@@ -90,7 +90,7 @@ class GraphBuilder:
     def prune(self, points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray) -> np.ndarray:
         """Each node's edges, chosen among its candidates from the nearest outwards.
 
-        A strict round comes before the relaxed one, or a tight cluster would fill all the places
+        A strict pass comes before the relaxed one, or a tight cluster would fill all the places
         with edges that never leave it.
         """
         edges = np.full((len(nodes), self.degree), NO_NODE)

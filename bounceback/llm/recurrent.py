@@ -18,6 +18,9 @@ _LEARNING_RATE = 0.015
 _MAX_GRADIENT_NORM = 1.0
 _WEIGHT_DECAY = 0.05
 
+# Each input is hidden from this share of the sequences, so that no one of them is relied upon.
+_INPUT_DROPOUT = 0.15
+
 
 class _Schedule(NamedTuple):
     """The items in the order that each direction visits them, and that order cut into steps."""
@@ -145,7 +148,10 @@ def train(
         drawn = random.integers(len(examples), size=_SEQUENCES_PER_STEP)
         batch = [examples[index] for index in drawn]
         vectors, labels = map(np.concatenate, zip(*batch))
-        gradients = network.gradient(vectors, np.array([len(own) for _, own in batch]), labels)
+        lengths = np.array([len(own) for _, own in batch])
+        is_shown = random.random((len(batch), vectors.shape[1])) >= _INPUT_DROPOUT
+        vectors *= np.repeat(is_shown / np.float32(1 - _INPUT_DROPOUT), lengths, axis=0)
+        gradients = network.gradient(vectors, lengths, labels)
         norm = np.sqrt(sum(np.square(gradient).sum() for gradient in gradients))
         rate = _LEARNING_RATE * (1 - (step - 1) / steps)
         for weights, gradient, (mean, square) in zip(network, gradients, moments, strict=True):
