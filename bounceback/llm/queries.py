@@ -63,18 +63,18 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The place of every piece of every document in the training sequences."""
-    return packing_manifest(_documents(spark, data_dir))
+    """The place of every piece of every document in the training sequences, without its ids."""
+    return pack(training_pieces(_documents(spark, data_dir)).drop("ids"), SEQUENCE_TOKENS)
 
 
-def packing_manifest(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack documents, with a checksum of each piece in place of its ids.
+def training_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The ``token_pieces`` that fit a training sequence, each with the checksum ``ids_crc32``.
 
     The tokenizer's folder defaults to the one that ``TOKENIZER_DIR`` names.
     """
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
     pieces = token_pieces(documents, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +89,6 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size(items).cast("bigint").alias("n_items"),
         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
-        F.coalesce(F.array_max("matches.length"), F.lit(0)).alias("longest_match"),
     )
 
 

@@ -66,11 +66,8 @@ def test_hits_and_longest_matches_equal_brute_force(spark, block_bytes):
 
 
 def test_the_sample_equals_its_statement(spark, corpus_dir):
-    found = queries.benchmark_overlap(spark, corpus_dir).toArrow()
-    assert_same_rows(
-        found.drop("longest_match"), run_sql(corpus_dir, queries_sql.BENCHMARK_OVERLAP)
-    )
-    assert (found["longest_match"].to_numpy() >= 10).tolist() == found["contaminated"].to_pylist()
+    found = queries.benchmark_overlap(spark, corpus_dir)
+    assert_same_rows(found, run_sql(corpus_dir, queries_sql.BENCHMARK_OVERLAP))
 
 
 def test_affected_rows_go_and_all_others_stay_as_they_are(spark):
