@@ -10,7 +10,8 @@ from bounceback.llm.decontamination import decontaminate
 from bounceback.llm.jaccard import JaccardJoin
 from bounceback.llm.language import LanguageModel
 from bounceback.llm.learning import is_held_out
-from bounceback.llm.queries import packing_manifest
+from bounceback.llm.packing import pack
+from bounceback.llm.queries import SEQUENCE_TOKENS, training_pieces
 from bounceback.llm.toxicity import ToxicityModel
 from bounceback.sources.scratch import materialize
 from bounceback.sources.sizing import spread_out
@@ -39,8 +40,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a training sequence."""
-    return packing_manifest(docs)
+    """The token ids of every piece of every document, with its place in a training sequence."""
+    return pack(training_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [
