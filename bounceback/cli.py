@@ -170,7 +170,7 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _boosting(args: Namespace) -> Boosting:
-    return Boosting(n_trees=args.trees, max_depth=args.depth, learning_rate=args.rate)
+    return Boosting(args.trees, args.depth, args.rate, max_rows=args.max_rows or None)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -199,6 +199,12 @@ def _parser() -> argparse.ArgumentParser:
         fits.add_argument("--trees", type=int, default=DEFAULT_BOOSTING.n_trees)
         fits.add_argument("--depth", type=int, default=DEFAULT_BOOSTING.max_depth)
         fits.add_argument("--rate", type=float, default=DEFAULT_BOOSTING.learning_rate)
+        fits.add_argument(
+            "--max-rows",
+            type=int,
+            default=DEFAULT_BOOSTING.max_rows,
+            help="the trees learn from a sample of about so many rows; 0 for all",
+        )
     study.add_argument("--stage", choices=STAGES)
     command(_import, "dataset", "output")
     command(_audit, "folder")

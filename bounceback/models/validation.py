@@ -131,7 +131,8 @@ def tune_boosting(
     spark = admissions.sparkSession
     rows = stratified_split(usable_rows(admissions))
     training = TrainingSet.of(rows.where("split = 'train'"))
-    validation, vectors = rows.where("split = 'test'"), weighted_vectors(training)
+    validation = rows.where("split = 'test'")
+    vectors = weighted_vectors(training, boosting.max_rows)
 
     def fit(depth: int) -> TreeModel:
         return replace(boosting, max_depth=depth, n_trees=max(tree_counts)).fit(training, vectors)

@@ -181,6 +181,12 @@ def test_a_fit_in_several_tasks_does_not_depend_on_the_cluster(spark, data_dirs,
     assert_close(risks(1), risks(3), 1e-9)
 
 
+def test_the_rows_that_train_the_trees_can_be_bounded(spark, data_dirs):
+    training = TrainingSet.of(usable_rows(inputs.cohort(spark, data_dirs["learnable"])))
+    assert weighted_vectors(training, training.size).count() == training.size
+    assert weighted_vectors(training, 400).count() == pytest.approx(400, rel=0.15)
+
+
 def test_a_fold_is_scored_without_its_own_labels(spark, data_dirs):
     cohort = inputs.cohort(spark, data_dirs["learnable"])
     before = as_pandas(out_of_fold_scores(cohort, boosting=SHORT_FIT)).set_index(KEY)
