@@ -8,6 +8,7 @@ word or a run of single characters such as ``w o r d``, is decoded once.
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -75,7 +76,6 @@ _ODD_LITERAL_COST = 3.0
 # The language model sees so many letters back within a word, and trusts each longer history so far.
 _HISTORY = 4
 _TRUST = 0.85
-_TABLE_BITS = 21
 _CODE_BITS = 16
 
 # Symbols beside the letters: the end of a word, no character at all, and any symbol in a count.
@@ -113,16 +113,16 @@ class Deobfuscator:
     counts: Broadcast
 
     @classmethod
-    def fit(cls, documents: DataFrame) -> "Deobfuscator":
-        """Count the character n-grams in every word of every text."""
+    def fit(cls, documents: DataFrame, bits: int = 21) -> "Deobfuscator":
+        """Count the character n-grams in every word of every text, in ``2 ** bits`` cells."""
         cells = (
             documents.select(valid_text("text"))
-            .mapInArrow(_count_grams, "cell bigint, count bigint")
+            .mapInArrow(partial(_count_grams, bits), "cell bigint, count bigint")
             .groupBy("cell")
             .agg(F.sum("count").alias("count"))
             .toArrow()
         )
-        counts = np.zeros(1 << _TABLE_BITS, np.float32)
+        counts = np.zeros(1 << bits, np.float32)
         counts[cells["cell"].to_numpy()] = cells["count"].to_numpy()
         return cls(documents.sparkSession.sparkContext.broadcast(counts))
 
@@ -142,12 +142,9 @@ class Deobfuscator:
         typed = pc.utf8_lower(coded.dictionary)
         codes, offsets = code_points(typed)
         is_doubtful = row_sums(_Roles.of(codes, offsets).has_choice, offsets) > 0
-        codes, offsets = code_points(typed.filter(is_doubtful))
-        lattice = build_lattice(codes, offsets)
-        arcs = self.best_arcs(lattice, offsets)
-        read = np.where(arcs == 0, codes, lattice.symbols[np.arange(len(arcs)), arcs])
-        decoded = _as_strings(read[read != NOTHING], row_sums(read != NOTHING, offsets))
-        restored = pc.replace_with_mask(typed, pa.array(is_doubtful), decoded)
+        decoded = map(self._decode, chunks(typed.filter(is_doubtful), _CHARS_AT_ONCE))
+        readings = pa.chunked_array(decoded, pa.string()).combine_chunks()
+        restored = pc.replace_with_mask(typed, pa.array(is_doubtful), readings)
         return Restored(restored, coded.indices.to_numpy(), units.offsets)
 
     def best_arcs(self, lattice: Lattice, offsets: np.ndarray) -> np.ndarray:
@@ -163,12 +160,19 @@ class Deobfuscator:
         """The negative log probability of each symbol after the letters of a ``history``."""
         counts, probability = self.counts.value, np.full(len(symbol), 1e-3)
         for context in _contexts(history):
-            total = counts[_cell(context, np.uint64(_ANY))]
-            share = np.minimum(counts[_cell(context, symbol)] / np.maximum(total, 1), 1)
+            total = counts[_cell(counts, context, np.uint64(_ANY))]
+            share = np.minimum(counts[_cell(counts, context, symbol)] / np.maximum(total, 1), 1)
             probability += _TRUST * (total > 0) * (share - probability)
         is_silent = (symbol == NOTHING) | ((symbol == BREAK) & (history == 0))
         return np.where(is_silent, 0.0, -np.log(probability))
 
+    def _decode(self, units: pa.Array) -> pa.Array:
+        codes, offsets = code_points(units)
+        lattice = build_lattice(codes, offsets)
+        arcs = self.best_arcs(lattice, offsets)
+        read = np.where(arcs == 0, codes, lattice.symbols[np.arange(len(arcs)), arcs])
+        return _as_strings(read[read != NOTHING], row_sums(read != NOTHING, offsets))
+
     def _viterbi(
         self, lattice: Lattice, starts: np.ndarray, ends: np.ndarray, arcs: np.ndarray
     ) -> None:
@@ -254,7 +258,8 @@ class _Roles(NamedTuple):
         follows_solid = seen[:-1] > np.repeat(seen[offsets[:-1]], lengths)
         inner = in_word & follows_solid & (seen[1:] < np.repeat(seen[offsets[1:]], lengths))
         lookalike = in_word & (_LETTERS_LIKE[:, 0].take(codes, mode="clip") > 0)
-        lookalike &= inner | (codes != ord("*"))
+        touches_letter = np.roll(letter, 1) | np.roll(letter, -1)
+        lookalike &= (inner & touches_letter) | (codes != ord("*"))
         filler = inner & ~solid
         repeat = in_word & (solid | inner) & ~opens_run(codes, owners_of(lengths))
         repeat |= solid & np.roll(filler, 1) & (np.roll(codes, 2) == codes)
@@ -288,12 +293,12 @@ def _contexts(history: np.ndarray) -> Iterator[np.ndarray]:
         yield mix((history & ((1 << _CODE_BITS * length) - 1)) * ODD + np.uint64(length + 1))
 
 
-def _cell(context: np.ndarray, symbol: np.ndarray) -> np.ndarray:
-    return top_bits((context ^ symbol) * ODD, _TABLE_BITS)
+def _cell(table: np.ndarray, context: np.ndarray, symbol: np.ndarray) -> np.ndarray:
+    return top_bits((context ^ symbol) * ODD, len(table).bit_length() - 1)
 
 
-def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(1 << _TABLE_BITS, np.int64)
+def _count_grams(bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(1 << bits, np.int64)
     for texts in (chunk for batch in batches for chunk in chunks(batch.column(0), CHUNK_BYTES)):
         words, repeats = Words.of(texts).strings().value_counts().flatten()
         codes, offsets = letters_of(words)
@@ -302,8 +307,8 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for back in range(_HISTORY, 0, -1):
             history = advance(history, np.roll(symbols, back))
         for context in _contexts(history):
-            np.add.at(counts, _cell(context, symbols), weights)
-            np.add.at(counts, _cell(context, np.uint64(_ANY)), weights)
+            np.add.at(counts, _cell(counts, context, symbols), weights)
+            np.add.at(counts, _cell(counts, context, np.uint64(_ANY)), weights)
     cells = np.flatnonzero(counts)
     yield pa.record_batch({"cell": cells, "count": counts[cells]})
 

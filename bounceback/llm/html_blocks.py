@@ -6,7 +6,7 @@ time in proportion to the page, however deeply that is nested.
 
 import re
 import zlib
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from html import unescape
@@ -55,6 +55,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_HUGE_NUMBER = re.compile(r"&#[0-9]{100,};?")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 
@@ -102,32 +103,33 @@ class _Reader:
     def __init__(self):
         self.blocks: list[Block] = []
         self._box = Box("body", None, 0, 0, 0)
-        self._open: list[tuple[str, Box, bool]] = []
-        self._open_counts: Counter[str] = Counter()
-        self._is_unseen = self._after_break = False
+        # The open elements, each with whether it began unseen; and by tag, the boxes they began in.
+        self._open: list[tuple[str, bool]] = []
+        self._opened_in: defaultdict[str, list[Box]] = defaultdict(list)
+        self._is_unseen = self._in_link = self._after_break = False
         self._pieces: list[str] = []
         self._link_chars = self._fork = 0
 
     def text(self, piece: str) -> None:
         if not self._is_unseen:
-            self._pieces.append(piece := unescape(piece))
+            self._pieces.append(piece := unescape(_HUGE_NUMBER.sub("\ufffd", piece)))
             self._after_break &= piece.isspace()
-            if self._open_counts["a"]:
+            if self._in_link:
                 self._link_chars += len(piece.strip())
 
     def start(self, tag: str, attributes: str) -> None:
         if tag == "br":
             self._line_break()
         elif tag == "a":
-            self.end("a")
+            self._in_link = not attributes or "href" in attributes.lower()
         elif tag in _IS_BLOCK:
             self.end("p")
             while self._box.tag in _IMPLIED_ENDS.get(tag, ()):
                 self.end(self._box.tag)
         if tag in _EMPTY_TAGS or (tag in _UNSEEN_TAGS and attributes.endswith("/")):
             return
-        self._open.append((tag, outer := self._box, self._is_unseen))
-        self._open_counts[tag] += 1
+        self._open.append((tag, self._is_unseen))
+        self._opened_in[tag].append(outer := self._box)
         names, is_hidden = _read_attributes(attributes) if attributes else (0, False)
         self._is_unseen |= is_hidden or tag in _UNSEEN_TAGS
         if tag in _IS_BLOCK and tag != "body":
@@ -136,13 +138,17 @@ class _Reader:
             self._box = Box(tag, outer, outer.depth + 1, outer.path | names, hint)
 
     def end(self, tag: str) -> None:
+        """Close an element and all within it, except that inline markup never closes a box."""
+        self._in_link &= tag != "a"
         if tag in _IS_BLOCK:
             self.finish_block()
+        elif tag not in _UNSEEN_TAGS and self._opened_in[tag][-1:] != [self._box]:
+            return
         closed = None
-        while closed != tag and self._open_counts[tag]:
-            closed, outer, self._is_unseen = self._open.pop()
-            self._open_counts[closed] -= 1
-            if outer is not self._box:
+        while closed != tag and self._opened_in[tag]:
+            closed, self._is_unseen = self._open.pop()
+            self._in_link &= closed != "a"
+            if (outer := self._opened_in[closed].pop()) is not self._box:
                 self.finish_block()
                 self._box, self._fork = outer, min(self._fork, outer.depth)
 

@@ -7,6 +7,7 @@ because the page is put together, with or without telling names, from the parts
 import random
 import re
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 import numpy as np
 
@@ -38,6 +39,15 @@ _PAGE_NAMES = ["page", "content", "main", "site has-sidebar", "layout with-menu"
 _OPENS_CELL = re.compile(r"<td>(<div[^>]*>)+")
 
 
+class _Style(NamedTuple):
+    """How often a site uses telling tags and names, what it uses instead, and how bare it is."""
+
+    tag_rate: float = 0.0
+    name_rate: float = 0.0
+    plain_tag: str = "div"
+    sparseness: int = 1
+
+
 class Layouts:
     """Makes pages from some paragraphs. The same seed gives the same pages."""
 
@@ -45,12 +55,15 @@ class Layouts:
         cleaned = (text.translate(dict.fromkeys(map(ord, "<>&" + _MARK))) for text in paragraphs)
         self._paragraphs = [words for text in cleaned if (words := text.split())] or [["text"]]
         self._random = random.Random(seed)
-        self._tag_rate, self._name_rate, self._plain_tag = 0.0, 0.0, "div"
+        self._style = _Style()
 
     def page(self) -> tuple[list[Block], np.ndarray]:
         """The blocks of a new page, and 1 for each that belongs to its article."""
-        self._tag_rate, self._name_rate = self._random.choices([0, 0, 0.6, 1], k=2)
-        (self._plain_tag,) = self._random.choices(["div", "section", "td"], [6, 1, 1])
+        self._style = _Style(
+            *self._random.choices([0, 0, 0.6, 1], k=2),
+            *self._random.choices(["div", "section", "td"], [6, 1, 1]),
+            self._random.choice([1, 1, 2, 4]),
+        )
         above = self._some((self._notice, 0.3), (self._masthead, 0.7), (self._menu, 0.7))
         story = self._some((self._advert, 0.3), (self._menu, 0.2)) + self._article()
         story += self._some(
@@ -190,10 +203,10 @@ class Layouts:
 
     def _part(self, tag: str, names: str, inside: str) -> str:
         """An element that may or may not tell, by its tag or its class, what it holds."""
-        tag = tag if self._chance(self._tag_rate) else self._plain_tag
+        tag = tag if self._chance(self._style.tag_rate) else self._style.plain_tag
         invented = "".join(self._random.choices("bcfgjkqvwxz", k=3))
         name = self._random.choice(["", invented, self._random.choice(_NEUTRAL_NAMES)])
-        if self._chance(self._name_rate):
+        if self._chance(self._style.name_rate):
             name += " " + self._random.choice(names.split())
         element = f'<{tag} class="{name}">{inside}</{tag}>'
         return f"<table><tr>{element}</table>" if tag == "td" else element
@@ -232,7 +245,7 @@ class Layouts:
         return "".join(make() for _ in range(self._random.randint(least, most)))
 
     def _some(self, *parts: tuple[Callable[[], str], float]) -> str:
-        made = [make() for make, rate in parts if self._chance(rate)]
+        made = [make() for make, rate in parts if self._chance(rate**self._style.sparseness)]
         self._random.shuffle(made)
         return "".join(made)
 

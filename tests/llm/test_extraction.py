@@ -34,8 +34,10 @@ def labeller(spark, corpus_dir):
         ('<p hidden>no<p style="display: none">no<p>yes<svg/>!<select><option>no', ["yes!"]),
         ('text<div class="never closed', ["text"]),
         ("<div>" * 50_000 + "deep" + "</b>" * 50_000, ["deep"]),
+        ("a&#" + "9" * 5000 + ";b&#xD800;", ["a\ufffdb\ufffd"]),
+        ("<a name=top><b><div>one</b> <a href=x>block</a></div>", ["one block"]),
     ],
-    ids=range(9),
+    ids=range(11),
 )
 def test_blocks_are_read_as_a_browser_shows_them(page, blocks):
     assert [block.text for block in read_blocks(page)] == blocks

@@ -5,6 +5,7 @@ import pytest
 
 import corpus_pipeline
 from bounceback.sources.tables import read_stored
+from tests.llm.samples import WORDLESS_TEXTS, table
 from tests.support import stored
 
 
@@ -56,3 +57,24 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, planted, monkeypatch)
     assert len(dropped["language"]) == 2 and not dropped["packing"]
     harmless = stored(folder, "labels").query("toxic == 0")["doc_id"]
     assert harmless.isin(dropped["toxicity"]).mean() < 0.01
+
+
+@pytest.mark.parametrize(
+    ("name", "rows_left"),
+    [
+        ("toxicity", 8),
+        ("language", 5),
+        ("near_duplicates", 6),
+        ("decontamination", 8),
+        ("packing", 27),
+    ],
+)
+def test_each_stage_takes_odd_rows_and_no_rows(spark, corpus_dir, name, rows_left):
+    texts = [*WORDLESS_TEXTS, *["it is the same"] * 3, "so is the rest", "it is " * 40_000]
+    ids, languages = [-1, -2, None, -5, -5, None, -6, -7], ["en"] * 6 + [None, "en"]
+    docs = table(spark, zip(ids, texts, languages), doc_id="bigint", text="string", lang="string")
+    stage = dict(corpus_pipeline.STAGES)[name]
+    result = stage(spark, docs, corpus_dir)
+    assert len(result.collect()) == rows_left
+    assert name == "packing" or result.columns == docs.columns
+    assert stage(spark, docs.limit(0), corpus_dir).collect() == []

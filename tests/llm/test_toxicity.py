@@ -101,7 +101,7 @@ def test_held_out_documents_are_judged_rightly(spark, data_dirs):
 def test_wordless_and_very_long_texts(spark, corpus_dir, model):
     labelled = stored(corpus_dir, "documents").merge(stored(corpus_dir, "labels"))
     harmless = "\n".join(labelled.query("toxic == 0")["text"])
-    texts = [*WORDLESS_TEXTS, harmless * 6, "x1" * 100_000, harmless[:100_000] + " you 1d10t" * 10]
+    texts = [*WORDLESS_TEXTS, harmless * 6, "x1*" * 70_000, harmless[:100_000] + " you 1d10t" * 10]
     *calm, abusive_at_the_end = computed(spark, model.score(), texts)
     assert max(calm) < 0.1 and calm[0] == calm[1] and abusive_at_the_end >= THRESHOLD
 
