@@ -1,7 +1,11 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
-tables. All but the last return documents with their columns unchanged.
+tables. All but the last return documents with their columns unchanged, whatever those are called.
+
+Texts are read whole, and no rows give no rows. A null or empty text is dropped by the language
+stage alone; packed, it is one end token. Rows with a null id or language are judged like any other.
+Repeated rows pass or fail together, except that only one of them stays among near duplicates.
 """
 
 from pyspark.sql import DataFrame, SparkSession
