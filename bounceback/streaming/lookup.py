@@ -13,6 +13,7 @@ from bounceback.sources import folders, schemas
 from bounceback.sources.batches import append_batch
 from bounceback.sources.scratch import temporary_path
 from bounceback.sources.sizing import BUCKET_ROWS, fits_broadcast, is_small
+from bounceback.sources.tables import small_table
 
 # So many runs of one length are merged into a longer one.
 FAN_IN = 8
@@ -70,7 +71,7 @@ class LookupTable:
     ) -> Iterator[DataFrame]:
         """An empty table, then the runs and unmerged batches that cover a range of numbers."""
         reader = self.spark.read.schema(schemas.ddl(self.columns))
-        yield reader.parquet()
+        yield small_table(self.spark, [], self.columns)
         while through > after:
             buckets = self._buckets(through)
             if buckets is None:
@@ -83,7 +84,8 @@ class LookupTable:
                 name = F.concat(F.lit("cell="), self._cell(buckets)).alias("name")
                 touched = wanted.select(name).where(F.col("name").isin(cells)).distinct()
                 cells = {row.name for row in touched.collect()}
-            yield reader.parquet(*[f"{run}/{name}" for name in sorted(cells)])
+            if cells:
+                yield reader.parquet(*[f"{run}/{name}" for name in sorted(cells)])
             through -= _run_length(through)
 
     def _write_run(self, rows: DataFrame, number: int) -> None:
