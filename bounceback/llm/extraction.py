@@ -50,8 +50,8 @@ class BlockLabeller:
         """
         ids = draw(pages.select("page_id"), sample_pages)
         drawn = rows_of(pages.select("page_id", valid_text("html").alias("html")), ids, "page_id")
-        fitting = drawn.select("html").where(F.octet_length("html") <= max_page_bytes)
-        sample = [read_blocks(html) for (html,) in draw(fitting, sample_pages).collect()]
+        fitting = drawn.where(F.octet_length("html") <= max_page_bytes)
+        sample = [read_blocks(html) for (html,) in sorted(set(fitting.collect()))]
         sample = [page for page in sample if 0 < len(page) <= _LONGEST_TRAINING_PAGE]
         texts = (block.text for page in sample for block in page)
         maker = Layouts([text for text in texts if len(text) >= _SHORTEST_PROSE], seed)

@@ -5,7 +5,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bounceback.functions.columns import ColumnOrName, column
+from bounceback.functions.numbers import uniform_draw
 
+_OVERDRAW = 2
 _MAX_SAMPLE_TASKS = 64
 _NEWTON_STEPS = 25
 _NEWTON_TOLERANCE = 1e-3
@@ -17,20 +19,27 @@ def is_held_out(key: ColumnOrName) -> Column:
 
 
 def draw(rows: DataFrame, size: int) -> DataFrame:
-    """At most ``size`` different rows, chosen by their hash alone. The rows should be narrow."""
-    return rows.distinct().orderBy(F.xxhash64(*rows.columns), *rows.columns).limit(size)
+    """At most ``size`` different rows, chosen by their hash. Few others are even shuffled."""
+    lot = uniform_draw(*rows.columns)
+    likely = rows.where(lot * rows.count() < _OVERDRAW * size)
+    return likely.distinct().orderBy(lot, *rows.columns).limit(size)
 
 
 def rows_of(rows: DataFrame, drawn: DataFrame, key: str) -> DataFrame:
-    """Join wide rows to the result of ``draw`` without shuffling them. Null keys match."""
+    """Join wide rows to the result of ``draw`` where they lie, and drop the key.
+
+    Of rows that share a key, null included, the least stands for all, so the bound still holds.
+    """
     keys = F.broadcast(drawn.withColumnRenamed(key, "_drawn"))
-    return rows.join(keys, F.col(key).eqNullSafe(F.col("_drawn"))).drop("_drawn")
+    joined = rows.join(keys, F.col(key).eqNullSafe(F.col("_drawn"))).drop("_drawn")
+    least = F.min(F.struct(*joined.drop(key).columns))
+    return joined.groupBy(key).agg(least.alias("row")).select("row.*")
 
 
 def spread_sample(sample: DataFrame) -> DataFrame:
-    """The different rows of a bounded sample, in enough parts to keep the cores busy."""
+    """The different rows of a bounded sample, in no more parts than there are cores."""
     tasks = min(sample.sparkSession.sparkContext.defaultParallelism, _MAX_SAMPLE_TASKS)
-    return sample.repartition(tasks, *sample.columns).distinct()
+    return sample.distinct().coalesce(tasks)
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:

@@ -147,7 +147,7 @@ class QualityModel:
             "votes",
             map_texts(_feature_lists, "text", "array<float>").alias("features"),
         )
-        fetched = described.orderBy("draw").limit(labelled_rows).toArrow()
+        fetched = described.toArrow().sort_by("draw")
         labels = label_model.posterior(_matrix(fetched["votes"], len(labellers)))
         weights = fit_logistic(_matrix(fetched["features"], 2 << _FEATURE_BITS), labels, _PENALTY)
         names = [labeller.name for labeller in labellers]

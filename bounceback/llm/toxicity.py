@@ -84,11 +84,12 @@ class Lexicon(NamedTuple):
         return self._replace(chances=(texts + 0.1) / (harmless.length.to_numpy().sum() + 1000))
 
     def features(self, found: Findings) -> np.ndarray:
-        """A constant, and by how many powers of e the cues outnumber those allowed by chance."""
+        """A constant, and on a log scale how far the cues exceed those allowed by chance."""
         (text, cue, hits), lengths = found.present(), found.length.to_numpy()
         allowed = np.minimum(hits, _ALLOWANCE * lengths[text] * self.chances[cue])
-        totals = np.log1p([np.bincount(text, own, len(lengths)) for own in (hits, allowed)])
-        return np.column_stack([np.ones(len(lengths)), totals[0] - totals[1]])
+        hits, allowed = (np.bincount(text, own, len(lengths)) for own in (hits, allowed))
+        excess = (hits - allowed) / np.sqrt(1 + allowed)
+        return np.column_stack([np.ones(len(lengths)), np.log1p(excess)])
 
 
 @dataclass(frozen=True)
@@ -114,7 +115,7 @@ class ToxicityModel:
         known = labels.where(F.col("doc_id").isNotNull() & toxic.isin(0, 1))
         by_id = known.groupBy("doc_id").agg((F.max(toxic) == 1).alias("toxic"))
         texts = documents.select("doc_id", valid_text("text").alias("text"))
-        typed = spread_sample(rows_of(texts, draw(by_id, labelled_rows), "doc_id").drop("doc_id"))
+        typed = spread_sample(rows_of(texts, draw(by_id, labelled_rows), "doc_id"))
         restored = deobfuscator.restored_text().alias("text")
         sample = materialize(typed.select(F.xxhash64("text").alias("key"), "toxic", restored))
 
