@@ -53,8 +53,9 @@ def map_texts(
 ) -> Column:
     """The column that ``function`` computes from chunks of ``valid_text``, one value per text."""
 
-    def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(chunk) for chunk in chunks(texts, chunk_bytes)])
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from map(function, chunks(texts, chunk_bytes))
 
     return F.arrow_udf(apply, returns)(valid_text(text))
 

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -16,9 +17,7 @@ from bounceback.llm.texts import Words, from_bytes, map_texts, raw_bytes
 # Ids are stored as binary values of little-endian unsigned 32-bit numbers.
 ID = np.dtype("<u4")
 
-_CHUNK_BYTES = 4 << 20
-_CACHED_WORDS = 600_000
-_LONGEST_CACHED_WORD = 32
+_CACHE_BYTES = 24 << 20
 _WORDS_PER_CALL = 512
 
 # A tokenizer that gives these texts the ids of their words, one after another, ignores white space.
@@ -32,7 +31,7 @@ class TextEncoder:
 
     def __init__(self, definition: str):
         self._definition = definition
-        self._known: dict[str, bytes] = {}
+        self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -59,23 +58,26 @@ class TextEncoder:
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Words.of(texts)
         coded = words.strings().dictionary_encode()
-        vocabulary = coded.dictionary.to_numpy(zero_copy_only=False)
-        ids = np.fromiter(map(self._known.get, vocabulary), object, len(vocabulary))
-        unknown = np.flatnonzero(np.equal(ids, None))
-        for start in range(0, len(unknown), _WORDS_PER_CALL):
-            some = unknown[start : start + _WORDS_PER_CALL]
-            ids[some] = self._learn(vocabulary[some].tolist())
-        data, offsets = raw_bytes(pa.array(ids, pa.binary()).take(coded.indices))
+        data, offsets = raw_bytes(self._ids_of(coded.dictionary).take(coded.indices))
         return data.view(ID), offsets[words.offsets] // ID.itemsize
 
-    def _learn(self, words: list[str]) -> np.ndarray:
+    def _ids_of(self, vocabulary: pa.Array) -> pa.Array:
+        """Encode the words that are not known yet, and remember them while there is room."""
+        is_needed = pc.is_in(self._known_words, vocabulary)
+        old, old_ids = self._known_words.filter(is_needed), self._known_ids.filter(is_needed)
+        new = vocabulary.filter(pc.invert(pc.is_in(vocabulary, old)))
+        starts = range(0, len(new), _WORDS_PER_CALL)
+        new_ids = [self._tokenized(new.slice(start, _WORDS_PER_CALL).tolist()) for start in starts]
+        if self._known_words.nbytes + self._known_ids.nbytes < _CACHE_BYTES:
+            self._known_words = pa.concat_arrays([self._known_words, new])
+            self._known_ids = pa.concat_arrays([self._known_ids, *new_ids])
+        places = pc.index_in(vocabulary, pa.concat_arrays([old, new]))
+        return pa.concat_arrays([old_ids, *new_ids]).take(places)
+
+    def _tokenized(self, words: list[str]) -> pa.Array:
         encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         counts = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words))
-        ids = _as_binary(np.array(encoded.ids, ID), counts).to_numpy(zero_copy_only=False)
-        if len(self._known) < _CACHED_WORDS:
-            pairs = zip(words, ids, strict=True)
-            self._known.update(pair for pair in pairs if len(pair[0]) <= _LONGEST_CACHED_WORD)
-        return ids
+        return _as_binary(np.array(encoded.ids, ID), counts)
 
 
 def token_pieces(
@@ -102,7 +104,7 @@ def token_pieces(
         pieces = as_structs(piece=numbers.astype(np.int32), start=starts, length=lengths, ids=ended)
         return as_lists(pieces, counts)
 
-    pieces = map_texts(cut, "text", _PIECES, _CHUNK_BYTES)
+    pieces = map_texts(cut, "text", _PIECES)
     return documents.select("doc_id", F.inline_outer(pieces))
 
 
