@@ -4,6 +4,7 @@ Every step is a minimum per node, which is pre-aggregated, and a join, which ada
 splits for a node of very many edges. The number of steps grows with the logarithm of the nodes.
 """
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +22,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges
 
 
+def local_components(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same nodes and roots for the links at hand in a task, which then sends only these on."""
+    nodes, ends = np.unique([left, right], return_inverse=True)
+    root, ends = np.arange(len(nodes)), ends.reshape(2, -1)
+    while np.not_equal(*root[ends]).any():
+        np.minimum.at(root, ends.ravel(), np.tile(root[ends].min(axis=0), 2))
+        root = root[root]
+    has_root = nodes[root] < nodes
+    return nodes[has_root], nodes[root[has_root]]
+
+
 def _edges(rows: DataFrame, one: str, other: str) -> DataFrame:
     """Edges from the greater end, ``node``, to the lesser, ``root``."""
     ends = F.greatest(one, other).alias("node"), F.least(one, other).alias("root")

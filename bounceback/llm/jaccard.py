@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from bounceback.functions.columns import quoted
 from bounceback.llm.arrays import as_lists, as_structs
-from bounceback.llm.components import connected_components
+from bounceback.llm.components import connected_components, local_components
 from bounceback.llm.shingle_index import FINGERPRINT, candidate_families, distant_sets, summarize
-from bounceback.llm.shingles import SetGroup, Similarity, locate
+from bounceback.llm.shingles import SetGroup, Similarity
 from bounceback.llm.texts import valid_text
 from bounceback.operators.skew import salted_join
 from bounceback.sources.scratch import materialize
@@ -197,7 +197,7 @@ class JaccardJoin:
         )
 
     def _links(self, groups: DataFrame, probing: DataFrame, spanning: bool) -> DataFrame:
-        """The links in all groups, and from ``probing`` ones to their own and paired families."""
+        """The links within groups, and from ``probing`` ones to their own and paired families."""
         columns = ["family", "settled", "part", "sets"]
         meeting = groups.where("meets_others").select(columns)
         kinds = meeting.select("family", "settled").distinct()
@@ -212,7 +212,8 @@ class JaccardJoin:
             .where("array(family, settled, part) < array(other_family, other_settled, other_part)")
             .select(self._compared("sets", "other_sets", spanning))
         )
-        return groups.select("links").union(across).select(F.inline_outer("links")).dropna()
+        within = groups.where(F.col("settled") == _UNSETTLED).select("links")
+        return within.union(across).select(F.inline_outer("links")).dropna(subset="left")
 
     def _compared(self, sets: str, other_sets: str, spanning: bool) -> Column:
         similarity = self._similarity
@@ -264,14 +265,17 @@ def _as_groups(column: pa.StructArray) -> list[SetGroup]:
 def _compare(
     lefts: list[SetGroup], rights: list[SetGroup], similarity: Similarity, spanning: bool
 ) -> pa.Array:
-    """The links of each pair of groups; if ``spanning``, just enough to connect the same sets."""
+    """The links of each pair of groups; if ``spanning``, stars that connect the same sets."""
 
     def links_between(left: SetGroup, right: SetGroup) -> tuple[np.ndarray, ...]:
         overlaps = left.overlaps(right)
         is_linked = overlaps >= similarity.least_overlap(left.sizes[:, None], right.sizes)
         if left is right:
             is_linked &= left.ids[:, None] < right.ids
-        row, column = np.nonzero(_spanning_forest(is_linked) if spanning else is_linked)
+        row, column = np.nonzero(is_linked)
+        if spanning:
+            nodes, roots = local_components(left.ids[row], right.ids[column])
+            return nodes, roots, np.full(len(nodes), np.nan)
         shared = overlaps[row, column]
         union = left.sizes[row] + right.sizes[column] - shared
         return left.ids[row], right.ids[column], shared / union
@@ -280,14 +284,3 @@ def _compare(
     left, right, jaccard = map(np.concatenate, zip(*links))
     counts = [len(ids) for ids, _, _ in links]
     return as_lists(as_structs(left=left, right=right, jaccard=jaccard), counts)
-
-
-def _spanning_forest(is_linked: np.ndarray) -> np.ndarray:
-    """Of the links between rows and columns, those that close no cycle."""
-    kept, tree = np.zeros_like(is_linked), np.arange(is_linked.shape[1])
-    for row in np.flatnonzero(is_linked.any(axis=1)):
-        columns = np.flatnonzero(is_linked[row])
-        trees, firsts = np.unique(tree[columns], return_index=True)
-        kept[row, columns[firsts]] = True
-        tree[locate(tree, trees)[1]] = trees[0]
-    return kept
