@@ -97,7 +97,7 @@ def format_conversations(
     ``turns_per_part`` turns comes in several parts, each rendered on its own in any task.
 
     A null role or text is empty, a null turn comes last, and null ids are one conversation. Rows of
-    the same turn all count, in the order of their roles and then of a hash of their texts.
+    the same turn all count, in the order of their roles and, within a part, of their texts.
     """
     rows = turns.select(
         "conv_id",
@@ -106,10 +106,11 @@ def format_conversations(
         valid_text("role").alias("role"),
         valid_text("text").alias("text"),
     ).withColumns({"text_hash": F.xxhash64("text"), "row_no": F.monotonically_increasing_id()})
+    order = ["lacks_turn", "turn", "role"]
     numbered = running(
         rows,
         ["conv_id"],
-        ["lacks_turn", "turn", "role", "text_hash"],
+        [*order, "text_hash"],
         spread=["row_no"],
         position=through(F.sum, F.lit(1)),
         n_turns=whole(F.sum, F.lit(1)),
@@ -126,7 +127,7 @@ def format_conversations(
             F.expr(f"(position - 1) div {turns_per_part:d}").alias("part"),
             F.expr(f"(n_turns - 1) div {turns_per_part:d} + 1").alias("n_parts"),
         )
-        .agg(F.sort_array(F.collect_list(F.struct("position", "role", "text"))).alias("messages"))
+        .agg(F.sort_array(F.collect_list(F.struct(*order, "text"))).alias("messages"))
         .select("conv_id", "part", "n_parts", rendered("messages").alias("rendering"))
         .select("conv_id", "part", "n_parts", "rendering.*")
         .withColumn("loss_mask", _loss_mask(loss_roles))

@@ -94,11 +94,12 @@ def test_the_sample_reads_back(spark, corpus_dir):
 def test_nulls_repeats_and_very_long_turns(spark):
     long = f"{END}😀" * 300_000
     rows = [(1, None, "assistant", "last"), (1, 7, "user", None), (1, -2, None, "first")]
-    rows += [(2, 0, "user", "tie"), *[(2, 0, "assistant", long)] * 2, (None, None, None, None)]
+    rows += [(2, 0, "user", text) for text in "cab"]
+    rows += [*[(2, 0, "assistant", long)] * 2, (None, None, None, None)]
     audited = audit_markup(format_conversations(turns_of(spark, rows)))
     assert by_key(audited, "conv_id", *AUDITED) == {
         1: audit([("", "first"), ("user", ""), ("assistant", "last")]),
-        2: audit([("assistant", long), ("assistant", long), ("user", "tie")]),
+        2: audit([("assistant", long), ("assistant", long), *[("user", text) for text in "abc"]]),
         None: audit([("", "")]),
     }
     assert audit_markup(format_conversations(turns_of(spark, []))).collect() == []
