@@ -156,7 +156,9 @@ class _Files(NamedTuple):
 
 
 def _inferred(header: list[str], parts: _Files, keep_text: Collection[str] = ()) -> schemas.Columns:
-    types = [kind for _, kind in parts.read(inferSchema=True).dtypes]
+    """Whole numbers are always wide, so that a column's type does not change as its table grows."""
+    found = parts.read(inferSchema=True).dtypes
+    types = ["bigint" if kind == "int" else kind for _, kind in found]
     return {
         name: "string" if name.lower() in keep_text else kind
         for name, kind in zip(header, types, strict=True)

@@ -113,7 +113,9 @@ def test_a_preview_keeps_the_stored_order_across_parts(spark, tmp_path):
     write_file(tmp_path / "part-0.csv", [["n", "x"], [9, ""], [9, ""]])
     write_file(tmp_path / "part-1.csv", [["n", "x"], *[[number, 0.5] for number in range(50)]])
     expected = [(1, 9, None), (2, 9, None), (3, 0, 0.5), (4, 1, 0.5)]
-    assert sorted(preview_csv(spark, str(tmp_path), 4).collect()) == expected
+    preview = preview_csv(spark, str(tmp_path), 4)
+    assert sorted(preview.collect()) == expected
+    assert preview.dtypes == [("row_no", "int"), ("n", "bigint"), ("x", "double")]
 
 
 @pytest.mark.parametrize("broadcast_bytes", ["0", "100000"])
