@@ -22,8 +22,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bounceback.functions.columns import ColumnOrName
+from bounceback.functions.numbers import uniform_draw
 from bounceback.llm.arrays import ODD, as_structs, owners_of, ranges, top_bits
-from bounceback.llm.learning import rows_of, spread_sample
+from bounceback.llm.learning import draw, rows_of, spread_sample
 from bounceback.llm.texts import SPACE, chunks, letters_of, map_texts, valid_text
 from bounceback.sources.scratch import materialize
 from bounceback.sources.tables import collect_bounded
@@ -89,10 +90,11 @@ class LanguageModel:
         penalty: float = 0.01,
         kernel: SpectrumKernel = SpectrumKernel(),
     ) -> "LanguageModel":
-        """Learn from ``text`` and ``lang`` of at most ``rows_per_language`` ids per language.
+        """Learn from the ``text`` and ``lang`` of about ``rows_per_language`` ids per language.
 
-        Rows without a language or a letter teach nothing, and repeated ones count once. The tasks
-        sum up the normal equations, whose size depends on the number of landmarks alone.
+        The sample never has more ids than that times the languages. Rows without a language or a
+        letter teach nothing, and repeated ones count once. The tasks sum up the normal equations,
+        whose size depends on the number of landmarks alone.
         """
         sample = _training_sample(labelled, rows_per_language)
         passages = _landmark_passages(sample, kernel, landmarks)
@@ -142,11 +144,11 @@ def _identify(
 
 def _training_sample(labelled: DataFrame, rows_per_language: int) -> DataFrame:
     rows = labelled.select("doc_id", F.col("lang").cast("string"), "text").dropna(subset="lang")
-    collect_bounded(rows.select("lang").distinct(), MAX_LANGUAGES, "languages")
-    # Spark keeps only the first rows of each language in every task before it shuffles them.
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id")))
-    drawn = rows.select("doc_id", turn.alias("turn")).where(F.col("turn") <= rows_per_language)
-    sample = rows_of(rows, drawn.select("doc_id").distinct(), "doc_id")
+    sizes = collect_bounded(rows.groupBy("lang").count(), MAX_LANGUAGES, "languages")
+    sized = rows.join(F.broadcast(rows.sparkSession.createDataFrame(sizes)), "lang")
+    thinned = sized.where(uniform_draw("doc_id") * F.col("count") < rows_per_language)
+    ids = draw(thinned.select("doc_id"), rows_per_language * sizes.num_rows)
+    sample = rows_of(rows, ids, "doc_id")
     return materialize(spread_sample(sample.select("lang", valid_text("text").alias("text"))))
 
 
