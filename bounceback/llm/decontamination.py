@@ -19,7 +19,7 @@ from bounceback.functions.columns import quoted
 from bounceback.llm.arrays import as_lists, as_structs, bounded_slices, opens_run, owners_of, ranges
 from bounceback.llm.broadcasts import broadcast_object
 from bounceback.llm.suffix_array import STOP, SuffixArray
-from bounceback.llm.texts import Words, byte_class, map_texts, valid_text
+from bounceback.llm.texts import CHUNK_BYTES, Words, byte_class, map_texts, valid_text
 from bounceback.sources.scratch import materialize
 
 WINDOW = 10
@@ -27,7 +27,6 @@ WINDOW = 10
 # The benchmark text that is sent to the executors at once. More takes further passes.
 BLOCK_BYTES = 32 << 20
 
-_SHARD_BYTES = 8 << 20
 _OCCURRENCES_AT_ONCE = 1 << 20
 
 # Words are runs of ASCII letters, digits and any characters beyond ASCII.
@@ -106,7 +105,9 @@ def _search(
 
     def overlap_with(block: pa.Table) -> Column:
         items = broadcast_object(documents.sparkSession, _Items.of(block, window))
-        return map_texts(lambda shard: _overlaps(shard, items.value), "text", returns, _SHARD_BYTES)
+        # Every shard is searched for the whole block, which should not outweigh indexing it.
+        shard_bytes = max(CHUNK_BYTES, block.nbytes // 2)
+        return map_texts(lambda shard: _overlaps(shard, items.value), "text", returns, shard_bytes)
 
     blocks = _blocks(benchmark, block_bytes)
     overlap = overlap_with(next(blocks))

@@ -40,7 +40,7 @@ from bounceback.llm.texts import (
     is_letter,
     letters_of,
     map_texts,
-    valid_text,
+    scan_texts,
 )
 
 # Characters that are typed in place of letters, and the letters that they may stand for.
@@ -81,8 +81,6 @@ _CODE_BITS = 16
 # Symbols beside the letters: the end of a word, no character at all, and any symbol in a count.
 BREAK, NOTHING, _ANY = 0, 1, 2
 
-CHUNK_BYTES = 4 << 20
-
 # Longer units are decoded in stretches of this many characters, and so many characters at a time.
 _LONGEST_STRETCH = 96
 _CHARS_AT_ONCE = 1 << 15
@@ -116,8 +114,7 @@ class Deobfuscator:
     def fit(cls, documents: DataFrame, bits: int = 21) -> "Deobfuscator":
         """Count the character n-grams in every word of every text, in ``2 ** bits`` cells."""
         cells = (
-            documents.select(valid_text("text"))
-            .mapInArrow(partial(_count_grams, bits), "cell bigint, count bigint")
+            scan_texts(partial(_count_grams, bits), documents, "cell bigint, count bigint")
             .groupBy("cell")
             .agg(F.sum("count").alias("count"))
             .toArrow()
@@ -133,7 +130,7 @@ class Deobfuscator:
             units, indices, offsets = self.restore(texts)
             return pc.binary_join(as_lists(units.take(indices), np.diff(offsets)), " ")
 
-        return map_texts(rejoin, text, "string", CHUNK_BYTES)
+        return map_texts(rejoin, text, "string")
 
     def restore(self, texts: pa.Array) -> Restored:
         """Decode a batch. Units whose lattice has a single path need no search."""
@@ -297,9 +294,9 @@ def _cell(table: np.ndarray, context: np.ndarray, symbol: np.ndarray) -> np.ndar
     return top_bits((context ^ symbol) * ODD, len(table).bit_length() - 1)
 
 
-def _count_grams(bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_grams(bits: int, partition: Iterator[pa.Array]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(1 << bits, np.int64)
-    for texts in (chunk for batch in batches for chunk in chunks(batch.column(0), CHUNK_BYTES)):
+    for texts in partition:
         words, repeats = Words.of(texts).strings().value_counts().flatten()
         codes, offsets = letters_of(words)
         symbols = np.where(codes == SPACE, BREAK, codes).astype(np.uint64)

@@ -8,7 +8,7 @@ names families, not sets, so that a million near copies make a handful of entrie
 """
 
 from collections.abc import Iterator
-from itertools import compress
+from itertools import compress, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -29,7 +29,7 @@ from bounceback.llm.arrays import (
 )
 from bounceback.llm.broadcasts import broadcast_object
 from bounceback.llm.shingles import Similarity, locate
-from bounceback.llm.texts import chunks, map_texts, valid_text
+from bounceback.llm.texts import map_texts, scan_texts
 from bounceback.sources.scratch import cached, materialize
 
 # Together, two 64-bit digests that tell different sets apart.
@@ -39,7 +39,7 @@ FINGERPRINT = ["digest", "second_digest"]
 MAX_COMMON_SHINGLES = 1 << 20
 _LEAST_REPEATS = 4
 _LEVELS_PER_DOUBLING = 8
-_COUNTING_BYTES = 32 << 20
+_CHUNKS_COUNTED_TOGETHER = 12
 
 # A longer index list is cut into segments, and each pair of segments can go to another task.
 SEGMENT_ENTRIES = 512
@@ -112,19 +112,18 @@ def distant_sets(summaries: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _common_shingles(documents: DataFrame, similarity: Similarity) -> _Common:
-    """Count, over all documents, the shingles that two or more of one batch hold."""
+    """Count, over all documents, the shingles that two or more of the same few chunks hold."""
 
-    def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for texts in chunks(batch.column(0), _COUNTING_BYTES):
-                shingles = np.concatenate([similarity.sets(chunk)[0] for chunk in chunks(texts)])
-                shingles.sort()
-                repeated, counts = np.unique(shingles[~opens_run(shingles)], return_counts=True)
-                yield pa.record_batch({"shingle": repeated, "count": counts + 1})
+    def repeats(partition: Iterator[pa.Array]) -> Iterator[pa.RecordBatch]:
+        sets = (similarity.sets(texts)[0] for texts in partition)
+        for first in sets:
+            shingles = np.concatenate([first, *islice(sets, _CHUNKS_COUNTED_TOGETHER - 1)])
+            shingles.sort()
+            repeated, counts = np.unique(shingles[~opens_run(shingles)], return_counts=True)
+            yield pa.record_batch({"shingle": repeated, "count": counts + 1})
 
     repeated = (
-        documents.select(valid_text("text"))
-        .mapInArrow(repeats, "shingle bigint, count bigint")
+        scan_texts(repeats, documents, "shingle bigint, count bigint")
         .groupBy("shingle")
         .agg(F.sum("count").alias("count"))
         .where(F.col("count") >= _LEAST_REPEATS)

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bounceback.functions.columns import ColumnOrName, column
@@ -15,6 +15,8 @@ from bounceback.llm.arrays import ODD, bounded_slices, mix, offsets_of, owners_o
 # Work arrays are some tens of times the size of the text, so batches are taken in chunks.
 CHUNK_BYTES = 2 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 SPACE = ord(" ")
 
 
@@ -41,8 +43,6 @@ def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[pa.Array]:
     """Consecutive runs of whole texts, of at most ``limit`` bytes unless one text is longer."""
     for rows in bounded_slices(pc.binary_length(texts).to_numpy() + 1, limit):
         yield texts[rows].cast(pa.string())
-    # Workers outlive their tasks, and Arrow would keep the most memory that each ever needed.
-    pa.default_memory_pool().release_unused()
 
 
 def map_texts(
@@ -52,14 +52,46 @@ def map_texts(
     chunk_bytes: int = CHUNK_BYTES,
 ) -> Column:
     """The column that ``function`` computes from chunks of ``valid_text``, one value per text."""
+    _ask_for_short_batches(SparkSession.active())
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            yield from map(function, chunks(texts, chunk_bytes))
+        return map(function, _rechunked(batches, chunk_bytes))
 
     return F.arrow_udf(apply, returns)(valid_text(text))
 
 
+def scan_texts(
+    function: Callable[[Iterator[pa.Array]], Iterator[pa.RecordBatch]],
+    documents: DataFrame,
+    returns: str,
+) -> DataFrame:
+    """The rows that ``function`` gathers from the chunks of each partition's ``valid_text``."""
+    _ask_for_short_batches(documents.sparkSession)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return function(_rechunked(batch.column(0) for batch in batches))
+
+    return documents.select(valid_text("text")).mapInArrow(apply, returns)
+
+
+def _ask_for_short_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise. A task holds several copies of a batch off the heap."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(CHUNK_BYTES))
+
+
+def _rechunked(batches: Iterable[pa.Array], limit: int = CHUNK_BYTES) -> Iterator[pa.Array]:
+    """Full ``chunks`` of a partition, wherever its batches end."""
+    rest = []
+    for texts in filter(len, batches):
+        *full, last = chunks(pa.concat_arrays([*rest, texts.cast(pa.string())]), limit)
+        yield from full
+        rest = [last]
+    yield from rest
+    # Workers outlive their tasks, and Arrow would keep the most memory that each ever needed.
+    pa.default_memory_pool().release_unused()
+
+
 def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string or binary column, and the offsets of its values among them."""
     _, offsets, data = values.buffers()

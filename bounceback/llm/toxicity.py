@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from bounceback.functions.columns import ColumnOrName
 from bounceback.llm.arrays import as_lists, as_structs, row_sums
-from bounceback.llm.deobfuscation import CHUNK_BYTES, Deobfuscator, Restored
+from bounceback.llm.deobfuscation import Deobfuscator, Restored
 from bounceback.llm.learning import draw, fit_logistic, rows_of, sigmoid, spread_sample
 from bounceback.llm.texts import Words, map_texts, valid_text, with_final_space
 from bounceback.sources.scratch import materialize
@@ -133,7 +133,7 @@ class ToxicityModel:
             found = lexicon.find(deobfuscator.restore(texts))
             return pa.array(sigmoid(lexicon.features(found) @ weights))
 
-        return map_texts(probability, text, "double", CHUNK_BYTES)
+        return map_texts(probability, text, "double")
 
     def accepts(self, text: ColumnOrName = "text", threshold: float = THRESHOLD) -> Column:
         """Whether a text scores below the threshold."""
