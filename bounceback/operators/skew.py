@@ -25,6 +25,8 @@ _SAMPLES_PER_SLICE = 16
 # A key that would fill fewer slices than this is no burden to its task.
 _MIN_SLICES = 4
 
+_MAX_LITERAL_KEYS = 8
+
 
 class SkewSample(NamedTuple):
     """Sampled rows. ``per_slice`` of them fill a slice; over ``per_hot_key`` make a key hot."""
@@ -94,10 +96,19 @@ def salted_join(
         return rows.join(lookup, list(on), how)
     found = found.rename_columns([*on, "_salts"])
     salts = F.coalesce("_salts", F.lit(1))
-    dealt = mark_hot_rows(rows, found, on).select(
+    dealt = _with_salts(rows, found, on).select(
         *map(backticked, rows.columns), F.pmod(F.xxhash64(*spread), salts).alias("_salt")
     )
-    repeated = mark_hot_rows(lookup, found, on).select(
+    repeated = _with_salts(lookup, found, on).select(
         *map(backticked, lookup.columns), F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
     )
     return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")
+
+
+def _with_salts(rows: DataFrame, hot_keys: pa.Table, on: Sequence[str]) -> DataFrame:
+    """A few hot ids, such as the placeholder patient, go into the plan and need no broadcast."""
+    if len(on) > 1 or hot_keys.num_rows > _MAX_LITERAL_KEYS or hot_keys[0].type != pa.string():
+        return mark_hot_rows(rows, hot_keys, on)
+    pairs = zip(*hot_keys.to_pydict().values(), strict=True)
+    cases = [F.when(F.col(on[0]).eqNullSafe(key), salts) for key, salts in pairs]
+    return rows.withColumn("_salts", F.coalesce(*cases))
