@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from bounceback.functions.columns import ColumnOrName
 from bounceback.llm.arrays import as_lists, as_structs, row_sums
 from bounceback.llm.deobfuscation import Deobfuscator, Restored
+from bounceback.llm.families import one_per_family
 from bounceback.llm.learning import draw, fit_logistic, rows_of, sigmoid, spread_sample
 from bounceback.llm.texts import Words, map_texts, valid_text, with_final_space
 from bounceback.sources.scratch import materialize
@@ -26,8 +27,9 @@ THRESHOLD = 0.7
 
 # A cue is a whole word, written with a final space, or the first letters of longer words.
 _SHORTEST_STEM, _LONGEST_STEM, _LONGEST_WORD = 3, 9, 40
-_MAX_CANDIDATES = 2048
-_MAX_EXCEPTIONS = 16_384
+
+# So many stems are fetched at a time. The cues that are chosen do not depend on it.
+_STEMS_AT_ONCE = 2048
 
 # A word is no cue if it is in so many harmless texts, and in more of them than of toxic ones.
 _HARMLESS_TEXTS = 3
@@ -107,8 +109,8 @@ class ToxicityModel:
         """Learn spelling from all documents, and toxicity from ``labelled_rows`` of them at most.
 
         Labels have ``doc_id`` and ``toxic``, 1 or 0; others are ignored, and of two that differ 1
-        holds. Copies of a text count once. Without both classes no cue is learned, and every text
-        gets the same score: one half if there are no labels at all.
+        holds. Copies and near copies with the same label count once. Without both classes no cue is
+        learned, and every text gets the same score: one half if there are no labels at all.
         """
         deobfuscator = Deobfuscator.fit(documents)
         toxic = F.col("toxic").cast("int")
@@ -118,6 +120,7 @@ class ToxicityModel:
         typed = spread_sample(rows_of(texts, draw(by_id, labelled_rows), "doc_id"))
         restored = deobfuscator.restored_text().alias("text")
         sample = materialize(typed.select(F.xxhash64("text").alias("key"), "toxic", restored))
+        sample = one_per_family(sample, "toxic")
 
         lexicon = _learn_lexicon(sample)
         toxic, *found = _find_in_sample(sample, lexicon)
@@ -155,7 +158,7 @@ def _find_in_sample(sample: DataFrame, lexicon: Lexicon) -> list[pa.Array]:
 
 
 def _learn_lexicon(sample: DataFrame) -> Lexicon:
-    """Count all words and stems by class in Spark, and choose among the most telling ones."""
+    """Count all words and stems by class in Spark, and choose among all that may be a cue."""
     word = F.explode(F.array_distinct(F.split("text", r"\PL+"))).alias("word")
     mentions = sample.select("key", "toxic", word).where(F.length("word").between(1, _LONGEST_WORD))
     words = materialize(
@@ -173,17 +176,17 @@ def _learn_lexicon(sample: DataFrame) -> Lexicon:
         .groupBy("stem")
         .agg(F.sum("bad").alias("bad"), precision.alias("precision"))
         .where(F.col("precision") > (1 + 2 * base_rate) / 3)
-        .orderBy(F.desc(F.col("bad") * F.log(F.col("precision") / base_rate)), "stem")
-        .limit(_MAX_CANDIDATES)
+        # No stem's gain exceeds this term, and explaining away only lowers it.
+        .where(F.col("bad") * F.log(F.col("precision") / base_rate) >= _LEAST_GAIN)
     )
-    suspects = stems.where(~is_harmless).join(F.broadcast(telling.select("stem")), "stem")
+    suspects = stems.where(~is_harmless).join(telling.select("stem"), "stem")
     suspects = broadcast_if_fits(materialize(suspects.select("word", "stem")))
     support = mentions.join(suspects, "word").groupBy("stem", "key", "toxic").count()
-    cues = _choose_cues(support.toArrow(), base_rate)
+    cues = _choose_cues(materialize(support), base_rate)
 
     excepted = stems.where(is_harmless & F.col("stem").isin(cues))
-    exceptions = excepted.orderBy(F.desc("texts"), "word").limit(_MAX_EXCEPTIONS).collect()
-    return Lexicon(tuple(cues), tuple(row.word for row in exceptions))
+    exceptions = excepted.select("word").collect()
+    return Lexicon(tuple(cues), tuple(sorted(row.word for row in exceptions)))
 
 
 def _stems(word: Column) -> Column:
@@ -194,17 +197,65 @@ def _stems(word: Column) -> Column:
     return F.array_compact(F.array(F.concat(word, F.lit(" ")), *beginnings))
 
 
-def _choose_cues(support: pa.Table, base_rate: float) -> list[str]:
+def _choose_cues(support: DataFrame, base_rate: float) -> list[str]:
     """Take the stem that best explains the toxic texts not yet explained, again and again.
 
     ``support`` counts the different words of each stem in each text. Explaining away keeps out the
-    other words of a toxic text that has near copies. Of stems that tie, the longest is taken, which
+    other words of a passage that toxic texts share. Of stems that tie, the longest is taken, which
     is the least likely to begin a harmless word.
+
+    Spark ranks all open stems, and the best are fetched. Gains only fall, so these can be chosen
+    from for as long as they beat the first stem that was left behind. Then all are ranked anew.
     """
+    toxic, harmless = F.sum("unexplained"), F.sum("harmless")
+    precision = F.greatest(F.try_divide(toxic, toxic + harmless), F.lit(base_rate))
+    precision = F.least(precision, F.lit(1 - 1e-9))
+    gain = toxic * F.log(precision / base_rate)
+    gain += harmless * F.log((1 - precision) / (1 - base_rate))
+    cues = []
+    while True:
+        rows = _open_support(support, cues)
+        gains = rows.groupBy("stem").agg(F.round(gain, 6).alias("gain"))
+        ranked = (
+            gains.where(F.col("gain") >= _LEAST_GAIN)
+            .orderBy("gain", F.length("stem"), "stem", ascending=False)
+            .take(_STEMS_AT_ONCE + 1)
+        )
+        if not ranked:
+            return cues
+        best, behind = ranked[:_STEMS_AT_ONCE], ranked[_STEMS_AT_ONCE:]
+        stems = support.sparkSession.createDataFrame(pa.table({"stem": [own.stem for own in best]}))
+        fetched = rows.join(F.broadcast(stems), "stem").toArrow()
+        chosen = _explain_away(fetched, base_rate, behind[0].gain if behind else 0.0)
+        cues += chosen
+        if not (behind and chosen):
+            return cues
+
+
+def _open_support(support: DataFrame, cues: list[str]) -> DataFrame:
+    """The ``harmless`` and the ``unexplained`` toxic words of the stems that overlap no cue."""
+    stem, toxic, words = F.col("stem"), F.col("toxic"), F.col("count").cast("double")
+    unexplained = words
+    if cues:
+        chosen = F.lit(cues)
+        hits = support.where(toxic & F.array_contains(chosen, stem))
+        held = hits.groupBy("key").agg(F.count("*").alias("held"))
+        overlaps = F.exists(chosen, lambda cue: stem.startswith(cue) | cue.startswith(stem))
+        support = support.where(~overlaps).join(F.broadcast(held), "key", "left")
+        unexplained = words * F.pow(_EXPLAINED, F.coalesce("held", F.lit(0)))
+    return support.select(
+        "stem",
+        "key",
+        F.when(toxic, unexplained).otherwise(0.0).alias("unexplained"),
+        F.when(toxic, 0.0).otherwise(words).alias("harmless"),
+    )
+
+
+def _explain_away(support: pa.Table, base_rate: float, rival_gain: float) -> list[str]:
+    """Choose the best of some stems, and then others while their gain exceeds ``rival_gain``."""
     stems, stem = np.unique(support["stem"].to_numpy().astype(str), return_inverse=True)
-    text, words = support["key"].to_numpy(), support["count"].to_numpy()
-    unexplained = words * support["toxic"].to_numpy().astype(float)
-    harmless = np.bincount(stem, words - unexplained)
+    text, unexplained = support["key"].to_numpy(), support["unexplained"].to_numpy().copy()
+    harmless = np.bincount(stem, support["harmless"].to_numpy())
     cues, is_open = [], np.ones(len(stems), bool)
     while is_open.any():
         toxic = np.bincount(stem, unexplained)
@@ -212,7 +263,7 @@ def _choose_cues(support: pa.Table, base_rate: float) -> list[str]:
         gain = toxic * np.log(precision / base_rate)
         gain += harmless * np.log((1 - precision) / (1 - base_rate))
         best = np.lexsort((np.strings.str_len(stems), gain.round(6), is_open))[-1]
-        if gain[best] < _LEAST_GAIN:
+        if gain[best] < _LEAST_GAIN or (cues and gain[best].round(6) <= rival_gain):
             break
         cues.append(cue := str(stems[best]))
         unexplained[np.isin(text, text[stem == best])] *= _EXPLAINED

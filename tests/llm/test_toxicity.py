@@ -3,12 +3,13 @@
 import itertools
 import random
 import re
+import string
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from bounceback.llm import queries
+from bounceback.llm import queries, toxicity
 from bounceback.llm.deobfuscation import BREAK, advance, build_lattice
 from bounceback.llm.learning import is_held_out
 from bounceback.llm.texts import code_points
@@ -42,6 +43,16 @@ def labels_of(spark, rows):
     return table(spark, rows, doc_id="bigint", toxic="int")
 
 
+def invented_words(count):
+    dice = random.Random(2)
+    return ["".join(dice.sample(string.ascii_lowercase, 10)) for _ in range(count)]
+
+
+def fitted(spark, toxic, harmless):
+    labels = enumerate([1] * len(toxic) + [0] * len(harmless))
+    return ToxicityModel.fit(documents(spark, [*toxic, *harmless]), labels_of(spark, labels))
+
+
 def test_viterbi_finds_the_cheapest_of_all_paths(model):
     dice = random.Random(1)
     units = ["".join(dice.choices("ttoosi10$.*!", k=dice.randint(1, 6))) for _ in range(150)]
@@ -123,3 +134,33 @@ def test_without_both_classes_all_texts_score_alike(spark):
     model = ToxicityModel.fit(documents(spark, texts), labels_of(spark, [(0, 0), (1, 0)]))
     (score,) = set(computed(spark, model.score(), texts))
     assert score < 0.5
+
+
+def test_near_copies_of_a_long_toxic_text_count_once(spark):
+    # All texts are made up for the test. A third of them differ only in one word.
+    words = invented_words(800)
+    copies = [" ".join([*words[:place], "grotty", *words[place + 1 :]]) for place in range(60)]
+    insults = [f"note {number} is grotty" for number in range(20)]
+    harmless = [f"note {number} is " + " ".join(string.ascii_lowercase) for number in range(100)]
+    harmless = [text.replace(" ", f" {number}00 ") for number, text in enumerate(harmless)]
+    model = fitted(spark, copies + insults, harmless)
+    assert model.lexicon.cues == ("grotty ",)
+    assert computed(spark, model.accepts(), ["so grotty", " ".join(words)]) == [False, True]
+
+
+def test_a_rare_cue_is_learned_behind_thousands_of_commoner_stems(spark):
+    # Made-up texts that share their words but not their order, so they are no near copies.
+    dice, words = random.Random(3), invented_words(900)
+    rants = [" ".join(dice.sample(words[:300], 300)) for _ in range(6)]
+    harmless = [" ".join(dice.sample(words[300:], 100)) + " note is" for _ in range(80)]
+    model = fitted(spark, rants + [f"note {number} is grotty" for number in range(5)], harmless)
+    assert "grotty " in model.lexicon.cues
+
+
+def test_cues_do_not_depend_on_how_many_stems_are_fetched_at_once(spark, monkeypatch):
+    dice, words = random.Random(4), invented_words(200)
+    toxic = [" ".join(dice.sample(words[:4], 2) + dice.sample(words[4:], 9)) for _ in range(20)]
+    harmless = [" ".join(dice.sample(words[3:], 12)) for _ in range(60)]
+    expected = fitted(spark, toxic, harmless).lexicon.cues
+    monkeypatch.setattr(toxicity, "_STEMS_AT_ONCE", 10)
+    assert len(expected) > 2 and fitted(spark, toxic, harmless).lexicon.cues == expected
