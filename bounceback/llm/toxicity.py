@@ -15,11 +15,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bounceback.functions.columns import ColumnOrName
-from bounceback.llm.arrays import as_lists, as_structs, row_sums
+from bounceback.llm.arrays import (
+    as_lists,
+    as_structs,
+    offsets_of,
+    opens_run,
+    owners_of,
+    ranges,
+    row_sums,
+)
 from bounceback.llm.deobfuscation import Deobfuscator, Restored
 from bounceback.llm.families import one_per_family
 from bounceback.llm.learning import draw, fit_logistic, rows_of, sigmoid, spread_sample
-from bounceback.llm.texts import Words, map_texts, valid_text, with_final_space
+from bounceback.llm.texts import (
+    Words,
+    code_points,
+    is_letter,
+    map_texts,
+    valid_text,
+    with_final_space,
+)
 from bounceback.sources.scratch import materialize
 from bounceback.sources.sizing import broadcast_if_fits
 
@@ -45,7 +60,7 @@ _PENALTY = 0.05
 
 
 class Findings(NamedTuple):
-    """For each text, the numbers of the ``cues`` in it, repeats included, and its units."""
+    """For each text, the numbers of the ``cues`` in it, repeats included, and its words."""
 
     cues: pa.ListArray
     length: pa.Array
@@ -64,8 +79,11 @@ class Lexicon(NamedTuple):
     chances: np.ndarray = np.zeros(0)
 
     def find(self, restored: Restored) -> Findings:
-        """Look up each different unit once, and only split those into words that may hold a cue."""
-        cue = np.full(len(restored.units), -1, np.int32)
+        """Look up each different unit once, and only split those into words that may hold a cue.
+
+        Every word of a unit counts, both as a cue and towards the length of the text.
+        """
+        held, cue = np.zeros(len(restored.units), np.int64), np.zeros(0, np.int32)
         if self.cues:
             anywhere = pc.match_substring_regex(restored.units, "|".join(map(str.strip, self.cues)))
             suspects = pc.indices_nonzero(anywhere)
@@ -75,10 +93,13 @@ class Lexicon(NamedTuple):
             (stem,) = pc.extract_regex(with_final_space(words), pattern).flatten()
             is_harmless = pc.is_in(words, pa.array(self.exceptions, pa.string()))
             counts = pc.and_not(pc.not_equal(stem, words), is_harmless)
-            cue[unit.filter(counts)] = pc.index_in(stem.filter(counts), pa.array(self.cues))
-        found = cue[restored.indices]
-        cues = as_lists(found[found >= 0], row_sums(found >= 0, restored.offsets))
-        return Findings(cues, pa.array(np.diff(restored.offsets)))
+            cue = pc.index_in(stem.filter(counts), pa.array(self.cues)).to_numpy()
+            np.add.at(held, unit.filter(counts).to_numpy(), 1)
+        hits = held[restored.indices]
+        holders = restored.indices[hits > 0]
+        found = cue[ranges(offsets_of(held)[holders], held[holders])]
+        length = row_sums(_word_counts(restored.units)[restored.indices], restored.offsets)
+        return Findings(as_lists(found, row_sums(hits, restored.offsets)), pa.array(length))
 
     def with_chances(self, harmless: Findings) -> "Lexicon":
         """Estimate the rates. A cue counts once per text, so that no one text sways them."""
@@ -143,6 +164,14 @@ class ToxicityModel:
         return self.score(text) < threshold
 
 
+def _word_counts(units: pa.Array) -> np.ndarray:
+    """The runs of letters in each unit. A unit without letters is one word."""
+    codes, offsets = code_points(units)
+    letter = is_letter(codes)
+    opens_word = letter & opens_run(letter, owners_of(np.diff(offsets)))
+    return np.maximum(row_sums(opens_word, offsets), 1)
+
+
 def _find_in_sample(sample: DataFrame, lexicon: Lexicon) -> list[pa.Array]:
     """The labels of the sample, whose texts are restored already, and then their ``Findings``."""
 

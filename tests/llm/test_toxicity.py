@@ -99,6 +99,15 @@ def test_disguised_insults_are_caught(spark, corpus_dir, model, disguise):
     assert np.mean(computed(spark, model.accepts(), harmless)) > 0.95
 
 
+def test_every_word_of_a_unit_counts(spark, model):
+    # The insults are made up for the test, each in plain spelling and as a single unit.
+    plain = ["stupid idiot", "idiot moron scum", "idiot idiot", "the idiot and the moron"]
+    joined = ["s t u p i d i d i o t", "idiot,moron,scum", "idiot/idiot", "the,idiot,and,the,moron"]
+    scores = computed(spark, model.score(), joined)
+    assert scores == pytest.approx(computed(spark, model.score(), plain))
+    assert min(scores) >= THRESHOLD
+
+
 def test_held_out_documents_are_judged_rightly(spark, data_dirs):
     rows = as_pandas(queries.toxicity_scores(spark, data_dirs["sf0.1"]))
     assert len(rows) == len(stored(data_dirs["sf0.1"], "documents"))
