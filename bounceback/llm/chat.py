@@ -24,7 +24,8 @@ from bounceback.operators.ordered import running, through, whole
 
 Template = Callable[[Sequence[Message]], str]
 
-# Rendering all prefixes takes time in the square of the turns, so this bounds work and memory.
+# Rendering all prefixes takes time in the square of the turns. This bounds work and memory where
+# the template only concatenates turns, so that parts add up to the whole.
 TURNS_PER_PART = 256
 
 _PLACES = ("start", "end", "text_start", "text_end")
@@ -89,12 +90,18 @@ def format_conversations(
     template: Template = chat_markup.render,
     loss_roles: Collection[str] = ("assistant",),
     turns_per_part: int = TURNS_PER_PART,
+    concatenates: bool = False,
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
     Returns ``conv_id``, ``part``, ``n_parts``, the fields of ``Rendering``, and ``loss_mask``: the
-    ``start`` and ``end`` of every text of the ``loss_roles``. A conversation of more than
-    ``turns_per_part`` turns comes in several parts, each rendered on its own in any task.
+    ``start`` and ``end`` of every text of the ``loss_roles``.
+
+    A template may look at any earlier turn, so each conversation is rendered whole, as one part.
+    The exceptions are ``chat_markup.render`` and a template of which the caller says that it only
+    ``concatenates`` what it makes of each turn alone. With these, a conversation of more than
+    ``turns_per_part`` turns comes in several parts, each rendered on its own in any task. A part
+    that disproves ``concatenates`` raises an error.
 
     A null role or text is empty, a null turn comes last, and null ids are one conversation. Rows of
     the same turn all count, in the order of their roles and, within a part, of their texts.
@@ -105,28 +112,25 @@ def format_conversations(
         "turn",
         valid_text("role").alias("role"),
         valid_text("text").alias("text"),
-    ).withColumns({"text_hash": F.xxhash64("text"), "row_no": F.monotonically_increasing_id()})
-    order = ["lacks_turn", "turn", "role"]
-    numbered = running(
-        rows,
-        ["conv_id"],
-        [*order, "text_hash"],
-        spread=["row_no"],
-        position=through(F.sum, F.lit(1)),
-        n_turns=whole(F.sum, F.lit(1)),
     )
+    order = ["lacks_turn", "turn", "role"]
+    if concatenates or template is chat_markup.render:
+        rows = _with_parts(rows, order, turns_per_part)
+    else:
+        rows = rows.withColumns({"part": F.expr("0L"), "n_parts": F.expr("1L")})
+
+    def located(messages: list[Message]) -> Rendering:
+        rendering = locate_turns(template, messages)
+        if concatenates and rendering.text != "".join(template([own]) for own in messages):
+            raise ValueError("The template does more than concatenate turns, so it cannot be split")
+        return rendering
 
     @F.arrow_udf(from_arrow_type(_RENDERING))
     def rendered(conversations: pa.Array) -> pa.Array:
-        found = [locate_turns(template, _messages(own.values)) for own in conversations]
-        return pa.array(found, _RENDERING)
+        return pa.array([located(_messages(own.values)) for own in conversations], _RENDERING)
 
     return (
-        numbered.groupBy(
-            "conv_id",
-            F.expr(f"(position - 1) div {turns_per_part:d}").alias("part"),
-            F.expr(f"(n_turns - 1) div {turns_per_part:d} + 1").alias("n_parts"),
-        )
+        rows.groupBy("conv_id", "part", "n_parts")
         .agg(F.sort_array(F.collect_list(F.struct(*order, "text"))).alias("messages"))
         .select("conv_id", "part", "n_parts", rendered("messages").alias("rendering"))
         .select("conv_id", "part", "n_parts", "rendering.*")
@@ -150,6 +154,25 @@ def audit_markup(formatted: DataFrame) -> DataFrame:
     return parts.where("n_parts = 1").union(long).mapInArrow(_digest_all, returns)
 
 
+def _with_parts(rows: DataFrame, order: Sequence[str], turns_per_part: int) -> DataFrame:
+    """Each turn with its ``part`` of the conversation, and with ``n_parts``."""
+    numbered = running(
+        rows.withColumns(
+            {"text_hash": F.xxhash64("text"), "row_no": F.monotonically_increasing_id()}
+        ),
+        ["conv_id"],
+        [*order, "text_hash"],
+        spread=["row_no"],
+        position=through(F.sum, F.lit(1)),
+        n_turns=whole(F.sum, F.lit(1)),
+    )
+    return numbered.selectExpr(
+        "*",
+        f"(position - 1) div {turns_per_part:d} as part",
+        f"(n_turns - 1) div {turns_per_part:d} + 1 as n_parts",
+    )
+
+
 def _messages(turns: pa.StructArray) -> list[Message]:
     return list(map(Message, turns.field("role").tolist(), turns.field("text").tolist()))
 

@@ -3,8 +3,10 @@
 from collections import Counter
 from hashlib import sha256
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from bounceback.llm.chat import audit_markup, format_conversations, locate_turns
@@ -47,6 +49,15 @@ def forgetful(messages):
     return "".join(f"[{role}] {text}\n" for role, text in shown)
 
 
+def with_preamble(messages):
+    return "Be brief.\n" + render(messages)
+
+
+def windowed(messages):
+    """A template that shows the last 520 turns only."""
+    return "".join(f"[{role}] {text}\n" for role, text in messages[-520:])
+
+
 @given(st.lists(st.builds(Message, hostile, hostile), max_size=5))
 def test_no_text_can_forge_a_turn(messages):
     rendering = locate_turns(render, messages)
@@ -113,3 +124,23 @@ def test_a_very_long_conversation_is_rendered_by_many_tasks(spark, as_if_large):
         tasks = Counter(formatted.select(F.spark_partition_id()).collect())
         assert sum(tasks.values()) == 150 and max(tasks.values()) < 75
         assert by_key(audit_markup(formatted), "conv_id", *AUDITED) == {1: audit(messages)}
+
+
+@pytest.mark.parametrize("template", [with_preamble, forgetful, windowed])
+def test_other_templates_see_the_whole_of_a_long_conversation(spark, template):
+    messages = DIALOGUE * 131
+    turns = turns_of(spark, [(1, number, *message) for number, message in enumerate(messages)])
+    rows = format_conversations(turns, template).collect()
+    assert [row.text for row in rows] == [template(messages)]
+    assert rows[0].rewrites_history == (template is not with_preamble)
+    answers = [turn for turn in locate_turns(template, messages).turns if turn.role == "assistant"]
+    assert rows[0].loss_mask == [(own.text_start, own.text_end) for own in answers if own.text_end]
+
+
+def test_a_template_is_split_only_if_it_concatenates(spark):
+    turns = turns_of(spark, [(1, number, *message) for number, message in enumerate(DIALOGUE)])
+    options = {"turns_per_part": 2, "concatenates": True}
+    parts = format_conversations(turns, lambda messages: render(messages), **options)
+    assert by_key(parts, "part", "text") == {0: render(DIALOGUE[:2]), 1: render(DIALOGUE[2:])}
+    with pytest.raises(PythonException, match="cannot be split"):
+        format_conversations(turns, with_preamble, **options).collect()
