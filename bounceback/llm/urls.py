@@ -53,14 +53,19 @@ class Propagation:
     """How trust and distrust spread, and how much distrust blocks a host.
 
     Each seed starts with 1 and each host hands on the share ``damping`` of what it gets, so a score
-    means the same in a graph of any size. Spreading ends once no host gets ``tolerance`` more in a
-    step, or after ``max_steps``.
+    means the same in a graph of any size. Spreading ends once the trust and the distrust that move
+    in a step each add up to less than ``tolerance``. All hosts together then lack less than
+    ``tolerance * damping / (1 - damping)`` of either. What moves shrinks by ``damping`` in every
+    step, so the steps grow only with the logarithm of the number of seeds.
     """
 
     damping: float = 0.85
     threshold: float = 0.1
     tolerance: float = 1e-3
-    max_steps: int = 30
+
+    def __post_init__(self):
+        if not (0 <= self.damping < 1 and self.tolerance > 0):
+            raise ValueError("The damping must be from 0 to below 1 and the tolerance positive")
 
     def judge_hosts(self, edges: DataFrame, seeds: DataFrame) -> DataFrame:
         """The ``trust``, ``distrust`` and ``verdict`` of each ``host`` that either one reaches.
@@ -88,7 +93,7 @@ class Propagation:
         )
         key = ["is_distrust", "host"]
         exits, steps = materialize(ways.groupBy(*key).count()), [moving]
-        for _ in range(self.max_steps):
+        while True:
             moving = materialize(
                 moving.join(exits, key)
                 .join(ways, key)
@@ -96,9 +101,9 @@ class Propagation:
                 .agg(F.sum(self.damping * F.col("mass") / F.col("count")).alias("mass"))
             )
             steps.append(moving)
-            if moving.where(F.col("mass") >= self.tolerance).isEmpty():
-                break
-        return stack(steps)
+            totals = moving.groupBy("is_distrust").sum("mass").collect()
+            if all(total < self.tolerance for _, total in totals):
+                return stack(steps)
 
 
 def host_of(url: ColumnOrName) -> Column:

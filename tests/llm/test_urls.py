@@ -84,6 +84,24 @@ def test_scores_are_personalised_page_rank_in_both_directions(spark):
     assert scores == pytest.approx(expected, abs=1e-4)
 
 
+def test_distrust_that_is_spread_thinly_gathers_again(spark):
+    touts = [f"tout{number}" for number in range(1000)]
+    links = [(tout, "seed") for tout in touts] + [("backer", tout) for tout in touts]
+    edges = small_table(spark, links, {"source": "string", "target": "string"})
+    found = Propagation().judge_hosts(edges, small_table(spark, [("seed", BLOCK)], SEEDS))
+    found = by_key(found, "host", "distrust", "verdict")
+    assert found.get("backer") == (pytest.approx(0.85**2), BLOCK)
+
+
+def test_distrust_travels_for_as_many_steps_as_it_lasts(spark):
+    seeds = [(f"seed{number}", BLOCK) for number in range(20)]
+    links = [("1", seed) for seed, _ in seeds] + [(str(no + 1), str(no)) for no in range(1, 31)]
+    edges = small_table(spark, links, {"source": "string", "target": "string"})
+    found = Propagation().judge_hosts(edges, small_table(spark, seeds, SEEDS))
+    found = by_key(found, "host", "distrust", "verdict")
+    assert found.get("31") == (pytest.approx(20 * 0.85**31), BLOCK)
+
+
 def test_edges_are_found_in_whole_pages_without_python(spark, capsys):
     page = "<p>filler <a name=x>" * 200_000
     page += """<A class="x" HREF = 'HTTP://B.org?x'><a href=//c.org><a href="/local">"""
