@@ -7,11 +7,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bounceback.functions.numbers import floor_div
 from bounceback.operators.reshape import stack
 from bounceback.operators.skew import salted_join
 from bounceback.sources import folders, schemas
 from bounceback.sources.batches import append_batch
-from bounceback.sources.scratch import temporary_path
+from bounceback.sources.scratch import reusable, temporary_path
 from bounceback.sources.sizing import BUCKET_ROWS, fits_broadcast, is_small
 from bounceback.sources.tables import small_table
 
@@ -21,6 +22,9 @@ FAN_IN = 8
 # A run has at most about so many folders, which bounds what is listed and fetched.
 MAX_FOLDERS = 65_536
 
+# So many consecutive periods make a *word*: one number, with a bit for each that is wanted.
+_WORD = 64
+
 
 @dataclass(frozen=True)
 class LookupTable:
@@ -56,15 +60,48 @@ class LookupTable:
 
     def matching(self, wanted: DataFrame, through: int = 1) -> DataFrame:
         """The rows of the batches up to ``through`` with the key and period of a wanted row."""
-        on = [self.key, self.period] if self.period else [self.key]
-        wanted = wanted.select(*on)
-        found = stack(self._runs(0, through, wanted))
+        if not through:
+            return small_table(self.spark, [], self.columns)
+        if self.period:
+            return self._in_periods(wanted, through)
+        keys = wanted.select(self.key)
+        found = stack(self._runs(0, through, keys))
+        return self._join(found, keys if is_small(found) else keys.distinct(), [self.key], "semi")
+
+    def _in_periods(self, wanted: DataFrame, through: int) -> DataFrame:
+        """A key is wanted in many neighbouring periods, so these are packed before any shuffle."""
+        word = floor_div(self.period, _WORD).alias("_word")
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), self._place())
+        words = reusable(wanted.groupBy(self.key, word).agg(F.bit_or(bit).alias("_bits")))
+        found = stack(self._runs(0, through, words)).withColumn("_word", word)
+        marked = self._join(found, words, [self.key, "_word"], "inner")
+        return marked.where(self._is_wanted()).select(*self.columns)
+
+    def _join(self, found: DataFrame, wanted: DataFrame, on: list[str], how: str) -> DataFrame:
         if is_small(found):
-            return found.join(wanted, on, "semi")
-        wanted = wanted.distinct()
+            return found.join(wanted, on, how)
         if fits_broadcast(wanted):
-            return found.join(F.broadcast(wanted), on, "semi")
-        return salted_join(found, wanted, on, spread=list(self.columns), how="semi")
+            return found.join(F.broadcast(wanted), on, how)
+        return salted_join(found, wanted, on, spread=list(self.columns), how=how)
+
+    def _place(self) -> Column:
+        return F.pmod(self.period, F.lit(_WORD)).cast("int")
+
+    def _is_wanted(self) -> Column:
+        return F.bit_get("_bits", self._place()) == 1
+
+    def _wanted_cells(self, wanted: DataFrame, buckets: int) -> DataFrame:
+        """The ``name`` of each folder that keys, or their words of periods, lead to."""
+        cells = wanted.withColumn("_bucket", self._bucket(buckets))
+        if self.period:
+            first = F.col("_word") * _WORD
+            cells = (
+                cells.groupBy("_bucket", "_word")
+                .agg(F.bit_or("_bits").alias("_bits"))
+                .withColumn(self.period, F.explode(F.sequence(first, first + _WORD - 1)))
+                .where(self._is_wanted())
+            )
+        return cells.select(F.concat(F.lit("cell="), self._cell(F.col("_bucket"))).alias("name"))
 
     def _runs(
         self, after: int, through: int, wanted: DataFrame | None = None
@@ -81,9 +118,8 @@ class LookupTable:
             run = f"{self._run_folder(through)}/buckets-{buckets}"
             cells = {name for name in folders.children(self.spark, run) if name.startswith("cell=")}
             if wanted is not None and len(cells) > 1:
-                name = F.concat(F.lit("cell="), self._cell(buckets)).alias("name")
-                touched = wanted.select(name).where(F.col("name").isin(cells)).distinct()
-                cells = {row.name for row in touched.collect()}
+                touched = self._wanted_cells(wanted, buckets).where(F.col("name").isin(cells))
+                cells = {row.name for row in touched.distinct().collect()}
             if cells:
                 yield reader.parquet(*[f"{run}/{name}" for name in sorted(cells)])
             through -= _run_length(through)
@@ -94,11 +130,13 @@ class LookupTable:
         cells = min(size / BUCKET_ROWS.of(self.spark), MAX_FOLDERS)
         buckets = max(math.ceil(cells / max(periods, 1)), 1)
         run = f"{self._run_folder(number)}/buckets-{buckets}"
-        dealt = rows.withColumn("cell", self._cell(buckets)).hint("rebalance", "cell")
+        dealt = rows.withColumn("cell", self._cell(self._bucket(buckets))).hint("rebalance", "cell")
         dealt.write.mode("overwrite").partitionBy("cell").parquet(run)
 
-    def _cell(self, buckets: int) -> Column:
-        bucket = F.pmod(F.xxhash64(self.key), F.lit(buckets))
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(buckets))
+
+    def _cell(self, bucket: Column) -> Column:
         return F.concat_ws("_", self.period or F.lit(0), bucket)
 
     def _buckets(self, number: int) -> int | None:

@@ -22,6 +22,7 @@ from bounceback.operators.admissions import (
 )
 from bounceback.operators.utilization import look_back
 from bounceback.sources.keyed_table import KeyedTable
+from bounceback.sources.scratch import staged
 from bounceback.streaming.lookup import LookupTable
 from bounceback.streaming.sinks import run_batches
 
@@ -110,10 +111,12 @@ def _track(
     def handle(batch: DataFrame, number: int) -> None:
         arrivals = history.append(batch, number)
         nearby = history.matching(_periods_in_reach(arrivals, reach_days * DAY), number - 1)
-        neighbourhood = arrivals.withColumn("is_new", F.lit(True)).unionByName(
-            nearby.withColumn("is_new", F.lit(False))
-        )
-        table.merge(revise(neighbourhood), version=number)
+        # Revising reads its rows several times, and each would repeat the lookup.
+        with staged(nearby) as earlier:
+            neighbourhood = arrivals.withColumn("is_new", F.lit(True)).unionByName(
+                earlier.withColumn("is_new", F.lit(False))
+            )
+            table.merge(revise(neighbourhood), version=number)
 
     run_batches(visits, handle, output_dir, every)
     return table.read()

@@ -13,8 +13,8 @@ from bounceback.plans.corrections import live_encounters, store_encounters
 from bounceback.queries import records_sql, streams_sql
 from bounceback.sources import schemas
 from bounceback.sources.sizing import BUCKET_ROWS, SMALL_INPUT_BYTES
-from bounceback.sources.tables import read_table
-from bounceback.streaming import ingest, monitors, timelines
+from bounceback.sources.tables import read_table, small_table
+from bounceback.streaming import ingest, lookup, monitors, timelines
 from bounceback.streaming.feeds import watch_files, watch_table
 from bounceback.streaming.lookup import LookupTable
 from bounceback.streaming.scoring import score_arrivals
@@ -130,6 +130,37 @@ def test_lookups_read_few_runs_of_many_batches(spark, tmp_path, monkeypatch):
     assert_same_rows(table.matching(spark.range(2, 100), through=13), found)
 
 
+def test_a_lookup_finds_exactly_the_wanted_periods(spark, tmp_path, either_size):
+    periods = (-(1 << 31), -65, -64, -1, 0, 31, 32, 63, 64, 700, None)
+    rows = [(key, period) for key in ("a", "a", "b", None) for period in periods]
+    wanted = [("ab"[index % 2], period) for index, period in enumerate(periods)]
+    table = LookupTable(spark, str(tmp_path), {"id": "string", "period": "bigint"}, "id", "period")
+    table.append(small_table(spark, rows, table.columns), 1)
+    found = table.matching(small_table(spark, [*wanted, *wanted, (None, 0)], table.columns))
+    assert sorted(found.collect()) == sorted(r for r in rows if r in wanted and None not in r)
+
+
+def test_history_is_looked_up_once_and_not_by_every_period(hospital, as_if_large, monkeypatch):
+    joined, plans = [], []
+    salted_join, look_back = lookup.salted_join, timelines.look_back
+
+    def watched_join(found, wanted, *arguments, **options):
+        joined.append(wanted.count() / wanted.select("patient").distinct().count())
+        return salted_join(found, wanted, *arguments, **options)
+
+    def watched_look_back(visits, *arguments, **options):
+        plans.append(visits._jdf.queryExecution().optimizedPlan().toString())
+        return look_back(visits, *arguments, **options)
+
+    monkeypatch.setattr(lookup, "salted_join", watched_join)
+    monkeypatch.setattr(timelines, "look_back", watched_look_back)
+    for _ in range(2):
+        counts = timelines.track_prior_utilization(hospital.deliver("encounters"), hospital.output)
+    assert_same_rows(counts, run_sql(hospital.data_dir, streams_sql.PRIOR_UTILIZATION))
+    assert max(joined) < 5
+    assert len(plans) == 2 and not any("Join" in plan for plan in plans)
+
+
 def test_a_fixed_table_is_read_only_in_the_buckets_of_a_batch(spark, files_looked_up):
     table = LookupTable.of(spark.range(1000).selectExpr("id", "-id AS detail"), "id")
     assert table.matching(spark.range(7, 8)).collect() == [(7, -7)]
