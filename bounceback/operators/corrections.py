refresh_readmission_dataset: apply the updates once

Symptom: A refresh read and shuffled the whole encounter table again and again to rebuild a part of the admissions.
Evidence: On 630,000 encounters the join that applies the updates ran five times, three of them only to count or sample rows for skew.
Fix: Only the encounters near a change are now corrected. Neighbours come from the stored dataset, hot keys from plain scans, and earlier versions carry just the five columns that locate them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 916 -> 853 s, shuffle 2.88 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 4.40 -> 3.32 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 305 -> 305 MB; at 6 GB of input CPU 3133 -> 2210 s, shuffle 33.00 -> 22.25 GB, spill 0.00 -> 0.00 GB, read 26.26 -> 19.90 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 638 -> 470 MB; with hot keys, at 1 GB of input CPU 993 -> 818 s, shuffle 2.84 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 4.35 -> 3.29 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 310 -> 306 MB.

@@ -1,5 +1,7 @@
 """Applying corrected, new and deleted encounters, and tracing what they do to the dataset."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,8 @@ from bounceback.functions.numbers import floor_div
 from bounceback.functions.times import DAY
 from bounceback.operators.admissions import is_admission
 from bounceback.operators.dataset import readmission_dataset
-from bounceback.operators.skew import salted_join
+from bounceback.operators.reshape import stack
+from bounceback.operators.skew import HotKeys, salted_join
 from bounceback.sources.records import Records
 from bounceback.sources.schemas import DATASET, ENCOUNTER_RECORD
 from bounceback.sources.scratch import materialize
@@ -17,6 +20,9 @@ from bounceback.sources.sizing import fits_broadcast, is_small
 # Of two updates to an encounter, the one that is greater in these columns wins.
 PRECEDENCE = ("changed_at", "update_id")
 
+# The columns that say which admissions a version of an encounter bears on.
+VERSION_COLUMNS = ("id", "patient", "encounterclass", "start_time", "stop_time")
+
 # Neighbours in time are found by equal periods of this length, which takes no range join.
 _PERIOD = 30 * DAY
 
@@ -46,33 +52,46 @@ def outranking(winners: DataFrame, stored: DataFrame) -> DataFrame:
     return winners.join(standing, "id", "left").where(is_newer).drop("standing")
 
 
-def apply_updates(encounters: DataFrame, winners: DataFrame) -> DataFrame:
-    """The encounter records after each winning update has deleted, replaced or added its own."""
-    untouched = encounters.join(winners, "id", "left_anti").select(*ENCOUNTER_RECORD)
-    return untouched.unionByName(winners.where(~F.col("is_deleted")).select(*ENCOUNTER_RECORD))
+def apply_updates(
+    encounters: DataFrame,
+    winners: DataFrame,
+    keep: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """The encounter records after each winning update has deleted, replaced or added its own.
+
+    ``keep`` filters the records. It runs first, so that the others are never shuffled by id.
+    """
+    untouched = keep(encounters).join(winners, "id", "left_anti").select(*ENCOUNTER_RECORD)
+    updated = keep(winners.where(~F.col("is_deleted"))).select(*ENCOUNTER_RECORD)
+    return untouched.unionByName(updated)
 
 
-def dataset_changes(stored: DataFrame, records: Records, versions: DataFrame) -> DataFrame:
-    """The stored rows that differ from the dataset of ``records``, as structs ``old`` and ``new``.
+def dataset_changes(
+    stored: DataFrame, records: Records, winners: DataFrame, versions: DataFrame
+) -> DataFrame:
+    """The stored rows that change as ``winners`` correct ``records``, as structs ``old``, ``new``.
 
-    ``versions`` holds each corrected encounter as it was and as it is. Only those encounters are
-    rebuilt, and the admissions in whose look-back or horizon a version starts.
+    ``versions`` holds each newly corrected encounter as it was and as it is; ``stored`` must be
+    current in all else. Only those encounters are rebuilt, and the stored admissions in whose
+    look-back or horizon a version starts.
     """
-    encounters, start, stop = records.encounters, F.col("start_time"), F.col("stop_time")
-    inputs = F.array_union(_periods(start, -LOOK_BACK_DAYS, 0), _periods(stop, 0, READMISSION_DAYS))
-    admissions = encounters.where(is_admission()).select("id", "patient", inputs.alias("inputs"))
+    start, stop = F.col("start_time"), F.col("stop_time")
+    admissions = stored.select(
+        F.col(KEY).alias("id"),
+        F.col("patient_id").alias("patient"),
+        _inputs(F.col("admit_time"), F.col("discharge_time")).alias("inputs"),
+    )
     changed = versions.groupBy("patient").agg(F.collect_set(_period(start)).alias("changed"))
     neighbours = salted_join(admissions, changed, ["patient"], spread=["id"])
     affected = materialize(
         neighbours.where(F.arrays_overlap("inputs", "changed"))
         .select(*admissions.columns)
-        .union(versions.select("id", "patient", F.when(is_admission(), inputs)))
+        .union(versions.select("id", "patient", F.when(is_admission(), _inputs(start, stop))))
     )
 
     ids = affected.select(F.col("id").alias(KEY))
     needed = affected.select("patient", F.explode("inputs").alias("period")).distinct()
-    dated = encounters.withColumn("period", _period(start))
-    nearby = salted_join(dated, needed, ["patient", "period"], spread=["id"], how="semi")
+    nearby = _corrected_in(needed, records.encounters, winners)
     rebuilt = readmission_dataset(_around(materialize(nearby), ids, records))
     old = stored.join(ids, KEY, "semi").select(KEY, F.struct(*DATASET).alias("old"))
     new = rebuilt.join(ids, KEY, "semi").select(KEY, F.struct(*DATASET).alias("new"))
@@ -88,6 +107,24 @@ def _periods(time: Column, from_days: int, to_days: int) -> Column:
     return F.sequence(_period(time, from_days), _period(time, to_days))
 
 
+def _inputs(start: Column, stop: Column) -> Column:
+    """The periods of a stay's look-back and horizon."""
+    return F.array_union(_periods(start, -LOOK_BACK_DAYS, 0), _periods(stop, 0, READMISSION_DAYS))
+
+
+def _corrected_in(needed: DataFrame, encounters: DataFrame, winners: DataFrame) -> DataFrame:
+    """The corrected encounters that start in a ``period`` that is needed of their ``patient``."""
+    on, period = ["patient", "period"], _period(F.col("start_time")).alias("period")
+    # Sampling the corrected encounters would repeat their join.
+    keys = stack(rows.select("patient", period) for rows in (encounters, winners))
+    hot_keys = HotKeys.of(keys, on)
+
+    def keep(rows: DataFrame) -> DataFrame:
+        return salted_join(rows.select("*", period), needed, on, ["id"], "semi", hot_keys)
+
+    return apply_updates(encounters, winners, keep)
+
+
 def _around(encounters: DataFrame, ids: DataFrame, records: Records) -> Records:
     """The records with these encounters. If the ids are few, only their clinical rows move."""
     clinical = [records.conditions, records.medications, records.clinical_procedures]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bounceback.definitions import KEY
 from bounceback.operators.corrections import (
-    apply_updates,
+    VERSION_COLUMNS,
     as_uncorrected,
     dataset_changes,
     describe_changes,
@@ -18,7 +18,7 @@ from bounceback.sources import folders
 from bounceback.sources.batches import append_batch, read_batches
 from bounceback.sources.keyed_table import KeyedTable
 from bounceback.sources.records import Records
-from bounceback.sources.schemas import DATASET, ENCOUNTER_RECORD, ENCOUNTER_UPDATES
+from bounceback.sources.schemas import DATASET, ENCOUNTER_UPDATES
 from bounceback.sources.scratch import materialize, reusable
 
 
@@ -66,11 +66,10 @@ def refresh_dataset(table: KeyedTable, records: Records, updates: DataFrame) ->
 
     log = read_batches(spark, path, ENCOUNTER_UPDATES)
     unapplied = log.where(batch > table.version()).select("id")
-    known = stack(rows.select(*ENCOUNTER_RECORD) for rows in (records.encounters, log))
+    known = stack(rows.select(*VERSION_COLUMNS) for rows in (records.encounters, log))
     versions = known.join(unapplied, "id", "semi")
     winners = log if number == 1 else reusable(winning_updates(log))
-    corrected = records._replace(encounters=apply_updates(records.encounters, winners))
-    changes = materialize(dataset_changes(table.read(), corrected, reusable(versions)))
+    changes = materialize(dataset_changes(table.read(), records, winners, reusable(versions)))
     rows = changes.select(KEY, *[f"new.{name}" for name in DATASET if name != KEY])
     table.merge(rows, deleted=F.col("patient_id").isNull(), version=number)
     return describe_changes(changes)

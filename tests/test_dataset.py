@@ -14,11 +14,13 @@ from bounceback.operators.dataset import (
     readmission_dataset,
 )
 from bounceback.operators.explore import search_rows
+from bounceback.operators.skew import sample_for_skew
 from bounceback.plans import corrections
 from bounceback.plans.dataset import build_dataset, publish_by_year, read_dataset, read_published
 from bounceback.queries import cohort_sql, records_sql
 from bounceback.sources.records import read_records
 from bounceback.sources.schemas import DATASET
+from bounceback.sources.scratch import materialize
 from bounceback.sources.tables import read_table, small_table
 from tests import awkward
 from tests.support import (
@@ -232,3 +234,56 @@ def test_separate_and_stopped_refreshes_add_up_to_a_full_rebuild(spark, data_dir
         if third == 1:
             make_unfinished(tmp_path / "changes" / "version=2")
     assert_same_rows(table.read(), run_sql(data_dir, cohort_sql.CORRECTED_DATASET))
+
+
+def test_a_refresh_applies_its_updates_once(spark, data_dirs, tmp_path, as_if_large, monkeypatch):
+    data_dir, plans = data_dirs["awkward"], []
+    source = read_records(spark, data_dir)
+    table = corrections.store_dataset(source, str(tmp_path))
+
+    def watched(step):
+        def run(rows, *arguments, **options):
+            plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+            return step(rows, *arguments, **options)
+
+        return run
+
+    monkeypatch.setattr("bounceback.operators.skew.sample_for_skew", watched(sample_for_skew))
+    monkeypatch.setattr("bounceback.operators.corrections.materialize", watched(materialize))
+    corrections.refresh_dataset(table, source, read_table(spark, data_dir, "encounter_updates"))
+    assert_same_rows(table.read(), run_sql(data_dir, cohort_sql.CORRECTED_DATASET))
+    below_updates = [plan.split("LeftAnti")[1] for plan in plans if "LeftAnti" in plan]
+    assert len(below_updates) == 1
+    assert below_updates[0].index("LeftSemi") < below_updates[0].index("Relation")
+
+
+def test_a_refresh_of_repeated_null_and_no_rows(spark, records, tmp_path, either_size):
+    def stay(visit, patient, start):
+        return dict(id=visit, patient=patient, encounterclass="inpatient", start_time=at(start))
+
+    def refresh(stays):
+        stamp = {"changed_at": at("2025-01-01"), "is_deleted": False, "update_id": 1}
+        updates = awkward.as_table("encounter_updates", [row | stamp for row in stays])
+        changes = corrections.refresh_dataset(table, source, spark.createDataFrame(updates))
+        return sorted(map(tuple, changes.collect()))
+
+    # Faulty visits and corrections made up for this test.
+    faulty = [stay(None, "p1", "2020-02-20"), stay("e16", None, "2020-02-20")]
+    encounters = records.encounters.union(records.encounters.where("id = 'e06'")).union(
+        spark.createDataFrame(awkward.as_table("encounters", faulty))
+    )
+    source = records._replace(encounters=encounters)
+    table = corrections.store_dataset(source, str(tmp_path / "dataset"))
+    assert refresh([]) == []
+    updates = [
+        stay("e05", "p9", "2020-02-10"),
+        stay("e07", None, "2021-05-01"),
+        stay("e16", "p2", None),
+        stay(None, "p3", "2010-01-01"),
+    ]
+    assert refresh(updates * 2) == [
+        *[("e06", "update", 0, 0, 4, 3)] * 4,
+        ("e07", "delete", 0, None, 0, None),
+        ("e08", "update", 0, 0, 1, 0),
+        ("e16", "insert", None, 0, None, 0),
+    ]
