@@ -3,8 +3,9 @@
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from bounceback.functions.numbers import floor_div
@@ -26,6 +27,14 @@ MAX_FOLDERS = 65_536
 _WORD = 64
 
 
+class _Part(NamedTuple):
+    """A run and the names of its folders, or an unmerged batch, which has no ``buckets``."""
+
+    path: str
+    buckets: int | None = None
+    cells: frozenset[str] = frozenset()
+
+
 @dataclass(frozen=True)
 class LookupTable:
     """Numbered batches of rows, looked up by a ``key`` and, if there is one, an integer ``period``.
@@ -51,11 +60,15 @@ class LookupTable:
 
     def append(self, rows: DataFrame, number: int) -> DataFrame:
         """Store the batch that follows ``number - 1``, and return it as stored."""
-        stored = append_batch(rows.select(*self.columns), self.path, number)
+        written = Observation()
+        batch = rows.select(*self.columns).observe(written, *self._extent())
+        stored = append_batch(batch, self.path, number)
         length = _run_length(number)
         if (length > 1 or not is_small(stored)) and self._buckets(number) is None:
-            earlier = self._runs(after=number - length, through=number - 1)
-            self._write_run(stack([stored, *earlier]), number)
+            earlier = self._parts(after=number - length, through=number - 1)
+            run = stack([stored, *self._runs(earlier)])
+            extent = run.select(*self._extent()).first().asDict() if earlier else written.get
+            self._write_run(run, number, **extent)
         return stored
 
     def matching(self, wanted: DataFrame, through: int = 1) -> DataFrame:
@@ -65,15 +78,18 @@ class LookupTable:
         if self.period:
             return self._in_periods(wanted, through)
         keys = wanted.select(self.key)
-        found = stack(self._runs(0, through, keys))
+        found = stack(self._runs(self._parts(0, through), keys))
         return self._join(found, keys if is_small(found) else keys.distinct(), [self.key], "semi")
 
     def _in_periods(self, wanted: DataFrame, through: int) -> DataFrame:
         """A key is wanted in many neighbouring periods, so these are packed before any shuffle."""
+        parts = self._parts(0, through)
+        if all(part.buckets for part in parts):
+            wanted = wanted.where(F.col(self.period).isin(_stored_periods(parts)))
         word = floor_div(self.period, _WORD).alias("_word")
         bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), self._place())
         words = reusable(wanted.groupBy(self.key, word).agg(F.bit_or(bit).alias("_bits")))
-        found = stack(self._runs(0, through, words)).withColumn("_word", word)
+        found = stack(self._runs(parts, words)).withColumn("_word", word)
         marked = self._join(found, words, [self.key, "_word"], "inner")
         return marked.where(self._is_wanted()).select(*self.columns)
 
@@ -103,30 +119,43 @@ class LookupTable:
             )
         return cells.select(F.concat(F.lit("cell="), self._cell(F.col("_bucket"))).alias("name"))
 
-    def _runs(
-        self, after: int, through: int, wanted: DataFrame | None = None
-    ) -> Iterator[DataFrame]:
-        """An empty table, then the runs and unmerged batches that cover a range of numbers."""
-        reader = self.spark.read.schema(schemas.ddl(self.columns))
-        yield small_table(self.spark, [], self.columns)
+    def _parts(self, after: int, through: int) -> list[_Part]:
+        """The runs and unmerged batches that cover a range of numbers."""
+        parts = []
         while through > after:
             buckets = self._buckets(through)
             if buckets is None:
-                yield reader.parquet(f"{self.path}/batch={through}")
+                parts.append(_Part(f"{self.path}/batch={through}"))
                 through -= 1
                 continue
             run = f"{self._run_folder(through)}/buckets-{buckets}"
-            cells = {name for name in folders.children(self.spark, run) if name.startswith("cell=")}
+            cells = [name for name in folders.children(self.spark, run) if name.startswith("cell=")]
+            parts.append(_Part(run, buckets, frozenset(cells)))
+            through -= _run_length(through)
+        return parts
+
+    def _runs(self, parts: list[_Part], wanted: DataFrame | None = None) -> Iterator[DataFrame]:
+        """An empty table, then each part, without the folders that no wanted row leads to."""
+        reader = self.spark.read.schema(schemas.ddl(self.columns))
+        yield small_table(self.spark, [], self.columns)
+        yield from (reader.parquet(part.path) for part in parts if not part.buckets)
+        # Runs with as many buckets name their folders alike, so one pass serves them all.
+        for buckets in sorted({part.buckets for part in parts if part.buckets}):
+            runs = [part for part in parts if part.buckets == buckets]
+            cells = {name for run in runs for name in run.cells}
             if wanted is not None and len(cells) > 1:
                 touched = self._wanted_cells(wanted, buckets).where(F.col("name").isin(cells))
                 cells = {row.name for row in touched.distinct().collect()}
-            if cells:
-                yield reader.parquet(*[f"{run}/{name}" for name in sorted(cells)])
-            through -= _run_length(through)
+            for run in runs:
+                if names := sorted(cells & run.cells):
+                    yield reader.parquet(*[f"{run.path}/{name}" for name in names])
 
-    def _write_run(self, rows: DataFrame, number: int) -> None:
+    def _extent(self) -> list[Column]:
+        """The aggregates from which a run's number of buckets follows."""
         period = F.col(self.period) if self.period else F.lit(0)
-        size, periods = rows.select(F.count("*"), F.approx_count_distinct(period)).first()
+        return [F.count("*").alias("size"), F.approx_count_distinct(period).alias("periods")]
+
+    def _write_run(self, rows: DataFrame, number: int, size: int, periods: int) -> None:
         cells = min(size / BUCKET_ROWS.of(self.spark), MAX_FOLDERS)
         buckets = max(math.ceil(cells / max(periods, 1)), 1)
         run = f"{self._run_folder(number)}/buckets-{buckets}"
@@ -151,6 +180,12 @@ class LookupTable:
         return f"{self.path}/_runs/through-{number}"
 
 
+def _stored_periods(runs: list[_Part]) -> set[int]:
+    """The periods of folders named ``cell=<period>_<bucket>``. A null period is not spelled."""
+    names = {name.removeprefix("cell=") for run in runs for name in run.cells}
+    return {int(name.split("_")[0]) for name in names if "_" in name}
+
+
 def _run_length(number: int) -> int:
     """The largest power of ``FAN_IN`` that divides a batch's number."""
     return 1 if number % FAN_IN else FAN_IN * _run_length(number // FAN_IN)

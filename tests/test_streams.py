@@ -161,6 +161,53 @@ def test_history_is_looked_up_once_and_not_by_every_period(hospital, as_if_large
     assert len(plans) == 2 and not any("Join" in plan for plan in plans)
 
 
+def test_a_batch_is_sized_while_it_is_stored(spark, tmp_path):
+    table = LookupTable(spark, str(tmp_path), {"id": "bigint", "period": "bigint"}, "id", "period")
+    context, group = spark.sparkContext, str(tmp_path)
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        with settings(spark, SMALL_BUCKETS | {"spark.sql.adaptive.enabled": "false"}):
+            table.append(spark.range(400).selectExpr("id", "id % 2 AS period"), 1)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup(group)) == 2
+    assert len(list((tmp_path / "_runs/through-1/buckets-4").glob("cell=*"))) == 8
+
+
+def test_runs_share_one_pass_over_the_keys_of_stored_periods(spark, tmp_path, monkeypatch):
+    passes, wanted_cells = [], LookupTable._wanted_cells
+
+    def watched(table, wanted, buckets):
+        passes.append(wanted.count())
+        return wanted_cells(table, wanted, buckets)
+
+    monkeypatch.setattr(LookupTable, "_wanted_cells", watched)
+    table = LookupTable(spark, str(tmp_path), {"id": "string", "period": "bigint"}, "id", "period")
+    wanted = small_table(spark, [("a", period) for period in range(1000)], table.columns)
+    with settings(spark, SMALL_BUCKETS):
+        for number in (1, 2, 3):
+            table.append(small_table(spark, [("a", number), ("a", -1)], table.columns), number)
+        found = table.matching(wanted, through=3)
+    assert sorted(found.collect()) == [("a", 1), ("a", 2), ("a", 3)]
+    assert sum("/_runs/" in file for file in found.inputFiles()) == 3
+    assert passes == [1]
+
+
+def test_a_lookup_across_empty_null_and_unlike_batches(spark, tmp_path):
+    many = [(str(key), -70) for key in range(120)]
+    batches = [[], [("a", None), (None, 1)], [("a", 1), ("a", 1), ("a", 2)], many, [("a", 900)]]
+    wanted = [("a", None), (None, 1), ("a", 1), ("7", -70), ("a", 900)]
+    table = LookupTable(spark, str(tmp_path), {"id": "string", "period": "bigint"}, "id", "period")
+    expected = []
+    for number, rows in enumerate(batches, 1):
+        # The last batch counts as small, so no folder names its period.
+        with settings(spark, SMALL_BUCKETS if number < len(batches) else {}):
+            table.append(small_table(spark, rows, table.columns), number)
+            found = table.matching(small_table(spark, wanted * 2, table.columns), number)
+        expected += [row for row in rows if row in wanted and None not in row]
+        assert sorted(found.collect()) == sorted(expected)
+
+
 def test_a_fixed_table_is_read_only_in_the_buckets_of_a_batch(spark, files_looked_up):
     table = LookupTable.of(spark.range(1000).selectExpr("id", "-id AS detail"), "id")
     assert table.matching(spark.range(7, 8)).collect() == [(7, -7)]
