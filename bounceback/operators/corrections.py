@@ -117,7 +117,7 @@ def _corrected_in(needed: DataFrame, encounters: DataFrame, winners: DataFrame)
     on, period = ["patient", "period"], _period(F.col("start_time")).alias("period")
     # Sampling the corrected encounters would repeat their join.
     keys = stack(rows.select("patient", period) for rows in (encounters, winners))
-    hot_keys = HotKeys.of(keys, on)
+    hot_keys = HotKeys.of(keys, on, one_pass=True)
 
     def keep(rows: DataFrame) -> DataFrame:
         return salted_join(rows.select("*", period), needed, on, ["id"], "semi", hot_keys)

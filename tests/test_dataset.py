@@ -117,6 +117,20 @@ def test_labels_and_features_at_the_edges(records, either_size):
     assert by_key(rows, KEY, *CLINICAL_COUNTS) == counts
 
 
+def test_repeated_null_and_no_encounters(spark, records, either_size):
+    def dataset(encounters):
+        rows = readmission_dataset(records._replace(encounters=encounters))
+        return sorted(rows.select(KEY, "encounters_prior_year", LABEL).collect())
+
+    # Faulty visits made up for this test.
+    stay = {"encounterclass": "inpatient", "start_time": at("2020-02-20")}
+    faulty = awkward.as_table("encounters", [stay | {"patient": "p1"}, stay | {"id": "e16"}])
+    visits = records.encounters.where("patient = 'p1'")
+    visits = visits.union(visits.where("id = 'e04'")).union(spark.createDataFrame(faulty))
+    assert dataset(visits) == [("e03", 1, 1), ("e04", 1, 1), ("e04", 1, 1), ("e06", 5, 0)]
+    assert dataset(visits.where("patient = 'nobody'")) == []
+
+
 def test_classes_and_horizons_are_parameters(records):
     dataset = readmission_dataset(records, classes=["emergency"], days=63, look_back_days=30)
     found = by_key(dataset.where("patient_id = 'p1'"), KEY, "encounters_prior_year", LABEL)

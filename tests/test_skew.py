@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from bounceback.definitions import KEY
 from bounceback.operators.admissions import attach_demographics, labelled_with_demographics
-from bounceback.operators.ordered import running, through
+from bounceback.operators.ordered import OrderedGroups, running, through
 from bounceback.operators.rates import tallies_by_patient
-from bounceback.operators.skew import salted_join
+from bounceback.operators.skew import HotKeys, salted_join
+from bounceback.operators.utilization import days_before_admission, probe_history
 from bounceback.sources.sizing import HOT_GROUP_ROWS, SMALL_INPUT_BYTES
 from tests.support import as_pandas, assert_same_rows, settings
 
@@ -68,3 +69,46 @@ def test_the_placeholder_patient_in_joins_with_patients(spark, operator):
     patients = spark.range(SIZE).selectExpr("id", "date '1900-01-01' AS birthdate")
     found = evenly_computed(operator(admissions, patients))
     assert found["patient_id"].nunique() == SIZE * 2 / 3 + 1
+
+
+@pytest.mark.parametrize("position", ["id", "0"], ids=["distinct", "all-tied"])
+def test_a_thinned_sample_cuts_as_evenly(spark, position):
+    rows = skewed(spark).withColumn("at", F.expr(position))
+    with settings(spark, {HOT_GROUP_ROWS.setting: "8000"}):
+        groups = OrderedGroups.of(rows, ["key"], ["at"], spread=["id"], one_pass=True)
+    ranked = groups.with_columns(rank=through(F.sum, F.lit(1))).rows()
+    hot_rows = evenly_computed(ranked).query("key == 0")
+    assert sorted(hot_rows["rank"]) == list(range(1, SIZE // 3 + 1))
+
+
+def test_one_pass_finds_a_hot_null_and_no_key_below_the_limit(spark):
+    def hot_keys(rows, limit):
+        with settings(spark, {HOT_GROUP_ROWS.setting: str(limit)}):
+            return HotKeys.of(rows, ["key"], one_pass=True).table
+
+    assert hot_keys(skewed(spark, "null"), 8000)["key"].to_pylist() == [None]
+    assert hot_keys(skewed(spark), 12_000) is None
+    assert hot_keys(skewed(spark).limit(0), 8000) is None
+
+
+def test_one_read_of_the_encounters_finds_the_placeholder_patient(spark):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    encounters = skewed(spark).selectExpr(
+        "id",
+        "key AS patient",
+        "if(id % 5 = 0, 'inpatient', 'wellness') AS encounterclass",
+        "timestamp_seconds(id) AS start_time",
+    )
+    history = probe_history(
+        encounters.mapInArrow(counted, encounters.schema),
+        moments={"arrival": days_before_admission(0)},
+        measures={"visits": (F.sum, F.lit(1))},
+    )
+    assert history.hot_patients.table["patient"].to_pylist() == [0]
+    assert n_read.value == SIZE
